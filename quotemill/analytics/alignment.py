@@ -1,7 +1,7 @@
 """Match irregular snapshots to other points in time: full hours, candles and trending lists.
 
-Each match is an equi-join or an aggregation on a coin and a slot of time, so a heavily quoted
-coin is spread over its slots and no snapshot meets more than a few partners.
+Each match is made within a coin and a slot of time, so a heavily quoted coin is spread over its
+slots and no snapshot meets more than a few partners.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics.snapshots import last_snapshot, snapshot_date
 from quotemill.functions.ratios import percent_change
-from quotemill.functions.times import HOUR, hour_start
-from quotemill.operators.series import Series
+from quotemill.functions.times import hour_start
+from quotemill.operators.asof import join_last_hour
 from quotemill.schemas import EXCHANGE_SOURCE
 from quotemill.sources.files import materialize
 
 _DAY = timedelta(days=1)
-_TICK = timedelta(microseconds=1)
 
 
 def hourly_price_grid(market: DataFrame, fresh_hours: int = 2) -> DataFrame:
@@ -42,16 +41,12 @@ def snapshot_vs_candle(
     """Per tracked pair and day: how many snapshots lie outside the candle that was then open."""
     pairs = watchlist.select("coin_id", "pair_symbol").dropna().distinct()
     quotes = market.select("coin_id", "snapshot_time", "price").join(pairs, "coin_id")
-    spans = _candle_spans(candles.where(F.col("source") == exchange))
-
-    time, price, close = F.col("snapshot_time"), F.col("price"), F.col("close")
-    is_open = [
-        F.col("pair_symbol") == F.col("symbol"),
-        hour_start(time) == F.col("hour"),
-        time.between(F.col("timestamp"), F.col("last_instant")),
-    ]
+    bars = candles.where(F.col("source") == exchange).select(
+        F.col("symbol").alias("pair_symbol"), "timestamp", "low", "high", "close"
+    )
+    price, close = F.col("price"), F.col("close")
     return (
-        quotes.join(spans, is_open, "left")
+        join_last_hour(quotes, bars, "pair_symbol", "snapshot_time", "timestamp")
         .groupBy("coin_id", "pair_symbol", snapshot_date())
         .agg(
             F.count("*").alias("snapshots"),
@@ -113,21 +108,3 @@ def trending_follow_through(trending: DataFrame, market: DataFrame) -> DataFrame
         )
         .withColumn("change_pct", percent_change(F.col("price_before"), F.col("price_after")))
     )
-
-
-def _candle_spans(candles: DataFrame) -> DataFrame:
-    """Candles with their ``last_instant``, once per clock ``hour`` that they overlap.
-
-    A candle lasts an hour or until the next one starts, so at most one is open at any time.
-    """
-    bars = candles.select("symbol", "timestamp", "low", "high", "close")
-    start = F.col("timestamp")
-    ended = Series.of(bars, ["symbol"], ["timestamp"]).with_neighbours(
-        bars,
-        lambda window: {
-            "last_instant": F.least(start + F.lit(HOUR), F.lead(start).over(window)) - F.lit(_TICK)
-        },
-        after=1,
-    )
-    hours = F.array_distinct(F.array(hour_start(start), hour_start(F.col("last_instant"))))
-    return ended.withColumn("hour", F.explode(hours))

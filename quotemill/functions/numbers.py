@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
@@ -24,8 +26,8 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 def parse_number(value: Column) -> Column:
     """Read text or a number as a finite double. Outer spaces and exponents are allowed."""
     text = value.cast("string")
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    return F.when((number > -math.inf) & (number < math.inf), number)
 
 
 def fit_number(value: Column, number: Column, data_type: NumericType) -> Column:

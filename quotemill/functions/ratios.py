@@ -12,8 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Whole digits that a quotient of two wide decimals can have.
-_QUOTIENT_DIGITS = 32
+# Spark's decimals have at most 38 digits, of which a quotient keeps at least 6 for its places.
+_MAX_DIGITS = 38
+_MIN_PLACES = 6
+_QUOTIENT_DIGITS = _MAX_DIGITS - _MIN_PLACES
 
 
 def rounded_mean(column: str | Column, data_type: DecimalType) -> Column:
@@ -27,8 +29,16 @@ def plain_mean(column: str | Column) -> Column:
 
 
 def rounded_quotient(total: Column, count: Column, data_type: DecimalType) -> Column:
-    """``total / count``, or null unless ``count`` is positive."""
-    return _from_units(_nearest(total * 10**data_type.scale, count), data_type)
+    """``total / count`` for the sum of ``count`` values that fit ``data_type``; null if none.
+
+    With ``k`` places to spare, Spark's own quotient cannot be mistaken for a half unless the
+    count has more than ``k`` digits. Only such counts take the slower, checked way.
+    """
+    sum_digits = min(data_type.precision + 10, _MAX_DIGITS) - data_type.scale
+    spare_places = max(_MAX_DIGITS - sum_digits, _MIN_PLACES) - data_type.scale
+    checked = _from_units(_nearest(total * 10**data_type.scale, count), data_type)
+    is_small = count.between(1, 10 ** min(spare_places, _MIN_PLACES) - 1)
+    return F.when(is_small, (total / count).cast(data_type)).otherwise(checked)
 
 
 def rounded_percent(part: Column, whole: Column, data_type: DecimalType) -> Column:

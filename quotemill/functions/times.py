@@ -17,7 +17,7 @@ EPOCH = datetime(1970, 1, 1)
 
 _ISO_TIME = (
     r"^\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"\s*(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?\s*$"
+    r"\s*(?:Z|([+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?))?\s*$"
 )
 _EPOCH_UNITS = {"SECOND": timedelta(seconds=1), "MILLISECOND": timedelta(milliseconds=1)}
 
@@ -52,8 +52,8 @@ def within_days(time: str, as_of: datetime, days: int | None) -> Column:
 def parse_time(text: Column) -> Column:
     """Read ISO 8601 text, applying its offset if it has one; unreadable text gives null."""
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    offset = F.nullif(F.regexp_extract(text, _ISO_TIME, 2), F.lit(""))
-    return F.convert_timezone(F.coalesce(offset, F.lit("Z")), F.lit("Z"), local)
+    hhmm = F.rpad(F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit(":")), 5, "0").cast("int")
+    return local - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
 
 
 def to_utc(time: Column, data_type: DataType) -> Column:

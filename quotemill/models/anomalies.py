@@ -12,9 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import hours_between
 from quotemill.operators.series import Series
 from quotemill.schemas import MARKET_KEY, SNAPSHOT_ORDER
+from quotemill.sources.files import materialize
 
 # Scores count robust standard deviations. These are the scores above which a value stands out.
 PRICE_SCORE_LIMIT = 6.0
@@ -36,8 +36,9 @@ def score_snapshots(market: DataFrame) -> DataFrame:
 
     The verdict is ``faulty_quote``, ``price_spike``, ``volume_spike`` or ``normal``.
     """
-    evidence = _evidence(market)
-    scored = evidence.join(_profiles(evidence), "coin_id").withColumns(
+    evidence = materialize(_evidence(market), "anomaly-evidence")
+    profiles = materialize(_profiles(evidence), "anomaly-profiles")
+    scored = evidence.join(profiles, "coin_id").withColumns(
         {
             "price_score": F.abs("hourly_move") / F.col("price_spread"),
             "volume_score": (F.log("volume") - F.col("usual_volume")) / F.col("volume_spread"),
@@ -45,11 +46,16 @@ def score_snapshots(market: DataFrame) -> DataFrame:
     )
     move = F.col("move")
     stands_out = (F.col("price_score") > PRICE_SCORE_LIMIT) & (F.abs(move) > MIN_PRICE_MOVE)
-    is_undone = F.try_divide("above_next", move) > 0.75
-    cap_stayed = F.try_divide(F.col("above_cap") - F.col("usual_above_cap"), move) > 0.75
+
+    def is_most_of_move(part: Column) -> Column:
+        return F.zeroifnull(F.try_divide(part, move)) > 0.75
+
+    is_undone = is_most_of_move(F.col("above_next"))
+    cap_stayed = is_most_of_move(F.col("above_cap") - F.col("usual_above_cap"))
+    is_new = ~is_most_of_move(F.col("made_earlier"))
     verdict = (
         F.when((F.col("price") == 0) | (stands_out & (is_undone | cap_stayed)), "faulty_quote")
-        .when(stands_out, "price_spike")
+        .when(stands_out & is_new, "price_spike")
         .when(F.col("volume_score") > VOLUME_SCORE_LIMIT, "volume_spike")
         .otherwise("normal")
     )
@@ -80,6 +86,7 @@ def _evidence(market: DataFrame) -> DataFrame:
 
         return {
             "move": level - median(-1),
+            "made_earlier": F.lag(level).over(window) - median(-1),
             "above_next": level - median(1),
             "compared_with": F.lag("snapshot_time", 2).over(window),
         }
@@ -88,7 +95,7 @@ def _evidence(market: DataFrame) -> DataFrame:
         quotes, around, before=_NEIGHBOURS, after=_NEIGHBOURS
     )
     # Prices drift with the square root of time, so a move after a long pause counts for less.
-    hours = hours_between(F.col("compared_with"), F.col("snapshot_time"))
+    hours = (F.col("snapshot_time") - F.col("compared_with")).cast("bigint") / 3600
     return compared.withColumn("hourly_move", F.col("move") / F.sqrt(F.greatest(hours, F.lit(1))))
 
 

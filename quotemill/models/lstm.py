@@ -27,20 +27,22 @@ class Lstm:
 
     def predict(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
         """The outputs for ``sequences``, which are laid out as examples, steps, inputs."""
-        gates, read_out = self._layers(weights)
-        return self._unroll(gates, sequences)[0] @ read_out
+        gates, read_out = self._layers(weights, sequences.dtype)
+        return (read_out @ self._unroll(gates, sequences)[0]).T
 
-    def gradient(self, weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The gradient of half the squared error per example. NaN targets are left out."""
-        gates, read_out = self._layers(weights)
+        gates, read_out = self._layers(weights, sequences.dtype)
         final, steps = self._unroll(gates, sequences)
-        error = np.nan_to_num(final @ read_out - targets) / len(sequences)
+        error = np.nan_to_num(read_out @ final - targets.T) / len(sequences)
 
         d_gates = np.zeros_like(gates)
-        d_hidden, d_cell = error @ read_out[:-1].T, 0.0
+        d_hidden, d_cell = read_out[:, :-1].T @ error, 0.0
         for seen, (admit, keep, emit), proposal, old_cell, squashed in reversed(steps):
             d_cell = d_cell + d_hidden * emit * (1 - squashed**2)
-            d_raw = np.hstack(
+            d_raw = np.concatenate(
                 [
                     d_cell * proposal * admit * (1 - admit),
                     d_cell * old_cell * keep * (1 - keep),
@@ -48,9 +50,9 @@ class Lstm:
                     d_cell * admit * (1 - proposal**2),
                 ]
             )
-            d_gates += seen.T @ d_raw
-            d_hidden, d_cell = d_raw @ gates[self.inputs : -1].T, d_cell * keep
-        return np.concatenate([d_gates.ravel(), (final.T @ error).ravel()])
+            d_gates += d_raw @ seen.T
+            d_hidden, d_cell = gates[:, self.inputs : -1].T @ d_raw, d_cell * keep
+        return np.concatenate([d_gates.ravel(), (error @ final.T).ravel()])
 
     def fit(
         self,
@@ -70,22 +72,25 @@ class Lstm:
             weights = weights - rate * mean / (1 - 0.9**step) / scale
         return weights
 
-    def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        gates, read_out = np.split(weights, [-(self.hidden + 1) * self.outputs])
-        return gates.reshape(-1, 4 * self.hidden), read_out.reshape(-1, self.outputs)
+    def _layers(self, weights: np.ndarray, precision: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        gates, read_out = np.split(weights.astype(precision), [-(self.hidden + 1) * self.outputs])
+        return gates.reshape(4 * self.hidden, -1), read_out.reshape(self.outputs, -1)
 
     def _unroll(self, gates: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, list]:
-        """The last hidden state with a bias column, and what each step's gradient needs."""
-        ones = np.ones((len(sequences), 1))
-        hidden = cell = np.zeros((len(sequences), self.hidden))
+        """The last hidden state with a bias, and what each step's gradient needs.
+
+        States have one column per example.
+        """
+        ones = np.ones((1, len(sequences)), sequences.dtype)
+        hidden = cell = np.zeros((self.hidden, len(sequences)), sequences.dtype)
         steps = []
-        for inputs in sequences.swapaxes(0, 1):
-            seen = np.hstack([inputs, hidden, ones])
-            raw_valves, raw_proposal = np.hsplit(seen @ gates, [3 * self.hidden])
-            admit, keep, emit = valves = np.hsplit(0.5 + 0.5 * np.tanh(raw_valves / 2), 3)
-            proposal = np.tanh(raw_proposal)
+        for inputs in sequences.transpose(1, 2, 0):
+            seen = np.concatenate([inputs, hidden, ones])
+            raw = (gates @ seen).reshape(4, *hidden.shape)
+            admit, keep, emit = valves = 0.5 + 0.5 * np.tanh(raw[:3] / 2)
+            proposal = np.tanh(raw[3])
             old_cell, cell = cell, keep * cell + admit * proposal
             squashed = np.tanh(cell)
             hidden = emit * squashed
             steps.append((seen, valves, proposal, old_cell, squashed))
-        return np.hstack([hidden, ones]), steps
+        return np.concatenate([hidden, ones]), steps

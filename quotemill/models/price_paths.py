@@ -40,7 +40,7 @@ class Settings:
     horizon_days: int = 3
     holdout_days: int = 14
     hidden: int = 8
-    epochs: int = 4
+    epochs: int = 2
     learning_rate: float = 0.02
     shard_rows: int = 10_000
 
@@ -99,13 +99,18 @@ def sequences(
     ]
     today = F.array(*[F.zeroifnull(feature).cast("float") for feature in features])
     ahead = range(1, settings.horizon_days + 1)
-    return days.withColumn("today", today).select(
-        *COIN_DAY,
-        "close",
-        F.flatten(F.collect_list("today").over(coin_days(settings.lookback_days))).alias("history"),
-        F.array(*[days_later(move, step).cast("float") for step in ahead]).alias("targets"),
-        F.isnull(F.lead("close").over(coin_days())).alias("is_latest"),
-    ).withColumn("history", _padded(F.col("history"), settings.lookback_days * _FEATURES))
+    recent = F.flatten(F.collect_list("today").over(coin_days(settings.lookback_days)))
+    return (
+        days.withColumn("today", today)
+        .withColumn("recent", recent)
+        .select(
+            *COIN_DAY,
+            "close",
+            _padded(F.col("recent"), settings.lookback_days * _FEATURES).alias("history"),
+            F.array(*[days_later(move, step).cast("float") for step in ahead]).alias("targets"),
+            F.isnull(F.lead("close").over(coin_days())).alias("is_latest"),
+        )
+    )
 
 
 def train(examples: DataFrame, settings: Settings = Settings()) -> PathModel:
@@ -188,7 +193,7 @@ def _epoch(
 
     def work(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("lot")
-        inputs, targets = _stacked(shard["history"]), np.stack(shard["targets"]).astype(float)
+        inputs, targets = _stacked(shard["history"]), np.stack(shard["targets"])
         training, held = shard["is_training"].to_numpy(), shard["is_held_out"].to_numpy()
         errors = (network.predict(weights, inputs[held]) - targets[held]) ** 2
         fitted = network.fit(weights, inputs[training], targets[training], rate) if rate else weights
@@ -212,4 +217,4 @@ def _padded(values: Column, length: int) -> Column:
 
 
 def _stacked(histories: pd.Series) -> np.ndarray:
-    return np.stack(histories).astype(float).reshape(len(histories), -1, _FEATURES)
+    return np.concatenate(histories.to_list()).reshape(len(histories), -1, _FEATURES)

@@ -25,7 +25,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     A filter on an ordinary column is pushed below it with a copy of the expression for every
     mention. Filters do not pass a generator, so the value is emitted through one.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

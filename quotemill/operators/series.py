@@ -37,13 +37,13 @@ class Series:
         keys: The columns that name a series.
         order: Columns that put a series' rows into one definite ascending order.
         is_long: Whether a row belongs to a series that is cut; ``None`` if there is none.
-        chunk: The number of a row's chunk; neighbouring chunks have consecutive numbers.
+        cuts: The cuts as a binary search tree: one literal array per level, from the root down.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     is_long: Column | None = None
-    chunk: Column | None = None
+    cuts: Sequence[Column] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -56,26 +56,25 @@ class Series:
         places = rows.select(*keys, *order)
         fraction = min(1.0, MAX_REACH / max(chunk_rows, 1.1 * total / MAX_CUTS))
         sample_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        cuts_in_order = F.sort_array(F.collect_list(F.struct(*keys, *order)))
-        cut_count, cuts_json, long_keys = (
+        place = F.struct(*keys, *order)
+        cuts, long_keys = (
             places.sample(fraction, seed=0)
             .withColumn("_is_cut", sample_no % MAX_REACH == 0)
             .where("_is_cut")
             .limit(MAX_CUTS)
             .agg(
-                F.count("*"),
-                F.to_json(cuts_in_order, _EXACT_JSON),
+                F.transform(F.sort_array(F.collect_list(place)), lambda c: F.to_json(c, _EXACT_JSON)),
                 F.collect_set(F.xxhash64(*keys)),
             )
             .first()
         )
-        if not cut_count:
-            return cls(keys, order)
 
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema), _EXACT_JSON)
-        is_long = F.xxhash64(*keys).isin(long_keys)
-        cuts_passed = _count_below(cuts, cut_count, F.struct(*keys, *order))
-        return cls(keys, order, is_long, F.when(is_long, cuts_passed).otherwise(0))
+        def every_other(stride: int) -> Column:
+            level = f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"
+            return F.from_json(F.lit(level), ArrayType(places.schema), _EXACT_JSON)
+
+        levels = [every_other(2**height) for height in reversed(range(len(cuts).bit_length()))]
+        return cls(keys, order, F.xxhash64(*keys).isin(long_keys), levels)
 
     def with_neighbours(
         self,
@@ -91,10 +90,10 @@ class Series:
         """
         if max(before, after) > MAX_REACH:
             raise ValueError(f"a window can reach at most {MAX_REACH} rows")
-        if self.chunk is None:
+        if not self.cuts:
             return rows.withColumns(dict(columns(self._window())))
 
-        own = rows.withColumns({_CHUNK: self.chunk, _BORROWED: F.lit(False)})
+        own = self._with_chunk(rows).withColumn(_BORROWED, F.lit(False))
         parts = [own]
         for count, direction, step in ((before, F.desc, 1), (after, F.asc, -1)):
             if count:
@@ -113,10 +112,10 @@ class Series:
         """Add, under each name, the sum of a non-null amount from the series' start to the row."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         in_chunk = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        if self.chunk is None:
+        if not self.cuts:
             return rows.withColumns(in_chunk)
 
-        chunked = rows.withColumn(_CHUNK, self.chunk)
+        chunked = self._with_chunk(rows)
         earlier = (
             Window.partitionBy(*self.keys)
             .orderBy(_CHUNK)
@@ -140,15 +139,14 @@ class Series:
         )
 
     def _window(self) -> WindowSpec:
-        parts = self.keys if self.chunk is None else [*self.keys, _CHUNK]
+        parts = [*self.keys, _CHUNK] if self.cuts else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
 
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are below ``value``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) < value, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    def _with_chunk(self, rows: DataFrame) -> DataFrame:
+        """Number each row's chunk by how many cuts lie before it, one bit per level of the tree."""
+        place, node = F.struct(*self.keys, *self.order), F.col(_CHUNK)
+        rows = rows.withColumns({_CHUNK: F.lit(0), "_is_long": self.is_long})
+        for level in self.cuts:
+            is_past = F.col("_is_long") & (F.get(level, node) < place)
+            rows = rows.withColumn(_CHUNK, 2 * node + F.when(is_past, 1).otherwise(0))
+        return rows.drop("_is_long")

@@ -18,11 +18,14 @@ _INCLUDE = re.compile(r"\$\{(\w+)\.(\w+)\}")
 def plain_sql(query: Callable) -> str | None:
     """One self-contained ``SELECT`` for ``query``, or ``None`` if SQL cannot state its result."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _expanded(file) if file.exists() else None
+    return expanded(file.read_text(encoding="utf-8")) if file.exists() else None
 
 
-def _expanded(file: Path) -> str:
+def expanded(sql: str) -> str:
+    """``sql`` with the text of the files that it includes."""
+
     def included(match: re.Match) -> str:
-        return f"\n{_expanded(_LIBRARY / match[1] / 'sql' / f'{match[2]}.sql')}"
+        file = _LIBRARY / match[1] / "sql" / f"{match[2]}.sql"
+        return "\n" + expanded(file.read_text(encoding="utf-8"))
 
-    return _INCLUDE.sub(included, file.read_text(encoding="utf-8"))
+    return _INCLUDE.sub(included, sql)

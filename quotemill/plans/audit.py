@@ -72,10 +72,6 @@ class RunLog:
         else:
             self._append(name, outcome, time.monotonic() - began)
 
-    def finish(self, outcome: StageOutcome) -> None:
-        """Log the outcome of the run as a whole."""
-        self._append(schemas.WHOLE_RUN, outcome, self.elapsed_seconds)
-
     def _append(self, stage: str, outcome: StageOutcome, seconds: float) -> None:
         status = "failed" if outcome.error else "success"
         if (stage, status) in self._skipped:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
@@ -17,7 +18,7 @@ from quotemill.functions.times import as_utc, utc_now
 from quotemill.plans import audit, loading
 from quotemill.plans.audit import RunLog, StageOutcome
 from quotemill.plans.refresh import refresh_marts
-from quotemill.session import side_by_side
+from quotemill.session import background_jobs
 from quotemill.sources.dataset import read_table
 from quotemill.sources.store import Change, Store
 
@@ -81,50 +82,51 @@ def process_responses(
     """
     store.create_missing(schemas.STORED_TABLES)
     log = RunLog(store, run_id, as_of, once=log_once)
-    audit.log_requests(store, responses)
-    batches = {feed: loading.response_batch(feed, responses, watchlist) for feed in FEEDS}
-    loaded = load_batches(store, batches, log, as_of)
+    with log.stage(schemas.WHOLE_RUN) as whole, background_jobs(store.spark) as start:
+        requests = start(audit.log_requests, store, responses)
+        batches = {feed: loading.response_batch(feed, responses, watchlist) for feed in FEEDS}
+        loaded = load_batches(store, batches, log, as_of)
+        whole.rows_processed = sum(loaded.processed_rows.values())
+        whole.rows_rejected = loaded.rejected_rows
 
-    with log.stage(schemas.BUILD_ANALYTICS, fatal=False) as refresh:
-        refresh_marts(store, as_of)
-    quality_passed = _check_quality(store, as_of)
-
-    processed_rows = sum(loaded.processed_rows.values())
-    log.finish(StageOutcome(processed_rows, loaded.rejected_rows, refresh.error))
-    return RunSummary(run_id, as_of, loaded, not refresh.error, quality_passed, log.elapsed_seconds)
+        quality = start(_check_quality, store, as_of)
+        with log.stage(schemas.BUILD_ANALYTICS, fatal=False) as refresh:
+            refresh_marts(store, as_of)
+        whole.error = refresh.error
+        requests.result()
+    return RunSummary(run_id, as_of, loaded, not refresh.error, quality.result(), log.elapsed_seconds)
 
 
 def load_batches(
     store: Store, batches: Mapping[Feed, DataFrame], log: RunLog, as_of: datetime
 ) -> LoadCounts:
-    """Run the two load stages and log them. Appends that were finished before a failure stay."""
-    spark = store.spark
-
-    def commit(changes: Iterator[Change], outcome: StageOutcome) -> dict[str, int]:
-        counts = {}
-        for feed, change in zip(batches, changes):
-            counts[feed.name] = change.commit().row_count
-            outcome.rows_processed += change.row_count
-        return counts
+    """Run the two load stages and log them.
 
-    with loading.screened(batches, as_of) as checked:
-        for batch in checked:
-            if batch.spikes:
-                logger.warning("%s: %d rows report a price spike", batch.feed.name, batch.spikes)
+    All tables are written at the same time but committed in order, raw before processed. Appends
+    that were committed before a failure stay.
+    """
+    with loading.screened(batches, as_of) as checked, background_jobs(store.spark) as start:
+        raw = {b.feed: start(loading.stage_raw, store, b, as_of) for b in checked}
+        rejected = start(loading.stage_rejected, store, checked, as_of)
+        processed = {b.feed: start(loading.stage_processed, store, b) for b in checked}
 
         with log.stage(schemas.LOAD_RAW) as outcome:
-            loading.stage_rejected(store, checked, as_of).commit()
-            staged = side_by_side(spark, lambda b: loading.stage_raw(store, b, as_of), checked)
-            raw_rows = commit(staged, outcome)
-
+            rejected.result().commit()
+            raw_rows = _commit_in_order(raw, outcome)
         with log.stage(schemas.LOAD_PROCESSED) as outcome:
             outcome.rows_rejected = sum(batch.rejected_rows for batch in checked)
-            staged = side_by_side(spark, lambda b: loading.stage_processed(store, b), checked)
-            processed_rows = commit(staged, outcome)
-
+            processed_rows = _commit_in_order(processed, outcome)
     return LoadCounts(raw_rows, processed_rows, outcome.rows_rejected)
 
 
+def _commit_in_order(writes: Mapping[Feed, Future[Change]], outcome: StageOutcome) -> dict[str, int]:
+    counts = {}
+    for feed, write in writes.items():
+        counts[feed.name] = write.result().commit().row_count
+        outcome.rows_processed += counts[feed.name]
+    return counts
+
+
 def _check_quality(store: Store, as_of: datetime) -> bool | None:
     try:
         raw, processed = store.read(schemas.RAW_MARKET), store.read(schemas.PROCESSED_MARKET)

@@ -6,6 +6,7 @@ cached. Both layers then take only keys that they do not hold, so a load can alw
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -20,12 +21,14 @@ from quotemill.feeds import Feed
 from quotemill.functions.times import moment
 from quotemill.operators.constraints import fit
 from quotemill.operators.frames import any_of, first_per_key, union_all
-from quotemill.operators.validation import is_spike, missing_columns, names_of_true
+from quotemill.operators.validation import SPIKE_LABEL, is_spike, missing_columns, names_of_true
 from quotemill.plans.writes import append_new, unseen
-from quotemill.session import cached, side_by_side
+from quotemill.session import background_jobs, cached
 from quotemill.sources import payloads
 from quotemill.sources.store import Change, Store, period_column
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ScreenedBatch:
@@ -37,7 +40,6 @@ class ScreenedBatch:
         periods: The storage periods of the valid rows.
         rejected_days: The days on which rejected rows were fetched.
         rejected_rows: How many rows were rejected.
-        spikes: How many rows report a price spike, which is worth a warning.
     """
 
     feed: Feed
@@ -45,7 +47,6 @@ class ScreenedBatch:
     periods: list[date]
     rejected_days: list[date]
     rejected_rows: int
-    spikes: int
 
     @property
     def valid(self) -> DataFrame:
@@ -82,11 +83,13 @@ def screened(batches: Mapping[Feed, DataFrame], as_of: datetime) -> Iterator[lis
     """Screen batches and keep them cached for the duration of a block."""
     spark = next(iter(batches.values())).sparkSession
     with ExitStack() as caches:
-        judged = [
-            (feed, caches.enter_context(cached(_judge(batch, feed, as_of))))
-            for feed, batch in batches.items()
-        ]
-        yield list(side_by_side(spark, lambda pair: _profile(*pair), judged))
+
+        def screen(feed: Feed) -> ScreenedBatch:
+            return _profile(feed, caches.enter_context(cached(_judge(batches[feed], feed, as_of))))
+
+        with background_jobs(spark) as start:
+            screenings = [start(screen, feed) for feed in batches]
+        yield [screening.result() for screening in screenings]
 
 
 def stage_raw(store: Store, batch: ScreenedBatch, as_of: datetime) -> Change:
@@ -116,9 +119,9 @@ def stage_rejected(store: Store, batches: Sequence[ScreenedBatch], as_of: dateti
 
 def load_raw(store: Store, batches: Mapping[Feed, DataFrame], as_of: datetime) -> dict[Feed, Change]:
     """Validate batches and append their new keys to the raw layer."""
-    with screened(batches, as_of) as checked:
-        changes = side_by_side(store.spark, lambda batch: stage_raw(store, batch, as_of), checked)
-        return {feed: change.commit() for feed, change in zip(batches, changes)}
+    with screened(batches, as_of) as checked, background_jobs(store.spark) as start:
+        writes = {batch.feed: start(stage_raw, store, batch, as_of) for batch in checked}
+        return {feed: write.result().commit() for feed, write in writes.items()}
 
 
 def load_processed(store: Store, feed: Feed, batch: DataFrame, as_of: datetime) -> Change:
@@ -129,14 +132,13 @@ def load_processed(store: Store, feed: Feed, batch: DataFrame, as_of: datetime)
 
 def ingest(store: Store, feed: Feed, batch: DataFrame, as_of: datetime) -> Change:
     """Load one batch into both layers and set its rejects aside. Returns the processed rows."""
-    with screened({feed: batch}, as_of) as (checked,):
-        writes = [
-            lambda: stage_rejected(store, [checked], as_of),
-            lambda: stage_raw(store, checked, as_of),
-            lambda: stage_processed(store, checked),
-        ]
-        changes = side_by_side(store.spark, lambda write: write(), writes)
-        return [change.commit() for change in changes][-1]
+    with screened({feed: batch}, as_of) as (checked,), background_jobs(store.spark) as start:
+        rejected = start(stage_rejected, store, [checked], as_of)
+        raw = start(stage_raw, store, checked, as_of)
+        processed = start(stage_processed, store, checked)
+        rejected.result().commit()
+        raw.result().commit()
+        return processed.result().commit()
 
 
 def as_readings(feed: Feed, rows: DataFrame, *extra: str | Column) -> DataFrame:
@@ -185,4 +187,7 @@ def _profile(feed: Feed, rows: DataFrame) -> ScreenedBatch:
         F.count_if(~is_valid),
         F.count_if(is_spike(F.col(feed.spike_measure)) if feed.spike_measure else F.lit(False)),
     )
-    return ScreenedBatch(feed, rows, *found.first())
+    periods, rejected_days, rejected_rows, spikes = found.first()
+    if spikes:
+        logger.warning("%s: %d rows", SPIKE_LABEL, spikes)
+    return ScreenedBatch(feed, rows, periods, rejected_days, rejected_rows)

@@ -13,8 +13,7 @@ from quotemill.functions.times import as_utc, moment
 from quotemill.operators.frames import first_per_key, last_per_key
 from quotemill.plans.loading import screened
 from quotemill.plans.writes import append_new, upsert
-from quotemill.schemas import TableSpec
-from quotemill.session import side_by_side
+from quotemill.session import background_jobs
 from quotemill.sources.files import materialize
 from quotemill.sources.store import Change, Store, Table, period_of, periods_in
 
@@ -25,11 +24,9 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 def expire_logs(store: Store, as_of: datetime, retention_days: int = LOG_RETENTION_DAYS) -> None:
     """Remove the rows of both audit logs that are strictly older than the retention."""
     cutoff = as_utc(as_of) - timedelta(days=retention_days)
-
-    def expire(spec: TableSpec) -> None:
-        expire_rows(store.table(spec), cutoff)
-
-    list(side_by_side(store.spark, expire, schemas.LOG_TABLES))
+    with background_jobs(store.spark) as start:
+        for job in [start(expire_rows, store.table(log), cutoff) for log in schemas.LOG_TABLES]:
+            job.result()
 
 
 def expire_rows(table: Table, cutoff: datetime) -> None:

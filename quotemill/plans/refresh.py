@@ -15,7 +15,7 @@ from quotemill.functions.times import as_utc, moment
 from quotemill.operators.frames import last_per_key, union_all
 from quotemill.plans.writes import replace_day, upsert
 from quotemill.schemas import TableSpec
-from quotemill.session import cached, side_by_side
+from quotemill.session import background_jobs, cached
 from quotemill.sources.store import Change, Store
 
 
@@ -94,21 +94,10 @@ def refresh_marts(store: Store, as_of: datetime) -> None:
     The marts are computed at the same time and committed in order. The first failure raises:
     marts before it are refreshed, and the others keep their previous rows.
     """
-    with cached(_newest_snapshots(store.read(schemas.PROCESSED_MARKET))) as newest:
-
-        def stage(mart: Mart) -> Change:
-            first_day = mart.first_day(as_of)
-            source = newest
-            if mart.lookback_days is not None:
-                source = store.table(mart.source).read_since(first_day)
-            rows = mart.build(source, as_of).withColumn(mart.table.stamp, moment(as_of))
-            table = store.table(mart.table)
-            if mart.replaces_day:
-                return replace_day(table, rows, first_day)
-            return upsert(table, rows, table.periods(since=first_day))
-
-        for change in side_by_side(store.spark, stage, MARTS):
-            change.commit()
+    newest = _newest_snapshots(store.read(schemas.PROCESSED_MARKET))
+    with cached(newest), background_jobs(store.spark) as start:
+        for write in [start(_stage, store, mart, newest, as_of) for mart in MARTS]:
+            write.result().commit()
 
 
 def mart_inventory(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
@@ -129,6 +118,16 @@ def mart_inventory(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     )
 
 
+def _stage(store: Store, mart: Mart, newest: DataFrame, as_of: datetime) -> Change:
+    first_day = mart.first_day(as_of)
+    source = store.table(mart.source).read_since(first_day) if mart.lookback_days else newest
+    rows = mart.build(source, as_of).withColumn(mart.table.stamp, moment(as_of))
+    table = store.table(mart.table)
+    if mart.replaces_day:
+        return replace_day(table, rows, first_day)
+    return upsert(table, rows, table.periods(since=first_day))
+
+
 def _newest_snapshots(market: DataFrame) -> DataFrame:
     """Each coin's last row with and without a reported change: one scan serves three marts."""
     flagged = market.select(*marts.QUOTE_COLUMNS, F.isnull("price_change_24h").alias("unreported"))

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+MAX_CONCURRENT_JOBS = 8
 
-# Joins on a popular coin or pair rely on adaptive execution to split their largest partitions.
 SETTINGS = {
+    # Joins on a popular coin or pair rely on adaptive execution to split their largest partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hourly run compiles far more than the default 100 classes, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,17 +39,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> Iterator[Result]:
-    """Run ``job`` on all items at once, so that one job's last tasks do not idle the cluster.
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts ``job(*args)`` in a thread and returns its future.
 
-    Returns when every job has ended. The results come in the order of ``items``, and a failed
-    job raises when its turn comes.
+    Independent jobs then share the cluster, and one job's last tasks do not leave it idle. The
+    block ends only when all of its jobs have.
     """
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return (future.result() for future in futures)
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
+        yield lambda job, *args: pool.submit(inheritable_thread_target(spark)(job), *args)
 
 
 @contextmanager

@@ -11,11 +11,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill import schemas
@@ -33,12 +33,75 @@ _SQL_TYPES = {
     schemas.DATE: "DATE",
     schemas.TIME: "TIMESTAMP",
 }
-_DERBY_MAX_DIGITS = 31
+# Tables that are published side by side take turns at the catalog, where they could deadlock.
+_CATALOG_LOCK = Lock()
+_list = ", ".join
+
+
+class _StandardSql:
+    """The statements that publish one table.
+
+    ``types`` declares the target's columns, and ``values`` takes each from the staging table.
+    """
+
+    max_digits = 38
+
+    def __init__(self, spec: TableSpec):
+        self.spec = spec
+        self.staging = f"staging_{uuid4().hex[:20]}"
+        self.key = list(spec.key)
+        self.types = {name: self._type_of(kind) for name, kind in spec.columns.items()}
+        self.staging_types = dict(self.types)
+        self.values = {name: f"s.{name}" for name in spec.columns}
+
+    def create_target(self) -> str:
+        columns = [f"{n} {t}{' NOT NULL' if n in self.key else ''}" for n, t in self.types.items()]
+        return f"CREATE TABLE {self.spec.name} ({_list(columns)}, PRIMARY KEY ({_list(self.key)}))"
+
+    def create_staging(self) -> str:
+        return f"CREATE TABLE {self.staging} ({_list(map(' '.join, self.staging_types.items()))})"
+
+    def clear(self, day: date) -> str:
+        return f"DELETE FROM {self.spec.name} WHERE {self.spec.time_column} = {{d '{day}'}}"
+
+    def merge(self) -> str:
+        same_key = " AND ".join(f"t.{name} = {self.values[name]}" for name in self.key)
+        kept = {*self.key, *self.spec.labels}
+        updates = [f"{name} = {value}" for name, value in self.values.items() if name not in kept]
+        return (
+            f"MERGE INTO {self.spec.name} t USING {self.staging} s ON {same_key} "
+            f"WHEN MATCHED THEN UPDATE SET {_list(updates)} WHEN NOT MATCHED THEN "
+            f"INSERT ({_list(self.values)}) VALUES ({_list(self.values.values())})"
+        )
+
+    def _type_of(self, kind: T.DataType) -> str:
+        if isinstance(kind, T.DecimalType):
+            return f"DECIMAL({min(kind.precision, self.max_digits)}, {kind.scale})"
+        return _SQL_TYPES[kind]
+
+
+class _DerbySql(_StandardSql):
+    """The same statements, adjusted to Derby's narrower decimals and its handling of text."""
+
+    max_digits = 31
+
+    def __init__(self, spec: TableSpec):
+        super().__init__(spec)
+        for name in (name for name, kind in spec.columns.items() if kind == schemas.TEXT):
+            if name in spec.key:
+                # Derby ignores trailing spaces when it compares, so the length joins the key.
+                self.key.append(f"{name}_length")
+                self.types[f"{name}_length"] = "INTEGER"
+                self.values[f"{name}_length"] = f"LENGTH(s.{name})"
+            else:
+                # Spark sends Derby a null string as a CLOB, which Derby refuses for a VARCHAR.
+                self.staging_types[name] = "CLOB"
+                self.values[name] = f"CAST(s.{name} AS {self.types[name]})"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address. ``properties`` hold the login; ``connections`` caps parallel writers."""
+    """A JDBC address. ``properties`` hold the login; ``connections`` caps a table's writers."""
 
     spark: SparkSession
     url: str
@@ -46,62 +109,29 @@ class Database:
     connections: int = 8
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A published table."""
+        """A published table, read by one task for each month of the year."""
+        months = [f"{{fn MONTH({spec.time_column})}} = {month}" for month in range(1, 13)]
         options = {**self.properties, "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(self.url, spec.name, properties=options)
-        return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in spec.columns.items()])
+        rows = self.spark.read.jdbc(self.url, spec.name, predicates=months, properties=options)
+        return rows.to(spec.schema)
 
     def publish(self, rows: DataFrame, spec: TableSpec, replacing: Sequence[date] = ()) -> int:
         """Upsert ``rows`` in one transaction, after emptying the days in ``replacing``.
 
         Updated rows keep their labels. Returns the number of rows inserted or updated.
         """
-        staging = f"staging_{uuid4().hex[:20]}"
-        key = f"PRIMARY KEY ({', '.join(spec.key)})"
-        if not self._has_table(spec.name):
-            self._execute(f"CREATE TABLE {spec.name} ({self._columns(spec)}, {key})")
-        self._execute(f"CREATE TABLE {staging} ({self._columns(spec, staging=True)})")
+        sql = _DerbySql(spec) if self.url.startswith("jdbc:derby:") else _StandardSql(spec)
+        with _CATALOG_LOCK:
+            if not self._has_table(spec.name):
+                self._execute(sql.create_target())
+            self._execute(sql.create_staging())
         try:
             options = {**self.properties, "numPartitions": str(self.connections)}
-            rows.select(*spec.columns).write.jdbc(self.url, staging, "append", options)
-            clearing = [
-                f"DELETE FROM {spec.name} WHERE {spec.time_column} = {{d '{day.isoformat()}'}}"
-                for day in replacing
-            ]
-            return self._execute(*clearing, self._merge(spec, staging))
+            rows.to(spec.schema).write.jdbc(self.url, sql.staging, "append", options)
+            return self._execute(*map(sql.clear, replacing), sql.merge())
         finally:
-            self._execute(f"DROP TABLE {staging}")
-
-    @property
-    def _is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
-
-    def _type(self, kind: T.DataType) -> str:
-        if isinstance(kind, T.DecimalType):
-            digits = min(kind.precision, _DERBY_MAX_DIGITS) if self._is_derby else kind.precision
-            return f"DECIMAL({digits}, {kind.scale})"
-        return _SQL_TYPES[kind]
-
-    def _columns(self, spec: TableSpec, staging: bool = False) -> str:
-        def declared(name: str, kind: T.DataType) -> str:
-            if name in spec.key:
-                return f"{name} {self._type(kind)} NOT NULL"
-            # Spark sends Derby a null string as a CLOB, which Derby refuses for a VARCHAR.
-            needs_clob = staging and self._is_derby and kind == schemas.TEXT
-            return f"{name} {'CLOB' if needs_clob else self._type(kind)}"
-
-        return ", ".join(declared(name, kind) for name, kind in spec.columns.items())
-
-    def _merge(self, spec: TableSpec, staging: str) -> str:
-        values = {name: f"CAST(s.{name} AS {self._type(kind)})" for name, kind in spec.columns.items()}
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in spec.key)
-        kept = (*spec.key, *spec.labels)
-        updates = ", ".join(f"{name} = {value}" for name, value in values.items() if name not in kept)
-        return (
-            f"MERGE INTO {spec.name} t USING {staging} s ON {same_key} "
-            f"WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
-        )
+            with _CATALOG_LOCK:
+                self._execute(f"DROP TABLE {sql.staging}")
 
     def _has_table(self, name: str) -> bool:
         with self._transaction() as connection:
@@ -133,11 +163,11 @@ class Database:
             connection.close()
 
 
-def configured_database(spark: SparkSession) -> Database:
+def configured_database(spark: SparkSession, allow_in_memory: bool = False) -> Database:
     """The database in the session's ``spark.quotemill.jdbc.url``, ``.user`` and ``.password``.
 
-    A local session without one gets an empty in-memory Derby database, which ships with Spark
-    and is visible to this process only.
+    With ``allow_in_memory``, a local session that names none gets an empty Derby database, which
+    ships with Spark, opens no port and is visible to this process only.
     """
     settings = {
         name: value
@@ -146,7 +176,7 @@ def configured_database(spark: SparkSession) -> Database:
     }
     if "url" in settings:
         return Database(spark, settings.pop("url"), settings)
-    if not is_local(spark):
+    if not (allow_in_memory and is_local(spark)):
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     # Derby would otherwise leave its log in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

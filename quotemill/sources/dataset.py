@@ -20,7 +20,7 @@ LOAD_TIME = datetime(2025, 7, 1, 14, 30)
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read one table with its declared schema."""
     rows = spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
-    return rows.select(*spec.columns)
+    return rows.to(spec.schema)
 
 
 def read_batch(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -6,7 +6,7 @@ folder, and a small version file then says which folders make up the table::
     <table>/data/<write>/period=2025-06-30/part-....parquet
     <table>/versions/0000000007.json
 
-Nothing is ever deleted, which keeps running readers safe. ``Table.retired_folders`` lists what
+Nothing is ever deleted, which keeps running readers safe. ``Store.retired_paths`` lists what
 the storage's owner may clear away. A table has one writer at a time; a second one fails when it
 commits.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 from uuid import uuid4
 
@@ -57,12 +57,14 @@ class Version:
 
     Attributes:
         writes: Per period, the writes that hold its rows.
-        replaced: Periods whose rows in the read-only history no longer count.
+        history: The read-only data that the table started from, if any.
+        replaced: Periods whose rows in that history no longer count.
         last_batch: The newest micro-batch that a stream has applied.
     """
 
     number: int = 0
     writes: Mapping[str, list[str]] = field(default_factory=dict)
+    history: str | None = None
     replaced: list[str] = field(default_factory=list)
     last_batch: int = -1
 
@@ -70,16 +72,17 @@ class Version:
 class Table:
     """One table of a store, as it stood when it was opened or last changed through this object."""
 
-    def __init__(
-        self, spark: SparkSession, spec: TableSpec, folder: Location, history: Location | None
-    ):
+    def __init__(self, spark: SparkSession, spec: TableSpec, folder: Location, history: str | None):
         self.spark = spark
         self.spec = spec
         self.folder = folder
-        self.history = history
         versions = folder / "versions"
         names = versions.names()
-        self.version = Version(**json.loads((versions / names[-1]).read_text()) if names else {})
+        if names:
+            self.version = Version(**json.loads((versions / names[-1]).read_text()))
+        else:
+            self.version = Version(history=history)
+        self.history = self.version.history
 
     @property
     def is_blank(self) -> bool:
@@ -111,8 +114,8 @@ class Table:
         """The rows in some of this table's data folders."""
         if folders:
             return self.spark.read.schema(self.spec.schema).parquet(*folders)
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.columns.items()]
-        return self.spark.range(1).select(*nulls).limit(0)
+        nulls = [f"NULL AS {name}" for name in self.spec.columns]
+        return self.spark.range(1).limit(0).selectExpr(*nulls).to(self.spec.schema)
 
     def own_periods(self) -> list[date]:
         """The periods that have rows in the store's own folders."""
@@ -139,11 +142,12 @@ class Table:
         period = F.to_date(F.regexp_extract("path", r"/period=([\d-]+)/[^/]+$", 1))
         return listing.select(period.alias("period"), "path", F.col("length").alias("bytes"))
 
-    def retired_folders(self) -> list[str]:
-        """Data folders that were replaced or never committed, for use while no job is writing."""
-        data = self.folder / "data"
+    def retired_paths(self) -> list[str]:
+        """Older version files, and data folders that were replaced or never committed."""
+        data, versions = self.folder / "data", self.folder / "versions"
         written = {f"{data}/{w}/{name}" for w in data.names() for name in (data / w).names()}
-        return sorted(written - set(self.folders()))
+        older = [f"{versions}/{name}" for name in versions.names()[:-1]]
+        return sorted(written.difference(self.folders())) + older
 
     def data_folder(self, write: str, period: date) -> str:
         """Where one write keeps its rows of one period."""
@@ -157,9 +161,9 @@ class Table:
         write = uuid4().hex
         target = self.folder / f"data/{write}"
         written = Observation()
-        typed = [F.col(name).cast(kind) for name, kind in self.spec.columns.items()]
         (
-            rows.select(*typed, period_column(self.spec).alias("period"))
+            rows.to(self.spec.schema)
+            .withColumn("period", period_column(self.spec))
             .hint("rebalance", *(["period"] if self.spec.time_column else []))
             .observe(written, F.count("*").alias("rows"))
             .write.partitionBy("period")
@@ -179,11 +183,11 @@ class Table:
         self.version = version
 
     def _read_history(self) -> DataFrame:
-        rows = self.spark.read.schema(self.spec.schema).parquet(str(self.history))
+        rows = self.spark.read.schema(self.spec.schema).parquet(self.history)
         if self.version.replaced:
             replaced = [date.fromisoformat(period) for period in self.version.replaced]
             rows = rows.where(~period_column(self.spec).isin(replaced))
-        return rows.select(*self.spec.columns)
+        return rows.to(self.spec.schema)
 
     def _from(self, day: date) -> Column:
         """A comparison on the bare time column, which Parquet can use to skip row groups."""
@@ -214,18 +218,22 @@ class Change:
         writes = {day: list(names) for day, names in before.writes.items() if day not in replaced}
         for period in self.periods:
             writes.setdefault(period.isoformat(), []).append(self.write)
-        last_batch = before.last_batch if batch_id is None else batch_id
-        self.table.publish(
-            Version(before.number + 1, writes, sorted(replaced.union(before.replaced)), last_batch)
+        after = replace(
+            before,
+            number=before.number + 1,
+            writes=writes,
+            replaced=sorted(replaced.union(before.replaced)) if before.history else [],
+            last_batch=before.last_batch if batch_id is None else batch_id,
         )
+        self.table.publish(after)
         return self
 
 
 class Store:
     """A folder of tables.
 
-    ``history`` names a read-only folder of ``<table>.parquet`` data that the tables start from.
-    It is read where it lies, so that taking over a large history copies nothing.
+    ``history`` names a read-only folder of ``<table>.parquet`` data that new tables start from.
+    They remember it and read it where it lies, so taking over a large history copies nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: str | None = None):
@@ -236,7 +244,7 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its newest version; one that was never written is empty."""
         earlier = self.history / f"{spec.name}.parquet" if self.history else None
-        history = earlier if earlier and earlier.exists() else None
+        history = earlier.absolute() if earlier and earlier.exists() else None
         return Table(self.spark, spec, self.folder / spec.name, history)
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -246,6 +254,10 @@ class Store:
     def create_missing(self, specs: Iterable[TableSpec]) -> None:
         """Give each table that does not exist yet its first, empty version."""
         existing = self.folder.names()
-        for spec in specs:
-            if spec.name not in existing:
-                self.table(spec).publish(Version(number=1))
+        for table in (self.table(spec) for spec in specs if spec.name not in existing):
+            table.publish(replace(table.version, number=1))
+
+    def retired_paths(self) -> list[str]:
+        """What no table uses any more. Ask while no job is running, or its work is listed too."""
+        tables = (self.table(TableSpec(name, {})) for name in self.folder.names())
+        return [path for table in tables for path in table.retired_paths()]

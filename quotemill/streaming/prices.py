@@ -37,7 +37,7 @@ PRICE_BARS = TableSpec(
         "closing": _QUOTE,
         "high_price": PRICE,
         "low_price": PRICE,
-        "price_total": DecimalType(38, 8),
+        "price_total": DecimalType(34, 8),
         "snapshots": LONG,
     },
     key=COIN_DAY,
