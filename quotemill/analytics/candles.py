@@ -97,7 +97,7 @@ def trend_indicators(
     closes = candles.select(*SERIES, "timestamp", "close")
     series = Series.of(closes, SERIES, ["timestamp"])
     changes = series.with_neighbours(
-        closes,
+        series.chunked(closes),
         lambda window: {"change": (F.col("close") - F.lag("close").over(window)).cast("double")},
         before=1,
     )
@@ -118,5 +118,8 @@ def trend_indicators(
     smoothed = decaying_sums(numbered.withColumns(inputs), SERIES, "position", decays)
     strength = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
     return smoothed.select(
-        *SERIES, "timestamp", *weights, F.when(position > rsi_span, strength).alias(f"rsi_{rsi_span}")
+        *SERIES,
+        "timestamp",
+        *weights,
+        F.when(position > rsi_span, strength).alias(f"rsi_{rsi_span}"),
     )

@@ -141,7 +141,9 @@ def volume_trends(
             "avg_7d_volume": F.avg("mean").over(coin_days(mean_rows)),
         }
     )
-    change = rounded_percent(F.col("today") - F.col("before"), F.col("before"), schemas.WIDE_PERCENT)
+    change = rounded_percent(
+        F.col("today") - F.col("before"), F.col("before"), schemas.WIDE_PERCENT
+    )
     return compared.select(
         *schemas.COIN_DAY,
         "symbol",

@@ -22,6 +22,8 @@ FRESHNESS = timedelta(hours=2)
 # A day's volume is a spike above this multiple of the preceding days' level.
 VOLUME_SPIKE_FACTOR = 5.0
 VOLUME_BASELINE_DAYS = 7
+# Keeps floating-point error from turning exactly that multiple into a spike.
+_BEYOND_ROUNDING = 1 + 4e-15
 
 
 def quality_report(
@@ -140,7 +142,7 @@ def volume_spikes(
                 "baseline_days": F.count(volume).over(preceding).cast("int"),
             }
         )
-        .where((baseline > 0) & (volume > baseline * factor))
+        .where((baseline > 0) & (volume > baseline * factor * _BEYOND_ROUNDING))
         .withColumn("volume_ratio", volume / baseline)
     )
 

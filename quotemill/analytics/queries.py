@@ -73,7 +73,9 @@ def sentiment_daily(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     return marts.sentiment_daily(_sentiment(spark, data_dir), as_of)
 
 
-def run_health_daily(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def run_health_daily(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Daily counts, seconds and row totals of the logged stages."""
     return marts.run_health_daily(_run_log(spark, data_dir), as_of)
 
@@ -107,7 +109,9 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.as_view(views.daily_volume(_market(spark, data_dir)), views.DAILY_VOLUME_VIEW)
 
 
-def sentiment_vs_btc(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def sentiment_vs_btc(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Daily sentiment beside bitcoin's close and change."""
     compared = views.sentiment_vs_btc(
         sentiment_daily(spark, data_dir, as_of), price_history(spark, data_dir, as_of)
@@ -129,7 +133,9 @@ def latest_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     return dashboard.latest_overview(market_overview(spark, data_dir, as_of))
 
 
-def latest_sentiment(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def latest_sentiment(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """The sentiment tile."""
     return dashboard.latest_sentiment(sentiment_daily(spark, data_dir, as_of))
 

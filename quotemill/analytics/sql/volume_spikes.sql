@@ -7,4 +7,4 @@ WITH days AS (
   GROUP BY ALL
 )
 SELECT *, daily_volume / baseline_volume AS volume_ratio FROM compared
-WHERE baseline_volume > 0 AND daily_volume > 5 * baseline_volume
+WHERE baseline_volume > 0 AND round(volume_ratio, 14) > 5

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,23 +19,34 @@ from quotemill import schemas
 from quotemill.functions.times import as_utc, utc_now
 from quotemill.named_queries import NAMED_QUERIES
 from quotemill.plans import hourly, maintenance, serving
+from quotemill.plans.audit import RunLog
 from quotemill.plans.refresh import refresh_marts
 from quotemill.session import create_session
 from quotemill.sources.archive import archive_responses
 from quotemill.sources.database import configured_database
-from quotemill.sources.dataset import read_table, stream_table
+from quotemill.sources.dataset import read_batches, read_table, stream_table
 from quotemill.sources.store import Store
 from quotemill.streaming.ingest import start_ingest
+from quotemill.streaming.live_tables import LIVE_TABLES
 
 Arguments = argparse.Namespace
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Load the captured responses, refresh the marts and check quality."""
-    summary = hourly.hourly_run(spark, args.input, args.store, args.run_id, args.as_of, args.history)
+    summary = hourly.hourly_run(
+        spark, args.input, args.store, args.run_id, args.as_of, args.history
+    )
     _print_json(asdict(summary))
 
 
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Load the three flat batches into the raw and processed layers."""
+    store, as_of = _store(spark, args), _as_of(args)
+    log = RunLog(store, args.run_id or str(uuid4()), as_of)
+    _print_json(asdict(hourly.load_batches(store, read_batches(spark, args.input), log, as_of)))
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Do a run for each batch of newly arrived response files."""
     start_ingest(
@@ -46,6 +58,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     ).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table current as files arrive in its source table."""
+    LIVE_TABLES[args.table].follow(args.input, _store(spark, args), args.every).awaitTermination()
+
+
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the marts from the processed layer."""
     refresh_marts(_store(spark, args), _as_of(args))
@@ -53,7 +70,9 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Upsert the marts into the database at spark.quotemill.jdbc.url."""
-    _print_json(serving.publish_marts(_store(spark, args), configured_database(spark), _as_of(args)))
+    _print_json(
+        serving.publish_marts(_store(spark, args), configured_database(spark), _as_of(args))
+    )
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
@@ -62,6 +81,12 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     _print_json({"recovered_rows": recovered.row_count})
 
 
+def revise(spark: SparkSession, args: Arguments) -> None:
+    """Correct stored candles from the flat candle batch, and list the changes."""
+    batch = read_table(spark, args.input, schemas.CANDLE_BATCH)
+    _deliver(maintenance.merge_candle_revisions(_store(spark, args), batch, _as_of(args)), args)
+
+
 def expire(spark: SparkSession, args: Arguments) -> None:
     """Remove audit rows that are older than the retention."""
     maintenance.expire_logs(_store(spark, args), _as_of(args), args.retention_days)
@@ -73,6 +98,12 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     _print_json({table.spec.name: maintenance.compact(table) for table in tables})
 
 
+def absorb(spark: SparkSession, args: Arguments) -> None:
+    """Copy the read-only history into the store, laid out by day."""
+    for table in map(_store(spark, args).table, schemas.STORED_TABLES):
+        maintenance.absorb_history(table)
+
+
 def retired(spark: SparkSession, args: Arguments) -> None:
     """List the paths that no table uses any more."""
     for path in _store(spark, args).retired_paths():
@@ -85,9 +116,12 @@ def archive(spark: SparkSession, args: Arguments) -> None:
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
-    """Run Spark SQL over the store's tables, views and dashboard panels."""
+    """Run Spark SQL over the store's tables, views, dashboard panels and live tables."""
     mentioned = set(re.findall(r"\w+", args.statement.lower()))
-    serving.register_views(_store(spark, args), _as_of(args), mentioned)
+    store, as_of = _store(spark, args), _as_of(args)
+    serving.register_views(store, as_of, mentioned)
+    for name in mentioned.intersection(LIVE_TABLES):
+        LIVE_TABLES[name].read(store, as_of).createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -109,18 +143,23 @@ _OPTIONS = {
     "--retention-days": {"type": int, "default": maintenance.LOG_RETENTION_DAYS},
     "--archive": {"required": True, "help": "folder of the archive"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "table": {"choices": list(LIVE_TABLES)},
     "statement": {"help": "one SQL statement"},
     "name": {"choices": sorted(NAMED_QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _ON_STORE = ("--store", "--history", "--as-of")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     run: ("--input", *_ON_STORE, "--run-id"),
+    load: ("--input", *_ON_STORE, "--run-id"),
     stream: ("--input", *_ON_STORE, "--every"),
+    watch: ("table", "--input", "--store", "--every"),
     refresh: _ON_STORE,
     publish: _ON_STORE,
     replay: _ON_STORE,
+    revise: ("--input", *_ON_STORE, "--output"),
     expire: (*_ON_STORE, "--retention-days"),
     compact: ("--store",),
+    absorb: ("--store", "--history"),
     retired: ("--store",),
     archive: ("--input", "--archive"),
     sql: ("statement", *_ON_STORE, "--output"),
@@ -139,6 +178,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quotemill").setLevel(logging.INFO)
     args.job(SparkSession.getActiveSession() or create_session(), args)
 
 

@@ -42,7 +42,7 @@ def rounded_quotient(total: Column, count: Column, data_type: DecimalType) -> Co
 
 
 def rounded_percent(part: Column, whole: Column, data_type: DecimalType) -> Column:
-    """``part / whole * 100`` for values of up to eight places; null unless ``whole`` is positive."""
+    """``part / whole * 100`` for values of up to eight places; null unless ``whole > 0``."""
     return _from_units(_nearest(part * 10 ** (data_type.scale + 4), whole * 100), data_type)
 
 

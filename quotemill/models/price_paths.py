@@ -196,7 +196,9 @@ def _epoch(
         inputs, targets = _stacked(shard["history"]), np.stack(shard["targets"])
         training, held = shard["is_training"].to_numpy(), shard["is_held_out"].to_numpy()
         errors = (network.predict(weights, inputs[held]) - targets[held]) ** 2
-        fitted = network.fit(weights, inputs[training], targets[training], rate) if rate else weights
+        fitted = network.fit(
+            weights, inputs[training], targets[training], rate
+        ) if rate else weights
         tallies = [np.nansum(errors), np.isfinite(errors).sum(), training.sum()]
         sums = np.concatenate([tallies, (fitted - weights) * training.sum()])
         return pd.DataFrame({"slot": np.arange(len(sums)), "value": sums})

@@ -21,10 +21,6 @@ from quotemill.operators.validation import with_numbers
 from quotemill.schemas import TableSpec
 
 
-class ConstraintError(ValueError):
-    """A write was refused because rows violate the table's constraints."""
-
-
 @dataclass(frozen=True)
 class Fitting:
     """A batch beside its conversion to a table's types.
@@ -97,15 +93,6 @@ def violations(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return found.select(F.inline("tallies")).where(F.col("violations") > 0)
 
 
-def enforce(batch: DataFrame, spec: TableSpec, as_of: datetime | None = None) -> DataFrame:
-    """The batch in the table's types; raises ``ConstraintError`` on any violation."""
-    found = violations(batch, spec).collect()
-    if found:
-        listing = ", ".join(f"{kind} {column} ({count})" for kind, column, count in found)
-        raise ConstraintError(f"{spec.name} refuses the write: {listing}")
-    return fit(batch, spec, as_of).select()
-
-
 def sound_inserts(
     batch: DataFrame, spec: TableSpec, insert_key: Sequence[str], as_of: datetime | None = None
 ) -> DataFrame:

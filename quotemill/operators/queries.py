@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.feeds import CANDLES, MARKET, SENTIMENT, Feed
-from quotemill.operators import cleaning, constraints, validation
+from quotemill.operators import cleaning, validation
 from quotemill.operators.frames import union_all
 from quotemill.sources.dataset import LOAD_TIME, read_batch, read_batches
 
@@ -42,14 +42,6 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the processed tables would refuse if the batches were written unvalidated."""
-    return union_all(
-        constraints.violations(batch, feed.processed).select(F.lit(feed.name).alias("feed"), "*")
-        for feed, batch in read_batches(spark, data_dir).items()
-    )
-
-
 def clean_market(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
     """Market rows with numeric measures and UTC times."""
     return cleaning.clean(read_batch(spark, data_dir, MARKET), MARKET, as_of).drop("fetched_at")

@@ -25,7 +25,7 @@ def label_runs(
     series = Series.of(rows, keys, order)
     label, place = F.struct(*labels), F.struct(*order)
     marked = series.with_neighbours(
-        rows,
+        series.chunked(rows),
         lambda window: {
             "opens": ~label.eqNullSafe(F.lag(label).over(window)),
             "closes": ~label.eqNullSafe(F.lead(label).over(window)),

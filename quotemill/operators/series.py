@@ -63,7 +63,9 @@ class Series:
             .where("_is_cut")
             .limit(MAX_CUTS)
             .agg(
-                F.transform(F.sort_array(F.collect_list(place)), lambda c: F.to_json(c, _EXACT_JSON)),
+                F.transform(
+                    F.sort_array(F.collect_list(place)), lambda c: F.to_json(c, _EXACT_JSON)
+                ),
                 F.collect_set(F.xxhash64(*keys)),
             )
             .first()
@@ -76,6 +78,20 @@ class Series:
         levels = [every_other(2**height) for height in reversed(range(len(cuts).bit_length()))]
         return cls(keys, order, F.xxhash64(*keys).isin(long_keys), levels)
 
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """Tag each row with its chunk. Steps that are applied to tagged rows share one shuffle.
+
+        A chunk's number is how many cuts lie before it; each level of the tree gives one bit.
+        """
+        if not self.cuts or _CHUNK in rows.columns:
+            return rows
+        place, node = F.struct(*self.keys, *self.order), F.col(_CHUNK)
+        rows = rows.withColumns({_CHUNK: F.lit(0), "_is_long": self.is_long})
+        for level in self.cuts:
+            is_past = F.col("_is_long") & (F.get(level, node) < place)
+            rows = rows.withColumn(_CHUNK, 2 * node + F.when(is_past, 1).otherwise(0))
+        return rows.drop("_is_long")
+
     def with_neighbours(
         self,
         rows: DataFrame,
@@ -90,10 +106,11 @@ class Series:
         """
         if max(before, after) > MAX_REACH:
             raise ValueError(f"a window can reach at most {MAX_REACH} rows")
+        added = dict(columns(self._window()))
         if not self.cuts:
-            return rows.withColumns(dict(columns(self._window())))
+            return rows.withColumns(added)
 
-        own = self._with_chunk(rows).withColumn(_BORROWED, F.lit(False))
+        own = self.chunked(rows).withColumn(_BORROWED, F.lit(False))
         parts = [own]
         for count, direction, step in ((before, F.desc, 1), (after, F.asc, -1)):
             if count:
@@ -105,8 +122,8 @@ class Series:
                     .withColumns({_CHUNK: F.col(_CHUNK) + step, _BORROWED: F.lit(True)})
                     .drop("_depth")
                 )
-        computed = union_all(parts).withColumns(dict(columns(self._window())))
-        return computed.where(~F.col(_BORROWED)).drop(_CHUNK, _BORROWED)
+        computed = union_all(parts).withColumns(added)
+        return computed.where(~F.col(_BORROWED)).select(*rows.columns, *added)
 
     def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the sum of a non-null amount from the series' start to the row."""
@@ -115,7 +132,7 @@ class Series:
         if not self.cuts:
             return rows.withColumns(in_chunk)
 
-        chunked = self._with_chunk(rows)
+        chunked = self.chunked(rows)
         earlier = (
             Window.partitionBy(*self.keys)
             .orderBy(_CHUNK)
@@ -135,18 +152,9 @@ class Series:
             chunked.withColumns({**in_chunk, "_place": F.struct(*self.keys, _CHUNK)})
             .join(F.broadcast(carried), "_place", "left")
             .withColumns({n: F.col(n) + F.coalesce(f"_carried.{n}", F.lit(0)) for n in amounts})
-            .drop(_CHUNK, "_place", "_carried")
+            .select(*rows.columns, *amounts)
         )
 
     def _window(self) -> WindowSpec:
         parts = [*self.keys, _CHUNK] if self.cuts else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
-
-    def _with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Number each row's chunk by how many cuts lie before it, one bit per level of the tree."""
-        place, node = F.struct(*self.keys, *self.order), F.col(_CHUNK)
-        rows = rows.withColumns({_CHUNK: F.lit(0), "_is_long": self.is_long})
-        for level in self.cuts:
-            is_past = F.col("_is_long") & (F.get(level, node) < place)
-            rows = rows.withColumn(_CHUNK, 2 * node + F.when(is_past, 1).otherwise(0))
-        return rows.drop("_is_long")

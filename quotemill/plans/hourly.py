@@ -94,7 +94,9 @@ def process_responses(
             refresh_marts(store, as_of)
         whole.error = refresh.error
         requests.result()
-    return RunSummary(run_id, as_of, loaded, not refresh.error, quality.result(), log.elapsed_seconds)
+    return RunSummary(
+        run_id, as_of, loaded, not refresh.error, quality.result(), log.elapsed_seconds
+    )
 
 
 def load_batches(
@@ -119,7 +121,9 @@ def load_batches(
     return LoadCounts(raw_rows, processed_rows, outcome.rows_rejected)
 
 
-def _commit_in_order(writes: Mapping[Feed, Future[Change]], outcome: StageOutcome) -> dict[str, int]:
+def _commit_in_order(
+    writes: Mapping[Feed, Future[Change]], outcome: StageOutcome
+) -> dict[str, int]:
     counts = {}
     for feed, write in writes.items():
         counts[feed.name] = write.result().commit().row_count

@@ -66,8 +66,8 @@ class ScreenedBatch:
         return [name for name in ("fetched_at", "response_id") if name in self.rows.columns]
 
 
-def response_batch(feed: Feed, responses: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Flatten one feed's captured responses into a batch."""
+def response_batch(feed: Feed, responses: DataFrame, watchlist: DataFrame | None) -> DataFrame:
+    """Flatten one feed's captured responses into a batch. The watchlist limits only candles."""
     flatten = {
         feeds.MARKET: payloads.market_items,
         feeds.CANDLES: partial(payloads.candle_items, watchlist=watchlist),
@@ -117,7 +117,9 @@ def stage_rejected(store: Store, batches: Sequence[ScreenedBatch], as_of: dateti
     return append_new(table, rejected.withColumn(table.spec.stamp, moment(as_of)), days)
 
 
-def load_raw(store: Store, batches: Mapping[Feed, DataFrame], as_of: datetime) -> dict[Feed, Change]:
+def load_raw(
+    store: Store, batches: Mapping[Feed, DataFrame], as_of: datetime
+) -> dict[Feed, Change]:
     """Validate batches and append their new keys to the raw layer."""
     with screened(batches, as_of) as checked, background_jobs(store.spark) as start:
         writes = {batch.feed: start(stage_raw, store, batch, as_of) for batch in checked}

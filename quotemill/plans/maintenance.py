@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -90,3 +91,15 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[date
     if periods:
         table.stage(table.read(periods), replacing=periods).commit()
     return periods
+
+
+def absorb_history(table: Table) -> None:
+    """Copy the read-only history into the table's own folders, and let go of it.
+
+    Until then every load scans the keys of the whole history. Afterwards it opens only the days
+    that it touches.
+    """
+    if table.version.history:
+        table.stage(table.read(), replacing=table.periods()).commit()
+        own = replace(table.version, number=table.version.number + 1, history=None, replaced=[])
+        table.publish(own)

@@ -5,6 +5,7 @@ Each works in a scratch store that starts from the data set's tables and leaves
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 from uuid import uuid4
 
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.analytics.marts import market_overview
-from quotemill.feeds import CANDLES, MARKET, SENTIMENT, Feed
+from quotemill.feeds import CANDLES, FEEDS, MARKET, SENTIMENT, Feed
+from quotemill.operators.constraints import violations
 from quotemill.operators.frames import union_all
-from quotemill.plans import audit, hourly, loading, maintenance, refresh, serving
+from quotemill.plans import audit, hourly, loading, maintenance, refresh, serving, writes
+from quotemill.session import background_jobs
 from quotemill.sources.database import configured_database
 from quotemill.sources.dataset import (
     LOAD_TIME,
@@ -25,6 +28,7 @@ from quotemill.sources.dataset import (
     read_table,
     scratch_store,
 )
+from quotemill.sources.files import materialize
 from quotemill.sources.store import Store
 
 
@@ -50,12 +54,16 @@ def hourly_etl_run(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TI
     )
 
 
-def ingest_market_feed(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
+def ingest_market_feed(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME
+) -> DataFrame:
     """The coin snapshots that the captured market responses add."""
     return _ingest(spark, data_dir, MARKET, as_of)
 
 
-def ingest_candle_feed(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
+def ingest_candle_feed(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME
+) -> DataFrame:
     """The candles that the tracked pairs' overlapping responses add."""
     return _ingest(spark, data_dir, CANDLES, as_of)
 
@@ -86,7 +94,9 @@ def load_raw_candles(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_
     return _load_raw(spark, data_dir, CANDLES, as_of)
 
 
-def load_raw_sentiment(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
+def load_raw_sentiment(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME
+) -> DataFrame:
     """The rows that the sentiment batch adds to its raw table, with all their columns."""
     return _load_raw(spark, data_dir, SENTIMENT, as_of)
 
@@ -112,6 +122,21 @@ def load_processed_sentiment(
     return _load_processed(spark, data_dir, SENTIMENT, as_of)
 
 
+def check_constraints(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
+    """Offer the batches to the processed tables unvalidated, and count why they are refused."""
+    store = scratch_store(spark, data_dir)
+
+    def offer(feed: Feed) -> DataFrame:
+        batch = read_batch(spark, data_dir, feed)
+        found = materialize(violations(batch, feed.processed), "violations")
+        with suppress(writes.ConstraintError):
+            writes.append_checked(store.table(feed.processed), batch, as_of, found).commit()
+        return found.select(F.lit(feed.name).alias("feed"), "*")
+
+    with background_jobs(spark) as start:
+        return union_all(job.result() for job in [start(offer, feed) for feed in FEEDS])
+
+
 def log_run(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
     """The audit rows that loading the three flat batches into both layers leaves."""
     store = scratch_store(spark, data_dir)
@@ -179,11 +204,9 @@ def expire_logs(
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime) -> DataFrame:
-    batch = loading.response_batch(
-        feed,
-        read_table(spark, data_dir, schemas.API_RESPONSES),
-        read_table(spark, data_dir, schemas.TRACKED_ASSETS),
-    )
+    responses = read_table(spark, data_dir, schemas.API_RESPONSES)
+    watchlist = read_table(spark, data_dir, schemas.TRACKED_ASSETS) if feed is CANDLES else None
+    batch = loading.response_batch(feed, responses, watchlist)
     return loading.ingest(scratch_store(spark, data_dir), feed, batch, as_of).rows()
 
 

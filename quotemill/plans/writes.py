@@ -11,10 +11,14 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.constraints import ConstraintError, enforce
+from quotemill.operators.constraints import fit, violations
 from quotemill.sources.store import Change, Table, period_of, periods_in
 
 
+class ConstraintError(ValueError):
+    """A write was refused because rows violate the table's constraints."""
+
+
 def unseen(table: Table, rows: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
     """The rows whose key is not stored yet. ``periods`` are those of ``rows``, if already known."""
     key = list(table.spec.key)
@@ -28,14 +32,24 @@ def append_new(table: Table, rows: DataFrame, periods: Collection[date] | None =
     return table.stage(unseen(table, rows, periods))
 
 
-def append_checked(table: Table, batch: DataFrame, as_of: datetime) -> Change:
-    """Add a loosely typed batch in full, or raise ``ConstraintError`` and write nothing."""
-    rows = enforce(batch, table.spec, as_of)
-    if table.spec.unique:
-        key = list(table.spec.key)
-        stored = table.read(periods_in(rows, table.spec))
-        if not stored.join(rows, key, "semi").isEmpty():
-            raise ConstraintError(f"{table.spec.name} refuses the write: a key is already stored")
+def append_checked(
+    table: Table, batch: DataFrame, as_of: datetime, found: DataFrame | None = None
+) -> Change:
+    """Add a loosely typed batch in full, or raise ``ConstraintError`` and write nothing.
+
+    ``found`` are the batch's ``violations``, if they have already been counted.
+    """
+    spec = table.spec
+    faults = (violations(batch, spec) if found is None else found).collect()
+    if faults:
+        listing = ", ".join(f"{kind} {column} ({count})" for kind, column, count in faults)
+        raise ConstraintError(f"{spec.name} refuses the write: {listing}")
+
+    rows = fit(batch, spec, as_of).select()
+    if spec.unique:
+        clashes = table.read(periods_in(rows, spec)).join(rows, list(spec.key), "semi")
+        if not clashes.isEmpty():
+            raise ConstraintError(f"{spec.name} refuses the write: a key is already stored")
     return table.stage(rows)
 
 

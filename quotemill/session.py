@@ -61,5 +61,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that use them, so executors need no install."""
+    """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -49,6 +49,8 @@ class _StandardSql:
     def __init__(self, spec: TableSpec):
         self.spec = spec
         self.staging = f"staging_{uuid4().hex[:20]}"
+        # A task that is lost right after its insert runs again and stages its rows twice.
+        self.source = f"(SELECT DISTINCT * FROM {self.staging})"
         self.key = list(spec.key)
         self.types = {name: self._type_of(kind) for name, kind in spec.columns.items()}
         self.staging_types = dict(self.types)
@@ -69,7 +71,7 @@ class _StandardSql:
         kept = {*self.key, *self.spec.labels}
         updates = [f"{name} = {value}" for name, value in self.values.items() if name not in kept]
         return (
-            f"MERGE INTO {self.spec.name} t USING {self.staging} s ON {same_key} "
+            f"MERGE INTO {self.spec.name} t USING {self.source} s ON {same_key} "
             f"WHEN MATCHED THEN UPDATE SET {_list(updates)} WHEN NOT MATCHED THEN "
             f"INSERT ({_list(self.values)}) VALUES ({_list(self.values.values())})"
         )
@@ -81,12 +83,13 @@ class _StandardSql:
 
 
 class _DerbySql(_StandardSql):
-    """The same statements, adjusted to Derby's narrower decimals and its handling of text."""
+    """The same for Derby, which has narrower decimals and merges only from a plain table."""
 
     max_digits = 31
 
     def __init__(self, spec: TableSpec):
         super().__init__(spec)
+        self.source = self.staging
         for name in (name for name, kind in spec.columns.items() if kind == schemas.TEXT):
             if name in spec.key:
                 # Derby ignores trailing spaces when it compares, so the length joins the key.

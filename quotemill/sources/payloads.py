@@ -225,7 +225,7 @@ def parse_tickers(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def request_log(responses: DataFrame) -> DataFrame:
-    """One audit entry per loaded feed and poll: its total seconds, and whether any of it was usable.
+    """One audit entry per loaded feed and poll: its seconds, and whether any of it was usable.
 
     A response that was captured twice counts once. Bodies are compared by digest, so that they
     need not be shuffled.

@@ -14,9 +14,10 @@ commits.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 from quotemill.schemas import TableSpec
 from quotemill.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 # Rows without a time are stored under this period, which sorts after every real one.
-UNDATED = date(9000, 1, 1)
-_LONGEST_PERIOD = {"day": timedelta(1), "month": timedelta(31), "year": timedelta(366)}
+UNDATED = date.max
 
 
 def period_column(spec: TableSpec) -> Column:
@@ -82,33 +84,22 @@ class Table:
             self.version = Version(**json.loads((versions / names[-1]).read_text()))
         else:
             self.version = Version(history=history)
-        self.history = self.version.history
 
     @property
     def is_blank(self) -> bool:
         """Whether the table is known to be empty without reading it."""
-        return self.history is None and not self.version.writes
+        return not (self.version.history or self.version.writes)
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """All rows, or only those of ``periods``, in which case other folders are not opened."""
-        rows = self.read_folders(self.folders(periods))
-        if self.history is None or (periods is not None and not periods):
-            return rows
-        earlier = self._read_history()
-        if periods is not None:
-            end = min(max(periods), UNDATED) + _LONGEST_PERIOD[self.spec.period]
-            earlier = earlier.where(period_column(self.spec).isin(list(periods)))
-            if end <= UNDATED:
-                earlier = earlier.where(self._from(min(periods)) & ~self._from(end))
-        return rows.unionByName(earlier)
+        wanted = F.lit(True) if periods is None else period_column(self.spec).isin(list(periods))
+        return self._with_history(self.read_folders(self.folders(periods)), wanted)
 
     def read_since(self, day: date) -> DataFrame:
         """The rows of ``day`` and later."""
-        first = period_of(self.spec, day)
-        rows = self.read_folders(self.folders([p for p in self.own_periods() if p >= first]))
-        if self.history is not None:
-            rows = rows.unionByName(self._read_history())
-        return rows.where(self._from(day))
+        periods = [period for period in self.own_periods() if period >= period_of(self.spec, day)]
+        wanted = F.col(self.spec.time_column) >= day
+        return self._with_history(self.read_folders(self.folders(periods)).where(wanted), wanted)
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of this table's data folders."""
@@ -123,10 +114,8 @@ class Table:
 
     def periods(self, since: date = date.min) -> list[date]:
         """The periods that have rows, from the one containing ``since`` on."""
-        found = set(self.own_periods())
-        if self.history is not None:
-            found.update(periods_in(self._read_history(), self.spec))
-        return sorted(period for period in found if period >= period_of(self.spec, since))
+        found = periods_in(self.read(), self.spec) if self.version.history else self.own_periods()
+        return [period for period in found if period >= period_of(self.spec, since)]
 
     def folders(self, periods: Iterable[date] | None = None) -> list[str]:
         """The data folders that hold the table's rows, or those of ``periods``."""
@@ -182,17 +171,14 @@ class Table:
         file.create_text(json.dumps(asdict(version), sort_keys=True))
         self.version = version
 
-    def _read_history(self) -> DataFrame:
-        rows = self.spark.read.schema(self.spec.schema).parquet(self.history)
-        if self.version.replaced:
-            replaced = [date.fromisoformat(period) for period in self.version.replaced]
-            rows = rows.where(~period_column(self.spec).isin(replaced))
-        return rows.to(self.spec.schema)
-
-    def _from(self, day: date) -> Column:
-        """A comparison on the bare time column, which Parquet can use to skip row groups."""
-        time = self.spec.time_column
-        return F.col(time) >= F.lit(day.isoformat()).cast(self.spec.columns[time])
+    def _with_history(self, own_rows: DataFrame, wanted: Column) -> DataFrame:
+        if not self.version.history:
+            return own_rows
+        replaced = [date.fromisoformat(period) for period in self.version.replaced]
+        history = self.spark.read.schema(self.spec.schema).parquet(self.version.history)
+        return own_rows.unionByName(
+            history.where(wanted & ~period_column(self.spec).isin(replaced))
+        )
 
 
 @dataclass(frozen=True)
@@ -226,6 +212,7 @@ class Change:
             last_batch=before.last_batch if batch_id is None else batch_id,
         )
         self.table.publish(after)
+        logger.info("%s: %d rows written", self.table.spec.name, self.row_count)
         return self
 
 

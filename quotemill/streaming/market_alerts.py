@@ -85,7 +85,9 @@ def start_stale_alerts(
     def merge(table: Table, spells: DataFrame) -> Change:
         periods = _reachable_periods(table, spells, "active_since", freshness)
         merged = bundle(table.read(periods).drop("resumed_at").unionByName(spells))
-        next_spell = F.lead("active_since").over(Window.partitionBy("coin_id").orderBy("active_since"))
+        next_spell = F.lead("active_since").over(
+            Window.partitionBy("coin_id").orderBy("active_since")
+        )
         return table.stage(merged.withColumn("resumed_at", next_spell), replacing=periods)
 
     sightings = market.select(

@@ -2,62 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.schemas import PROCESSED_MARKET, RAW_MARKET, REQUEST_LOG, RUN_LOG, TableSpec
-from quotemill.sources.dataset import REPORT_TIME, scratch_store, stream_table
-from quotemill.sources.store import Store
-from quotemill.streaming import market_alerts, operations_alerts, prices
+from quotemill.sources.dataset import REPORT_TIME, scratch_store
+from quotemill.streaming.live_tables import LIVE_TABLES
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's daily price bars."""
-    return prices.daily_prices(_drain(spark, data_dir, PROCESSED_MARKET, prices.start_daily_prices))
+    return _drain(spark, data_dir, "daily_prices")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every coin's newest quote."""
-    return _drain(spark, data_dir, RAW_MARKET, prices.start_latest_quotes).read(prices.LATEST_QUOTES)
+    return _drain(spark, data_dir, "latest_quotes")
 
 
 def stream_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's episodes of price spikes."""
-    store = _drain(spark, data_dir, PROCESSED_MARKET, market_alerts.start_spike_episodes)
-    return store.read(market_alerts.SPIKE_EPISODES)
+    return _drain(spark, data_dir, "spike_episodes")
 
 
 def stream_stale_alerts(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """The periods in which a coin's feed was silent for more than two hours."""
-    store = _drain(spark, data_dir, RAW_MARKET, market_alerts.start_stale_alerts)
-    return market_alerts.stale_alerts(store, as_of)
+    return _drain(spark, data_dir, "stale_alerts", as_of)
 
 
 def stream_api_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's failures and latency over a sliding hour."""
-    store = _drain(spark, data_dir, REQUEST_LOG, operations_alerts.start_api_alerts)
-    return store.read(operations_alerts.API_PERIODS)
+    return _drain(spark, data_dir, "api_alerts")
 
 
 def stream_unfinished_runs(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """The load attempts whose run did not finish within the hour."""
-    store = _drain(spark, data_dir, RUN_LOG, operations_alerts.start_unfinished_runs)
-    return operations_alerts.unfinished_runs(store, as_of)
+    return _drain(spark, data_dir, "unfinished_runs", as_of)
 
 
 def _drain(
-    spark: SparkSession,
-    data_dir: str,
-    source: TableSpec,
-    start: Callable[[DataFrame, Store], StreamingQuery],
-) -> Store:
-    store = scratch_store(spark)
-    start(stream_table(spark, data_dir, source), store).awaitTermination()
-    return store
+    spark: SparkSession, data_dir: str, name: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    store, table = scratch_store(spark), LIVE_TABLES[name]
+    table.follow(data_dir, store).awaitTermination()
+    return table.read(store, as_of)

@@ -16,7 +16,18 @@ COINS += [f"coin-{number}" for number in range(20)]
 PAIRS = ["BTCUSDT", "ETHUSDT", "btcusdt", ""]
 SOURCES = ["coingecko", "binance", "Zeta"]
 SOUND_NUMBERS = ["0", "-0", "5", " 5.5 ", "1e2", "+7", ".5", "62.5", "0.000000005", "0.005", "100"]
-UNSOUND_NUMBERS = [None, "", "abc", "NaN", "Infinity", "1,234.50", "-1", "-1e-12", "4.2e+19", "1e40"]
+UNSOUND_NUMBERS = [
+    None,
+    "",
+    "abc",
+    "NaN",
+    "Infinity",
+    "1,234.50",
+    "-1",
+    "-1e-12",
+    "4.2e+19",
+    "1e40",
+]
 UNSOUND_NUMBERS += ["100.4", "-50.01", "999999.99995", "1d", "1e999"]
 
 
@@ -30,7 +41,8 @@ def awkward_tables(seed):
         schemas.RUN_LOG: [_stage_entry(rng) for _ in range(300)] * 2,
         schemas.REQUEST_LOG: [_call(rng) for _ in range(400)],
         schemas.TRACKED_ASSETS: [
-            {"coin_id": coin, "pair_symbol": rng.choice([*PAIRS[:2], None])} for coin in COINS[:9] * 2
+            {"coin_id": coin, "pair_symbol": rng.choice([*PAIRS[:2], None])}
+            for coin in COINS[:9] * 2
         ],
         schemas.MARKET_BATCH: [_incoming_snapshot(rng) for _ in range(300)],
         schemas.CANDLE_BATCH: [_incoming_candle(rng) for _ in range(300)],
@@ -139,7 +151,9 @@ def _incoming_snapshot(rng):
         **{name: _number(rng) for name in schemas.MARKET_MEASURES},
         coin_id=_maybe(rng, rng.choice(COINS[:5])),
         symbol=_maybe(rng, "SYM"),
-        snapshot_time=_maybe(rng, rng.choice(spellings), rng.choice([None, "", "2025-02-30 10:00:00"])),
+        snapshot_time=_maybe(
+            rng, rng.choice(spellings), rng.choice([None, "", "2025-02-30 10:00:00"])
+        ),
         source=_maybe(rng, "coingecko"),
         fetched_at=_instant(rng, 1),
     )
@@ -177,7 +191,9 @@ def _response(rng):
 
     def kline():
         start = 1751302800000 + 3600000 * rng.randrange(3)
-        return _maybe(rng, [start, _number(rng), 100, "0", _number(rng), 1.5, "extra"], [start, "1"])
+        return _maybe(
+            rng, [start, _number(rng), 100, "0", _number(rng), 1.5, "extra"], [start, "1"]
+        )
 
     def mood():
         value = _maybe(rng, rng.choice(["35", 48, "-7", "101"]), "57.5")

@@ -112,7 +112,10 @@ def arrow_table(spec, rows):
 
     numbered = [{"id": n, "row_id": n, "response_id": n, **row} for n, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(
-        [{name: typed(row.get(name), kind) for name, kind in spec.columns.items()} for row in numbered],
+        [
+            {name: typed(row.get(name), kind) for name, kind in spec.columns.items()}
+            for row in numbered
+        ],
         to_arrow_schema(spec.schema),
     )
 

@@ -28,6 +28,20 @@ def test_a_day_of_operations(spark, data_root, tmp_path, capsys):
     assert "bitcoin" in output("sql", "SELECT * FROM dashboard_assets", *store, *now)
 
 
+def test_batch_loads_repairs_and_live_tables(spark, data_root, tmp_path, capsys):
+    source = ["--input", str(data_root / "sf0.001")]
+    store = ["--store", str(tmp_path / "store")]
+
+    main(["load", *source, *store])
+    assert json.loads(capsys.readouterr().out)["processed_rows"]["candles"] > 0
+    main(["replay", *store])
+    assert json.loads(capsys.readouterr().out) == {"recovered_rows": 0}
+
+    main(["watch", "latest_quotes", *source, *store])
+    main(["sql", "SELECT coin_id FROM latest_quotes", *store])
+    assert "bitcoin" in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_saved(spark, data_root, tmp_path):
     target = str(tmp_path / "result")
     main(["query", "coin_risk", "--input", str(data_root / "sf0.001"), "--output", target])

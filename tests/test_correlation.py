@@ -11,7 +11,12 @@ DAYS = 200
 def market_of(spark, closes):
     """Daily snapshots with the given closes. Earlier coins are larger."""
     rows = [
-        snapshot(coin_id=coin, snapshot_time=ago(days=DAYS - day), price=f"{close:.8f}", market_cap=99 - place)
+        snapshot(
+            coin_id=coin,
+            snapshot_time=ago(days=DAYS - day),
+            price=f"{close:.8f}",
+            market_cap=99 - place,
+        )
         for place, (coin, path) in enumerate(closes.items())
         for day, close in enumerate(path)
     ]
@@ -19,11 +24,17 @@ def market_of(spark, closes):
 
 
 def test_steady_growth_is_as_constant_as_a_peg(spark):
-    closes = {"doubling": 2.0 ** np.arange(40), "peg": np.ones(40), "wild": np.tile([1, 3, 2, 7], 10)}
+    closes = {
+        "doubling": 2.0 ** np.arange(40),
+        "peg": np.ones(40),
+        "wild": np.tile([1, 3, 2, 7], 10),
+    }
     closes["mirror"] = 42 / closes["wild"]
     found = values(correlation.leader_correlations(market_of(spark, closes)))
     assert len(found) == 6
-    assert [row for row in found if row[3] is not None] == [("mirror", "wild", 39, pytest.approx(-1))]
+    assert [row for row in found if row[3] is not None] == [
+        ("mirror", "wild", 39, pytest.approx(-1))
+    ]
 
 
 def test_groups_follow_chains_and_only_leaders_can_be_followed(spark):

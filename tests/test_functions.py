@@ -29,7 +29,9 @@ def test_only_finite_numbers_are_read(spark):
 
 
 def test_a_double_that_is_not_finite_is_null(spark):
-    check(spark, numbers.parse_number, {1e-7: 1e-7, float("inf"): None, float("nan"): None}, "double")
+    check(
+        spark, numbers.parse_number, {1e-7: 1e-7, float("inf"): None, float("nan"): None}, "double"
+    )
 
 
 def test_numbers_are_fitted_from_their_digits(spark):
@@ -74,10 +76,17 @@ def test_epoch_counts_beyond_the_calendar_are_null(spark):
     check(spark, lambda n: times.from_epoch(n, "MILLISECOND"), {**cases, 2**62: None}, "bigint")
 
 
-@pytest.mark.parametrize("kind", [schemas.PRICE, schemas.DOLLARS, schemas.QUANTITY, schemas.PERCENT])
+@pytest.mark.parametrize(
+    "kind", [schemas.PRICE, schemas.DOLLARS, schemas.QUANTITY, schemas.PERCENT]
+)
 def test_means_next_to_a_half_round_the_right_way(spark, kind):
     counts = [1, 2, 3, 99, 101, 9_999, 10_001, 999_999, 1_000_001, 2_000_000, 999_999_999]
-    units = [(sign * (count * 15 // 2 + off), count) for count in counts for sign in (1, -1) for off in (-1, 0, 1)]
+    units = [
+        (sign * (count * 15 // 2 + off), count)
+        for count in counts
+        for sign in (1, -1)
+        for off in (-1, 0, 1)
+    ]
     rows = spark.createDataFrame(
         [(Decimal(total).scaleb(-kind.scale), count) for total, count in units],
         f"total decimal({min(kind.precision + 10, 38)},{kind.scale}), count bigint",
@@ -97,7 +106,9 @@ def test_percentages_round_once(spark):
     )
     percent = ratios.rounded_percent(F.col("part"), F.col("whole"), schemas.WIDE_PERCENT)
     for part, whole, result in rows.select("*", percent).collect():
-        assert result == (exactly_rounded(Fraction(part) / Fraction(whole) * 100, 2) if whole else None)
+        assert result == (
+            exactly_rounded(Fraction(part) / Fraction(whole) * 100, 2) if whole else None
+        )
 
 
 def test_amount_labels_round_halves_to_even(spark):
@@ -122,6 +133,12 @@ def test_short_decimals_keep_one_place(spark):
 
 
 def test_band_and_mood_bounds(spark):
-    bands = {25.0: "Extreme Fear", 25.4: "Fear", 55.0: "Neutral", 75.0: "Greed", 75.1: "Extreme Greed"}
+    bands = {
+        25.0: "Extreme Fear",
+        25.4: "Fear",
+        55.0: "Neutral",
+        75.0: "Greed",
+        75.1: "Extreme Greed",
+    }
     check(spark, labels.sentiment_band, bands, "double")
     check(spark, labels.mood, {39: "fearful", 40: "neutral", 60: "neutral", 61: "greedy"}, "int")

@@ -14,7 +14,13 @@ WATCHLIST = [{"coin_id": "bitcoin", "pair_symbol": "BTCUSDT"}]
 
 def poll(hours_ago, change=2):
     """One response of each feed. Consecutive polls overlap in one candle and in their reading."""
-    coin = {"id": "bitcoin", "symbol": "btc", "current_price": 100, "market_cap": 9, "total_volume": 1}
+    coin = {
+        "id": "bitcoin",
+        "symbol": "btc",
+        "current_price": 100,
+        "market_cap": 9,
+        "total_volume": 1,
+    }
     hours = [1751306400000 - 3600000 * (hours_ago + back) for back in (0, 1)]
     bodies = {
         "coingecko_market": [{**coin, "price_change_percentage_24h": change}, {"id": "hollow"}],
@@ -63,7 +69,11 @@ def test_overlapping_runs_with_a_failed_feed(spark, store):
     ]
 
     serving.register_views(store, NOW)
-    assert all(not spark.table(name).isEmpty() for name in serving.catalog(store, NOW) if "losers" not in name)
+    assert all(
+        not spark.table(name).isEmpty()
+        for name in serving.catalog(store, NOW)
+        if "losers" not in name
+    )
     assert values(spark.sql("SELECT api_name, success_rate_pct FROM vw_api_performance")) == [
         ("binance_klines", 100),
         ("coingecko_market", 50),

@@ -27,7 +27,9 @@ def test_loading_again_changes_no_table(spark, store):
 
 def test_times_compare_as_instants(spark, store):
     spellings = ["2025-06-30T12:00:00Z", "2025-06-30 17:30:00+05:30", "2025-06-30 12:00"]
-    assert ingest(spark, store, MARKET, [snapshot(snapshot_time=t) for t in spellings]).row_count == 1
+    assert ingest(
+        spark, store, MARKET, [snapshot(snapshot_time=t) for t in spellings]
+    ).row_count == 1
 
 
 def test_an_open_candle_is_not_corrected_by_a_later_load(spark, store):

@@ -2,8 +2,19 @@ import pytest
 
 from quotemill import schemas
 from quotemill.plans import maintenance
-from quotemill.sources.store import Table
-from tests.support import NOW, TICK, ago, call, candle, frame, snapshot, stage_entry, values
+from quotemill.sources.store import Store, Table
+from tests.support import (
+    NOW,
+    TICK,
+    ago,
+    call,
+    candle,
+    frame,
+    snapshot,
+    stage_entry,
+    values,
+    write_data_set,
+)
 
 
 def fill(store, spec, rows):
@@ -28,11 +39,17 @@ def test_expiry_keeps_the_cutoff_and_rewrites_only_its_day(store):
 
 
 def test_replay_recovers_each_missing_key_once(store):
-    lost = [snapshot(coin_id="lost", price=price, created_at=ago(hours=hours)) for price, hours in ((1, 0), (2, 1), (None, 2))]
+    lost = [
+        snapshot(coin_id="lost", price=price, created_at=ago(hours=hours))
+        for price, hours in ((1, 0), (2, 1), (None, 2))
+    ]
     raw = fill(store, schemas.RAW_MARKET, [snapshot(price=7), *lost])
     fill(store, schemas.PROCESSED_MARKET, [snapshot(price=8)])
     assert [maintenance.replay_raw_market(store, NOW).row_count for _ in range(2)] == [1, 0]
-    assert values(store.read(schemas.PROCESSED_MARKET), "coin_id", "price") == [("bitcoin", 8), ("lost", 2)]
+    assert values(store.read(schemas.PROCESSED_MARKET), "coin_id", "price") == [
+        ("bitcoin", 8),
+        ("lost", 2),
+    ]
     assert store.table(schemas.RAW_MARKET).version == raw.version
 
 
@@ -50,7 +67,10 @@ def test_only_newer_and_different_candles_revise_stored_ones(spark, store):
     batch = frame(spark, schemas.CANDLE_BATCH, fetched)
 
     changed = maintenance.merge_candle_revisions(store, batch, NOW)
-    assert values(changed, "symbol", "action", "old_close") == [("A", "update", 105), ("E", "insert", None)]
+    assert values(changed, "symbol", "action", "old_close") == [
+        ("A", "update", 105),
+        ("E", "insert", None),
+    ]
     assert values(store.read(schemas.PROCESSED_CANDLES), "close") == [102, 105, 105, 105, 105]
     assert maintenance.merge_candle_revisions(store, batch, NOW).collect() == []
 
@@ -74,3 +94,14 @@ def test_an_interrupted_compaction_loses_nothing_and_can_be_repeated(store, monk
     assert maintenance.compact(store.table(spec)) == [NOW.date()]
     assert (values(store.read(spec)), store.table(spec).files().count()) == (rows, 2)
     assert maintenance.compact(store.table(spec)) == []
+
+
+def test_an_absorbed_history_is_no_longer_read(spark, tmp_path):
+    spec = schemas.PROCESSED_MARKET
+    history = write_data_set(tmp_path, {spec: [snapshot(), snapshot(snapshot_time=ago(days=1))]})
+    store = Store(spark, str(tmp_path / "store"), history)
+    rows = values(fill(store, spec, [snapshot(coin_id="new")]).read())
+
+    maintenance.absorb_history(store.table(spec))
+    assert (len(rows), values(store.read(spec))) == (3, rows)
+    assert all("/store/" in file for file in store.read(spec).inputFiles())

@@ -21,7 +21,9 @@ def by_day(rows, column):
 def series(spark):
     """Three snapshots on one day, one on the next, a day without any, and one more."""
     quotes = [(75, 100, 10), (74, 110, 20), (73, 90, 30), (48, 120, 0), (0, 150, 50)]
-    return market(spark, *[{"snapshot_time": ago(hours=h), "price": p, "volume": v} for h, p, v in quotes])
+    return market(
+        spark, *[{"snapshot_time": ago(hours=h), "price": p, "volume": v} for h, p, v in quotes]
+    )
 
 
 def test_coin_summary_rolls_over_snapshots(series):
@@ -33,7 +35,12 @@ def test_coin_summary_rolls_over_snapshots(series):
 
 def test_price_history_averages_daily_means(series):
     history = marts.price_history(series, NOW)
-    assert values(history, "open_price", "high_price", "low_price", "close_price")[0] == (100, 110, 90, 90)
+    assert values(history, "open_price", "high_price", "low_price", "close_price")[0] == (
+        100,
+        110,
+        90,
+        90,
+    )
     assert by_day(history, "ma_7d") == pytest.approx([100, 110, 123.33333333])
 
 
@@ -57,14 +64,18 @@ def test_rows_before_the_lookback_feed_no_window(spark):
 
 
 def test_a_rename_within_a_day_gives_one_row_with_the_last_source_winning(spark):
-    rows = market(spark, {"symbol": "OLD", "source": "a"}, {"symbol": "NEW", "name": None, "source": "b"})
+    rows = market(
+        spark, {"symbol": "OLD", "source": "a"}, {"symbol": "NEW", "name": None, "source": "b"}
+    )
     assert values(marts.coin_summary(rows, NOW), "symbol", "coin_name") == [("NEW", None)]
 
 
 def test_overview_counts_silent_coins_and_rounds_dominance_once(spark):
     silent = {"coin_id": "silent", "market_cap": 876550004, "snapshot_time": ago(days=400)}
     overview = marts.market_overview(market(spark, {"market_cap": 123449996}, silent), NOW)
-    assert values(overview, "coin_count", "btc_dominance", "eth_dominance") == [(2, Decimal("12.34"), None)]
+    assert values(overview, "coin_count", "btc_dominance", "eth_dominance") == [
+        (2, Decimal("12.34"), None)
+    ]
 
 
 def test_an_older_change_stands_in_for_a_missing_one_only(spark):
@@ -88,10 +99,19 @@ def test_the_band_follows_the_unrounded_mean(spark):
 
 
 def test_a_day_without_a_price_leaves_two_days_without_a_change(spark):
-    readings = frame(spark, schemas.PROCESSED_SENTIMENT, [reading(timestamp=ago(days=d)) for d in range(4)])
+    readings = frame(
+        spark, schemas.PROCESSED_SENTIMENT, [reading(timestamp=ago(days=d)) for d in range(4)]
+    )
     prices = market(spark, *[{"snapshot_time": ago(days=d), "price": 8 - d} for d in (0, 1, 3)])
-    view = views.sentiment_vs_btc(marts.sentiment_daily(readings, NOW), marts.price_history(prices, NOW))
-    assert [row.btc_daily_change_pct for row in view.collect()] == [Decimal("14.29"), None, None, None]
+    view = views.sentiment_vs_btc(
+        marts.sentiment_daily(readings, NOW), marts.price_history(prices, NOW)
+    )
+    assert [row.btc_daily_change_pct for row in view.collect()] == [
+        Decimal("14.29"),
+        None,
+        None,
+        None,
+    ]
 
 
 def test_skipped_stages_count_only_in_the_total(spark):
@@ -101,8 +121,18 @@ def test_skipped_stages_count_only_in_the_total(spark):
 
 
 def test_backfilled_totals_fill_gaps_and_forget_values_that_turn_null(spark):
-    rows = market(spark, {"snapshot_time": ago(days=3)}, {"snapshot_time": ago(days=1), "market_cap": None}, {})
-    assert by_day(backfill.market_overview_history(rows), "total_market_cap") == [1000, 1000, None, 1000]
+    rows = market(
+        spark,
+        {"snapshot_time": ago(days=3)},
+        {"snapshot_time": ago(days=1), "market_cap": None},
+        {},
+    )
+    assert by_day(backfill.market_overview_history(rows), "total_market_cap") == [
+        1000,
+        1000,
+        None,
+        1000,
+    ]
 
 
 def test_quality_counts_keys_and_rows(spark):
@@ -112,5 +142,20 @@ def test_quality_counts_keys_and_rows(spark):
 
 def test_stale_coins_never_fail_the_quality_verdict(spark):
     limit = ago(hours=2)
-    stored = market(spark, {"snapshot_time": limit}, {"coin_id": "late", "snapshot_time": limit - TICK})
+    stored = market(
+        spark, {"snapshot_time": limit}, {"coin_id": "late", "snapshot_time": limit - TICK}
+    )
     assert values(quality.quality_report(stored, stored, NOW)) == [(0, 0, 0, 1, True)]
+
+
+def test_exactly_five_times_the_volume_is_no_spike(spark):
+    def week(coin, usual, today):
+        volumes = [today] + [usual] * 7
+        return [
+            {"coin_id": coin, "snapshot_time": ago(days=days), "volume": Decimal(cents) / 100}
+            for days, cents in enumerate(volumes)
+        ]
+
+    level = [row for cents in range(1, 60) for row in week(str(cents), cents, 5 * cents)]
+    rows = market(spark, *level, *week("above", 10**12, 5 * 10**12 + 1))
+    assert values(quality.volume_spikes(rows), "coin_id", "baseline_days") == [("above", 7)]

@@ -24,7 +24,8 @@ from tests.support import (
 
 DIRECTION_EXAMPLES = """
     WITH closes AS (
-      SELECT coin_id, snapshot_time::DATE AS day, last(price ORDER BY snapshot_time, source) AS close
+      SELECT coin_id, snapshot_time::DATE AS day,
+             last(price ORDER BY snapshot_time, source) AS close
       FROM processed_market GROUP BY ALL HAVING close > 0)
     SELECT c.coin_id, c.day, n.close > c.close AS rose, sign(c.close - p.close) AS moved
     FROM closes c JOIN closes p ON (p.coin_id, p.day + 1) = (c.coin_id, c.day)
@@ -68,11 +69,12 @@ def test_direction_model_beats_the_last_move_on_later_days(spark, data_dir):
 def test_direction_model_does_not_see_the_future(market):
     day = queries.TEST_FROM + timedelta(days=5)
     price = F.when(F.to_date("snapshot_time") > day, 1).otherwise(F.col("price"))
-    real, rewritten = (
-        values(direction.backtest(rows, queries.TEST_FROM).where(F.col("snapshot_date") <= day).drop("rose"))
-        for rows in (market, market.withColumn("price", price).repartition(3))
-    )
-    assert real == rewritten
+
+    def predictions(rows):
+        tested = direction.backtest(rows, queries.TEST_FROM)
+        return values(tested.where(F.col("snapshot_date") <= day).drop("rose"))
+
+    assert predictions(market) == predictions(market.withColumn("price", price).repartition(3))
 
 
 def test_segments_are_settled_and_tighter_than_size_bands(market, data_dir):
@@ -94,7 +96,9 @@ def test_segments_are_settled_and_tighter_than_size_bands(market, data_dir):
     assert values(segments.coin_segments(market.repartition(5))) == found
 
 
-@pytest.mark.parametrize("volumes, used", [([1] * 60 + [2, 30, 400, 5000], 5), ([1, 1, 9], 2), ([1], 1)])
+@pytest.mark.parametrize(
+    "volumes, used", [([1] * 60 + [2, 30, 400, 5000], 5), ([1, 1, 9], 2), ([1], 1)]
+)
 def test_segments_of_coins_that_are_mostly_identical(spark, volumes, used):
     rows = [snapshot(coin_id=f"{n:02}", volume=volume) for n, volume in enumerate(volumes)]
     found = segments.coin_segments(frame(spark, schemas.PROCESSED_MARKET, rows))
@@ -111,7 +115,9 @@ def test_lstm_gradient_matches_finite_differences():
     def loss(weights):
         return np.nansum((network.predict(weights, inputs) - targets) ** 2) / 2 / len(inputs)
 
-    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    numeric = [
+        (loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6
+    ]
     assert network.gradient(weights, inputs, targets) == pytest.approx(numeric, abs=1e-7)
 
 
@@ -122,7 +128,9 @@ def test_price_paths_learn_what_candles_and_sentiment_foretell(spark):
     drift, mood = rng.normal(0, 0.002, (coins, days)), rng.integers(0, 101, days)
     returns = 15 * np.roll(drift, 1, axis=1) + (np.roll(mood, 2) - 50) / 1000
     closes = 100 * np.exp(returns.cumsum(axis=1))
-    places = [(str(coin), ago(days=days - day), (coin, day)) for coin, day in np.ndindex(coins, days)]
+    places = [
+        (str(coin), ago(days=days - day), (coin, day)) for coin, day in np.ndindex(coins, days)
+    ]
     tables = {
         schemas.PROCESSED_MARKET: [
             snapshot(coin_id=coin, snapshot_time=time, price=f"{closes[at]:.8f}")

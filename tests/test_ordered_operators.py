@@ -29,7 +29,12 @@ def events():
     rng = random.Random(0)
     keys = ["hot"] * 1500 + ["warm"] * 300 + [f"cold-{n % 40}" for n in range(200)]
     return sorted(
-        (key, ago(minutes=rng.randrange(12)) + TICK, n, rng.choice([None, 0, 0, 0, rng.randrange(500)]))
+        (
+            key,
+            ago(minutes=rng.randrange(12)) + TICK,
+            n,
+            rng.choice([None, 0, 0, 0, rng.randrange(500)]),
+        )
         for n, key in enumerate(keys)
     )
 
@@ -67,9 +72,13 @@ def test_label_runs(rows, events):
     for key, own in itertools.groupby(events, lambda event: event[0]):
         runs = [list(run) for _, run in itertools.groupby(own, lambda event: event[3])]
         for number, (run, following) in enumerate(itertools.zip_longest(runs, runs[1:]), 1):
-            expected.append((key, number, len(run), run[0][2], run[-1][2], following and following[0][2]))
+            expected.append(
+                (key, number, len(run), run[0][2], run[-1][2], following and following[0][2])
+            )
     found = label_runs(rows, ["key"], ORDER, ["value"])
-    assert values(found, "key", "run_no", "length", "first.id", "last.id", "following.id") == expected
+    assert values(
+        found, "key", "run_no", "length", "first.id", "last.id", "following.id"
+    ) == expected
 
 
 def test_one_run_can_span_every_chunk(rows):
@@ -78,7 +87,9 @@ def test_one_run_can_span_every_chunk(rows):
 
 
 def test_ranks_put_nulls_first(rows):
-    ranked = with_ranks(rows, [Rank("gaps", "value"), Rank("dense", "value", True), Rank("by_id", "id")])
+    ranked = with_ranks(
+        rows, [Rank("gaps", "value"), Rank("dense", "value", True), Rank("by_id", "id")]
+    )
     by_value = Window.orderBy(F.desc_nulls_first("value"))
     plain = [F.rank().over(by_value), F.dense_rank().over(by_value), 2000 - F.col("id")]
     assert values(ranked) == values(rows.select("*", *plain))
@@ -87,7 +98,9 @@ def test_ranks_put_nulls_first(rows):
 def test_top_ranked_keeps_all_ties(rows):
     known = rows.dropna()
     plain = known.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("value")))
-    assert values(top_ranked(known, ["key"], -F.col("value"), 3)) == values(plain.where("rank <= 3"))
+    assert values(top_ranked(known, ["key"], -F.col("value"), 3)) == values(
+        plain.where("rank <= 3")
+    )
 
 
 @pytest.mark.parametrize("column, field", [("id", 2), ("value", 3)])
@@ -104,7 +117,9 @@ def test_intervals_exactly_a_gap_apart_unite(spark):
     hours = [(20, 12), (19, 18), (10, 10), (8, 8)]
     spans = [("k", ago(hours=a), ago(hours=b), 1) for a, b in hours]
     apart = ("k", ago(hours=6) + TICK, ago(hours=5), 1)
-    rows = spark.createDataFrame([*spans, apart], "key string, a timestamp_ntz, b timestamp_ntz, n int")
+    rows = spark.createDataFrame(
+        [*spans, apart], "key string, a timestamp_ntz, b timestamp_ntz, n int"
+    )
     merged = merge_intervals(rows, ["key"], "a", "b", timedelta(hours=2), {"n": F.sum})
     assert values(merged) == [("k", ago(hours=20), ago(hours=8), 4), apart]
 

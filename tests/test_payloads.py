@@ -33,7 +33,13 @@ def test_damaged_bodies_give_no_rows(spark):
 
 
 def test_almost_right_market_bodies_give_no_rows(spark):
-    bodies = ['[{"id":"a"}] trailing', '[{"id":"a"}]}', "[{'id':'a'}]", '{"id":"a"}', '[{"id":"a"},5]']
+    bodies = [
+        '[{"id":"a"}] trailing',
+        '[{"id":"a"}]}',
+        "[{'id':'a'}]",
+        '{"id":"a"}',
+        '[{"id":"a"},5]',
+    ]
     assert payloads.parse_market(responses(spark, "coingecko_market", *bodies)).collect() == []
 
 
@@ -43,7 +49,7 @@ def test_a_good_body_marked_failed_gives_no_rows(spark):
 
 
 def test_market_fields_are_read_leniently(spark):
-    body = '[{"id":" a","symbol":"da\\u00df","current_price":"1e2","total_volume":"NaN","x":[1]},{}]'
+    body = '[{"id":" a","symbol":"da\\u00df","current_price":"1e2","total_volume":"NaN"},{"x":1}]'
     rows = payloads.parse_market(responses(spark, "coingecko_market", body))
     assert values(rows, "item_no", "coin_id", "symbol", "price", "volume", "snapshot_time") == [
         (0, " a", "DASS", 100, None, NOW),
@@ -54,7 +60,9 @@ def test_market_fields_are_read_leniently(spark):
 def test_one_bad_candle_costs_only_its_response(spark):
     bodies = [f"[{CANDLE}]", f'[{CANDLE},[1,"1","1"]]', f'[{CANDLE},["soon",1,1,1,1,1]]']
     rows = payloads.parse_candles(responses(spark, "binance_klines", *bodies, request_symbol="A"))
-    assert values(rows) == [(1, 0, "A", 100, 110, 90, 105, 7.5, datetime(2024, 6, 1, 12), "binance")]
+    assert values(rows) == [
+        (1, 0, "A", 100, 110, 90, 105, 7.5, datetime(2024, 6, 1, 12), "binance")
+    ]
 
 
 def test_watchlist_matches_exactly_and_repeats_add_nothing(spark):
@@ -73,7 +81,9 @@ def test_a_bad_ticker_price_matters_only_on_a_tracked_pair(spark):
 
 
 def test_sentiment_needs_integers(spark):
-    bodies = [f'{{"data":[{{"value":{v},"timestamp":"1717200000"}}]}}' for v in ("150", '"57.5"', "null")]
+    bodies = [
+        f'{{"data":[{{"value":{v},"timestamp":"1717200000"}}]}}' for v in ("150", '"57.5"', "null")
+    ]
     rows = payloads.parse_sentiment(responses(spark, "fear_greed", *bodies))
     assert values(rows) == [(1, 0, 150, "", datetime(2024, 6, 1), "alternative_me")]
 
@@ -112,9 +122,13 @@ def test_drift_tells_types_and_absence_apart(spark):
 
 def test_archive_round_trip_with_late_and_repeated_responses(spark, tmp_path):
     bodies = [None, "", 'a "quoted"\r\nline ', "\U0001fa99 \\u0000 \x00", "x" * 200_000]
-    rows = [response("a feed/with=signs", body, fetched_at=NOW + TICK, duration="0.1") for body in bodies]
+    rows = [
+        response("a feed/with=signs", body, fetched_at=NOW + TICK, duration="0.1")
+        for body in bodies
+    ]
     everything = frame(spark, schemas.API_RESPONSES, rows)
     for batch in (everything.limit(0), everything.where("response_id < 3"), everything, everything):
         archive.archive_responses(batch, str(tmp_path))
-    assert values(archive.read_archive(spark, str(tmp_path)).drop("fetch_date")) == values(everything)
+    read_back = archive.read_archive(spark, str(tmp_path)).drop("fetch_date")
+    assert values(read_back) == values(everything)
     assert [day.name for day in tmp_path.glob("api_name=*/*")] == ["fetch_date=2025-06-30"]

@@ -26,7 +26,9 @@ def plan_of(spark, data_root, capsys):
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_all_pairs_joins_or_row_by_row_python(plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(NAMED_QUERIES[name]))
+    assert not re.search(
+        "CartesianProduct|NestedLoop|BatchEvalPython", plan_of(NAMED_QUERIES[name])
+    )
 
 
 def test_lookbacks_and_columns_reach_the_scan(plan_of):
@@ -39,7 +41,9 @@ def test_a_report_on_one_coin_reads_only_that_coin(plan_of):
     assert "EqualTo(coin_id,bitcoin)" in plan_of(analytics.sentiment_vs_btc)
 
 
-@pytest.mark.parametrize("query", [sources.parse_market, sources.collect_candles, sources.parse_sentiment])
+@pytest.mark.parametrize(
+    "query", [sources.parse_market, sources.collect_candles, sources.parse_sentiment]
+)
 def test_bodies_are_parsed_once(plan_of, query):
     plan = plan_of(query)
     assert plan.count("from_json") == 1

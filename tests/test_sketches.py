@@ -12,7 +12,9 @@ from tests.support import NOW, ago, frame, run_sql, snapshot, values
 def assert_quantiles(ascending, levels, found):
     slack = len(ascending) / sketches.QUANTILE_ACCURACY * 2 + 1
     for level, value in zip(levels, found, strict=True):
-        first, last = bisect.bisect_left(ascending, value) + 1, bisect.bisect_right(ascending, value)
+        first, last = bisect.bisect_left(ascending, value) + 1, bisect.bisect_right(
+            ascending, value
+        )
         assert first <= last, "not one of the values"
         assert first - slack <= level * len(ascending) <= last + slack
 

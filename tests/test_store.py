@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.operators.constraints import ConstraintError
 from quotemill.plans import writes
 from quotemill.schemas import PROCESSED_MARKET, TOP_GAINERS, VOLUME_TRENDS
 from quotemill.sources import files
@@ -67,7 +66,12 @@ def test_history_is_remembered_and_never_changed(spark, tmp_path):
 
 def test_the_first_write_of_a_key_wins(spark, store):
     table = store.table(PROCESSED_MARKET)
-    batches = [market(spark), market(spark, 1, price=1), market(spark, 1, 0, price=2), market(spark, 0)]
+    batches = [
+        market(spark),
+        market(spark, 1, price=1),
+        market(spark, 1, 0, price=2),
+        market(spark, 0),
+    ]
     assert [writes.append_new(table, rows).commit().row_count for rows in batches] == [0, 1, 1, 0]
     assert values(table.read(), "snapshot_time", "price") == [(ago(days=1), 1), (NOW, 2)]
 
@@ -77,7 +81,7 @@ def test_one_violation_refuses_the_whole_append(spark, store, fault):
     table = store.table(PROCESSED_MARKET)
     writes.append_checked(table, frame(spark, schemas.MARKET_BATCH, [snapshot()]), NOW).commit()
     rows = [snapshot(coin_id="new"), snapshot(**{"coin_id": "other", **fault})]
-    with pytest.raises(ConstraintError):
+    with pytest.raises(writes.ConstraintError):
         writes.append_checked(table, frame(spark, schemas.MARKET_BATCH, rows), NOW)
     assert values(store.read(PROCESSED_MARKET), "coin_id") == ["bitcoin"]
 

@@ -10,8 +10,9 @@ from quotemill.feeds import FEEDS
 from quotemill.plans import loading
 from quotemill.sources.dataset import stream_table
 from quotemill.sources.store import Store
-from quotemill.streaming import market_alerts, operations_alerts, prices, queries
+from quotemill.streaming import market_alerts, operations_alerts, queries
 from quotemill.streaming.ingest import start_ingest
+from quotemill.streaming.live_tables import LIVE_TABLES
 from tests.awkward_data import awkward_tables
 from tests.support import (
     NOW,
@@ -25,39 +26,6 @@ from tests.support import (
     write_data_set,
 )
 
-STREAMS = {
-    queries.stream_daily_prices: (
-        schemas.PROCESSED_MARKET,
-        prices.start_daily_prices,
-        prices.daily_prices,
-    ),
-    queries.stream_latest_quotes: (
-        schemas.RAW_MARKET,
-        prices.start_latest_quotes,
-        lambda store: store.read(prices.LATEST_QUOTES),
-    ),
-    queries.stream_spike_episodes: (
-        schemas.PROCESSED_MARKET,
-        market_alerts.start_spike_episodes,
-        lambda store: store.read(market_alerts.SPIKE_EPISODES),
-    ),
-    queries.stream_stale_alerts: (
-        schemas.RAW_MARKET,
-        market_alerts.start_stale_alerts,
-        lambda store: market_alerts.stale_alerts(store, NOW),
-    ),
-    queries.stream_api_alerts: (
-        schemas.REQUEST_LOG,
-        operations_alerts.start_api_alerts,
-        lambda store: store.read(operations_alerts.API_PERIODS),
-    ),
-    queries.stream_unfinished_runs: (
-        schemas.RUN_LOG,
-        operations_alerts.start_unfinished_runs,
-        lambda store: operations_alerts.unfinished_runs(store, NOW),
-    ),
-}
-
 
 class Landing:
     """A folder in which each delivery becomes one file and so one micro-batch."""
@@ -81,9 +49,10 @@ def crash_before_last_commit(folder):
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_shuffled_arrivals_with_a_crash(spark, store, tmp_path, query):
-    spec, start, read = STREAMS[query]
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_shuffled_arrivals_with_a_crash(spark, store, tmp_path, name):
+    table, query = LIVE_TABLES[name], getattr(queries, f"stream_{name}")
+    spec, start = table.source, table.start
     rows = [{"id": n, **row} for n, row in enumerate(awkward_tables(seed=2)[spec])]
     random.Random(0).shuffle(rows)
     landing = Landing(spark, tmp_path, spec)
@@ -94,7 +63,7 @@ def test_shuffled_arrivals_with_a_crash(spark, store, tmp_path, query):
     landing.deliver([], rows[2::3])
     start(landing.stream, store).awaitTermination()
 
-    assert_matches_sql(read(store), query, write_data_set(tmp_path, {spec: rows}))
+    assert_matches_sql(table.read(store, NOW), query, write_data_set(tmp_path, {spec: rows}))
 
 
 def test_late_rows_split_shorten_and_withdraw_old_silences(spark, store, tmp_path):
@@ -104,7 +73,9 @@ def test_late_rows_split_shorten_and_withdraw_old_silences(spark, store, tmp_pat
         landing.deliver([snapshot(snapshot_time=ago(hours=hours)) for hours in hours_ago])
         market_alerts.start_stale_alerts(landing.stream, store).awaitTermination()
         found = values(market_alerts.stale_alerts(store, NOW), "silent_since", "resumed_at")
-        return [tuple(time and (NOW - time).total_seconds() / 3600 for time in row) for row in found]
+        return [
+            tuple(time and (NOW - time).total_seconds() / 3600 for time in row) for row in found
+        ]
 
     assert silences_after(900, 896, 100) == [(900, 896), (896, 100), (100, None)]
     assert silences_after(1) == [(900, 896), (896, 100), (100, 1)]
@@ -123,7 +94,7 @@ def test_a_run_can_finish_in_the_next_month_and_arrive_in_any_order(spark, store
     assert operations_alerts.unfinished_runs(store, NOW).collect() == []
 
 
-def test_streamed_ingest_stores_the_keys_of_one_load_and_logs_each_batch_once(spark, store, tmp_path):
+def test_streamed_ingest_stores_each_key_and_logs_each_batch_once(spark, store, tmp_path):
     tables = awkward_tables(seed=2)
     responses = [{"response_id": n, **row} for n, row in enumerate(tables[schemas.API_RESPONSES])]
     watchlist = frame(spark, schemas.TRACKED_ASSETS, tables[schemas.TRACKED_ASSETS])
@@ -137,7 +108,11 @@ def test_streamed_ingest_stores_the_keys_of_one_load_and_logs_each_batch_once(sp
 
     at_once = Store(spark, str(tmp_path / "at-once"))
     for feed in FEEDS:
-        batch = loading.response_batch(feed, frame(spark, schemas.API_RESPONSES, responses), watchlist)
-        expected = values(loading.load_processed(at_once, feed, batch, NOW).rows(), *feed.processed.key)
+        batch = loading.response_batch(
+            feed, frame(spark, schemas.API_RESPONSES, responses), watchlist
+        )
+        expected = values(
+            loading.load_processed(at_once, feed, batch, NOW).rows(), *feed.processed.key
+        )
         assert expected and values(store.read(feed.processed), *feed.processed.key) == expected
     assert values(store.read(schemas.RUN_LOG), "run_id") == ["ingest-0"] * 4 + ["ingest-1"] * 4

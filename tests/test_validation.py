@@ -41,7 +41,9 @@ def test_rules(spark, feed, change, failed_rules):
     assert values(result.valid.union(result.rejected.select(*rows.columns))) == values(rows)
 
 
-@pytest.mark.parametrize("feed, column", [(MARKET, "price"), (CANDLES, "close"), (SENTIMENT, "source")])
+@pytest.mark.parametrize(
+    "feed, column", [(MARKET, "price"), (CANDLES, "close"), (SENTIMENT, "source")]
+)
 def test_a_missing_column_refuses_the_batch_without_raising(spark, feed, column):
     result = validate(batch(spark, feed, {}, {}).drop(column), feed)
     assert not result.is_valid
@@ -56,7 +58,9 @@ def test_a_frame_without_columns_is_refused(spark):
 def test_optional_columns_may_be_absent(spark):
     rows = batch(spark, MARKET, {}).select(*MARKET.required)
     assert validate(rows, MARKET).valid.count() == 1
-    assert values(clean(rows, MARKET, NOW), "price", "name", "price_change_7d") == [(100, None, None)]
+    assert values(clean(rows, MARKET, NOW), "price", "name", "price_change_7d") == [
+        (100, None, None)
+    ]
 
 
 def test_rejected_rows_share_the_batch_errors(spark):
@@ -92,13 +96,14 @@ def test_numeric_input_is_validated_like_text(spark):
 def test_cleaning_converts_and_drops_only_hollow_rows(spark):
     odd = {"volume": "-1", "price_change_24h": "abc", "snapshot_time": "2024-06-01T23:30:00-02:00"}
     rows = clean(batch(spark, MARKET, {"price": " 45000 ", **odd}, {"price": None}), MARKET, NOW)
-    assert values(rows, "price", "volume", "price_change_24h", "snapshot_time", "processed_time") == [
-        (45000, -1, None, datetime(2024, 6, 2, 1, 30), NOW)
-    ]
+    assert values(rows, "price", "volume", "price_change_24h") == [(45000, -1, None)]
+    assert values(rows, "snapshot_time", "processed_time") == [(datetime(2024, 6, 2, 1, 30), NOW)]
 
 
 def test_cleaning_rounds_the_index_away_from_zero(spark):
-    rows = batch(spark, SENTIMENT, *[{"index_value": v} for v in ("62.5", "-0.5", "1e5", "1e10", "x")])
+    rows = batch(
+        spark, SENTIMENT, *[{"index_value": v} for v in ("62.5", "-0.5", "1e5", "1e10", "x")]
+    )
     assert values(clean(rows, SENTIMENT, NOW), "index_value") == [-1, 63, 100_000]
 
 
@@ -114,8 +119,7 @@ def test_violations_apply_to_rounded_values(spark):
 
 def test_log_statuses_are_constrained(spark):
     rows = frame(spark, schemas.RUN_LOG, [stage_entry(status="skipped"), stage_entry(status="ok")])
-    with pytest.raises(constraints.ConstraintError, match=r"check status \(1\)"):
-        constraints.enforce(rows, schemas.RUN_LOG)
+    assert values(constraints.violations(rows, schemas.RUN_LOG)) == [("check", "status", 1)]
 
 
 def test_an_insert_stands_or_falls_as_a_whole(spark):
@@ -123,4 +127,6 @@ def test_an_insert_stands_or_falls_as_a_whole(spark):
     rows = batch(spark, CANDLES, {"close": "-1.000000005"}, earlier, {**earlier, "open": "1e20"})
     kept = constraints.sound_inserts(rows.drop("source"), schemas.RAW_CANDLES, ["fetched_at"], NOW)
     assert kept.columns == list(schemas.RAW_CANDLES.columns)
-    assert values(kept, "close", "source", "created_at") == [(Decimal("-1.00000001"), "binance", NOW)]
+    assert values(kept, "close", "source", "created_at") == [
+        (Decimal("-1.00000001"), "binance", NOW)
+    ]
