@@ -11,15 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quotemill.operators.frames import union_all
 
-CHUNK_ROWS_SETTING = "spark.quotemill.series.chunkRows"
-DEFAULT_CHUNK_ROWS = 500_000
-# Chunks grow beyond the setting rather than exceed this number, which bounds what is broadcast.
+# Chunks are a fraction of a shuffle partition's fair share, but no smaller than is worth a task.
+CHUNKS_PER_PARTITION = 8
+MIN_CHUNK_ROWS_SETTING = "spark.quotemill.series.minChunkRows"
+MIN_CHUNK_ROWS = 50_000
+# Chunks grow rather than exceed this number, which bounds what is collected and broadcast.
 MAX_CUTS = 50_000
 # A cut follows every 32nd sampled row of a key, so each chunk but its last has at least 32 rows.
 MAX_REACH = 32
@@ -48,13 +50,13 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Measure the series in ``rows``. This scans them, so they should be cheap to read."""
-        chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
         total = rows.count()
+        chunk_rows = _chunk_rows(rows.sparkSession, total)
         if total <= chunk_rows:
             return cls(keys, order)
 
         places = rows.select(*keys, *order)
-        fraction = min(1.0, MAX_REACH / max(chunk_rows, 1.1 * total / MAX_CUTS))
+        fraction = min(1.0, MAX_REACH / chunk_rows)
         sample_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         place = F.struct(*keys, *order)
         cuts, long_keys = (
@@ -158,3 +160,11 @@ class Series:
     def _window(self) -> WindowSpec:
         parts = [*self.keys, _CHUNK] if self.cuts else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
+
+
+def _chunk_rows(spark: SparkSession, total_rows: int) -> float:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = min(partitions * CHUNKS_PER_PARTITION, 0.9 * MAX_CUTS)
+    return max(
+        total_rows / chunks, int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(MIN_CHUNK_ROWS)))
+    )

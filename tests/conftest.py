@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from quotemill.operators.series import CHUNK_ROWS_SETTING
+from quotemill.operators.series import MIN_CHUNK_ROWS_SETTING
 from quotemill.session import create_session
 from quotemill.sources.store import Store
 
@@ -54,4 +54,4 @@ def configure(spark):
 @pytest.fixture
 def small_chunks(configure):
     """Make even short series count as long, so that they are cut."""
-    configure(CHUNK_ROWS_SETTING, "40")
+    configure(MIN_CHUNK_ROWS_SETTING, "40")
