@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-# Spark's own casts also accept "NaN", "1d" and hexadecimal floats, which no feed means as numbers.
-_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
-_INTEGER = r"^\s*+[+-]?+\d++\s*+$"
+# Text with such a character is not cast: failing is slow, and "1d" or "0x1p3" would even succeed.
+_FOREIGN_TO_NUMBERS = r"[^0123456789.eE+\- \t\r\n]"
+_INTEGER = r"^\s*[+-]?\d+\s*$"
 
 
 def is_integer(text: Column) -> Column:
@@ -20,13 +20,18 @@ def is_integer(text: Column) -> Column:
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """Read a whole number; anything else, or one too large for ``data_type``, gives null."""
-    return F.when(is_integer(text), text.try_cast(data_type))
+    return text.try_cast(data_type)
+
+
+def is_number(value: Column) -> Column:
+    """Whether ``parse_number`` can read ``value``."""
+    return (F.abs(_as_double(value)) < math.inf).eqNullSafe(True)
 
 
 def parse_number(value: Column) -> Column:
     """Read text or a number as a finite double. Outer spaces and exponents are allowed."""
-    text = value.cast("string")
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    number = _as_double(value)
+    # Two mentions in the condition make Spark compute the number once for all three.
     return F.when((number > -math.inf) & (number < math.inf), number)
 
 
@@ -40,3 +45,8 @@ def fit_number(value: Column, number: Column, data_type: NumericType) -> Column:
     if isinstance(data_type, IntegralType):
         digits = digits.try_cast(DecimalType(38, 0))
     return digits.try_cast(data_type)
+
+
+def _as_double(value: Column) -> Column:
+    text = value.cast("string")
+    return F.when(~text.rlike(_FOREIGN_TO_NUMBERS), text).try_cast("double")

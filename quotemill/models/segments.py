@@ -55,12 +55,11 @@ def coin_segments(market: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     assigned = F.lit(-1)
     for _ in range(MAX_PASSES):
-        centres = _refilled(coins, centres, weights, segments)
-        nearest = _nearest(centres, weights)
-        centres, moved = _means(coins, nearest, assigned)
-        if moved <= SETTLED * count:
+        nearest = _nearest(_refilled(coins, centres, weights, segments), weights)
+        means, moved = _means(coins, nearest, assigned)
+        if moved <= SETTLED * count and len(means) == len(centres):
             break
-        assigned = nearest
+        assigned, centres = nearest, means
     return coins.withColumn("segment", assigned)
 
 

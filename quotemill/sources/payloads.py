@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.functions.numbers import is_integer, parse_integer, parse_number
+from quotemill.functions.numbers import is_integer, is_number, parse_integer, parse_number
 from quotemill.functions.times import from_epoch
 from quotemill.operators.frames import any_of, union_all
 
@@ -107,8 +107,8 @@ def _candle_measures(candle: Column) -> dict[str, Column]:
 
 
 def _is_unreadable_candle(candle: Column) -> Column:
-    values = [_candle_time(candle), *map(parse_number, _candle_measures(candle).values())]
-    return any_of(value.isNull() for value in values)
+    no_number = any_of(~is_number(value) for value in _candle_measures(candle).values())
+    return no_number | _candle_time(candle).isNull()
 
 
 def _reading_time(reading: Column) -> Column:
