@@ -59,7 +59,8 @@ def coin_summary(
     snapshot's trailing mean price, and ``volatility`` that of its trailing standard deviation.
     """
     recent = market.where(within_days("snapshot_time", as_of, lookback_days))
-    rolling = Series.of(recent, ["coin_id"], schemas.SNAPSHOT_ORDER).with_neighbours(
+    reach = max(mean_rows, deviation_rows) - 1
+    rolling = Series.of(recent, ["coin_id"], schemas.SNAPSHOT_ORDER, reach).with_neighbours(
         recent.withColumn("level", F.col("price").cast("double")),
         lambda window: {
             "mean": F.avg("level").over(window.rowsBetween(1 - mean_rows, Window.currentRow)),
@@ -67,7 +68,7 @@ def coin_summary(
                 window.rowsBetween(1 - deviation_rows, Window.currentRow)
             ),
         },
-        before=max(mean_rows, deviation_rows) - 1,
+        before=reach,
     )
     last = last_snapshot("name", "symbol", "price")
     changes = ("price_change_24h", "price_change_7d", "price_change_30d")

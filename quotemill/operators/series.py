@@ -23,8 +23,8 @@ MIN_CHUNK_ROWS_SETTING = "spark.quotemill.series.minChunkRows"
 MIN_CHUNK_ROWS = 50_000
 # Chunks grow rather than exceed this number, which bounds what is collected and broadcast.
 MAX_CUTS = 50_000
-# A cut follows every 32nd sampled row of a key, so each chunk but its last has at least 32 rows.
-MAX_REACH = 32
+# Sampled rows per chunk; with fewer, chunks would differ too much in size.
+MIN_SAMPLES = 32
 
 _CHUNK = "_chunk"
 _BORROWED = "_borrowed"
@@ -38,36 +38,38 @@ class Series:
     Attributes:
         keys: The columns that name a series.
         order: Columns that put a series' rows into one definite ascending order.
+        reach: How far a window may look. Each chunk but a series' last has at least so many rows.
         is_long: Whether a row belongs to a series that is cut; ``None`` if there is none.
         cuts: The cuts as a binary search tree: one literal array per level, from the root down.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    reach: int
     is_long: Column | None = None
     cuts: Sequence[Column] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+    ) -> Series:
         """Measure the series in ``rows``. This scans them, so they should be cheap to read."""
+        reach = max(reach, MIN_SAMPLES)
         total = rows.count()
         chunk_rows = _chunk_rows(rows.sparkSession, total)
         if total <= chunk_rows:
-            return cls(keys, order)
+            return cls(keys, order, reach)
 
         places = rows.select(*keys, *order)
-        fraction = min(1.0, MAX_REACH / chunk_rows)
         sample_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        place = F.struct(*keys, *order)
+        in_order = F.sort_array(F.collect_list(F.struct(*keys, *order)))
         cuts, long_keys = (
-            places.sample(fraction, seed=0)
-            .withColumn("_is_cut", sample_no % MAX_REACH == 0)
+            places.sample(min(1.0, reach / chunk_rows), seed=0)
+            .withColumn("_is_cut", sample_no % reach == 0)
             .where("_is_cut")
             .limit(MAX_CUTS)
             .agg(
-                F.transform(
-                    F.sort_array(F.collect_list(place)), lambda c: F.to_json(c, _EXACT_JSON)
-                ),
+                F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON)),
                 F.collect_set(F.xxhash64(*keys)),
             )
             .first()
@@ -78,7 +80,7 @@ class Series:
             return F.from_json(F.lit(level), ArrayType(places.schema), _EXACT_JSON)
 
         levels = [every_other(2**height) for height in reversed(range(len(cuts).bit_length()))]
-        return cls(keys, order, F.xxhash64(*keys).isin(long_keys), levels)
+        return cls(keys, order, reach, F.xxhash64(*keys).isin(long_keys), levels)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         """Tag each row with its chunk. Steps that are applied to tagged rows share one shuffle.
@@ -106,8 +108,8 @@ class Series:
         ``rows`` are the measured rows, with any columns. Each chunk borrows as many rows from
         the chunks beside it as the window needs, and drops them again afterwards.
         """
-        if max(before, after) > MAX_REACH:
-            raise ValueError(f"a window can reach at most {MAX_REACH} rows")
+        if max(before, after) > self.reach:
+            raise ValueError(f"these series were measured for a reach of {self.reach} rows")
         added = dict(columns(self._window()))
         if not self.cuts:
             return rows.withColumns(added)

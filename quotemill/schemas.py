@@ -52,7 +52,7 @@ class TableSpec:
         key: The columns that identify a row.
         unique: Whether a key may be stored only once.
         time_column: The column that decides which period a row is stored under.
-        period: How much time one folder covers: ``day``, ``month`` or ``year``.
+        period: How much time one folder covers: ``day``, ``week``, ``month`` or ``year``.
         not_null: Columns that need a value, besides the key.
         checks: Per column, the rest of a SQL condition that its non-null values must meet.
         defaults: Values for columns that a batch does not have.

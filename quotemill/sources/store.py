@@ -17,7 +17,7 @@ import json
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,7 +42,12 @@ def period_column(spec: TableSpec) -> Column:
 
 def period_of(spec: TableSpec, day: date) -> date:
     """The first day of the period of ``spec`` that contains ``day``."""
-    starts = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
+    starts = {
+        "day": day,
+        "week": day - timedelta(days=day.weekday()),
+        "month": day.replace(day=1),
+        "year": day.replace(month=1, day=1),
+    }
     return starts[spec.period]
 
 

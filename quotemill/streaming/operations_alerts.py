@@ -38,7 +38,7 @@ RUN_EVENTS = TableSpec(
     {"run_id": TEXT, "run_time": TIME, "is_finish": FLAG},
     key=("run_id", "run_time", "is_finish"),
     time_column="run_time",
-    period="month",
+    period="week",
 )
 
 

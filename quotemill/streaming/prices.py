@@ -42,7 +42,7 @@ PRICE_BARS = TableSpec(
     },
     key=COIN_DAY,
     time_column="snapshot_date",
-    period="month",
+    period="week",
 )
 LATEST_QUOTES = TableSpec(
     "live_quotes",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.asof import join_last_hour
 from quotemill.operators.ranking import Rank, exact_median, top_ranked, with_ranks
 from quotemill.operators.runs import label_runs, merge_intervals
-from quotemill.operators.series import MAX_REACH, Series
+from quotemill.operators.series import Series
 from quotemill.operators.smoothing import decaying_sums
 from tests.support import TICK, ago, assert_same_rows, values
 
@@ -53,12 +53,13 @@ def test_no_window_holds_much_of_a_hot_key(rows):
     assert max(values(sized, "size")) < 80
 
 
-@pytest.mark.parametrize("before, after", [(1, 0), (0, 1), (MAX_REACH, MAX_REACH)])
+@pytest.mark.parametrize("before, after", [(1, 0), (0, 1), (100, 100)])
 def test_neighbours_cross_cuts(rows, before, after):
     def near(window):
         return {"near": F.collect_list("id").over(window.rowsBetween(-before, after))}
 
-    cut = Series.of(rows, ["key"], ORDER).with_neighbours(rows, near, before, after)
+    series = Series.of(rows, ["key"], ORDER, reach=max(before, after))
+    cut = series.with_neighbours(rows, near, before, after)
     assert values(cut) == values(rows.withColumns(near(whole_key())))
 
 

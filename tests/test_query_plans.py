@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quotemill.analytics import queries as analytics
+from quotemill.models import queries as models
 from quotemill.named_queries import NAMED_QUERIES
 from quotemill.sources import queries as sources
 
@@ -59,3 +60,16 @@ def test_cuts_are_constants_in_the_plan(plan_of, small_chunks):
     plan = plan_of(analytics.price_jumps)
     assert re.search(r"hashpartitioning\(coin_id#\d+, source#\d+, _chunk", plan)
     assert "from_json" not in plan
+
+
+@pytest.mark.parametrize("query", [analytics.snapshot_vs_candle, models.snapshot_anomaly_model])
+def test_joins_split_the_hot_coin(spark, data_root, small_chunks, configure, capsys, query):
+    # All size limits are scaled down together, so that this data behaves like a large table.
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    result = query(spark, str(data_root / "sf0.1"))
+    result.toArrow()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out

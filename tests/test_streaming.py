@@ -84,9 +84,9 @@ def test_late_rows_split_shorten_and_withdraw_old_silences(spark, store, tmp_pat
 
 
 @pytest.mark.parametrize("order", [1, -1])
-def test_a_run_can_finish_in_the_next_month_and_arrive_in_any_order(spark, store, tmp_path, order):
-    attempt = stage_entry(run_time=NOW.replace(month=5, day=31, hour=23))
-    finish = stage_entry(stage=schemas.WHOLE_RUN, run_time=NOW.replace(day=1, hour=0))
+def test_a_run_can_finish_in_the_next_week_and_arrive_in_any_order(spark, store, tmp_path, order):
+    attempt = stage_entry(run_time=NOW.replace(day=22, hour=23))
+    finish = stage_entry(stage=schemas.WHOLE_RUN, run_time=NOW.replace(day=23, hour=0))
     landing = Landing(spark, tmp_path, schemas.RUN_LOG)
     for entry in [attempt, finish][::order]:
         landing.deliver([entry])
