@@ -41,7 +41,7 @@ def latest_sentiment(sentiment_daily: DataFrame) -> DataFrame:
 def largest_today(coin_days: DataFrame, as_of: datetime, places: int = ASSET_PLACES) -> DataFrame:
     """Today's rows with the largest ``market_cap``; an unknown one comes first, to be noticed."""
     today = coin_days.where(F.col("snapshot_date") == day_of(as_of))
-    return top_listed(today, [F.desc_nulls_first("market_cap"), F.asc("coin_id")], places)
+    return top_listed(today, [-F.col("market_cap"), F.col("coin_id")], places)
 
 
 def top_assets(coin_summary: DataFrame, as_of: datetime, places: int = ASSET_PLACES) -> DataFrame:
@@ -66,7 +66,7 @@ def top_movers(
     return union_all(
         top_listed(
             ranked.where(F.col("snapshot_date") == day_of(as_of)),
-            [F.asc("rank_position"), F.asc("coin_id")],
+            [F.col("rank_position"), F.col("coin_id")],
             places,
         ).select(
             F.lit(side).alias("side"), "list_position", "coin_id", "symbol", "price_change_24h"

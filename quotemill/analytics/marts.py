@@ -41,10 +41,6 @@ SHORT_WINDOW = 7
 LONG_WINDOW = 30
 MOVER_PLACES = 10
 
-_QUOTE = ("symbol", "name", "price", "price_change_24h", "market_cap", "volume")
-# All that the overview and the lists of movers read of a snapshot.
-QUOTE_COLUMNS = (*schemas.MARKET_KEY, *_QUOTE)
-
 
 def coin_summary(
     market: DataFrame,
@@ -233,8 +229,9 @@ def _of_coin(coin_id: str, column: str) -> Column:
 
 def _top_movers(market: DataFrame, as_of: datetime, move: Column, places: int) -> DataFrame:
     """A snapshot without a change is passed over, so an older one can stand in for it."""
-    latest = latest_snapshots(market.where(F.isnotnull("price_change_24h")), *_QUOTE)
+    reported = market.where(F.isnotnull("price_change_24h"))
+    latest = latest_snapshots(reported, *schemas.QUOTE_COLUMNS)
     ranked = top_ranked(latest.where(move > 0), [], move, places)
     return ranked.select(
-        "coin_id", *_QUOTE, "rank_position", day_of(as_of).alias("snapshot_date")
+        "coin_id", *schemas.QUOTE_COLUMNS, "rank_position", day_of(as_of).alias("snapshot_date")
     ).withColumnRenamed("name", "coin_name")

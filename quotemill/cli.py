@@ -35,7 +35,7 @@ Arguments = argparse.Namespace
 def run(spark: SparkSession, args: Arguments) -> None:
     """Load the captured responses, refresh the marts and check quality."""
     summary = hourly.hourly_run(
-        spark, args.input, args.store, args.run_id, args.as_of, args.history
+        spark, args.input, args.store, args.run_id, args.as_of, args.history, args.incremental
     )
     _print_json(asdict(summary))
 
@@ -65,7 +65,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the marts from the processed layer."""
-    refresh_marts(_store(spark, args), _as_of(args))
+    refresh_marts(_store(spark, args), _as_of(args), args.incremental)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
@@ -139,6 +139,7 @@ _OPTIONS = {
     "--history": {"help": "read-only folder of <table>.parquet that the store starts from"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's time in UTC (default: now)"},
     "--run-id": {"help": "repeat an id to log a further attempt of that run"},
+    "--incremental": {"action": "store_true", "help": "refresh only the days that have changed"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
     "--retention-days": {"type": int, "default": maintenance.LOG_RETENTION_DAYS},
     "--archive": {"required": True, "help": "folder of the archive"},
@@ -149,11 +150,11 @@ _OPTIONS = {
 }
 _ON_STORE = ("--store", "--history", "--as-of")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
-    run: ("--input", *_ON_STORE, "--run-id"),
+    run: ("--input", *_ON_STORE, "--run-id", "--incremental"),
     load: ("--input", *_ON_STORE, "--run-id"),
     stream: ("--input", *_ON_STORE, "--every"),
     watch: ("table", "--input", "--store", "--every"),
-    refresh: _ON_STORE,
+    refresh: (*_ON_STORE, "--incremental"),
     publish: _ON_STORE,
     replay: _ON_STORE,
     revise: ("--input", *_ON_STORE, "--output"),

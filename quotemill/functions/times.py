@@ -50,10 +50,11 @@ def within_days(time: str, as_of: datetime, days: int | None) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """Read ISO 8601 text, applying its offset if it has one; unreadable text gives null."""
+    """Read ISO 8601 text and apply its offset; null if unreadable or not in years 1 to 9999."""
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     hhmm = F.rpad(F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit(":")), 5, "0").cast("int")
-    return local - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    time = local - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    return F.when((time >= moment(datetime.min)) & (time <= moment(datetime.max)), time)
 
 
 def to_utc(time: Column, data_type: DataType) -> Column:

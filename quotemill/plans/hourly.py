@@ -6,45 +6,51 @@ import logging
 from collections.abc import Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.analytics.quality import quality_report
-from quotemill.feeds import FEEDS, Feed
+from quotemill.feeds import FEEDS, MARKET, Feed
 from quotemill.functions.times import as_utc, utc_now
 from quotemill.plans import audit, loading
 from quotemill.plans.audit import RunLog, StageOutcome
-from quotemill.plans.refresh import refresh_marts
+from quotemill.plans.refresh import refresh_marts, was_refreshed
 from quotemill.session import background_jobs
 from quotemill.sources.dataset import read_table
-from quotemill.sources.store import Change, Store
+from quotemill.sources.store import Change, Store, in_periods
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """Rows appended to each layer, by feed name, and rows rejected in all."""
+    """Rows appended to each layer by feed name, rows rejected, and the days snapshots came for."""
 
     raw_rows: dict[str, int]
     processed_rows: dict[str, int]
     rejected_rows: int
+    market_days: list[date]
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What one run did. ``quality_passed`` is ``None`` if the checks could not be run."""
+    """What one run did. ``quality`` holds the quality report, unless that could not be made."""
 
     run_id: str
     started_at: datetime
     loaded: LoadCounts
     marts_refreshed: bool
-    quality_passed: bool | None
+    quality: dict[str, int | bool]
     elapsed_seconds: float
 
+    @property
+    def quality_passed(self) -> bool | None:
+        """The verdict of the quality checks, if they ran."""
+        return self.quality.get("passed")
+
 
 def hourly_run(
     spark: SparkSession,
@@ -53,6 +59,7 @@ def hourly_run(
     run_id: str | None = None,
     as_of: datetime | None = None,
     history_dir: str | None = None,
+    incremental: bool = False,
 ) -> RunSummary:
     """Process the responses and the watchlist in ``input_dir`` into the store in ``store_dir``.
 
@@ -64,6 +71,7 @@ def hourly_run(
         read_table(spark, input_dir, schemas.TRACKED_ASSETS),
         run_id or str(uuid4()),
         as_utc(as_of or utc_now()),
+        incremental,
     )
 
 
@@ -73,14 +81,17 @@ def process_responses(
     watchlist: DataFrame,
     run_id: str,
     as_of: datetime,
+    incremental: bool = False,
     log_once: bool = False,
 ) -> RunSummary:
     """Log the requests, load all feeds, refresh the marts and check the result.
 
     A feed without a usable response simply loads nothing. A failed load raises. A failed refresh
-    is logged and the run goes on, and the quality verdict is advisory.
+    is logged and the run goes on, and the quality verdict is advisory. An ``incremental`` run
+    refreshes and checks only the days that have changed.
     """
     store.create_missing(schemas.STORED_TABLES)
+    incremental = incremental and was_refreshed(store)
     log = RunLog(store, run_id, as_of, once=log_once)
     with log.stage(schemas.WHOLE_RUN) as whole, background_jobs(store.spark) as start:
         requests = start(audit.log_requests, store, responses)
@@ -89,9 +100,9 @@ def process_responses(
         whole.rows_processed = sum(loaded.processed_rows.values())
         whole.rows_rejected = loaded.rejected_rows
 
-        quality = start(_check_quality, store, as_of)
+        quality = start(_check_quality, store, as_of, loaded.market_days if incremental else None)
         with log.stage(schemas.BUILD_ANALYTICS, fatal=False) as refresh:
-            refresh_marts(store, as_of)
+            refresh_marts(store, as_of, incremental)
         whole.error = refresh.error
         requests.result()
     return RunSummary(
@@ -118,7 +129,8 @@ def load_batches(
         with log.stage(schemas.LOAD_PROCESSED) as outcome:
             outcome.rows_rejected = sum(batch.rejected_rows for batch in checked)
             processed_rows = _commit_in_order(processed, outcome)
-    return LoadCounts(raw_rows, processed_rows, outcome.rows_rejected)
+    market_days = sorted(day for b in checked if b.feed is MARKET for day in b.periods)
+    return LoadCounts(raw_rows, processed_rows, outcome.rows_rejected, market_days)
 
 
 def _commit_in_order(
@@ -131,13 +143,18 @@ def _commit_in_order(
     return counts
 
 
-def _check_quality(store: Store, as_of: datetime) -> bool | None:
+def _check_quality(store: Store, as_of: datetime, days: list[date] | None) -> dict[str, int | bool]:
+    """Check ``days``, or everything. Other days' newest snapshots tell which coins are stale."""
     try:
-        raw, processed = store.read(schemas.RAW_MARKET), store.read(schemas.PROCESSED_MARKET)
-        report = quality_report(raw, processed, as_of).first()
+        raw = store.table(schemas.RAW_MARKET).read(days)
+        market = store.table(schemas.PROCESSED_MARKET).read(days)
+        if days is not None:
+            on_other_days = ~in_periods(schemas.PROCESSED_MARKET, days)
+            newest = store.read(schemas.NEWEST_SNAPSHOTS).where(on_other_days)
+            market = market.unionByName(newest, allowMissingColumns=True)
+        report = quality_report(raw, market, as_of).first().asDict()
     except Exception:
         logger.exception("the quality checks could not be run")
-        return None
-    if not report.passed:
-        logger.warning("quality checks failed: %s", report.asDict())
-    return report.passed
+        return {}
+    logger.log(logging.INFO if report["passed"] else logging.WARNING, "quality: %s", report)
+    return report

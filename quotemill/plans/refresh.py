@@ -1,4 +1,9 @@
-"""Recompute the eight marts from the processed layer and store them."""
+"""Recompute the eight marts from the processed layer and store them.
+
+A full refresh recomputes every mart's whole lookback. An incremental one starts at the earliest
+day that has gained snapshots since the last complete refresh, so its cost does not grow with the
+history. It stores the same rows for those days and leaves earlier ones as they are.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill import schemas
@@ -15,8 +20,8 @@ from quotemill.functions.times import as_utc, moment
 from quotemill.operators.frames import last_per_key, union_all
 from quotemill.plans.writes import replace_day, upsert
 from quotemill.schemas import TableSpec
-from quotemill.session import background_jobs, cached
-from quotemill.sources.store import Change, Store
+from quotemill.session import background_jobs
+from quotemill.sources.store import Change, Store, Table
 
 
 @dataclass(frozen=True)
@@ -28,15 +33,15 @@ class Mart:
         table: Where they are stored.
         control: The column whose daily total stands for the table in reconciliations.
         source: The table that ``build`` reads.
-        lookback_days: How far back it reads; ``None`` if it needs only each coin's newest rows.
+        lookback_days: How many earlier days it covers besides the current one.
         replaces_day: Whether its rows replace the whole day instead of being merged by key.
     """
 
     build: Callable[[DataFrame, datetime], DataFrame]
     table: TableSpec
     control: str
-    source: TableSpec = schemas.PROCESSED_MARKET
-    lookback_days: int | None = None
+    source: TableSpec = schemas.NEWEST_SNAPSHOTS
+    lookback_days: int = 0
     replaces_day: bool = False
 
     @property
@@ -46,7 +51,7 @@ class Mart:
 
     def first_day(self, as_of: datetime) -> date:
         """The earliest day that a refresh at ``as_of`` can change."""
-        return as_utc(as_of).date() - timedelta(days=self.lookback_days or 0)
+        return as_utc(as_of).date() - timedelta(days=self.lookback_days)
 
 
 MARTS = (
@@ -54,6 +59,7 @@ MARTS = (
         marts.coin_summary,
         schemas.COIN_SUMMARY,
         "latest_price",
+        source=schemas.PROCESSED_MARKET,
         lookback_days=marts.COIN_SUMMARY_DAYS,
     ),
     Mart(marts.market_overview, schemas.MARKET_OVERVIEW, "total_market_cap"),
@@ -63,12 +69,14 @@ MARTS = (
         marts.volume_trends,
         schemas.VOLUME_TRENDS,
         "daily_volume",
+        source=schemas.PROCESSED_MARKET,
         lookback_days=marts.VOLUME_TRENDS_DAYS,
     ),
     Mart(
         marts.price_history,
         schemas.PRICE_HISTORY,
         "close_price",
+        source=schemas.PROCESSED_MARKET,
         lookback_days=marts.PRICE_HISTORY_DAYS,
     ),
     Mart(
@@ -88,16 +96,48 @@ MARTS = (
 )
 
 
-def refresh_marts(store: Store, as_of: datetime) -> None:
-    """Bring all marts up to ``as_of``.
+@dataclass(frozen=True)
+class Scope:
+    """The market days that a refresh recomputes, and those it reads to warm up their windows."""
+
+    changed_from: date = date.min
+    read_from: date = date.min
+
+
+def refresh_marts(store: Store, as_of: datetime, incremental: bool = False) -> None:
+    """Bring all marts up to ``as_of``. The first refresh of a store is always a full one.
 
     The marts are computed at the same time and committed in order. The first failure raises:
     marts before it are refreshed, and the others keep their previous rows.
     """
-    newest = _newest_snapshots(store.read(schemas.PROCESSED_MARKET))
-    with cached(newest), background_jobs(store.spark) as start:
-        for write in [start(_stage, store, mart, newest, as_of) for mart in MARTS]:
+    market, newest = store.table(schemas.PROCESSED_MARKET), store.table(schemas.NEWEST_SNAPSHOTS)
+    scope = Scope()
+    if incremental and was_refreshed(store):
+        scope = _scope_of_changes(store, market, newest.version.progress, as_of)
+
+    with background_jobs(store.spark) as start:
+        newest_write = start(_stage_newest, newest, market.read_since(scope.changed_from))
+
+        def stage(mart: Mart) -> Change:
+            first_day = mart.first_day(as_of)
+            if mart.source is schemas.NEWEST_SNAPSHOTS:
+                source = newest_write.result().rows()
+            elif mart.source is schemas.PROCESSED_MARKET:
+                source = market.read_since(max(first_day, scope.read_from))
+                first_day = max(first_day, scope.changed_from)
+            else:
+                source = store.table(mart.source).read_since(first_day)
+            return _stage_mart(store.table(mart.table), mart, source, first_day, as_of)
+
+        for write in [start(stage, mart) for mart in MARTS]:
             write.result().commit()
+        # This goes last, so that the next refresh makes up for one that fails halfway.
+        newest_write.result().commit(progress=market.version.number)
+
+
+def was_refreshed(store: Store) -> bool:
+    """Whether a refresh has ever been completed, so that the next one can build on it."""
+    return store.table(schemas.NEWEST_SNAPSHOTS).version.number > 0
 
 
 def mart_inventory(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
@@ -118,17 +158,37 @@ def mart_inventory(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     )
 
 
-def _stage(store: Store, mart: Mart, newest: DataFrame, as_of: datetime) -> Change:
-    first_day = mart.first_day(as_of)
-    source = store.table(mart.source).read_since(first_day) if mart.lookback_days else newest
-    rows = mart.build(source, as_of).withColumn(mart.table.stamp, moment(as_of))
-    table = store.table(mart.table)
-    if mart.replaces_day:
-        return replace_day(table, rows, first_day)
-    return upsert(table, rows, table.periods(since=first_day))
+def _scope_of_changes(store: Store, market: Table, seen_version: int, as_of: datetime) -> Scope:
+    """No window is longer than a coin's last few days with data, which the stored bars list."""
+    today = as_utc(as_of).date()
+    changed_from = min(market.changed_after(seen_version), default=today)
+    oldest_bar = today - timedelta(days=marts.PRICE_HISTORY_DAYS)
+    if changed_from <= oldest_bar:
+        return Scope(changed_from)
+
+    backwards = Window.partitionBy("coin_id").orderBy(F.desc("snapshot_date"))
+    warm_up = (
+        store.table(schemas.PRICE_HISTORY)
+        .read_since(oldest_bar)
+        .where(F.col("snapshot_date") < changed_from)
+        .withColumn("days_back", F.row_number().over(backwards))
+        .where(F.col("days_back") < marts.LONG_WINDOW)
+        .join(market.read_since(changed_from).select("coin_id").distinct(), "coin_id", "semi")
+    )
+    return Scope(changed_from, warm_up.agg(F.min("snapshot_date")).first()[0] or changed_from)
+
 
+def _stage_newest(table: Table, snapshots: DataFrame) -> Change:
+    candidates = table.read().unionByName(snapshots.select(*table.spec.columns))
+    flagged = candidates.withColumn("unreported", F.isnull("price_change_24h"))
+    newest = last_per_key(flagged, ["coin_id", "unreported"], schemas.SNAPSHOT_ORDER)
+    return table.stage(newest, replacing=table.periods())
 
-def _newest_snapshots(market: DataFrame) -> DataFrame:
-    """Each coin's last row with and without a reported change: one scan serves three marts."""
-    flagged = market.select(*marts.QUOTE_COLUMNS, F.isnull("price_change_24h").alias("unreported"))
-    return last_per_key(flagged, ["coin_id", "unreported"], schemas.SNAPSHOT_ORDER)
+
+def _stage_mart(
+    table: Table, mart: Mart, source: DataFrame, first_day: date, as_of: datetime
+) -> Change:
+    rows = mart.build(source, as_of).withColumn(table.spec.stamp, moment(as_of))
+    if mart.replaces_day:
+        return replace_day(table, rows, first_day)
+    return upsert(table, rows.where(F.col("snapshot_date") >= first_day), table.periods(first_day))

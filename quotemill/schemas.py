@@ -102,6 +102,7 @@ MARKET_COLUMNS = {
 }
 MARKET_AMOUNTS = ("price", "market_cap", "volume")
 MARKET_KEY = ("coin_id", "snapshot_time", "source")
+QUOTE_COLUMNS = ("symbol", "name", "price", "price_change_24h", "market_cap", "volume")
 # Two sources can quote a coin at the same instant, so the source breaks ties.
 SNAPSHOT_ORDER = ("snapshot_time", "source")
 
@@ -357,6 +358,13 @@ RUN_HEALTH_DAILY = mart_spec(
     },
 )
 
+# Each coin's last snapshot with and without a reported change: all that three marts need.
+NEWEST_SNAPSHOTS = TableSpec(
+    "newest_snapshots",
+    {name: MARKET_COLUMNS[name] for name in (*MARKET_KEY, *QUOTE_COLUMNS)},
+    key=MARKET_KEY,
+)
+
 RAW_TABLES = (RAW_MARKET, RAW_CANDLES, RAW_SENTIMENT)
 PROCESSED_TABLES = (PROCESSED_MARKET, PROCESSED_CANDLES, PROCESSED_SENTIMENT)
 LOG_TABLES = (RUN_LOG, REQUEST_LOG)

@@ -51,6 +51,11 @@ def period_of(spec: TableSpec, day: date) -> date:
     return starts[spec.period]
 
 
+def in_periods(spec: TableSpec, periods: Iterable[date | str]) -> Column:
+    """Whether a row of ``spec`` is stored under one of ``periods``."""
+    return period_column(spec).isin(list(map(str, periods)))
+
+
 def periods_in(rows: DataFrame, spec: TableSpec) -> list[date]:
     """The periods that ``rows`` fall into; the calendar bounds how many there are."""
     if spec.time_column is None:
@@ -64,16 +69,18 @@ class Version:
 
     Attributes:
         writes: Per period, the writes that hold its rows.
+        changed_in: Per period, the number of the version that last wrote to it.
         history: The read-only data that the table started from, if any.
         replaced: Periods whose rows in that history no longer count.
-        last_batch: The newest micro-batch that a stream has applied.
+        progress: For a derived table, the newest input it reflects: a micro-batch or a version.
     """
 
     number: int = 0
     writes: Mapping[str, list[str]] = field(default_factory=dict)
+    changed_in: Mapping[str, int] = field(default_factory=dict)
     history: str | None = None
     replaced: list[str] = field(default_factory=list)
-    last_batch: int = -1
+    progress: int = -1
 
 
 class Table:
@@ -97,13 +104,13 @@ class Table:
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """All rows, or only those of ``periods``, in which case other folders are not opened."""
-        wanted = F.lit(True) if periods is None else period_column(self.spec).isin(list(periods))
+        wanted = F.lit(True) if periods is None else in_periods(self.spec, periods)
         return self._with_history(self.read_folders(self.folders(periods)), wanted)
 
     def read_since(self, day: date) -> DataFrame:
         """The rows of ``day`` and later."""
         periods = [period for period in self.own_periods() if period >= period_of(self.spec, day)]
-        wanted = F.col(self.spec.time_column) >= day
+        wanted = F.col(self.spec.time_column) >= F.lit(day.isoformat()).cast("date")
         return self._with_history(self.read_folders(self.folders(periods)).where(wanted), wanted)
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
@@ -122,6 +129,11 @@ class Table:
         found = periods_in(self.read(), self.spec) if self.version.history else self.own_periods()
         return [period for period in found if period >= period_of(self.spec, since)]
 
+    def changed_after(self, version: int) -> list[date]:
+        """The periods that have been written to since that version."""
+        changed_in = self.version.changed_in
+        return [period for period in self.own_periods() if changed_in[period.isoformat()] > version]
+
     def folders(self, periods: Iterable[date] | None = None) -> list[str]:
         """The data folders that hold the table's rows, or those of ``periods``."""
         return [
@@ -179,11 +191,9 @@ class Table:
     def _with_history(self, own_rows: DataFrame, wanted: Column) -> DataFrame:
         if not self.version.history:
             return own_rows
-        replaced = [date.fromisoformat(period) for period in self.version.replaced]
         history = self.spark.read.schema(self.spec.schema).parquet(self.version.history)
-        return own_rows.unionByName(
-            history.where(wanted & ~period_column(self.spec).isin(replaced))
-        )
+        still_counts = ~in_periods(self.spec, self.version.replaced)
+        return own_rows.unionByName(history.where(wanted & still_counts))
 
 
 @dataclass(frozen=True)
@@ -202,19 +212,23 @@ class Change:
             [self.table.data_folder(self.write, period) for period in self.periods]
         )
 
-    def commit(self, batch_id: int | None = None) -> Change:
-        """Switch the table over in one step, noting the micro-batch that caused it, if any."""
+    def commit(self, progress: int | None = None) -> Change:
+        """Switch the table over in one step, together with its new ``progress``, if any."""
         before = self.table.version
+        number = before.number + 1
         replaced = {period.isoformat() for period in self.replacing}
-        writes = {day: list(names) for day, names in before.writes.items() if day not in replaced}
-        for period in self.periods:
-            writes.setdefault(period.isoformat(), []).append(self.write)
-        after = replace(
-            before,
-            number=before.number + 1,
-            writes=writes,
+        writes = {day: names for day, names in before.writes.items() if day not in replaced}
+        changed_in = {day: before.changed_in[day] for day in writes}
+        for day in map(date.isoformat, self.periods):
+            writes[day] = [*writes.get(day, ()), self.write]
+            changed_in[day] = number
+        after = Version(
+            number,
+            writes,
+            changed_in,
+            before.history,
             replaced=sorted(replaced.union(before.replaced)) if before.history else [],
-            last_batch=before.last_batch if batch_id is None else batch_id,
+            progress=before.progress if progress is None else progress,
         )
         self.table.publish(after)
         logger.info("%s: %d rows written", self.table.spec.name, self.row_count)

@@ -22,14 +22,14 @@ def start_ingest(
     every: str | None = None,
     name: str = "ingest",
 ) -> StreamingQuery:
-    """Give each micro-batch of responses a full run, logged as ``<name>-<batch number>``.
+    """Give each micro-batch an incremental run, logged as ``<name>-<batch number>``.
 
     Replaying a batch is harmless: loads skip stored keys, marts are recomputed, and its stages
     are logged only once. The watchlist is read anew for each batch, so edits need no restart.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{name}-{batch_id}"
-        process_responses(store, batch, read_watchlist(), run_id, clock(), log_once=True)
+        watchlist, run_id = read_watchlist(), f"{name}-{batch_id}"
+        process_responses(store, batch, watchlist, run_id, clock(), incremental=True, log_once=True)
 
     return start_stream(responses, store, name, on_batch, every)

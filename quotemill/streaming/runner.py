@@ -54,15 +54,15 @@ def maintain_table(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = store.table(spec)
-        if batch_id < table.version.last_batch:
+        if batch_id < table.version.progress:
             raise RuntimeError(f"{spec.name} is ahead of its stream; was the checkpoint lost?")
-        if batch_id == table.version.last_batch:
+        if batch_id == table.version.progress:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         arrived = condense(batch) if condense else batch
         # Merging into a table with periods takes two passes: the first finds the periods touched.
         with cached(arrived) if spec.time_column else nullcontext():
-            merge(table, arrived).commit(batch_id)
+            merge(table, arrived).commit(progress=batch_id)
 
     return start_stream(rows, store, spec.name, on_batch, every)

@@ -7,7 +7,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.plans import hourly, loading, refresh, serving
-from tests.support import NOW, ago, frame, response, values
+from tests.support import NOW, ago, frame, response, snapshot, values
 
 WATCHLIST = [{"coin_id": "bitcoin", "pair_symbol": "BTCUSDT"}]
 
@@ -132,9 +132,9 @@ def test_a_broken_quality_check_does_not_stop_the_run(store, monkeypatch):
     assert set(logged(store, "status")) == {"success"}
 
 
-def test_refreshing_again_changes_no_mart(store):
-    run(store, poll(30) + poll(0))
-    refresh.refresh_marts(store, NOW)
-    before = [values(store.read(spec)) for spec in schemas.MART_TABLES]
-    refresh.refresh_marts(store, NOW)
-    assert [values(store.read(spec)) for spec in schemas.MART_TABLES] == before
+def test_an_incremental_run_checks_its_own_days_and_still_knows_stale_coins(spark, store):
+    old = [snapshot(coin_id="silent", snapshot_time=ago(days=9))]
+    store.table(schemas.RAW_MARKET).append(frame(spark, schemas.RAW_MARKET, old * 2))
+    store.table(schemas.PROCESSED_MARKET).append(frame(spark, schemas.PROCESSED_MARKET, old))
+    reports = [run(store, poll(hours), incremental=True).quality for hours in (1, 0)]
+    assert [(r["duplicate_rows"], r["missing_snapshots"]) for r in reports] == [(1, 1), (0, 1)]

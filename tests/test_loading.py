@@ -3,7 +3,8 @@ import json
 from quotemill import schemas
 from quotemill.feeds import CANDLES, MARKET, SENTIMENT
 from quotemill.plans import loading
-from tests.support import NOW, ago, candle, frame, reading, snapshot, values
+from quotemill.sources.store import Store
+from tests.support import NOW, ago, candle, frame, reading, snapshot, values, write_data_set
 
 
 def ingest(spark, store, feed, rows):
@@ -62,3 +63,10 @@ def test_typed_rows_without_delivery_columns_can_be_loaded(spark, store):
         batch = frame(spark, feed.processed, [row(), row(), row(**{feed.reading: -1})])
         loaded = loading.ingest(store, feed, batch.select(*feed.required), ago(hours=1))
         assert values(loaded.rows(), "processed_time") == [ago(hours=1)]
+
+
+def test_times_at_the_ends_of_the_calendar_are_stored_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), write_data_set(tmp_path, {}))
+    times = ["0001-01-01 00:00", "1582-10-10 00:00", "9999-12-31 23:59", "0000-06-01 00:00"]
+    rows = [snapshot(snapshot_time=time) for time in [*times, "9999-12-31 23:59-01:00"]]
+    assert [ingest(spark, store, MARKET, rows).row_count for _ in range(2)] == [3, 0]
