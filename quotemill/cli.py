@@ -9,7 +9,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
@@ -70,9 +70,8 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Upsert the marts into the database at spark.quotemill.jdbc.url."""
-    _print_json(
-        serving.publish_marts(_store(spark, args), configured_database(spark), _as_of(args))
-    )
+    database = configured_database(spark)
+    _print_json(serving.publish_marts(_store(spark, args), database, _as_of(args), args.since))
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
@@ -140,6 +139,7 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's time in UTC (default: now)"},
     "--run-id": {"help": "repeat an id to log a further attempt of that run"},
     "--incremental": {"action": "store_true", "help": "refresh only the days that have changed"},
+    "--since": {"type": date.fromisoformat, "help": "first day to send (default: each lookback)"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
     "--retention-days": {"type": int, "default": maintenance.LOG_RETENTION_DAYS},
     "--archive": {"required": True, "help": "folder of the archive"},
@@ -155,7 +155,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     stream: ("--input", *_ON_STORE, "--every"),
     watch: ("table", "--input", "--store", "--every"),
     refresh: (*_ON_STORE, "--incremental"),
-    publish: _ON_STORE,
+    publish: (*_ON_STORE, "--since"),
     replay: _ON_STORE,
     revise: ("--input", *_ON_STORE, "--output"),
     expire: (*_ON_STORE, "--retention-days"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -78,19 +77,27 @@ def merge_candle_revisions(store: Store, batch: DataFrame, as_of: datetime) -> D
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[date]:
-    """Rewrite the periods that several writes have left small files in, and return them.
+    """Merge the small files that several writes have left in a period, and return those periods.
 
-    The old files count until the new ones are complete, so an interrupted run loses nothing.
+    Writes of large files are not touched. The old files count until the new ones are complete, so
+    an interrupted run loses nothing.
     """
     appended_to = [period for period in table.own_periods() if len(table.folders([period])) > 1]
     if not appended_to:
         return []
-    small = table.files(appended_to).where(F.col("bytes") < small_file_bytes)
-    crowded = small.groupBy("period").count().where(F.col("count") > 1)
-    periods = sorted(row.period for row in crowded.collect())
-    if periods:
-        table.stage(table.read(periods), replacing=periods).commit()
-    return periods
+    crowded = (
+        table.files(appended_to)
+        .groupBy("period", "write")
+        .agg(F.avg("bytes").alias("bytes"))
+        .where(F.col("bytes") < small_file_bytes)
+        .groupBy("period")
+        .agg(F.collect_list("write").alias("writes"))
+        .where(F.size("writes") > 1)
+        .collect()
+    )
+    if crowded:
+        table.rewrite([(write, period) for period, writes in crowded for write in writes])
+    return sorted(period for period, _ in crowded)
 
 
 def absorb_history(table: Table) -> None:
@@ -101,5 +108,4 @@ def absorb_history(table: Table) -> None:
     """
     if table.version.history:
         table.stage(table.read(), replacing=table.periods()).commit()
-        own = replace(table.version, number=table.version.number + 1, history=None, replaced=[])
-        table.publish(own)
+        table.publish(history=None, replaced=[])

@@ -39,6 +39,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        ascending = self._system.globStatus(self._path.suffix("/[^._]*"))
+        return ascending[-1].getPath().getName() if ascending else None
+
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._system.open(self._path)

@@ -91,9 +91,8 @@ class Table:
         self.spec = spec
         self.folder = folder
         versions = folder / "versions"
-        names = versions.names()
-        if names:
-            self.version = Version(**json.loads((versions / names[-1]).read_text()))
+        if newest := versions.last_name():
+            self.version = Version(**json.loads((versions / newest).read_text()))
         else:
             self.version = Version(history=history)
 
@@ -143,10 +142,14 @@ class Table:
         ]
 
     def files(self, periods: Iterable[date] | None = None) -> DataFrame:
-        """The ``period``, ``path`` and ``bytes`` of the table's own data files."""
+        """The ``write``, ``period`` and ``bytes`` of each of the table's own data files."""
         listing = self.spark.read.format("binaryFile").load(self.folders(periods))
-        period = F.to_date(F.regexp_extract("path", r"/period=([\d-]+)/[^/]+$", 1))
-        return listing.select(period.alias("period"), "path", F.col("length").alias("bytes"))
+        layout = r"/(\w+)/period=([\d-]+)/[^/]+$"
+        return listing.select(
+            F.regexp_extract("path", layout, 1).alias("write"),
+            F.regexp_extract("path", layout, 2).cast("date").alias("period"),
+            F.col("length").alias("bytes"),
+        )
 
     def retired_paths(self) -> list[str]:
         """Older version files, and data folders that were replaced or never committed."""
@@ -182,8 +185,19 @@ class Table:
         """Add ``rows`` to the table."""
         return self.stage(rows).commit()
 
-    def publish(self, version: Version) -> None:
-        """Make ``version`` the current one; fails if another job has changed the table."""
+    def rewrite(self, parts: Collection[tuple[str, date]]) -> None:
+        """Store the rows of some writes' periods anew, as one write. No row changes."""
+        merged = self.stage(self.read_folders([self.data_folder(*part) for part in parts]))
+        writes = {day: list(names) for day, names in self.version.writes.items()}
+        for write, period in parts:
+            writes[period.isoformat()].remove(write)
+        for period in merged.periods:
+            writes[period.isoformat()].append(merged.write)
+        self.publish(writes=writes)
+
+    def publish(self, **changes: object) -> None:
+        """Make a new version with ``changes`` current; fails if another job got there first."""
+        version = replace(self.version, number=self.version.number + 1, **changes)
         file = self.folder / f"versions/{version.number:010d}.json"
         file.create_text(json.dumps(asdict(version), sort_keys=True))
         self.version = version
@@ -215,22 +229,18 @@ class Change:
     def commit(self, progress: int | None = None) -> Change:
         """Switch the table over in one step, together with its new ``progress``, if any."""
         before = self.table.version
-        number = before.number + 1
         replaced = {period.isoformat() for period in self.replacing}
         writes = {day: names for day, names in before.writes.items() if day not in replaced}
         changed_in = {day: before.changed_in[day] for day in writes}
         for day in map(date.isoformat, self.periods):
             writes[day] = [*writes.get(day, ()), self.write]
-            changed_in[day] = number
-        after = Version(
-            number,
-            writes,
-            changed_in,
-            before.history,
+            changed_in[day] = before.number + 1
+        self.table.publish(
+            writes=writes,
+            changed_in=changed_in,
             replaced=sorted(replaced.union(before.replaced)) if before.history else [],
             progress=before.progress if progress is None else progress,
         )
-        self.table.publish(after)
         logger.info("%s: %d rows written", self.table.spec.name, self.row_count)
         return self
 
@@ -260,8 +270,9 @@ class Store:
     def create_missing(self, specs: Iterable[TableSpec]) -> None:
         """Give each table that does not exist yet its first, empty version."""
         existing = self.folder.names()
-        for table in (self.table(spec) for spec in specs if spec.name not in existing):
-            table.publish(replace(table.version, number=1))
+        for spec in specs:
+            if spec.name not in existing:
+                self.table(spec).publish()
 
     def retired_paths(self) -> list[str]:
         """What no table uses any more. Ask while no job is running, or its work is listed too."""

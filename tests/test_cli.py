@@ -1,9 +1,10 @@
 import json
 
 from quotemill.cli import main
+from quotemill.sources.database import SETTINGS_PREFIX, configured_database
 
 
-def test_a_day_of_operations(spark, data_root, tmp_path, capsys):
+def test_a_day_of_operations(spark, configure, data_root, tmp_path, capsys):
     data_dir = str(data_root / "sf0.001")
     store = ["--store", str(tmp_path / "store")]
     now = ["--as-of", "2025-07-01T16:30+02:00"]
@@ -27,6 +28,10 @@ def test_a_day_of_operations(spark, data_root, tmp_path, capsys):
     assert "|8 " in output("sql", "SELECT count(*) FROM etl_run_logs", *store, *now)
     assert "bitcoin" in output("sql", "SELECT * FROM dashboard_assets", *store, *now)
 
+    configure(SETTINGS_PREFIX + "url", configured_database(spark, allow_in_memory=True).url)
+    published = json.loads(output("publish", "--since", "2025-07-01", *store, *now))
+    assert published["price_history"] == published["coin_summary"] > published["market_overview"]
+
 
 def test_batch_loads_repairs_and_live_tables(spark, data_root, tmp_path, capsys):
     source = ["--input", str(data_root / "sf0.001")]

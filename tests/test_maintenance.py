@@ -82,7 +82,7 @@ def test_an_interrupted_compaction_loses_nothing_and_can_be_repeated(store, monk
         fill(store, spec, [snapshot(snapshot_time=ago(minutes=minutes))])
     rows = values(store.read(spec))
 
-    def made_up_crash(*_):
+    def made_up_crash(*_, **__):
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -96,6 +96,19 @@ def test_an_interrupted_compaction_loses_nothing_and_can_be_repeated(store, monk
     assert maintenance.compact(store.table(spec)) == []
 
 
+def test_compaction_leaves_large_files_alone(store):
+    spec = schemas.PROCESSED_MARKET
+    (large,) = fill(store, spec, [snapshot(coin_id=f"coin-{n}") for n in range(5000)]).folders()
+    for coin in "ab":
+        fill(store, spec, [snapshot(coin_id=coin)])
+    table = store.table(spec)
+    seen = table.version.number
+
+    maintenance.compact(table, small_file_bytes=10_000)
+    assert (len(table.folders()), table.folders()[0], table.read().count()) == (2, large, 5002)
+    assert table.changed_after(seen) == []
+
+
 def test_an_absorbed_history_is_no_longer_read(spark, tmp_path):
     spec = schemas.PROCESSED_MARKET
     history = write_data_set(tmp_path, {spec: [snapshot(), snapshot(snapshot_time=ago(days=1))]})
