@@ -47,7 +47,7 @@ def leader_correlations(
     market: DataFrame, leaders: int = LEADERS, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
     """Pearson's correlation of daily log returns for every two leaders with enough common days."""
-    ids = _leader_ids(market, leaders)
+    ids = _leader_ids(latest_snapshots(market, "market_cap"), leaders)
     vectors = materialize(_return_vectors(market.where(F.col("coin_id").isin(ids))), "returns")
 
     def upper_triangle(coins, others, common, correlations) -> pd.DataFrame:
@@ -76,8 +76,8 @@ def comovement_groups(
     Every link ends at a leader, so chains of any length are settled among the leaders alone, and
     every other coin just joins its leader's group.
     """
-    ids = _leader_ids(market, leaders)
     vectors = materialize(_return_vectors(market), "returns")
+    ids = _leader_ids(vectors, leaders)
 
     def closest(coins, others, common, correlations) -> pd.DataFrame:
         strength = np.round(correlations, 6)
@@ -109,20 +109,24 @@ def comovement_groups(
     )
 
 
-def _leader_ids(market: DataFrame, count: int) -> list[str]:
-    sized = latest_snapshots(market, "market_cap").where(F.isnotnull("market_cap"))
+def _leader_ids(coins: DataFrame, count: int) -> list[str]:
+    sized = coins.select("coin_id", "market_cap").dropna()
     largest = sized.orderBy(F.desc("market_cap"), "coin_id").limit(count)
     return [row.coin_id for row in largest.collect()]
 
 
 def _return_vectors(market: DataFrame) -> DataFrame:
-    """One row per coin, with at most one entry per calendar day in ``days`` and ``returns``."""
+    """Per coin: its last ``market_cap``, and at most one of ``returns`` per calendar day."""
     entry = F.struct(F.unix_date("snapshot_date").alias("day"), "log_return")
     entries = F.collect_list(F.when(F.isnotnull("log_return"), entry))
     return (
-        daily_returns(market)
+        daily_returns(market, "market_cap")
         .groupBy("coin_id")
-        .agg(entries["day"].alias("days"), entries["log_return"].alias("returns"))
+        .agg(
+            F.max_by("market_cap", "snapshot_date").alias("market_cap"),
+            entries["day"].alias("days"),
+            entries["log_return"].alias("returns"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ Each works in a scratch store that starts from the data set's tables and leaves
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,6 +159,24 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_T
     return refresh.mart_inventory(store.read)
 
 
+def upsert_table(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The stored daily volumes after yesterday's run and, merged into them, today's."""
+    store = scratch_store(spark, data_dir)
+    refresh.replay_refreshes(store, schemas.VOLUME_TRENDS, [as_of - timedelta(days=1), as_of])
+    volumes = store.read(schemas.VOLUME_TRENDS)
+    return volumes.select(*schemas.COIN_DAY, "symbol", "daily_volume", "updated_at")
+
+
+def replace_date(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The stored gainers after three runs twelve hours apart, each of which replaces its day."""
+    store = scratch_store(spark, data_dir)
+    run_times = [as_of - timedelta(hours=hours) for hours in (24, 12, 0)]
+    refresh.replay_refreshes(store, schemas.TOP_GAINERS, run_times)
+    return store.read(schemas.TOP_GAINERS).select(
+        "snapshot_date", "coin_id", "symbol", "price_change_24h", "rank_position", "updated_at"
+    )
+
+
 def publish_marts_to_database(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:

@@ -7,7 +7,7 @@ history. It stores the same rows for those days and leaves earlier ones as they
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -135,6 +135,15 @@ def refresh_marts(store: Store, as_of: datetime, incremental: bool = False) -> N
         newest_write.result().commit(progress=market.version.number)
 
 
+def replay_refreshes(store: Store, spec: TableSpec, run_times: Iterable[datetime]) -> None:
+    """Fill one market mart as past runs would have, each seeing only what was stored by then."""
+    mart = next(mart for mart in MARTS if mart.table is spec)
+    market = store.read(schemas.PROCESSED_MARKET)
+    for as_of in sorted(run_times):
+        known = market.where(F.col("processed_time") <= moment(as_of))
+        _stage_mart(store.table(spec), mart, known, mart.first_day(as_of), as_of).commit()
+
+
 def was_refreshed(store: Store) -> bool:
     """Whether a refresh has ever been completed, so that the next one can build on it."""
     return store.table(schemas.NEWEST_SNAPSHOTS).version.number > 0
