@@ -21,7 +21,7 @@ from quotemill.operators.frames import last_per_key, union_all
 from quotemill.plans.writes import replace_day, upsert
 from quotemill.schemas import TableSpec
 from quotemill.session import background_jobs
-from quotemill.sources.store import Change, Store, Table
+from quotemill.sources.store import Change, Store, Table, on_or_after
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ def refresh_marts(store: Store, as_of: datetime, incremental: bool = False) -> N
         scope = _scope_of_changes(store, market, newest.version.progress, as_of)
 
     with background_jobs(store.spark) as start:
-        newest_write = start(_stage_newest, newest, market.read_since(scope.changed_from))
+        newest_write = start(_stage_newest, newest, market, scope.changed_from)
 
         def stage(mart: Mart) -> Change:
             first_day = mart.first_day(as_of)
@@ -187,8 +187,9 @@ def _scope_of_changes(store: Store, market: Table, seen_version: int, as_of: dat
     return Scope(changed_from, warm_up.agg(F.min("snapshot_date")).first()[0] or changed_from)
 
 
-def _stage_newest(table: Table, snapshots: DataFrame) -> Change:
-    candidates = table.read().unionByName(snapshots.select(*table.spec.columns))
+def _stage_newest(table: Table, market: Table, changed_from: date) -> Change:
+    unchanged = table.read().where(~on_or_after(market.spec, changed_from))
+    candidates = unchanged.unionByName(market.read_since(changed_from).select(*table.spec.columns))
     flagged = candidates.withColumn("unreported", F.isnull("price_change_24h"))
     newest = last_per_key(flagged, ["coin_id", "unreported"], schemas.SNAPSHOT_ORDER)
     return table.stage(newest, replacing=table.periods())

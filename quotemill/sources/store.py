@@ -56,6 +56,11 @@ def in_periods(spec: TableSpec, periods: Iterable[date | str]) -> Column:
     return period_column(spec).isin(list(map(str, periods)))
 
 
+def on_or_after(spec: TableSpec, day: date) -> Column:
+    """Whether a row of ``spec`` belongs to ``day`` or a later one."""
+    return F.col(spec.time_column) >= F.lit(day.isoformat()).cast("date")
+
+
 def periods_in(rows: DataFrame, spec: TableSpec) -> list[date]:
     """The periods that ``rows`` fall into; the calendar bounds how many there are."""
     if spec.time_column is None:
@@ -109,7 +114,7 @@ class Table:
     def read_since(self, day: date) -> DataFrame:
         """The rows of ``day`` and later."""
         periods = [period for period in self.own_periods() if period >= period_of(self.spec, day)]
-        wanted = F.col(self.spec.time_column) >= F.lit(day.isoformat()).cast("date")
+        wanted = on_or_after(self.spec, day)
         return self._with_history(self.read_folders(self.folders(periods)).where(wanted), wanted)
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:

@@ -12,11 +12,13 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    # An awkward zone, so that any dependence on the session's zone shows.
     settings = {
+        # An awkward zone, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # On data this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("local[*]", settings)
