@@ -21,7 +21,7 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
     """The holes between a series' candles, which are what has to be fetched again."""
     hours = candles.select(*SERIES, "timestamp")
     paired = Series.of(hours, SERIES, ["timestamp"]).with_neighbours(
-        hours, lambda window: {"last_before": F.lag("timestamp").over(window)}, before=1
+        hours, lambda window: {"last_before": F.lag("timestamp").over(window)}
     )
     before, after = F.col("last_before"), F.col("timestamp")
     return paired.where(after > before + F.lit(HOUR)).select(
@@ -99,7 +99,6 @@ def trend_indicators(
     changes = series.with_neighbours(
         series.chunked(closes),
         lambda window: {"change": (F.col("close") - F.lag("close").over(window)).cast("double")},
-        before=1,
     )
     numbered = series.with_running_totals(changes, {"position": F.lit(1)})
     position, close = F.col("position"), F.col("close").cast("double")

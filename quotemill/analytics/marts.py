@@ -64,7 +64,6 @@ def coin_summary(
                 window.rowsBetween(1 - deviation_rows, Window.currentRow)
             ),
         },
-        before=reach,
     )
     last = last_snapshot("name", "symbol", "price")
     changes = ("price_change_24h", "price_change_7d", "price_change_30d")

@@ -114,7 +114,6 @@ def price_jumps(market: DataFrame, threshold: float = PRICE_SPIKE_THRESHOLD) ->
             "previous_time": F.lag("snapshot_time").over(window),
             "previous_price": F.lag("price").over(window),
         },
-        before=1,
     )
     price, previous = F.col("price"), F.col("previous_price")
     is_jump = (previous > 0) & (F.abs(price - previous) > previous * Decimal(str(threshold)))

@@ -91,9 +91,8 @@ def _evidence(market: DataFrame) -> DataFrame:
             "compared_with": F.lag("snapshot_time", 2).over(window),
         }
 
-    compared = Series.of(quotes, ["coin_id"], SNAPSHOT_ORDER).with_neighbours(
-        quotes, around, before=_NEIGHBOURS, after=_NEIGHBOURS
-    )
+    series = Series.of(quotes, ["coin_id"], SNAPSHOT_ORDER, reach=_NEIGHBOURS)
+    compared = series.with_neighbours(quotes, around)
     # Prices drift with the square root of time, so a move after a long pause counts for less.
     hours = (F.col("snapshot_time") - F.col("compared_with")).cast("bigint") / 3600
     return compared.withColumn("hourly_move", F.col("move") / F.sqrt(F.greatest(hours, F.lit(1))))

@@ -31,8 +31,6 @@ def label_runs(
             "closes": ~label.eqNullSafe(F.lead(label).over(window)),
             "following": F.lead(place).over(window),
         },
-        before=1,
-        after=1,
     )
     numbered = series.with_running_totals(
         marked, {"run_no": F.col("opens").cast("int"), "row_no": F.lit(1)}

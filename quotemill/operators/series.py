@@ -15,22 +15,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotemill.operators.frames import union_all
-
 # Chunks are a fraction of a shuffle partition's fair share, but no smaller than is worth a task.
 CHUNKS_PER_PARTITION = 8
 MIN_CHUNK_ROWS_SETTING = "spark.quotemill.series.minChunkRows"
 MIN_CHUNK_ROWS = 50_000
 # Chunks grow rather than exceed this number, which bounds what is collected and broadcast.
 MAX_CUTS = 50_000
-# Sampled rows per chunk; with fewer, chunks would differ too much in size.
+# Sampled rows per chunk: enough for chunks of even size, and for margins that are a small part.
 MIN_SAMPLES = 32
+SAMPLES_PER_REACH = 8
 
 _CHUNK = "_chunk"
-_BORROWED = "_borrowed"
+_LENT_TO = "_lent_to"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where long series are cut. A place is a struct of a row's keys and order.
+
+    Attributes:
+        applies: Whether a row belongs to a series that is cut.
+        tree: The places of the cuts as a search tree: one literal array per level, root first.
+        margin_starts: Per cut, a place at least ``reach`` rows before it.
+        margin_ends: Per cut, a place at least ``reach`` rows after it.
+    """
+
+    applies: Column
+    tree: Sequence[Column]
+    margin_starts: Column
+    margin_ends: Column
+
+
 @dataclass(frozen=True)
 class Series:
     """How the rows of each key are ordered, and where the long series among them are cut.
@@ -38,49 +54,21 @@ class Series:
     Attributes:
         keys: The columns that name a series.
         order: Columns that put a series' rows into one definite ascending order.
-        reach: How far a window may look. Each chunk but a series' last has at least so many rows.
-        is_long: Whether a row belongs to a series that is cut; ``None`` if there is none.
-        cuts: The cuts as a binary search tree: one literal array per level, from the root down.
+        reach: How many rows a window may look back or ahead.
+        cuts: ``None`` if no series is long.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     reach: int
-    is_long: Column | None = None
-    cuts: Sequence[Column] = ()
+    cuts: _Cuts | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1
     ) -> Series:
         """Measure the series in ``rows``. This scans them, so they should be cheap to read."""
-        reach = max(reach, MIN_SAMPLES)
-        total = rows.count()
-        chunk_rows = _chunk_rows(rows.sparkSession, total)
-        if total <= chunk_rows:
-            return cls(keys, order, reach)
-
-        places = rows.select(*keys, *order)
-        sample_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        in_order = F.sort_array(F.collect_list(F.struct(*keys, *order)))
-        cuts, long_keys = (
-            places.sample(min(1.0, reach / chunk_rows), seed=0)
-            .withColumn("_is_cut", sample_no % reach == 0)
-            .where("_is_cut")
-            .limit(MAX_CUTS)
-            .agg(
-                F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON)),
-                F.collect_set(F.xxhash64(*keys)),
-            )
-            .first()
-        )
-
-        def every_other(stride: int) -> Column:
-            level = f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"
-            return F.from_json(F.lit(level), ArrayType(places.schema), _EXACT_JSON)
-
-        levels = [every_other(2**height) for height in reversed(range(len(cuts).bit_length()))]
-        return cls(keys, order, reach, F.xxhash64(*keys).isin(long_keys), levels)
+        return cls(keys, order, reach, _find_cuts(rows.select(*keys, *order), keys, order, reach))
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         """Tag each row with its chunk. Steps that are applied to tagged rows share one shuffle.
@@ -89,45 +77,40 @@ class Series:
         """
         if not self.cuts or _CHUNK in rows.columns:
             return rows
-        place, node = F.struct(*self.keys, *self.order), F.col(_CHUNK)
-        rows = rows.withColumns({_CHUNK: F.lit(0), "_is_long": self.is_long})
-        for level in self.cuts:
-            is_past = F.col("_is_long") & (F.get(level, node) < place)
+        node = F.col(_CHUNK)
+        rows = rows.withColumns({_CHUNK: F.lit(0), "_is_long": self.cuts.applies})
+        for level in self.cuts.tree:
+            is_past = F.col("_is_long") & (F.get(level, node) < self._place())
             rows = rows.withColumn(_CHUNK, 2 * node + F.when(is_past, 1).otherwise(0))
         return rows.drop("_is_long")
 
     def with_neighbours(
-        self,
-        rows: DataFrame,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
-        before: int = 0,
-        after: int = 0,
+        self, rows: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
-        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+        """Add window columns that look at most ``reach`` rows back or ahead.
 
-        ``rows`` are the measured rows, with any columns. Each chunk borrows as many rows from
-        the chunks beside it as the window needs, and drops them again afterwards.
+        ``rows`` are the measured rows, with any columns. The rows in a cut's margin are also lent
+        to the chunk on its other side, and those copies are dropped afterwards.
         """
-        if max(before, after) > self.reach:
-            raise ValueError(f"these series were measured for a reach of {self.reach} rows")
         added = dict(columns(self._window()))
         if not self.cuts:
             return rows.withColumns(added)
 
-        own = self.chunked(rows).withColumn(_BORROWED, F.lit(False))
-        parts = [own]
-        for count, direction, step in ((before, F.desc, 1), (after, F.asc, -1)):
-            if count:
-                from_edge = self._window().orderBy(*map(direction, self.order))
-                parts.append(
-                    own.where(self.is_long)
-                    .withColumn("_depth", F.row_number().over(from_edge))
-                    .where(F.col("_depth") <= count)
-                    .withColumns({_CHUNK: F.col(_CHUNK) + step, _BORROWED: F.lit(True)})
-                    .drop("_depth")
-                )
-        computed = union_all(parts).withColumns(added)
-        return computed.where(~F.col(_BORROWED)).select(*rows.columns, *added)
+        chunk, place = F.col(_CHUNK), self._place()
+        lent_to = (
+            F.when(~self.cuts.applies, F.lit([0]))
+            .when(place > F.get(self.cuts.margin_starts, chunk), F.lit([0, 1]))
+            .when(place <= F.get(self.cuts.margin_ends, chunk - 1), F.lit([0, -1]))
+            .otherwise(F.lit([0]))
+        )
+        return (
+            self.chunked(rows)
+            .withColumn(_LENT_TO, F.explode(lent_to))
+            .withColumn(_CHUNK, chunk + F.col(_LENT_TO))
+            .withColumns(added)
+            .where(F.col(_LENT_TO) == 0)
+            .select(*rows.columns, *added)
+        )
 
     def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the sum of a non-null amount from the series' start to the row."""
@@ -144,7 +127,7 @@ class Series:
         )
         # One row per chunk of a long series: at most twice MAX_CUTS.
         carried = (
-            chunked.where(self.is_long)
+            chunked.where(self.cuts.applies)
             .groupBy(*self.keys, _CHUNK)
             .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
             .select(
@@ -159,11 +142,55 @@ class Series:
             .select(*rows.columns, *amounts)
         )
 
+    def _place(self) -> Column:
+        return F.struct(*self.keys, *self.order)
+
     def _window(self) -> WindowSpec:
         parts = [*self.keys, _CHUNK] if self.cuts else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
 
 
+def _find_cuts(
+    places: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
+) -> _Cuts | None:
+    """Cut at regular steps through each key's sample.
+
+    Sampled rows are real rows, so a margin of ``reach`` of them is certain to be wide enough.
+    """
+    total = places.count()
+    chunk_rows = _chunk_rows(places.sparkSession, total)
+    if total <= chunk_rows:
+        return None
+
+    samples = max(MIN_SAMPLES, SAMPLES_PER_REACH * reach)
+    place, in_order = F.struct(*keys, *order), Window.partitionBy(*keys).orderBy(*order)
+    found = (
+        places.sample(min(1.0, samples / chunk_rows), seed=0)
+        .select(
+            place.alias("cut"),
+            F.lag(place, reach).over(in_order).alias("start"),
+            F.lead(place, reach).over(in_order).alias("end"),
+            F.row_number().over(in_order).alias("sample_no"),
+            F.xxhash64(*keys).alias("series"),
+        )
+        .where((F.col("sample_no") % samples == 0) & F.isnotnull("end"))
+        .orderBy("cut")
+        .limit(MAX_CUTS)
+        .select("series", *[F.to_json(name, _EXACT_JSON) for name in ("cut", "start", "end")])
+        .collect()
+    )
+    if not found:
+        return None
+
+    def literal(texts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema), _EXACT_JSON)
+
+    series, cuts, starts, ends = zip(*found)
+    strides = [2**height for height in reversed(range(len(cuts).bit_length()))]
+    tree = [literal(cuts[stride - 1 :: 2 * stride]) for stride in strides]
+    return _Cuts(F.xxhash64(*keys).isin(set(series)), tree, literal(starts), literal(ends))
+
+
 def _chunk_rows(spark: SparkSession, total_rows: int) -> float:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = min(partitions * CHUNKS_PER_PARTITION, 0.9 * MAX_CUTS)

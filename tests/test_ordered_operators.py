@@ -59,7 +59,8 @@ def test_neighbours_cross_cuts(rows, before, after):
         return {"near": F.collect_list("id").over(window.rowsBetween(-before, after))}
 
     series = Series.of(rows, ["key"], ORDER, reach=max(before, after))
-    cut = series.with_neighbours(rows, near, before, after)
+    assert series.cuts
+    cut = series.with_neighbours(rows, near)
     assert values(cut) == values(rows.withColumns(near(whole_key())))
 
 
