@@ -67,14 +67,15 @@ def fit(batch: DataFrame, spec: TableSpec, as_of: datetime | None = None) -> Fit
 
     rows = with_computed(rows, "_fitted", F.struct(*[converted(n).alias(n) for n in spec.columns]))
     fitted = {name: F.col("_fitted")[name] for name in spec.columns}
-    faults = {
-        **{("overflow", n): values[n].isNotNull() & fitted[n].isNull() for n in loose_numbers},
-        **{
-            ("not_null", n): (values if n in loose_numbers else fitted)[n].isNull()
-            for n in spec.mandatory
-        },
-        **{("check", n): ~F.expr(f"_fitted.{n} {rest}") for n, rest in spec.checks.items()},
-    }
+    faults = {}
+    for name, stored in fitted.items():
+        delivered = values[name] if name in loose_numbers else stored
+        if name in loose_numbers:
+            faults["overflow", name] = delivered.isNotNull() & stored.isNull()
+        if name in spec.mandatory:
+            faults["not_null", name] = delivered.isNull()
+        if name in spec.checks:
+            faults["check", name] = ~F.expr(f"_fitted.{name} {spec.checks[name]}")
     return Fitting(rows, values, fitted, faults)
 
 
@@ -87,7 +88,8 @@ def violations(batch: DataFrame, spec: TableSpec) -> DataFrame:
     tallies = [_tally(*place, F.count_if(fault)) for place, fault in fitting.faults.items()]
     found = fitting.rows.agg(F.array(*tallies).alias("tallies"))
     if spec.unique:
-        copies = fitting.select().dropna(subset=list(spec.key)).groupBy(*spec.key).count()
+        keys = fit(batch.select([n for n in batch.columns if n in spec.key]), spec).select()
+        copies = keys.dropna(subset=list(spec.key)).groupBy(*spec.key).count()
         repeated = _tally("unique", "key", F.count_if(F.col("count") > 1))
         found = found.unionByName(copies.agg(F.array(repeated).alias("tallies")))
     return found.select(F.inline("tallies")).where(F.col("violations") > 0)
