@@ -181,7 +181,7 @@ def publish_marts_to_database(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """Build the eight marts, publish them, and take stock of what the database then holds."""
-    database = configured_database(spark, allow_in_memory=True)
+    database = configured_database(spark, allow_embedded=True)
     store = scratch_store(spark, data_dir)
     refresh.refresh_marts(store, as_of)
     serving.publish_marts(store, database, as_of)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from quotemill import schemas
 from quotemill.schemas import TableSpec
 from quotemill.session import is_local
+from quotemill.sources.files import scratch_folder
 
 SETTINGS_PREFIX = "spark.quotemill.jdbc."
 
@@ -166,11 +167,11 @@ class Database:
             connection.close()
 
 
-def configured_database(spark: SparkSession, allow_in_memory: bool = False) -> Database:
+def configured_database(spark: SparkSession, allow_embedded: bool = False) -> Database:
     """The database in the session's ``spark.quotemill.jdbc.url``, ``.user`` and ``.password``.
 
-    With ``allow_in_memory``, a local session that names none gets an empty Derby database, which
-    ships with Spark, opens no port and is visible to this process only.
+    With ``allow_embedded``, a local session that names none gets an empty Derby database in a
+    scratch folder. Derby ships with Spark, opens no port and is visible to this process only.
     """
     settings = {
         name: value
@@ -179,8 +180,8 @@ def configured_database(spark: SparkSession, allow_in_memory: bool = False) -> D
     }
     if "url" in settings:
         return Database(spark, settings.pop("url"), settings)
-    if not (allow_in_memory and is_local(spark)):
+    if not (allow_embedded and is_local(spark)):
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    # Derby would otherwise leave its log in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
+    folder = scratch_folder(spark, "derby").removeprefix("file:")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return Database(spark, f"jdbc:derby:{folder}/marts;create=true")

@@ -28,7 +28,7 @@ def test_a_day_of_operations(spark, configure, data_root, tmp_path, capsys):
     assert "|8 " in output("sql", "SELECT count(*) FROM etl_run_logs", *store, *now)
     assert "bitcoin" in output("sql", "SELECT * FROM dashboard_assets", *store, *now)
 
-    configure(SETTINGS_PREFIX + "url", configured_database(spark, allow_in_memory=True).url)
+    configure(SETTINGS_PREFIX + "url", configured_database(spark, allow_embedded=True).url)
     published = json.loads(output("publish", "--since", "2025-07-01", *store, *now))
     assert published["price_history"] == published["coin_summary"] > published["market_overview"]
 

@@ -13,7 +13,7 @@ TODAY, YESTERDAY = NOW.date(), ago(days=1).date()
 
 @pytest.fixture
 def database(spark):
-    return configured_database(spark, allow_in_memory=True)
+    return configured_database(spark, allow_embedded=True)
 
 
 def gainers(spark, *rows):
