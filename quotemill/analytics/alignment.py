@@ -19,6 +19,7 @@ from quotemill.schemas import EXCHANGE_SOURCE
 from quotemill.sources.files import materialize
 
 _DAY = timedelta(days=1)
+_LISTING = ["coin_id", "trend_date"]
 
 
 def hourly_price_grid(market: DataFrame, fresh_hours: int = 2) -> DataFrame:
@@ -63,7 +64,6 @@ def trending_follow_through(trending: DataFrame, market: DataFrame) -> DataFrame
     Only the snapshots around the listed days are joined. Everything earlier is first reduced to
     each coin's last price.
     """
-    key = ["coin_id", "trend_date"]
     listings = (
         trending.where(F.isnotnull("coin_id"))
         .groupBy("coin_id", F.to_date("snapshot_time").alias("trend_date"))
@@ -76,35 +76,45 @@ def trending_follow_through(trending: DataFrame, market: DataFrame) -> DataFrame
     span = listings.agg(F.min("trend_date"), F.max("trend_date")).first()
     first_day, last_day = (F.lit(day).cast("timestamp_ntz") for day in span)
 
-    time, seen = F.col("snapshot_time"), F.col("first_seen")
-    carried_into = F.greatest(F.date_add(F.to_date(time), 1), F.to_date(first_day))
-    overnight = (
-        market.where(time < last_day)
-        .groupBy("coin_id", carried_into.alias("trend_date"))
-        .agg(last_snapshot("price").alias("overnight"))
+    time = F.col("snapshot_time")
+    nearby = market.where((time >= first_day) & (time < last_day + F.lit(2 * _DAY)))
+    return (
+        _with_overnight_quote(listings, market.where(time < last_day), F.to_date(first_day))
+        .join(_quotes_around(listings, nearby), _LISTING, "left")
+        .select(
+            *listings.columns,
+            F.coalesce("before.price", "overnight.price").alias("price_before"),
+            F.col("after.price").alias("price_after"),
+        )
+        .withColumn("change_pct", percent_change(F.col("price_before"), F.col("price_after")))
+    )
+
+
+def _with_overnight_quote(listings: DataFrame, market: DataFrame, first_day: Column) -> DataFrame:
+    """Add ``overnight``: the coin's last snapshot, however old, from before the listed day."""
+    carried_into = F.greatest(F.date_add(F.to_date("snapshot_time"), 1), first_day)
+    closing = market.groupBy("coin_id", carried_into.alias("trend_date")).agg(
+        last_snapshot("price").alias("overnight")
+    )
+    so_far = Window.partitionBy("coin_id").orderBy("trend_date")
+    return (
+        listings.unionByName(closing, allowMissingColumns=True)
+        .withColumn("overnight", F.max("overnight").over(so_far))
+        .where(F.isnotnull("mentions"))
     )
+
+
+def _quotes_around(listings: DataFrame, market: DataFrame) -> DataFrame:
+    """Per listing: its day's last snapshot ``before`` it, and the last in 24 hours ``after``."""
+    time, seen = F.col("snapshot_time"), F.col("first_seen")
     both_days = F.explode(F.array("trend_date", F.date_add("trend_date", 1)))
-    around = (
-        market.where((time >= first_day) & (time < last_day + F.lit(2 * _DAY)))
-        .select("*", snapshot_date())
+    return (
+        market.select("*", snapshot_date())
         .join(listings.withColumn("snapshot_date", both_days), ["coin_id", "snapshot_date"])
         .where(time <= seen + F.lit(_DAY))
-        .groupBy(*key)
+        .groupBy(*_LISTING)
         .agg(
             last_snapshot("price", where=time <= seen).alias("before"),
             last_snapshot("price", where=time > seen).alias("after"),
         )
     )
-    so_far = Window.partitionBy("coin_id").orderBy("trend_date")
-    return (
-        listings.unionByName(overnight, allowMissingColumns=True)
-        .withColumn("overnight", F.max("overnight").over(so_far))
-        .where(F.isnotnull("mentions"))
-        .join(around, key, "left")
-        .select(
-            *listings.columns,
-            F.coalesce("before.price", "overnight.price").alias("price_before"),
-            F.col("after.price").alias("price_after"),
-        )
-        .withColumn("change_pct", percent_change(F.col("price_before"), F.col("price_after")))
-    )

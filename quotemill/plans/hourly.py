@@ -27,7 +27,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """Rows appended to each layer by feed name, rows rejected, and the days snapshots came for."""
+    """What a load did.
+
+    Attributes:
+        raw_rows: Rows appended to the raw layer, by feed name.
+        processed_rows: Rows appended to the processed layer, by feed name.
+        rejected_rows: Rows of all feeds that were set aside.
+        market_days: The days for which valid snapshots were delivered.
+    """
 
     raw_rows: dict[str, int]
     processed_rows: dict[str, int]

@@ -4,7 +4,8 @@ WITH calls AS (
   UNION ALL
   SELECT * EXCLUDE (doc), status = 'success' AND json_type(doc) = 'ARRAY'
          AND len([kind FOR kind IN json_type(doc, '$[*]') IF kind <> 'OBJECT']) = 0
-  FROM (SELECT *, try_cast(body AS JSON) AS doc FROM api_responses WHERE api_name = 'coingecko_market')
+  FROM (SELECT *, try_cast(body AS JSON) AS doc FROM api_responses
+    WHERE api_name = 'coingecko_market')
 )
 SELECT api_name, fetched_at AS timestamp, if(bool_or(usable), 'success', 'failed') AS status,
        sum(duration)::DECIMAL(20, 4) AS duration
