@@ -1,6 +1,7 @@
 WITH numbered AS (
   SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY snapshot_time, source) AS n,
-         row_number() OVER (PARTITION BY coin_id, symbol, name ORDER BY snapshot_time, source) AS same
+         row_number() OVER (PARTITION BY coin_id, symbol, name ORDER BY snapshot_time, source)
+           AS same
   FROM processed_market
 )
 SELECT coin_id, row_number() OVER in_order::INT AS version_no, symbol, name,

@@ -6,5 +6,6 @@ WITH bands AS (
   FROM (${analytics.daily_returns}) JOIN bands USING (day) WHERE r IS NOT NULL
 )
 SELECT band AS classification, count(*) AS coin_days, count(DISTINCT day) AS sentiment_days,
-       count(*) FILTER (pct > 0) AS rises, avg(pct) AS mean_return_pct, median(pct) AS median_return_pct
+       count(*) FILTER (pct > 0) AS rises, avg(pct) AS mean_return_pct,
+       median(pct) AS median_return_pct
 FROM cases GROUP BY band

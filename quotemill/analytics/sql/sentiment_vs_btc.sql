@@ -2,7 +2,8 @@ WITH days AS (
   SELECT snapshot_date, avg_index, classification, close_price AS btc_close, ma_7d AS btc_ma7,
          lag(close_price) OVER (ORDER BY snapshot_date) AS btc_prev_close
   FROM (${analytics.sentiment_daily})
-  LEFT JOIN (SELECT * FROM (${analytics.price_history}) WHERE coin_id = 'bitcoin') USING (snapshot_date)
+  LEFT JOIN (SELECT * FROM (${analytics.price_history}) WHERE coin_id = 'bitcoin')
+    USING (snapshot_date)
 ), units AS (
   SELECT *, ((btc_close - btc_prev_close) * 100000000)::HUGEINT AS rise,
          (btc_prev_close * 100000000)::HUGEINT AS base

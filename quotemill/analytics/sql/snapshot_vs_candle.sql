@@ -9,5 +9,6 @@ WITH quotes AS (
 SELECT coin_id, pair_symbol, snapshot_time::DATE AS snapshot_date, count(*) AS snapshots,
        count(*) FILTER (is_match) AS matched,
        count(*) FILTER (is_match AND (price < low OR price > high)) AS outside_range,
-       max(abs(price - close)::DOUBLE / nullif(close, 0)::DOUBLE * 100) FILTER (is_match) AS max_gap_pct
+       max(abs(price - close)::DOUBLE / nullif(close, 0)::DOUBLE * 100) FILTER (is_match)
+         AS max_gap_pct
 FROM paired GROUP BY ALL

@@ -7,7 +7,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
          0::DOUBLE AS gain, 0::DOUBLE AS loss
   FROM steps WHERE n = 1
   UNION ALL
-  SELECT s.symbol, s.source, s.timestamp, s.n, (2 * level + 6 * ema_7) / 8, (2 * level + 29 * ema_30) / 31,
+  SELECT s.symbol, s.source, s.timestamp, s.n, (2 * level + 6 * ema_7) / 8,
+         (2 * level + 29 * ema_30) / 31,
          (if(s.n <= 15, 14, 13) * gain + greatest(move, 0)) / 14,
          (if(s.n <= 15, 14, 13) * loss + greatest(-move, 0)) / 14
   FROM walk w JOIN steps s ON s.symbol = w.symbol AND s.source = w.source AND s.n = w.n + 1

@@ -4,7 +4,8 @@ WITH listings AS (
   FROM (${sources.parse_trending}) WHERE coin_id IS NOT NULL GROUP BY ALL
 ), priced AS (
   SELECT listings.*,
-         last(price ORDER BY snapshot_time, source) FILTER (snapshot_time <= first_seen) AS price_before,
+         last(price ORDER BY snapshot_time, source) FILTER (snapshot_time <= first_seen)
+           AS price_before,
          last(price ORDER BY snapshot_time, source)
            FILTER (snapshot_time > first_seen AND snapshot_time <= first_seen + INTERVAL 24 HOUR)
            AS price_after

@@ -3,7 +3,8 @@ WITH days AS (
   FROM processed_market WHERE volume IS NOT NULL GROUP BY ALL
 ), compared AS (
   SELECT d.*, avg(p.daily_volume) AS baseline_volume, count(*)::INT AS baseline_days
-  FROM days d JOIN days p ON p.coin_id = d.coin_id AND d.snapshot_date - p.snapshot_date BETWEEN 1 AND 7
+  FROM days d JOIN days p ON p.coin_id = d.coin_id AND d.snapshot_date - p.snapshot_date BETWEEN 1
+    AND 7
   GROUP BY ALL
 )
 SELECT *, daily_volume / baseline_volume AS volume_ratio FROM compared

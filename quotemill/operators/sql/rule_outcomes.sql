@@ -25,5 +25,6 @@ WITH tested AS (
      (try_cast(index_value AS DOUBLE) BETWEEN 0 AND 100) IS NOT TRUE)]
   FROM sentiment_batch
 )
-SELECT feed, row_id, fetched_at, rule_no, rule[1] AS name, rule[2] AS label, rule[3] IS TRUE AS broken
+SELECT feed, row_id, fetched_at, rule_no, rule[1] AS name, rule[2] AS label,
+       rule[3] IS TRUE AS broken
 FROM (SELECT *, generate_subscripts(rules, 1) AS rule_no, unnest(rules) AS rule FROM tested)

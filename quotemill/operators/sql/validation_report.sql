@@ -3,8 +3,10 @@ WITH outcomes AS (${operators.rule_outcomes}), counts AS (
          count(DISTINCT row_id) FILTER (broken) AS rejected_rows
   FROM outcomes GROUP BY ALL
 ), messages AS (
-  SELECT feed, fetched_at, string_agg(label || ': ' || n || ' rows', '; ' ORDER BY rule_no) AS errors
-  FROM (SELECT feed, fetched_at, rule_no, label, count(*) AS n FROM outcomes WHERE broken GROUP BY ALL)
+  SELECT feed, fetched_at, string_agg(label || ': ' || n || ' rows', '; ' ORDER BY rule_no)
+    AS errors
+  FROM (SELECT feed, fetched_at, rule_no, label, count(*) AS n FROM outcomes WHERE broken
+    GROUP BY ALL)
   GROUP BY ALL
 ), spikes AS (
   SELECT 'market' AS feed, fetched_at,

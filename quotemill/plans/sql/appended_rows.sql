@@ -23,7 +23,8 @@ valid_market AS (
            fetched_at, response_id, row_id
     FROM candle_rows c
     WHERE try_cast(COLUMNS('^(open|high|low|close|volume)$') AS DOUBLE) >= 0
-      AND try_cast(c.close AS DOUBLE) BETWEEN try_cast(c.low AS DOUBLE) AND try_cast(c.high AS DOUBLE)
+      AND try_cast(c.close AS DOUBLE) BETWEEN try_cast(c.low AS DOUBLE)
+        AND try_cast(c.high AS DOUBLE)
   ) WHERE COLUMNS(*) IS NOT NULL
 ), valid_sentiment AS (
   SELECT try_cast(index_value AS DECIMAL(3, 0))::SMALLINT AS index_value, classification, timestamp,
@@ -32,7 +33,8 @@ valid_market AS (
   WHERE COLUMNS(*) IS NOT NULL AND try_cast(s.index_value AS DOUBLE) BETWEEN 0 AND 100
 ), new_raw_market AS (
   SELECT * FROM valid_market ANTI JOIN raw_coin_market USING (coin_id, snapshot_time, source)
-  QUALIFY rank() OVER (PARTITION BY coin_id, snapshot_time, source ORDER BY fetched_at, response_id) = 1
+  QUALIFY rank() OVER (PARTITION BY coin_id, snapshot_time, source
+    ORDER BY fetched_at, response_id) = 1
 ), new_raw_candles AS (
   SELECT * FROM valid_candles
   QUALIFY rank() OVER (PARTITION BY symbol, timestamp, source ORDER BY fetched_at, response_id) = 1

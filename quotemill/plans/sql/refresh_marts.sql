@@ -8,7 +8,8 @@ WITH entries AS (
   UNION ALL SELECT 'volume_trends', snapshot_date, daily_volume FROM (${analytics.volume_trends})
   UNION ALL SELECT 'price_history', snapshot_date, close_price FROM (${analytics.price_history})
   UNION ALL SELECT 'sentiment_daily', snapshot_date, avg_index FROM (${analytics.sentiment_daily})
-  UNION ALL SELECT 'run_health_daily', snapshot_date, total_runs FROM (${analytics.run_health_daily})
+  UNION ALL SELECT 'run_health_daily', snapshot_date, total_runs
+  FROM (${analytics.run_health_daily})
 )
 SELECT mart, snapshot_date, count(*) AS row_count, sum(control) AS control_total,
        TIMESTAMP '2025-06-30 18:30' AS updated_at

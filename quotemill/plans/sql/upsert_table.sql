@@ -1,7 +1,8 @@
 WITH runs AS (
   SELECT as_of, coin_id, snapshot_time::DATE AS snapshot_date,
          last(symbol ORDER BY snapshot_time, source) AS symbol,
-         (((sum(volume) * 200)::HUGEINT + count(volume)) // (2 * count(volume)) * 0.01)::DECIMAL(30, 2)
+         (((sum(volume) * 200)::HUGEINT + count(volume)) // (2 * count(volume)) * 0.01)::DECIMAL(30,
+           2)
            AS daily_volume
   FROM (SELECT *, unnest([TIMESTAMP '2025-06-29 18:30', TIMESTAMP '2025-06-30 18:30']) AS as_of
         FROM processed_market)

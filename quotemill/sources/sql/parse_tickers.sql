@@ -2,7 +2,8 @@ WITH lists AS (
   SELECT *, json_extract(try_cast(body AS JSON), '$[*]') AS items FROM api_responses
   WHERE api_name = 'binance_ticker' AND status = 'success'
 ), tickers AS (
-  SELECT response_id, fetched_at, (generate_subscripts(items, 1) - 1)::INT AS item_no, unnest(items) AS t
+  SELECT response_id, fetched_at, (generate_subscripts(items, 1) - 1)::INT AS item_no,
+         unnest(items) AS t
   FROM lists WHERE list_bool_and([json_exists(entry, '$.symbol') FOR entry IN items])
 ), tracked AS (
   SELECT response_id, item_no, t->>'symbol' AS symbol, try_cast(t->>'price' AS DOUBLE) AS price,
