@@ -76,7 +76,11 @@ def positive_close() -> Column:
     return F.when(F.col("close") > 0, F.col("close"))
 
 
+def log_return() -> Column:
+    """The logarithm of the close over the previous calendar day's, where both are positive."""
+    return F.log(positive_close().cast("double") / days_later(positive_close(), -1).cast("double"))
+
+
 def daily_returns(market: DataFrame, *columns: str) -> DataFrame:
-    """Daily closes with their ``log_return`` on the previous calendar day's, where defined."""
-    ratio = positive_close().cast("double") / days_later(positive_close(), -1).cast("double")
-    return daily_closes(market, *columns).withColumn("log_return", F.log(ratio))
+    """Daily closes with their ``log_return``."""
+    return daily_closes(market, *columns).withColumn("log_return", log_return())

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.analytics.marts import sentiment_by_day
-from quotemill.analytics.snapshots import coin_days, daily_returns, days_later
+from quotemill.analytics.snapshots import coin_days, daily_closes, days_later, log_return
 from quotemill.models.lstm import Lstm
 from quotemill.schemas import COIN_DAY
 from quotemill.session import cached, ship_with_tasks
@@ -78,10 +78,11 @@ def sequences(
     # One row per calendar day, so it is safe to broadcast.
     moods = sentiment_by_day(sentiment).select("snapshot_date", "avg_index")
     days = (
-        daily_returns(market, "volume")
+        daily_closes(market, "volume")
         .where(F.col("close") > 0)
         .join(_exchange_days(candles, watchlist), list(COIN_DAY), "left")
         .join(F.broadcast(moods), "snapshot_date", "left")
+        .withColumn("log_return", log_return())
     )
 
     def growth(column: str) -> Column:

@@ -20,8 +20,9 @@ SETTINGS = {
     # An hourly run compiles far more than the default 100 classes, and a stream needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
