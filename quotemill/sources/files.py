@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache, cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,18 +86,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave that setting out, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="quotemill-")
-        context.setCheckpointDir(shared)
+        shared = _local_scratch_root()
     return str(Location(spark, shared).new_temporary_folder(label))
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that goes as soon as the block ends."""
+    folder = Location(spark, scratch_folder(spark, label))
+    try:
+        yield str(folder)
+    finally:
+        folder._system.delete(folder._path, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="quotemill-")
