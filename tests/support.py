@@ -143,8 +143,8 @@ def values(rows, *columns):
 def run_sql(sql, data_dir):
     """Column names and rows of a DuckDB query over a data set."""
     with duckdb.connect() as connection:
-        for spec in DATA_SET_TABLES:
-            connection.sql(f"CREATE VIEW {spec.name} AS FROM '{data_dir}/{spec.name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
