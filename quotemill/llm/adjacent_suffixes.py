@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,13 +91,14 @@ def _compared(block: pa.Table, window: int, ordered_by: str) -> pa.Table:
     is_repeated, is_undecided = repeated.any(axis=1), undecided.any(axis=1)
     nearest, farthest = _extent(repeated)
     near, far = _extent(undecided)
+    still_needed = pa.array(np.arange(len(block)), mask=~is_undecided)
     outcome = {
         "text_id": block["text_id"],
         "anchor": block["anchor"],
         "near": pa.array(near, pa.int32(), mask=~is_undecided),
         "far": pa.array(far, pa.int32(), mask=~is_undecided),
-        "before": pc.if_else(is_undecided, block["before"], None),
-        "after": pc.if_else(is_undecided, block["after"], None),
+        "before": block["before"].take(still_needed),
+        "after": block["after"].take(still_needed),
         "start": pa.array(anchor - farthest, pa.int32(), mask=~is_repeated),
         "end": pa.array(anchor - nearest + window, pa.int32(), mask=~is_repeated),
     }
