@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -25,7 +26,7 @@ def scan_licences(
     The whole text and each paragraph, line and sentence is lower-cased, stripped of punctuation and
     compared with the ``templates`` whose size allows a coefficient of ``min_dice``. A passage
     counts for its closest template only. ``matches`` has each licence found, its best coefficient
-    and that passage, best first, ties in order of the licence's name.
+    and that passage, best first. Ties go to the longer passage, and then by the licence's name.
 
     Without a match, as for a null or empty text, ``licence`` and ``dice`` are null and ``matches``
     is empty. Repeated rows each get their result.
@@ -41,8 +42,12 @@ def scan_licences(
     if not known:
         raise ValueError("at least one template needs two words or more")
 
+    necessary = _necessary_words([bigrams for _, bigrams in known], min_dice)
+
+    def mentions_a_licence(text: Column) -> Column:
+        return F.exists(_words(text), lambda word: word.isin(necessary))
+
     text = F.col("text")
-    mentions_a_licence = _mentions(_necessary_words([bigrams for _, bigrams in known], min_dice))
     cuts = F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS))
     passages = (
         docs.where(mentions_a_licence(text))
@@ -50,10 +55,11 @@ def scan_licences(
         .select("key", F.explode("cuts").alias("passage"))
         .where(mentions_a_licence(F.col("passage")))
     )
+    merit = F.struct("loss", (-F.length("passage")).alias("shortness"), "licence", "passage")
     matches = (
         _closest_templates(passages, known, min_dice)
         .groupBy("key", "licence")
-        .agg(F.min(F.struct((-F.col("dice")).alias("loss"), "licence", "passage")).alias("best"))
+        .agg(F.min(merit).alias("best"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("best")).alias("ranked"))
     )
@@ -77,13 +83,9 @@ def scan_licences(
 def _closest_templates(
     passages: DataFrame, known: list[tuple[str, list[str]]], min_dice: float
 ) -> DataFrame:
-    """The passages that match a template, with the closest one's ``licence`` and ``dice``."""
-    templates = F.array(
-        *(
-            F.struct(F.lit(licence).alias("licence"), F.split(F.lit(",".join(own)), ",").alias("own"))
-            for licence, own in known
-        )
-    )
+    """The passages that match a template, with its ``licence`` and negated Dice as ``loss``."""
+    listing = json.dumps([{"licence": licence, "own": own} for licence, own in known])
+    templates = F.from_json(F.lit(listing), "array<struct<licence: string, own: array<string>>>")
     size = F.size("bigrams")
 
     def is_near_in_size(template: Column) -> Column:
@@ -106,17 +108,13 @@ def _closest_templates(
         passages.withColumn("words", F.explode(F.array(_words(F.col("passage")))))
         .withColumn("bigrams", F.explode(F.array(F.array_distinct(bigrams))))
         .select("key", "passage", F.inline(F.array(closest)))
-        .withColumn("dice", -F.col("loss"))
-        .where(F.col("dice") >= min_dice)
+        .where(-F.col("loss") >= min_dice)
     )
 
 
-def _normalised(text: Column) -> Column:
-    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-
-
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(_normalised(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _template_bigrams(wording: str) -> list[str]:
@@ -124,10 +122,6 @@ def _template_bigrams(wording: str) -> list[str]:
     return sorted({f"{first} {second}" for first, second in zip(words, words[1:])})
 
 
-def _mentions(words: list[str]):
-    return lambda text: F.exists(_words(text), lambda word: word.isin(words))
-
-
 def _necessary_words(templates: list[list[str]], min_dice: float) -> list[str]:
     """Words of which any matching passage holds at least one; long ones, since those are rare.
 
