@@ -13,7 +13,7 @@ SparseVector = tuple[np.ndarray, np.ndarray]
 class BlockMaxIndex:
     """Postings cut into blocks of consecutive rows, with each term's largest weight per block."""
 
-    def __init__(self, vectors: Sequence[SparseVector], terms: int, block_rows: int = 256):
+    def __init__(self, vectors: Sequence[SparseVector], terms: int, block_rows: int = 512):
         self._block_rows = block_rows
         self._blocks = len(vectors) // block_rows + 1
         rows = np.arange(len(vectors)).repeat([len(own) for own, _ in vectors])

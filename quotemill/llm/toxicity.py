@@ -2,14 +2,15 @@
 
 A few words make a long text toxic, so over all words its nearest examples would merely share its
 topic. As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the vector
-space is therefore that of the terms which the labels show to be telling.
+space is therefore that of the terms which the labels show to be telling. One more term stands for
+any word, so that a stray telling term in a long text hardly turns its vector.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -28,7 +29,11 @@ from quotemill.llm.workspace import workspace
 CALIBRATION_EXAMPLES = 5000
 # Besides each word, its first letters are a term, which lets inflected forms match.
 STEM_LETTERS = 5
+# The term for any word is in every text, where the formula would give it no weight at all.
+ANY_WORD_IDF = 0.05
 
+# Keeps the weight of a vote at distance zero finite.
+_LEAST_DISTANCE = 0.05
 _WORD = re.compile(r"\w+")
 _SLICE_BYTES = 8 << 20
 
@@ -46,15 +51,19 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    def vector(self, body: bytes) -> SparseVector:
+        """A text's TF-IDF vector, of unit length."""
+        return _unit_vector(*_term_counts(body, self.terms), self.idf)
+
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """The log-odds of a vote weighted by closeness; without voters, it leans towards clean."""
-        toxic = cosines @ self.labels[rows]
-        return math.log((toxic + 0.1) / (cosines.sum() - toxic + 1))
+        """The log-odds of votes weighted by inverse distance; without any, it leans to clean."""
+        weights = 1 / (1 - cosines + _LEAST_DISTANCE)
+        toxic = weights @ self.labels[rows]
+        return math.log((toxic + 0.1) / (weights.sum() - toxic + 1))
 
     def judge(self, body: bytes) -> tuple[float, list[tuple]]:
         """A text's score, and the id, label and cosine of each example that voted."""
-        vector = _unit_vector(*_term_counts(body, self.terms), self.idf)
-        rows, cosines = self.index.top(vector, self.neighbours)
+        rows, cosines = self.index.top(self.vector(body), self.neighbours)
         score = _logistic(self.slope * self.vote(rows, cosines) + self.intercept)
         voters = zip(self.example_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist())
         return float(score), list(voters)
@@ -65,7 +74,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 30_000,
     max_terms: int = 2000,
-    neighbours: int = 25,
+    neighbours: int = 10,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
@@ -84,23 +93,25 @@ def fit_toxicity(
     present = flat_map(
         docs.select(text_bytes()), lambda body: zip(_term_counts(body, terms)[0]), "term int"
     )
-    frequencies = np.zeros(len(terms))
+    frequencies = np.zeros(len(terms) + 1)
     for term, count in present.groupBy("term").count().collect():
         frequencies[term] = count
-    idf = 1 + np.log((1 + docs.count()) / (1 + frequencies))
+    idf = np.append(1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])), ANY_WORD_IDF)
 
     counts = zip(sample["terms"].to_pylist(), sample["counts"].to_pylist())
     vectors = [_unit_vector(*example, idf) for example in counts]
     ids, toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
-    model = ToxicityModel(terms, idf, BlockMaxIndex(vectors, len(terms)), ids, toxic, neighbours)
-    return _calibrated(model, vectors)
+    rows = _index_order(vectors, neighbours + 1)
+    index = BlockMaxIndex([vectors[row] for row in rows], len(idf))
+    model = ToxicityModel(terms, idf, index, ids[rows], toxic[rows], neighbours)
+    return _calibrated(model, *(values[:CALIBRATION_EXAMPLES] for values in (vectors, ids, toxic)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance of being toxic, and ``evidence``, the examples that voted.
 
-    Only the whole text counts. One that shares no term with any example, such as a null or empty
-    one, has no evidence and scores about the share of toxic examples among those without terms.
+    Only the whole text counts, so copies score alike. Null and empty texts score like any other
+    text without telling terms.
     """
     fields = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
     return with_fields(docs, struct_udf(model.judge, fields)(text_bytes()))
@@ -112,22 +123,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return score_toxicity(wrapped, model).where(F.col("score") < threshold).select("document.*")
 
 
-def _terms(body: bytes) -> list[str]:
-    words = _WORD.findall(body.decode(errors="replace").lower())
+def _words(body: bytes) -> list[str]:
+    return _WORD.findall(body.decode(errors="replace").lower())
+
+
+def _terms(words: list[str]) -> list[str]:
     return words + [word[:STEM_LETTERS] for word in words if len(word) > STEM_LETTERS]
 
 
 def _term_counts(body: bytes, terms: dict[str, int]) -> tuple[list[int], list[int]]:
-    counts = Counter(filter(terms.__contains__, _terms(body)))
-    return [terms[term] for term in counts], list(counts.values())
+    """The numbers and counts of a text's telling terms, and last of the term for any word."""
+    words = _words(body)
+    counts = Counter(filter(terms.__contains__, _terms(words)))
+    return [*map(terms.get, counts), len(terms)], [*counts.values(), max(len(words), 1)]
 
 
 def _unit_vector(terms: list[int], counts: list[int], idf: np.ndarray) -> SparseVector:
     numbers = np.array(terms, int)
-    weights = (1 + np.log(counts)) * idf[numbers]
+    weights = counts * idf[numbers]
     return numbers, weights / math.hypot(*weights)
 
 
+def _index_order(vectors: list[SparseVector], most_found: int) -> list[int]:
+    """The examples to index, with similar ones side by side so that block maxima are tight.
+
+    Of equal vectors, a search can only ever return the first few, so the others are left out.
+    """
+    equal = defaultdict(list)
+    for row, (terms, weights) in enumerate(vectors):
+        equal[terms[weights.argmax()], weights[-1], terms.tobytes(), weights.tobytes()].append(row)
+    return [row for key in sorted(equal) for row in equal[key][:most_found]]
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """A sample of labelled texts, one per label and smallest shingle hash.
 
@@ -151,8 +178,6 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return (
         with_fields(texts, struct_udf(smallest_shingle, "shingle long")("body"))
         .withColumn("lot", F.xxhash64("body", "toxic"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("lot")))
-        .where("place = 1")
         .withColumn("place", F.row_number().over(alike))
         .where("place = 1")
         .select("doc_id", "toxic", "lot", "body")
@@ -160,7 +185,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms found mostly in toxic examples, and more so than chance explains, best first."""
+    """The terms that are far more common in toxic examples than chance explains, best first."""
     total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == total:
         return []
@@ -169,7 +194,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         for part in by_size(batches, "body", _SLICE_BYTES):
             by_label = Counter(), Counter()
             for body, label in zip(part["body"].to_pylist(), part["toxic"].to_pylist()):
-                by_label[label].update(set(_terms(body)))
+                by_label[label].update(set(_terms(_words(body))))
             for label, texts in enumerate(by_label):
                 if texts:
                     counts = np.fromiter(texts.values(), np.int64)
@@ -187,26 +212,26 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         .mapInArrow(tally, "term string, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") / F.col("texts") > (1 + share) / 2)
+        .where(F.col("toxic") / F.col("texts") > share + (1 - share) / 4)
         .withColumn("log_ratio", surprise(F.col("toxic"), share) + surprise(clean, 1 - share))
         # More examples bring more terms that look telling by luck, so the bar rises with them.
-        .where(F.col("log_ratio") > math.log(8 * total))
+        .where(F.col("log_ratio") > math.log(2 * total))
     )
     return [row.term for row in telling.orderBy(F.desc("log_ratio"), "term").take(limit)]
 
 
-def _calibrated(model: ToxicityModel, vectors: list[SparseVector]) -> ToxicityModel:
+def _calibrated(
+    model: ToxicityModel, vectors: list[SparseVector], ids: np.ndarray, labels: np.ndarray
+) -> ToxicityModel:
     """Fit the model's line by Platt scaling, on the votes that examples get from the others."""
-    if not model.labels.any():
+    if not labels.any():
         return replace(model, slope=0.0, intercept=-20.0)
-    chosen = range(min(len(vectors), CALIBRATION_EXAMPLES))
     votes = []
-    for own in chosen:
-        rows, cosines = model.index.top(vectors[own], model.neighbours + 1)
-        others = np.flatnonzero(rows != own)[: model.neighbours]
+    for vector, own_id in zip(vectors, ids):
+        rows, cosines = model.index.top(vector, model.neighbours + 1)
+        others = np.flatnonzero(model.example_ids[rows] != own_id)[: model.neighbours]
         votes.append(model.vote(rows[others], cosines[others]))
 
-    labels = model.labels[chosen]
     toxic = labels.sum()
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
     design, line = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
