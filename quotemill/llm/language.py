@@ -21,6 +21,7 @@ _EXCERPT_CHARACTERS = 256
 # Texts are encoded in pieces, or a long one would serve as its own dictionary.
 _PIECE_BYTES = 4096
 _LETTER = regex.compile(r"\p{L}")
+_ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,9 @@ class LanguageModel:
 
     dictionaries: dict[str, bytes]
 
-    def encoded_sizes(self, body: bytes) -> list[int]:
-        """The number of bytes that the whole text takes with each dictionary."""
+    def encoded_sizes(self, text: str) -> list[int]:
+        """The number of bytes that the whole text's words take with each dictionary."""
+        body = _normalised(text)
         pieces = [body[at : at + _PIECE_BYTES] for at in range(0, len(body), _PIECE_BYTES)]
         return [sum(len(encoder.compress(piece)) for piece in pieces) for encoder in self._encoders]
 
@@ -97,7 +99,7 @@ def fit_languages(
     )
     content = dict(contents.collect())
     names = drawn["lang"].to_pylist()
-    return LanguageModel({name: content[name].encode()[:dictionary_bytes] for name in names})
+    return LanguageModel({name: _normalised(content[name])[:dictionary_bytes] for name in names})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
@@ -111,9 +113,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     names = list(model.dictionaries)
 
     def classify(body: bytes) -> tuple:
-        if not names or not _LETTER.search(body.decode(errors="replace")):
+        text = body.decode(errors="replace")
+        if not names or not _LETTER.search(text):
             return UNDETERMINED, 0.0, 0.0, UNDETERMINED
-        sizes = model.encoded_sizes(body)
+        sizes = model.encoded_sizes(text)
         best, *others = sorted(sizes)
         guess, margin = names[sizes.index(best)], 1 - best / others[0] if others else 1.0
         # Sizes vary by chance with the root of the length.
@@ -123,3 +126,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
 
     fields = "best_guess string, margin double, score double, language string"
     return with_fields(docs, struct_udf(classify, fields)(text_bytes()))
+
+
+def _normalised(text: str) -> bytes:
+    """Case, digits and ASCII punctuation say little about a language, but break up matches."""
+    return b" %b " % b" ".join(text.lower().encode().translate(_ONLY_LETTERS).split())
