@@ -35,7 +35,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars`` follows the cut. Documents without a repeat, such as null texts, stay as they are.
     """
-    wrapped = docs.select(F.struct("*").alias("document"), "text")
+    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text")
     cut = remove_repeated_bytes(wrapped, queries.MIN_REPEAT_BYTES)
     shortened = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
