@@ -60,7 +60,7 @@ class Feed:
     @property
     def columns(self) -> list[str]:
         """The columns that the feed delivers."""
-        return [name for name in self.processed.columns if name != self.processed.stamp]
+        return [name for name in self.processed.columns if name not in ("id", self.processed.stamp)]
 
     @property
     def measures(self) -> list[str]:

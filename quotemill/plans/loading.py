@@ -22,7 +22,7 @@ from quotemill.functions.times import moment
 from quotemill.operators.constraints import fit
 from quotemill.operators.frames import any_of, first_per_key, union_all
 from quotemill.operators.validation import SPIKE_LABEL, is_spike, missing_columns, names_of_true
-from quotemill.plans.writes import append_new, unseen
+from quotemill.plans.writes import append_new, unseen, with_ids
 from quotemill.session import background_jobs, cached
 from quotemill.sources import payloads
 from quotemill.sources.store import Change, Store, period_column
@@ -106,7 +106,7 @@ def stage_processed(store: Store, batch: ScreenedBatch) -> Change:
     """Stage, for each new key, the valid row that was delivered first."""
     table = store.table(batch.feed.processed)
     firsts = first_per_key(batch.valid, table.spec.key, [*batch.delivery, "row_id"])
-    return append_new(table, firsts, batch.periods)
+    return append_new(table, with_ids(table, firsts), batch.periods)
 
 
 def stage_rejected(store: Store, batches: Sequence[ScreenedBatch], as_of: datetime) -> Change:
@@ -160,7 +160,7 @@ def _judge(batch: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     record = F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"})
     stand_ins = {"fetched_at": moment(as_of), "row_id": F.xxhash64(record)}
     delivered = batch.withColumns({n: v for n, v in stand_ins.items() if n not in batch.columns})
-    fitting = fit(delivered.drop(feed.processed.stamp), feed.processed, as_of)
+    fitting = fit(delivered.drop("id", feed.processed.stamp), feed.processed, as_of)
 
     missing = missing_columns(batch, feed)
     if missing:

@@ -12,7 +12,7 @@ from quotemill.analytics.snapshots import has_sound_amounts
 from quotemill.functions.times import as_utc, moment
 from quotemill.operators.frames import first_per_key, last_per_key
 from quotemill.plans.loading import screened
-from quotemill.plans.writes import append_new, upsert
+from quotemill.plans.writes import append_new, upsert, with_ids
 from quotemill.session import background_jobs
 from quotemill.sources.files import materialize
 from quotemill.sources.store import Change, Store, Table, period_of, periods_in
@@ -43,7 +43,7 @@ def replay_raw_market(store: Store, as_of: datetime) -> Change:
     table = store.table(schemas.PROCESSED_MARKET)
     raw = store.read(schemas.RAW_MARKET).where(has_sound_amounts())
     firsts = first_per_key(raw, table.spec.key, ["created_at", "id"])
-    stamped = firsts.withColumn(table.spec.stamp, moment(as_of))
+    stamped = with_ids(table, firsts).withColumn(table.spec.stamp, moment(as_of))
     return append_new(table, stamped, periods_in(raw, table.spec)).commit()
 
 
@@ -72,8 +72,8 @@ def merge_candle_revisions(store: Store, batch: DataFrame, as_of: datetime) -> D
             )
         )
         revisions = materialize(revisions, "candle-revisions")
-    upsert(table, revisions).commit()
-    return revisions.drop(table.spec.stamp)
+    upsert(table, with_ids(table, revisions)).commit()
+    return revisions.drop("id", table.spec.stamp)
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[date]:

@@ -190,7 +190,7 @@ def publish_marts_to_database(
 
 def replay_raw_market(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
     """The snapshots that are recovered from the raw layer."""
-    return maintenance.replay_raw_market(scratch_store(spark, data_dir), as_of).rows()
+    return maintenance.replay_raw_market(scratch_store(spark, data_dir), as_of).rows().drop("id")
 
 
 def merge_candle_revisions(
@@ -225,7 +225,7 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime) ->
     responses = read_table(spark, data_dir, schemas.API_RESPONSES)
     watchlist = read_table(spark, data_dir, schemas.TRACKED_ASSETS) if feed is CANDLES else None
     batch = loading.response_batch(feed, responses, watchlist)
-    return loading.ingest(scratch_store(spark, data_dir), feed, batch, as_of).rows()
+    return loading.ingest(scratch_store(spark, data_dir), feed, batch, as_of).rows().drop("id")
 
 
 def _load_raw(spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime) -> DataFrame:
@@ -234,8 +234,8 @@ def _load_raw(spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime) -
 
 
 def _load_processed(spark: SparkSession, data_dir: str, feed: Feed, as_of: datetime) -> DataFrame:
-    batch = read_batch(spark, data_dir, feed)
-    return loading.load_processed(scratch_store(spark, data_dir), feed, batch, as_of).rows()
+    store, batch = scratch_store(spark, data_dir), read_batch(spark, data_dir, feed)
+    return loading.load_processed(store, feed, batch, as_of).rows().drop("id")
 
 
 def _log_days(store: Store) -> DataFrame:

@@ -19,6 +19,11 @@ class ConstraintError(ValueError):
     """A write was refused because rows violate the table's constraints."""
 
 
+def with_ids(table: Table, rows: DataFrame) -> DataFrame:
+    """Give new rows an ``id`` made from their key, so that a repeated load gives the same ones."""
+    return rows.withColumn("id", F.xxhash64(*table.spec.key))
+
+
 def unseen(table: Table, rows: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
     """The rows whose key is not stored yet. ``periods`` are those of ``rows``, if already known."""
     key = list(table.spec.key)

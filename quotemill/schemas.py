@@ -195,11 +195,11 @@ REJECTED_ROWS = TableSpec(
     stamp="created_at",
 )
 
-# The processed layer: one row per key.
+# The processed layer: one row per key. A row keeps its ``id`` for as long as it is stored.
 
 PROCESSED_MARKET = TableSpec(
     "processed_market",
-    {**MARKET_COLUMNS, "processed_time": TIME},
+    {"id": LONG, **MARKET_COLUMNS, "processed_time": TIME},
     key=MARKET_KEY,
     time_column="snapshot_time",
     not_null=("symbol", "price"),
@@ -208,16 +208,17 @@ PROCESSED_MARKET = TableSpec(
 )
 PROCESSED_CANDLES = TableSpec(
     "processed_exchange",
-    {**CANDLE_COLUMNS, "processed_time": TIME},
+    {"id": LONG, **CANDLE_COLUMNS, "processed_time": TIME},
     key=CANDLE_KEY,
     time_column="timestamp",
     not_null=tuple(CANDLE_MEASURES),
     checks=dict.fromkeys(CANDLE_MEASURES, NOT_NEGATIVE),
     stamp="processed_time",
+    labels=("id",),
 )
 PROCESSED_SENTIMENT = TableSpec(
     "processed_sentiment",
-    {**SENTIMENT_COLUMNS, "processed_time": TIME},
+    {"id": LONG, **SENTIMENT_COLUMNS, "processed_time": TIME},
     key=SENTIMENT_KEY,
     time_column="timestamp",
     period="year",

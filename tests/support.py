@@ -128,8 +128,6 @@ def write_data_set(folder, tables):
     """Write a data set with the given rows per table; its other tables are empty."""
     for spec in DATA_SET_TABLES:
         table = arrow_table(spec, tables.get(spec, []))
-        if spec in schemas.PROCESSED_TABLES:
-            table = table.append_column("id", pa.array(range(len(table)), pa.int64()))
         pq.write_table(table, Path(folder) / f"{spec.name}.parquet")
     return str(folder)
 

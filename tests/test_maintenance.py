@@ -72,6 +72,8 @@ def test_only_newer_and_different_candles_revise_stored_ones(spark, store):
         ("E", "insert", None),
     ]
     assert values(store.read(schemas.PROCESSED_CANDLES), "close") == [102, 105, 105, 105, 105]
+    *kept, (_, new_id) = values(store.read(schemas.PROCESSED_CANDLES), "symbol", "id")
+    assert kept == [("A", 1), ("B", 2), ("C", 3), ("D", 4)] and new_id is not None
     assert maintenance.merge_candle_revisions(store, batch, NOW).collect() == []
 
 
@@ -109,6 +111,17 @@ def test_compaction_leaves_large_files_alone(store):
     assert table.changed_after(seen) == []
 
 
+def test_absorbing_and_compacting_keep_every_column(spark, tmp_path):
+    spec = schemas.PROCESSED_MARKET
+    history = write_data_set(tmp_path, {spec: [snapshot(id=7), snapshot(id=9, coin_id="other")]})
+    store = Store(spark, str(tmp_path / "store"), history)
+    maintenance.absorb_history(store.table(spec))
+    assert maintenance.compact(fill(store, spec, [snapshot(id=11, coin_id="late")]))
+    given = spark.read.parquet(f"{history}/{spec.name}.parquet")
+    assert values(store.read(spec))[:2] == values(given)
+    assert values(store.read(spec), "id") == [7, 9, 11]
+
+
 def test_an_absorbed_history_is_no_longer_read(spark, tmp_path):
     spec = schemas.PROCESSED_MARKET
     history = write_data_set(tmp_path, {spec: [snapshot(), snapshot(snapshot_time=ago(days=1))]})
