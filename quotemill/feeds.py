@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql.types import NumericType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, NumericType
 
 from quotemill import schemas
 from quotemill.schemas import TableSpec
@@ -17,6 +18,9 @@ Values = Mapping[str, Column]
 # A move of more than this fraction of the price is a spike.
 PRICE_SPIKE_THRESHOLD = 0.5
 
+# Holds any storable price, with as many places as a decimal can have.
+_UNROUNDED_PRICE = DecimalType(38, 22)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -86,9 +90,16 @@ def _null_or_negative(column: str) -> Rule:
 
 
 def _is_impossible_candle(row: Values) -> Column:
-    """Low, close and high must be in that order. The open is allowed to lie outside."""
-    low, close, high = row["low"], row["close"], row["high"]
-    return (low > close) | (close > high) | (low > high)
+    """Low, close and high must be in that order. The open is allowed to lie outside.
+
+    Where two of them are the same double, their delivered digits decide.
+    """
+
+    def exceeds(one: str, other: str) -> Column:
+        by_digits = F.col(one).try_cast(_UNROUNDED_PRICE) > F.col(other).try_cast(_UNROUNDED_PRICE)
+        return F.when(row[one] == row[other], by_digits).otherwise(row[one] > row[other])
+
+    return exceeds("low", "close") | exceeds("close", "high") | exceeds("low", "high")
 
 
 def _is_off_the_scale(row: Values) -> Column:

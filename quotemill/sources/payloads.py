@@ -11,7 +11,7 @@ The other parsers return doubles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,21 +58,25 @@ class Endpoint:
     def decode(self, responses: DataFrame) -> DataFrame:
         """This API's responses with their ``items``, which are null if the response is unusable."""
         body_type = f"array<{self.item_type}>"
-        items = F.col("decoded.body")
+        items = body = F.col("decoded.envelope")["body"]
         if self.items_field:
             body_type = f"struct<{self.items_field}: {body_type}>"
             items = F.coalesce(items[self.items_field], F.array())
 
         # On a bare body, Spark ignores trailing text and takes a lone object for an array of one.
-        # Inside an envelope, both are errors.
-        envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
+        # Inside an envelope, both are errors. A body cannot forge the seal, which is its own hash.
+        seal = F.xxhash64("body").cast("string")
+        envelope = F.concat(
+            F.lit('{"envelope":{"body":'), "body", F.lit(',"'), seal, F.lit('":null}}')
+        )
         decoded = F.from_json(
             F.when(F.col("status") == "success", envelope),
-            f"body {body_type}, complete boolean, damage string",
+            f"envelope map<string, {body_type}>, damage string",
             _STRICT_JSON,
         )
-        well_formed = F.col("decoded.complete") & F.isnull("decoded.damage")
-        usable = well_formed & F.isnotnull("decoded.body") & ~F.exists(items, self.spoils)
+        is_sealed = F.map_keys("decoded.envelope") == F.array(F.lit("body"), seal)
+        well_formed = is_sealed & F.isnull("decoded.damage")
+        usable = well_formed & body.isNotNull() & ~F.exists(items, self.spoils)
         return (
             responses.where(F.col("api_name") == self.api_name)
             .withColumn("decoded", decoded)
@@ -94,16 +98,22 @@ class Endpoint:
         )
 
 
-def _text_fields(names: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"{name}: string" for name in names) + ">"
+def _text_fields(names: Iterable[str], exact: Collection[str] = ()) -> str:
+    """As a string, an unquoted number passes through a double; a variant keeps all its digits."""
+    fields = (f"{name}: {'variant' if name in exact else 'string'}" for name in names)
+    return f"struct<{', '.join(fields)}>"
 
 
 def _candle_time(candle: Column) -> Column:
-    return from_epoch(parse_integer(F.get(candle, 0)), "MILLISECOND")
+    count = F.get(candle, 0)
+    # As text, a variant would drop a fraction of zeros and pass for an integer.
+    digits = F.when(F.schema_of_variant(count).isin("BIGINT", "STRING"), count.cast("string"))
+    return from_epoch(parse_integer(digits), "MILLISECOND")
 
 
 def _candle_measures(candle: Column) -> dict[str, Column]:
-    return {name: F.get(candle, place) for place, name in enumerate(schemas.CANDLE_MEASURES, 1)}
+    places = enumerate(schemas.CANDLE_MEASURES, 1)
+    return {name: F.get(candle, place).cast("string") for place, name in places}
 
 
 def _is_unreadable_candle(candle: Column) -> Column:
@@ -119,8 +129,11 @@ def _is_unreadable_reading(reading: Column) -> Column:
     return ~is_integer(reading["value"]) | _reading_time(reading).isNull()
 
 
-MARKET_API = Endpoint("coingecko_market", _text_fields(MARKET_FIELDS.values()))
-CANDLE_API = Endpoint("binance_klines", "array<string>", spoils=_is_unreadable_candle)
+MARKET_API = Endpoint(
+    "coingecko_market",
+    _text_fields(MARKET_FIELDS.values(), [MARKET_FIELDS[name] for name in schemas.MARKET_MEASURES]),
+)
+CANDLE_API = Endpoint("binance_klines", "array<variant>", spoils=_is_unreadable_candle)
 SENTIMENT_API = Endpoint(
     "fear_greed",
     _text_fields(["value", "value_classification", "timestamp"]),
@@ -140,7 +153,7 @@ LOADED_APIS = (MARKET_API, CANDLE_API, SENTIMENT_API)
 
 def market_items(responses: DataFrame) -> DataFrame:
     """Coin snapshots, timed by their fetch so that loading a response again finds the same keys."""
-    fields = {column: F.col("item")[field] for column, field in MARKET_FIELDS.items()}
+    fields = {name: F.col("item")[field].cast("string") for name, field in MARKET_FIELDS.items()}
     fields["symbol"] = _ticker_symbol(fields["symbol"])
     return MARKET_API.items(responses).select(
         "response_id",

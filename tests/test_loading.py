@@ -1,10 +1,21 @@
 import json
+from decimal import Decimal
 
 from quotemill import schemas
 from quotemill.feeds import CANDLES, MARKET, SENTIMENT
 from quotemill.plans import loading
 from quotemill.sources.store import Store
-from tests.support import NOW, ago, candle, frame, reading, snapshot, values, write_data_set
+from tests.support import (
+    NOW,
+    ago,
+    candle,
+    frame,
+    reading,
+    response,
+    snapshot,
+    values,
+    write_data_set,
+)
 
 
 def ingest(spark, store, feed, rows):
@@ -52,6 +63,24 @@ def test_rules_see_values_before_rounding(spark, store):
     assert values(ingest(spark, store, SENTIMENT, rows).rows(), "index_value") == [63]
 
 
+def test_unquoted_numbers_are_stored_and_compared_with_all_their_digits(spark, store):
+    bodies = {
+        "coingecko_market": '[{"id":"a","current_price":1.2e-06,"market_cap":1,"total_volume":1,'
+        '"circulating_supply":589246853017681.2345}]',
+        "binance_klines": "[[0,1,1,1,1,12345678901234.5678],"
+        "[1,1,1234567890.12345678,1,1234567890.12345679,1]]",
+    }
+    rows = [response(*body, request_symbol="A") for body in bodies.items()]
+    for feed in (MARKET, CANDLES):
+        batch = loading.response_batch(feed, frame(spark, schemas.API_RESPONSES, rows), None)
+        loading.ingest(store, feed, batch, NOW)
+    assert values(store.read(MARKET.processed), "price", "circulating_supply") == [
+        (Decimal("0.0000012"), Decimal("589246853017681.2345"))
+    ]
+    assert values(store.read(CANDLES.processed), "volume") == [Decimal("12345678901234.5678")]
+    assert values(store.read(schemas.REJECTED_ROWS), "failed_rules") == [["ohlc_integrity"]]
+
+
 def test_a_batch_without_a_required_column_is_rejected_whole(spark, store):
     batch = frame(spark, schemas.CANDLE_BATCH, [candle(), candle()]).drop("close")
     assert loading.ingest(store, CANDLES, batch, NOW).row_count == 0

@@ -36,6 +36,9 @@ def test_almost_right_market_bodies_give_no_rows(spark):
     bodies = [
         '[{"id":"a"}] trailing',
         '[{"id":"a"}]}',
+        '[{"id":"a"}],"x":1',
+        '[{"id":"a"}],"x":null}}',
+        '[{"id":"a"}],"body":[]',
         "[{'id':'a'}]",
         '{"id":"a"}',
         '[{"id":"a"},5]',
@@ -65,6 +68,12 @@ def test_one_bad_candle_costs_only_its_response(spark):
     ]
 
 
+def test_a_candle_time_must_be_an_integer(spark):
+    bodies = [f"[[{time},1,1,1,1,1]]" for time in ("1000", '"1000"', "1000.0", "1e3", "null")]
+    rows = payloads.parse_candles(responses(spark, "binance_klines", *bodies))
+    assert values(rows, "response_id") == [1, 2]
+
+
 def test_watchlist_matches_exactly_and_repeats_add_nothing(spark):
     rows = [response("binance_klines", f"[{CANDLE}]", request_symbol=s) for s in ("A", "a", None)]
     tracked = watchlist(spark, "A", "A", None)
