@@ -18,10 +18,10 @@ from quotemill.analytics.snapshots import (
     BITCOIN,
     ETHEREUM,
     coin_days,
-    first_snapshot,
     last_snapshot,
     latest_snapshots,
     per_coin_and_day,
+    roll_up,
 )
 from quotemill.functions.labels import sentiment_band
 from quotemill.functions.ratios import plain_mean, rounded_mean, rounded_percent, rounded_quotient
@@ -123,18 +123,19 @@ def volume_trends(
     Snapshots report the volume of the trailing 24 hours, so a day's are averaged, not added up.
     """
     recent = market.where(within_days("snapshot_time", as_of, lookback_days))
-    daily = per_coin_and_day(recent).agg(
-        last_snapshot("symbol")["symbol"].alias("symbol"),
-        F.sum("volume").alias("total"),
-        F.count("volume").alias("quotes"),
-        plain_mean("volume").alias("mean"),
-    )
+    return volume_trends_of(roll_up(recent, ["symbol"]), mean_rows)
+
+
+def volume_trends_of(days: DataFrame, mean_rows: int = SHORT_WINDOW) -> DataFrame:
+    """``volume_trends`` from the snapshots' ``roll_up``."""
+    total, quotes = F.col("volume_total"), F.col("volume_quotes")
+    mean = F.try_divide(total.cast("double"), quotes)
     # Both days' means over a common denominator, which keeps their ratio exact.
-    compared = daily.withColumns(
+    compared = days.withColumns(
         {
-            "today": F.col("total") * F.lag("quotes").over(coin_days()),
-            "before": F.lag("total").over(coin_days()) * F.col("quotes"),
-            "avg_7d_volume": F.avg("mean").over(coin_days(mean_rows)),
+            "today": total * F.lag(quotes).over(coin_days()),
+            "before": F.lag(total).over(coin_days()) * quotes,
+            "avg_7d_volume": F.avg(mean).over(coin_days(mean_rows)),
         }
     )
     change = rounded_percent(
@@ -142,8 +143,8 @@ def volume_trends(
     )
     return compared.select(
         *schemas.COIN_DAY,
-        "symbol",
-        rounded_quotient(F.col("total"), F.col("quotes"), schemas.DOLLARS).alias("daily_volume"),
+        "closing.symbol",
+        rounded_quotient(total, quotes, schemas.DOLLARS).alias("daily_volume"),
         "avg_7d_volume",
         change.alias("volume_change_pct"),
     )
@@ -158,15 +159,23 @@ def price_history(
 ) -> DataFrame:
     """Per coin and day: a price bar, and two moving averages of the daily mean price."""
     recent = market.where(within_days("snapshot_time", as_of, lookback_days))
-    last = last_snapshot("symbol", "price")
-    bars = per_coin_and_day(recent).agg(
-        last["symbol"].alias("symbol"),
-        first_snapshot("price")["price"].alias("open_price"),
-        last["price"].alias("close_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        rounded_mean("price", schemas.PRICE).alias("avg_price"),
-        plain_mean("price").alias("mean"),
+    return price_history_of(roll_up(recent, ["symbol", "price"]), short_rows, long_rows)
+
+
+def price_history_of(
+    days: DataFrame, short_rows: int = SHORT_WINDOW, long_rows: int = LONG_WINDOW
+) -> DataFrame:
+    """``price_history`` from the snapshots' ``roll_up``."""
+    total, snapshots = F.col("price_total"), F.col("snapshots")
+    bars = days.select(
+        *schemas.COIN_DAY,
+        "closing.symbol",
+        F.col("opening.price").alias("open_price"),
+        F.col("closing.price").alias("close_price"),
+        "high_price",
+        "low_price",
+        rounded_quotient(total, snapshots, schemas.PRICE).alias("avg_price"),
+        (total.cast("double") / snapshots).alias("mean"),
     )
     return bars.withColumns(moving_averages("mean", short_rows, long_rows)).drop("mean")
 

@@ -6,10 +6,12 @@ Windows by coin over the results see at most one row per calendar day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.schemas import MARKET_AMOUNTS, SNAPSHOT_ORDER
+from quotemill.schemas import MARKET_AMOUNTS, QUOTE_COLUMNS, SNAPSHOT_ORDER
 
 BITCOIN = "bitcoin"
 ETHEREUM = "ethereum"
@@ -41,6 +43,21 @@ def per_coin_and_day(market: DataFrame) -> GroupedData:
     return market.groupBy("coin_id", snapshot_date())
 
 
+def roll_up(market: DataFrame, quoted: Sequence[str] = QUOTE_COLUMNS) -> DataFrame:
+    """Per coin and day: the first and last snapshots with ``quoted`` columns, ranges and totals."""
+    return per_coin_and_day(market).agg(
+        first_snapshot("price").alias("opening"),
+        last_snapshot(*quoted).alias("closing"),
+        last_snapshot(*quoted, where=F.isnotnull("price_change_24h")).alias("last_with_change"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.sum("price").alias("price_total"),
+        F.count("*").alias("snapshots"),
+        F.sum("volume").alias("volume_total"),
+        F.count("volume").alias("volume_quotes"),
+    )
+
+
 def coin_days(last: int | None = None) -> WindowSpec:
     """A coin's daily rows in order; with ``last``, that many rows ending at the current one."""
     window = Window.partitionBy("coin_id").orderBy("snapshot_date")

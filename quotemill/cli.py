@@ -35,7 +35,7 @@ Arguments = argparse.Namespace
 def run(spark: SparkSession, args: Arguments) -> None:
     """Load the captured responses, refresh the marts and check quality."""
     summary = hourly.hourly_run(
-        spark, args.input, args.store, args.run_id, args.as_of, args.history, args.incremental
+        spark, args.input, args.store, args.run_id, args.as_of, args.history, not args.full
     )
     _print_json(asdict(summary))
 
@@ -64,8 +64,8 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the marts from the processed layer."""
-    refresh_marts(_store(spark, args), _as_of(args), args.incremental)
+    """Bring the marts up to date with the processed layer."""
+    refresh_marts(_store(spark, args), _as_of(args), incremental=not args.full)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
@@ -138,7 +138,7 @@ _OPTIONS = {
     "--history": {"help": "read-only folder of <table>.parquet that the store starts from"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's time in UTC (default: now)"},
     "--run-id": {"help": "repeat an id to log a further attempt of that run"},
-    "--incremental": {"action": "store_true", "help": "refresh only the days that have changed"},
+    "--full": {"action": "store_true", "help": "recompute the marts even where nothing changed"},
     "--since": {"type": date.fromisoformat, "help": "first day to send (default: each lookback)"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
     "--retention-days": {"type": int, "default": maintenance.LOG_RETENTION_DAYS},
@@ -150,11 +150,11 @@ _OPTIONS = {
 }
 _ON_STORE = ("--store", "--history", "--as-of")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
-    run: ("--input", *_ON_STORE, "--run-id", "--incremental"),
+    run: ("--input", *_ON_STORE, "--run-id", "--full"),
     load: ("--input", *_ON_STORE, "--run-id"),
     stream: ("--input", *_ON_STORE, "--every"),
     watch: ("table", "--input", "--store", "--every"),
-    refresh: (*_ON_STORE, "--incremental"),
+    refresh: (*_ON_STORE, "--full"),
     publish: (*_ON_STORE, "--since"),
     replay: _ON_STORE,
     revise: ("--input", *_ON_STORE, "--output"),

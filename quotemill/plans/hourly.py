@@ -17,7 +17,7 @@ from quotemill.feeds import FEEDS, MARKET, Feed
 from quotemill.functions.times import as_utc, utc_now
 from quotemill.plans import audit, loading
 from quotemill.plans.audit import RunLog, StageOutcome
-from quotemill.plans.refresh import refresh_marts, was_refreshed
+from quotemill.plans.refresh import refresh_marts
 from quotemill.session import background_jobs
 from quotemill.sources.dataset import read_table
 from quotemill.sources.store import Change, Store, in_periods
@@ -66,7 +66,7 @@ def hourly_run(
     run_id: str | None = None,
     as_of: datetime | None = None,
     history_dir: str | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
 ) -> RunSummary:
     """Process the responses and the watchlist in ``input_dir`` into the store in ``store_dir``.
 
@@ -88,7 +88,7 @@ def process_responses(
     watchlist: DataFrame,
     run_id: str,
     as_of: datetime,
-    incremental: bool = False,
+    incremental: bool = True,
     log_once: bool = False,
 ) -> RunSummary:
     """Log the requests, load all feeds, refresh the marts and check the result.
@@ -98,7 +98,6 @@ def process_responses(
     refreshes and checks only the days that have changed.
     """
     store.create_missing(schemas.STORED_TABLES)
-    incremental = incremental and was_refreshed(store)
     log = RunLog(store, run_id, as_of, once=log_once)
     with log.stage(schemas.WHOLE_RUN) as whole, background_jobs(store.spark) as start:
         requests = start(audit.log_requests, store, responses)

@@ -1,8 +1,8 @@
 """Recompute the eight marts from the processed layer and store them.
 
-A full refresh recomputes every mart's whole lookback. An incremental one starts at the earliest
-day that has gained snapshots since the last complete refresh, so its cost does not grow with the
-history. It stores the same rows for those days and leaves earlier ones as they are.
+A refresh rolls up the days that have gained snapshots, and recomputes for each coin only the rows
+that its own changes and the moving lookback can reach. It stores the same figures as a full
+refresh, which recomputes everything; only ``updated_at`` stays as it was on the other rows.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.analytics import marts
-from quotemill.functions.times import as_utc, moment
+from quotemill.analytics.snapshots import roll_up, snapshot_date
+from quotemill.functions.times import as_utc, moment, within_days
 from quotemill.operators.frames import last_per_key, union_all
+from quotemill.plans.rollup import refresh_scope, update_rollup
 from quotemill.plans.writes import replace_day, upsert
 from quotemill.schemas import TableSpec
-from quotemill.session import background_jobs
-from quotemill.sources.store import Change, Store, Table, on_or_after
+from quotemill.session import background_jobs, cached
+from quotemill.sources.store import Change, Store, Table
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,8 @@ class Mart:
         source: The table that ``build`` reads.
         lookback_days: How many earlier days it covers besides the current one.
         replaces_day: Whether its rows replace the whole day instead of being merged by key.
+        from_rollup: Computes the same rows from rolled-up coin-days, if they suffice.
+        window_rows: Its longest moving window: in coin-days if so, and otherwise in snapshots.
     """
 
     build: Callable[[DataFrame, datetime], DataFrame]
@@ -43,6 +47,8 @@ class Mart:
     source: TableSpec = schemas.NEWEST_SNAPSHOTS
     lookback_days: int = 0
     replaces_day: bool = False
+    from_rollup: Callable[[DataFrame], DataFrame] | None = None
+    window_rows: int = 1
 
     @property
     def name(self) -> str:
@@ -61,6 +67,7 @@ MARTS = (
         "latest_price",
         source=schemas.PROCESSED_MARKET,
         lookback_days=marts.COIN_SUMMARY_DAYS,
+        window_rows=marts.LONG_WINDOW,
     ),
     Mart(marts.market_overview, schemas.MARKET_OVERVIEW, "total_market_cap"),
     Mart(marts.top_gainers, schemas.TOP_GAINERS, "price_change_24h", replaces_day=True),
@@ -71,6 +78,8 @@ MARTS = (
         "daily_volume",
         source=schemas.PROCESSED_MARKET,
         lookback_days=marts.VOLUME_TRENDS_DAYS,
+        from_rollup=marts.volume_trends_of,
+        window_rows=marts.SHORT_WINDOW,
     ),
     Mart(
         marts.price_history,
@@ -78,6 +87,8 @@ MARTS = (
         "close_price",
         source=schemas.PROCESSED_MARKET,
         lookback_days=marts.PRICE_HISTORY_DAYS,
+        from_rollup=marts.price_history_of,
+        window_rows=marts.LONG_WINDOW,
     ),
     Mart(
         marts.sentiment_daily,
@@ -96,39 +107,38 @@ MARTS = (
 )
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The market days that a refresh recomputes, and those it reads to warm up their windows."""
-
-    changed_from: date = date.min
-    read_from: date = date.min
-
-
-def refresh_marts(store: Store, as_of: datetime, incremental: bool = False) -> None:
-    """Bring all marts up to ``as_of``. The first refresh of a store is always a full one.
+def refresh_marts(store: Store, as_of: datetime, incremental: bool = True) -> None:
+    """Bring all marts up to ``as_of``. A first refresh, or one back in time, is always a full one.
 
     The marts are computed at the same time and committed in order. The first failure raises:
     marts before it are refreshed, and the others keep their previous rows.
     """
+    as_of = as_utc(as_of)
     market, newest = store.table(schemas.PROCESSED_MARKET), store.table(schemas.NEWEST_SNAPSHOTS)
-    scope = Scope()
-    if incremental and was_refreshed(store):
-        scope = _scope_of_changes(store, market, newest.version.progress, as_of)
+    rollup = store.table(schemas.COIN_DAY_ROLLUP)
+    previous = _last_refresh(newest, as_of) if incremental else None
+    refresh = _Refresh(market, rollup, as_of, previous, newest.version.progress)
 
     with background_jobs(store.spark) as start:
-        newest_write = start(_stage_newest, newest, market, scope.changed_from)
+        rolled_up = start(update_rollup, rollup, market, not incremental)
+
+        def stage_newest() -> Change:
+            rolled_up.result()
+            return refresh.stage_newest(newest)
 
         def stage(mart: Mart) -> Change:
-            first_day = mart.first_day(as_of)
+            table = store.table(mart.table)
+            if mart.source is schemas.PROCESSED_MARKET:
+                if previous or mart.from_rollup:
+                    rolled_up.result()
+                return (refresh.stage_stale if previous else refresh.stage_all)(table, mart)
             if mart.source is schemas.NEWEST_SNAPSHOTS:
                 source = newest_write.result().rows()
-            elif mart.source is schemas.PROCESSED_MARKET:
-                source = market.read_since(max(first_day, scope.read_from))
-                first_day = max(first_day, scope.changed_from)
             else:
-                source = store.table(mart.source).read_since(first_day)
-            return _stage_mart(store.table(mart.table), mart, source, first_day, as_of)
+                source = store.table(mart.source).read_since(mart.first_day(as_of))
+            return _stage_lookback(table, mart, mart.build(source, as_of), as_of)
 
+        newest_write = start(stage_newest)
         for write in [start(stage, mart) for mart in MARTS]:
             write.result().commit()
         # This goes last, so that the next refresh makes up for one that fails halfway.
@@ -141,12 +151,7 @@ def replay_refreshes(store: Store, spec: TableSpec, run_times: Iterable[datetime
     market = store.read(schemas.PROCESSED_MARKET)
     for as_of in sorted(run_times):
         known = market.where(F.col("processed_time") <= moment(as_of))
-        _stage_mart(store.table(spec), mart, known, mart.first_day(as_of), as_of).commit()
-
-
-def was_refreshed(store: Store) -> bool:
-    """Whether a refresh has ever been completed, so that the next one can build on it."""
-    return store.table(schemas.NEWEST_SNAPSHOTS).version.number > 0
+        _stage_lookback(store.table(spec), mart, mart.build(known, as_of), as_of).commit()
 
 
 def mart_inventory(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
@@ -167,38 +172,79 @@ def mart_inventory(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     )
 
 
-def _scope_of_changes(store: Store, market: Table, seen_version: int, as_of: datetime) -> Scope:
-    """No window is longer than a coin's last few days with data, which the stored bars list."""
-    today = as_utc(as_of).date()
-    changed_from = min(market.changed_after(seen_version), default=today)
-    oldest_bar = today - timedelta(days=marts.PRICE_HISTORY_DAYS)
-    if changed_from <= oldest_bar:
-        return Scope(changed_from)
-
-    backwards = Window.partitionBy("coin_id").orderBy(F.desc("snapshot_date"))
-    warm_up = (
-        store.table(schemas.PRICE_HISTORY)
-        .read_since(oldest_bar)
-        .where(F.col("snapshot_date") < changed_from)
-        .withColumn("days_back", F.row_number().over(backwards))
-        .where(F.col("days_back") < marts.LONG_WINDOW)
-        .join(market.read_since(changed_from).select("coin_id").distinct(), "coin_id", "semi")
-    )
-    return Scope(changed_from, warm_up.agg(F.min("snapshot_date")).first()[0] or changed_from)
+@dataclass(frozen=True)
+class _Refresh:
+    """The market side of one refresh, after one at ``previous`` that saw ``seen_revision``."""
+
+    market: Table
+    rollup: Table
+    as_of: datetime
+    previous: datetime | None
+    seen_revision: int
+
+    def stage_newest(self, table: Table) -> Change:
+        """Merge the last snapshots of the changed coin-days into those kept per coin."""
+        months = None
+        if self.previous:
+            months = {period_of(self.rollup.spec, day) for day in table.pending(self.market)}
+        lasts = F.inline(F.array("closing", F.coalesce("last_with_change", "closing")))
+        candidates = self.rollup.read(months).select("coin_id", lasts)
+        if self.previous:
+            candidates = candidates.unionByName(table.read().drop(table.spec.stamp))
+        flagged = candidates.withColumn("unreported", F.isnull("price_change_24h"))
+        newest = last_per_key(flagged, ["coin_id", "unreported"], schemas.SNAPSHOT_ORDER)
+        return table.stage(_stamped(table, newest, self.as_of), replacing=table.periods())
+
+    def stage_all(self, table: Table, mart: Mart) -> Change:
+        """Recompute a coin-day mart's whole lookback."""
+        first_day = mart.first_day(self.as_of)
+        if mart.from_rollup:
+            rows = mart.from_rollup(self._cut(mart, self.rollup.read_since(first_day)))
+        else:
+            rows = mart.build(self.market.read_since(first_day), self.as_of)
+        return _stage_lookback(table, mart, rows, self.as_of)
+
+    def stage_stale(self, table: Table, mart: Mart) -> Change:
+        """Recompute only the stale rows of a coin-day mart, and open only the periods in scope."""
+        scope = refresh_scope(
+            self.rollup.read_since(mart.first_day(self.previous)),
+            self.seen_revision,
+            mart.first_day(self.as_of),
+            F.lit(1) if mart.from_rollup else F.col("snapshots"),
+            mart.window_rows,
+        )
+        key = list(schemas.COIN_DAY)
+        with cached(scope):
+            days = dict(scope.groupBy("snapshot_date").agg(F.bool_or("is_stale")).collect())
+            if mart.from_rollup:
+                source = self.rollup.read({period_of(self.rollup.spec, day) for day in days})
+                rows = mart.from_rollup(self._cut(mart, source).join(scope, key, "semi"))
+            else:
+                source = self.market.read(days).select("*", snapshot_date())
+                rows = mart.build(source.join(scope, key, "semi").drop("snapshot_date"), self.as_of)
+            stale = _stamped(table, rows.join(scope.where("is_stale"), key, "semi"), self.as_of)
+            return upsert(table, stale, {period_of(table.spec, day) for day in days if days[day]})
 
+    def _cut(self, mart: Mart, days: DataFrame) -> DataFrame:
+        """Rolled-up ``days`` within the lookback, whose partial first day is rolled up anew."""
+        first_day = mart.first_day(self.as_of)
+        is_recent = within_days("snapshot_time", self.as_of, mart.lookback_days)
+        whole_days = days.where(F.col("snapshot_date") > first_day).drop("revision")
+        return whole_days.unionByName(roll_up(self.market.read([first_day]).where(is_recent)))
 
-def _stage_newest(table: Table, market: Table, changed_from: date) -> Change:
-    unchanged = table.read().where(~on_or_after(market.spec, changed_from))
-    candidates = unchanged.unionByName(market.read_since(changed_from).select(*table.spec.columns))
-    flagged = candidates.withColumn("unreported", F.isnull("price_change_24h"))
-    newest = last_per_key(flagged, ["coin_id", "unreported"], schemas.SNAPSHOT_ORDER)
-    return table.stage(newest, replacing=table.periods())
 
+def _last_refresh(newest: Table, as_of: datetime) -> datetime | None:
+    """The time of the last complete refresh, if this one can build on it."""
+    row = None if newest.is_blank else newest.read().select(newest.spec.stamp).dropna().first()
+    return row[0] if row and row[0] <= as_of else None
 
-def _stage_mart(
-    table: Table, mart: Mart, source: DataFrame, first_day: date, as_of: datetime
-) -> Change:
-    rows = mart.build(source, as_of).withColumn(table.spec.stamp, moment(as_of))
+
+def _stage_lookback(table: Table, mart: Mart, rows: DataFrame, as_of: datetime) -> Change:
+    rows, first_day = _stamped(table, rows, as_of), mart.first_day(as_of)
     if mart.replaces_day:
         return replace_day(table, rows, first_day)
-    return upsert(table, rows.where(F.col("snapshot_date") >= first_day), table.periods(first_day))
+    return upsert(table, rows, table.periods(first_day))
+
+
+def _stamped(table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
+    return rows.withColumn(table.spec.stamp, moment(as_of))

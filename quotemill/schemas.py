@@ -359,11 +359,40 @@ RUN_HEALTH_DAILY = mart_spec(
     },
 )
 
-# Each coin's last snapshot with and without a reported change: all that three marts need.
+# Derived tables, which let a run skip what has not changed.
+
+
+def _snapshot_type(*columns: str) -> T.StructType:
+    names = (*SNAPSHOT_ORDER, *columns)
+    return T.StructType([T.StructField(name, MARKET_COLUMNS[name]) for name in names])
+
+
+COIN_DAY_ROLLUP = TableSpec(
+    "coin_day_rollup",
+    {
+        "coin_id": TEXT,
+        "snapshot_date": DATE,
+        "opening": _snapshot_type("price"),
+        "closing": _snapshot_type(*QUOTE_COLUMNS),
+        "last_with_change": _snapshot_type(*QUOTE_COLUMNS),
+        "high_price": PRICE,
+        "low_price": PRICE,
+        "price_total": T.DecimalType(34, 8),
+        "snapshots": LONG,
+        "volume_total": T.DecimalType(38, 2),
+        "volume_quotes": LONG,
+        "revision": LONG,
+    },
+    key=COIN_DAY,
+    time_column="snapshot_date",
+    period="month",
+)
+# Each coin's last snapshot, and its last with a reported change: all that three marts need.
 NEWEST_SNAPSHOTS = TableSpec(
     "newest_snapshots",
-    {name: MARKET_COLUMNS[name] for name in (*MARKET_KEY, *QUOTE_COLUMNS)},
+    {**{name: MARKET_COLUMNS[name] for name in (*MARKET_KEY, *QUOTE_COLUMNS)}, "updated_at": TIME},
     key=MARKET_KEY,
+    stamp="updated_at",
 )
 
 RAW_TABLES = (RAW_MARKET, RAW_CANDLES, RAW_SENTIMENT)

@@ -138,6 +138,10 @@ class Table:
         changed_in = self.version.changed_in
         return [period for period in self.own_periods() if changed_in[period.isoformat()] > version]
 
+    def pending(self, source: Table) -> list[date] | None:
+        """The periods of ``source`` that this derived table does not reflect; ``None`` for all."""
+        return None if self.version.progress < 0 else source.changed_after(self.version.progress)
+
     def folders(self, periods: Iterable[date] | None = None) -> list[str]:
         """The data folders that hold the table's rows, or those of ``periods``."""
         return [

@@ -1,5 +1,4 @@
 from dataclasses import replace
-from datetime import timedelta
 
 import pytest
 
@@ -21,13 +20,13 @@ def store_on(spark, folder, rows):
     return Store(spark, str(folder / "store"), history)
 
 
-def assert_same_marts(store, expected):
-    for spec, rows in zip(schemas.MART_TABLES, expected, strict=True):
-        assert_same_rows(store.read(spec).collect(), rows)
+def assert_same_marts(actual, expected):
+    for rows, wanted in zip(actual, expected, strict=True):
+        assert_same_rows(rows, wanted)
 
 
-def stored_marts(store):
-    return [store.read(spec).collect() for spec in schemas.MART_TABLES]
+def stored_marts(store, *ignored):
+    return [store.read(spec).drop(*ignored).collect() for spec in schemas.MART_TABLES]
 
 
 @pytest.fixture(scope="module")
@@ -41,16 +40,20 @@ def test_refreshing_again_changes_no_mart(spark, tmp_path, snapshots, incrementa
     refresh.refresh_marts(store, NOW, incremental)
     before = stored_marts(store)
     refresh.refresh_marts(store, NOW, incremental)
-    assert_same_marts(store, before)
+    assert_same_marts(stored_marts(store), before)
 
 
 def test_incremental_refreshes_store_what_full_ones_do(spark, tmp_path, snapshots, monkeypatch):
-    """A late delivery whose refresh fails is made up for by the next refresh."""
+    """The lookbacks move on, and a refresh that fails is made up for by the next one."""
     returning = [
         snapshot(coin_id="returning", snapshot_time=ago(days=d), price=d) for d in (200, 0)
     ]
-    old, late, new = [], [], []
-    for number, row in enumerate(snapshots + returning):
+    steady = [
+        snapshot(coin_id="steady", snapshot_time=ago(hours=7 * n), price=n % 17, volume=n % 13)
+        for n in range(1300)
+    ]
+    old, late, new = [], [steady.pop(200), steady.pop(900)], []
+    for number, row in enumerate(snapshots + returning + steady):
         age = (NOW - row["snapshot_time"]).days
         (new if age < 1 else late if age < 9 and number % 5 == 0 else old).append(row)
 
@@ -59,37 +62,51 @@ def test_incremental_refreshes_store_what_full_ones_do(spark, tmp_path, snapshot
 
     def refreshed(incremental):
         store = store_on(spark, tmp_path / f"incremental-{incremental}", old)
-        refresh.refresh_marts(store, NOW, incremental)
+        refresh.refresh_marts(store, ago(days=3, hours=5), incremental)
         load(store, late)
         with monkeypatch.context() as patch, pytest.raises(OSError):
             first, second, *_ = refresh.MARTS
             patch.setattr(refresh, "MARTS", (first, replace(second, build=made_up_failure)))
-            refresh.refresh_marts(store, NOW, incremental)
+            refresh.refresh_marts(store, ago(days=1), incremental)
         load(store, new)
         refresh.refresh_marts(store, NOW, incremental)
-        return store
+        return stored_marts(store, "updated_at")
 
-    assert_same_marts(refreshed(incremental=True), stored_marts(refreshed(incremental=False)))
+    assert_same_marts(refreshed(incremental=True), refreshed(incremental=False))
 
 
-def test_an_incremental_refresh_reads_a_month_and_spares_older_rows(spark, tmp_path, monkeypatch):
-    daily = [snapshot(snapshot_time=ago(days=days), price=days) for days in range(1, 400)]
-    silent = snapshot(coin_id="silent", snapshot_time=ago(days=300))
-    store = store_on(spark, tmp_path / "data", [*daily, silent])
-    refresh.refresh_marts(store, ago(days=1))
-    before = values(store.read(schemas.PRICE_HISTORY))
-    load(store, [snapshot()])
+def test_a_late_row_and_a_returning_coin_cost_other_coins_nothing(spark, tmp_path, monkeypatch):
+    steady = [
+        snapshot(snapshot_time=ago(days=days, hours=hours), price=days)
+        for days in range(1, 400)
+        for hours in range(10)
+    ]
+    paused = [snapshot(coin_id="back", snapshot_time=ago(days=days)) for days in (200, 40)]
+    store = store_on(spark, tmp_path / "data", steady + paused)
+    refresh.refresh_marts(store, ago(hours=1))
+    load(store, [snapshot(coin_id=coin) for coin in ("bitcoin", "back")])
+    load(store, [snapshot(coin_id="late", snapshot_time=ago(days=300))])
 
-    read_since, first_days = Table.read_since, []
+    folders, opened = Table.folders, set()
 
-    def watched(table, day):
+    def watched(table, periods=None):
         if table.spec is schemas.PROCESSED_MARKET:
-            first_days.append(day)
-        return read_since(table, day)
-
-    monkeypatch.setattr(Table, "read_since", watched)
-    refresh.refresh_marts(store, NOW, incremental=True)
-
-    assert min(first_days) == NOW.date() - timedelta(days=29)
-    assert set(before) < set(values(store.read(schemas.PRICE_HISTORY)))
-    assert values(store.read(schemas.MARKET_OVERVIEW), "coin_count") == [2, 2]
+            opened.update((NOW.date() - day).days for day in periods)
+        return folders(table, periods)
+
+    monkeypatch.setattr(Table, "folders", watched)
+    refresh.refresh_marts(store, NOW)
+
+    def recomputed(spec):
+        rows = values(store.read(spec), "coin_id", "snapshot_date", "updated_at")
+        return {(coin, (NOW.date() - day).days) for coin, day, stamp in rows if stamp == NOW}
+
+    # Today, the three days before it, the other coins' days, and the starts of the lookbacks.
+    assert opened == {0, 1, 2, 3, 40, 300, 60, 365, 90, 89, 88, 87}
+    today = {("bitcoin", 0), ("back", 0)}
+    assert recomputed(schemas.COIN_SUMMARY) == today | {("bitcoin", age) for age in range(87, 91)}
+    assert recomputed(schemas.PRICE_HISTORY) == today | {
+        ("late", 300),
+        *(("bitcoin", age) for age in range(336, 366)),
+    }
+    assert values(store.read(schemas.MARKET_OVERVIEW), "coin_count") == [3]
