@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,24 +30,36 @@ _BEYOND_ROUNDING = 1 + 4e-15
 def quality_report(
     raw_market: DataFrame, market: DataFrame, as_of: datetime, freshness: timedelta = FRESHNESS
 ) -> DataFrame:
-    """One row of fault counts and a verdict, from one scan of each layer.
+    """One row of fault counts and a verdict, from one scan of each layer."""
+    per_coin = market.groupBy("coin_id").agg(*_value_faults(), _is_missing(as_of, freshness))
+    return verdict_of(_repeats_by_key(raw_market), per_coin)
+
+
+def verdict_of(*counts: DataFrame) -> DataFrame:
+    """Add up frames that each hold some of the quality report's counts.
 
     Stale coins are reported but never fail the verdict: they are the feed's fault, not the load's.
     """
-    per_key = raw_market.groupBy(*schemas.MARKET_KEY).agg(
-        (F.count("*") > 1).cast("bigint").alias("duplicate_rows")
-    )
-    is_stale = F.max("snapshot_time") < moment(as_of - freshness)
-    per_coin = market.groupBy("coin_id").agg(
-        *_value_faults(), is_stale.cast("bigint").alias("missing_snapshots")
-    )
     failing = ("duplicate_rows", "null_prices", "negative_values")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in (*failing, "missing_snapshots")]
-    return (
-        per_key.unionByName(per_coin, allowMissingColumns=True)
-        .agg(*totals)
-        .withColumn("passed", F.greatest(*failing) == 0)
-    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return stacked.agg(*totals).withColumn("passed", F.greatest(*failing) == 0)
+
+
+def repeats_by_day(raw_market: DataFrame) -> DataFrame:
+    """Per ``day``: as ``duplicate_rows``, how many keys are stored more than once."""
+    per_day = _repeats_by_key(raw_market).groupBy(_day())
+    return per_day.agg(F.sum("duplicate_rows").alias("duplicate_rows"))
+
+
+def faults_by_day(market: DataFrame) -> DataFrame:
+    """The ``value_faults`` of each ``day``."""
+    return market.groupBy(_day()).agg(*_value_faults())
+
+
+def silence_by_coin(market: DataFrame, as_of: datetime) -> DataFrame:
+    """Per coin: as ``missing_snapshots``, 1 if it is stale and otherwise 0."""
+    return market.groupBy("coin_id").agg(_is_missing(as_of, FRESHNESS))
 
 
 def value_faults(market: DataFrame) -> DataFrame:
@@ -165,3 +178,18 @@ def _value_faults() -> list[Column]:
         F.count_if(F.isnull("price")).alias("null_prices"),
         F.count_if(is_negative).alias("negative_values"),
     ]
+
+
+def _repeats_by_key(raw_market: DataFrame) -> DataFrame:
+    is_repeated = (F.count("*") > 1).cast("bigint").alias("duplicate_rows")
+    return raw_market.groupBy(*schemas.MARKET_KEY).agg(is_repeated)
+
+
+def _is_missing(as_of: datetime, freshness: timedelta) -> Column:
+    is_stale = F.max("snapshot_time") < moment(as_of - freshness)
+    return is_stale.cast("bigint").alias("missing_snapshots")
+
+
+def _day() -> Column:
+    """A snapshot's day, which serves as a key and so is never null."""
+    return F.coalesce(F.to_date("snapshot_time"), F.lit(date.max)).alias("day")

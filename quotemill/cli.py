@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +42,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load the three flat batches into the raw and processed layers."""
     store, as_of = _store(spark, args), _as_of(args)
-    log = RunLog(store, args.run_id or str(uuid4()), as_of)
+    log = RunLog(store, args.run_id, as_of)
     _print_json(asdict(hourly.load_batches(store, read_batches(spark, args.input), log, as_of)))
 
 

@@ -6,18 +6,19 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.times import moment
-from quotemill.plans.writes import append_new
+from quotemill.plans.writes import append_new, upsert, with_ids
 from quotemill.session import cached
-from quotemill.sources.payloads import request_log
-from quotemill.sources.store import Change, Store
+from quotemill.sources.payloads import distinct_calls, polls_of
+from quotemill.sources.store import Change, Store, Table, periods_in
 
 logger = logging.getLogger(__name__)
 
@@ -29,21 +30,43 @@ class StageOutcome:
     rows_processed: int = 0
     rows_rejected: int = 0
     error: str | None = None
+    _spells: list[tuple[float, float]] = field(default_factory=list)
+
+    @contextmanager
+    def working(self) -> Iterator[None]:
+        """Count the time spent in a block, on any thread, towards this stage."""
+        began = time.monotonic()
+        try:
+            yield
+        finally:
+            self._spells.append((began, time.monotonic()))
+
+    @property
+    def seconds(self) -> float:
+        """For how long at least one of the stage's jobs was running."""
+        total = reached = 0.0
+        for began, ended in sorted(self._spells):
+            total += max(0.0, ended - max(began, reached))
+            reached = max(reached, ended)
+        return total
 
 
 class RunLog:
     """Writes the audit rows of one attempt at a run, numbered on from the stored attempts.
 
-    With ``once``, a stage is not logged again with a status that it already has. That keeps the
-    log of a replayed micro-batch free of repeats.
+    Without a ``run_id`` the run gets a new one, and the log need not be searched. With ``once``, a
+    stage is not logged again with a status that it already has. That keeps the log of a replayed
+    micro-batch free of repeats.
     """
 
-    def __init__(self, store: Store, run_id: str, as_of: datetime, once: bool = False):
+    def __init__(self, store: Store, run_id: str | None, as_of: datetime, once: bool = False):
         self._store = store
-        self._run_id = run_id
+        self.run_id = run_id or str(uuid4())
         self._as_of = as_of
         self._began = time.monotonic()
-        earlier = self.rows().groupBy("stage", "status").agg(F.max("attempt")).collect()
+        earlier = []
+        if run_id:
+            earlier = self.rows().groupBy("stage", "status").agg(F.max("attempt")).collect()
         self._skipped = {(stage, status) for stage, status, _ in earlier if once}
         self.attempt = 1 + max((attempt or 1 for _, _, attempt in earlier), default=0)
 
@@ -54,48 +77,72 @@ class RunLog:
 
     def rows(self) -> DataFrame:
         """The stored audit rows of all attempts at this run."""
-        return self._store.read(schemas.RUN_LOG).where(F.col("run_id") == self._run_id)
+        return self._store.read(schemas.RUN_LOG).where(F.col("run_id") == self.run_id)
 
     @contextmanager
-    def stage(self, name: str, fatal: bool = True) -> Iterator[StageOutcome]:
-        """Time a block and log its outcome. Its error is raised again only if ``fatal``."""
-        outcome = StageOutcome()
-        began = time.monotonic()
+    def stage(
+        self, name: str, fatal: bool = True, begun: StageOutcome | None = None
+    ) -> Iterator[StageOutcome]:
+        """Time a block and log its outcome. Its error is raised again only if ``fatal``.
+
+        ``begun`` is the outcome of a stage whose jobs were started ahead of the block.
+        """
+        outcome = begun or StageOutcome()
         try:
-            yield outcome
+            with outcome.working():
+                yield outcome
         except Exception as error:
-            logger.error("run %s: stage %s failed: %s", self._run_id, name, error)
-            outcome.error = f"{type(error).__name__}: {error}"
-            self._append(name, outcome, time.monotonic() - began)
+            logger.error("run %s: stage %s failed: %s", self.run_id, name, error)
+            outcome.error = describe(error)
+            self._append(name, outcome)
             if fatal:
                 raise
         else:
-            self._append(name, outcome, time.monotonic() - began)
+            self._append(name, outcome)
 
-    def _append(self, stage: str, outcome: StageOutcome, seconds: float) -> None:
+    def _append(self, stage: str, outcome: StageOutcome) -> None:
         status = "failed" if outcome.error else "success"
         if (stage, status) in self._skipped:
             return
-        values = {
-            "run_id": self._run_id,
-            "attempt": self.attempt,
-            "stage": stage,
-            "status": status,
-            "rows_processed": outcome.rows_processed,
-            "rows_rejected": outcome.rows_rejected,
-            "execution_time": seconds,
-            "error_message": outcome.error,
-        }
-        row = self._store.spark.range(0, 1, numPartitions=1).select(
-            *[F.lit(value).alias(name) for name, value in values.items()],
-            moment(self._as_of + timedelta(seconds=self.elapsed_seconds)).alias("run_time"),
+        table = self._store.table(schemas.RUN_LOG)
+        row = single_row(
+            table,
+            run_id=self.run_id,
+            attempt=self.attempt,
+            stage=stage,
+            status=status,
+            rows_processed=outcome.rows_processed,
+            rows_rejected=outcome.rows_rejected,
+            execution_time=outcome.seconds,
+            error_message=outcome.error,
+            run_time=self._as_of + timedelta(seconds=self.elapsed_seconds),
         )
-        entry = row.withColumn("id", F.xxhash64("run_id", "attempt", "stage"))
-        self._store.table(schemas.RUN_LOG).append(entry)
+        table.append(row.withColumn("id", F.xxhash64("run_id", "attempt", "stage")))
 
 
 def log_requests(store: Store, responses: DataFrame) -> Change:
-    """Append an entry for each poll in ``responses`` that the request log does not have yet."""
-    entries = request_log(responses).withColumn("id", F.xxhash64("api_name", "timestamp"))
-    with cached(entries):
-        return append_new(store.table(schemas.REQUEST_LOG), entries).commit()
+    """Log each poll in ``responses``, or correct its entry if part of it was delivered earlier.
+
+    The distinct calls are kept, so an entry is the same however its responses were split up.
+    """
+    log, stored = store.table(schemas.REQUEST_LOG), store.table(schemas.REQUEST_CALLS)
+    with cached(distinct_calls(responses)) as calls:
+        days = periods_in(calls, stored.spec)
+        append_new(stored, calls, days).commit()
+        polls = polls_of(stored.read(days).join(calls, ["api_name", "fetched_at"], "semi"))
+        return upsert(log, with_ids(log, polls), days).commit()
+
+
+def single_row(table: Table, **values: object) -> DataFrame:
+    """One row for ``table``; the columns that are not given are null."""
+    columns = []
+    for name, kind in table.spec.columns.items():
+        value = values.get(name)
+        literal = moment(value) if isinstance(value, datetime) else F.lit(value).cast(kind)
+        columns.append(literal.alias(name))
+    return table.spark.range(0, 1, numPartitions=1).select(*columns)
+
+
+def describe(error: Exception) -> str:
+    """How a log words an error."""
+    return f"{type(error).__name__}: {error}"

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import date, datetime
-from uuid import uuid4
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
-from quotemill.analytics.quality import quality_report
-from quotemill.feeds import FEEDS, MARKET, Feed
+from quotemill.feeds import FEEDS, Feed
 from quotemill.functions.times import as_utc, utc_now
 from quotemill.plans import audit, loading
 from quotemill.plans.audit import RunLog, StageOutcome
 from quotemill.plans.refresh import refresh_marts
+from quotemill.plans.verdicts import check_quality
 from quotemill.session import background_jobs
 from quotemill.sources.dataset import read_table
-from quotemill.sources.store import Change, Store, in_periods
-
-logger = logging.getLogger(__name__)
+from quotemill.sources.store import Change, Store
 
 
 @dataclass(frozen=True)
@@ -33,13 +30,11 @@ class LoadCounts:
         raw_rows: Rows appended to the raw layer, by feed name.
         processed_rows: Rows appended to the processed layer, by feed name.
         rejected_rows: Rows of all feeds that were set aside.
-        market_days: The days for which valid snapshots were delivered.
     """
 
     raw_rows: dict[str, int]
     processed_rows: dict[str, int]
     rejected_rows: int
-    market_days: list[date]
 
 
 @dataclass(frozen=True)
@@ -76,7 +71,7 @@ def hourly_run(
         Store(spark, store_dir, history_dir),
         read_table(spark, input_dir, schemas.API_RESPONSES),
         read_table(spark, input_dir, schemas.TRACKED_ASSETS),
-        run_id or str(uuid4()),
+        run_id,
         as_utc(as_of or utc_now()),
         incremental,
     )
@@ -86,7 +81,7 @@ def process_responses(
     store: Store,
     responses: DataFrame,
     watchlist: DataFrame,
-    run_id: str,
+    run_id: str | None,
     as_of: datetime,
     incremental: bool = True,
     log_once: bool = False,
@@ -94,8 +89,8 @@ def process_responses(
     """Log the requests, load all feeds, refresh the marts and check the result.
 
     A feed without a usable response simply loads nothing. A failed load raises. A failed refresh
-    is logged and the run goes on, and the quality verdict is advisory. An ``incremental`` run
-    refreshes and checks only the days that have changed.
+    is logged and the run goes on, and the stored quality verdict is advisory. Unless the run is
+    ``incremental``, the marts are recomputed even where nothing has changed.
     """
     store.create_missing(schemas.STORED_TABLES)
     log = RunLog(store, run_id, as_of, once=log_once)
@@ -106,13 +101,13 @@ def process_responses(
         whole.rows_processed = sum(loaded.processed_rows.values())
         whole.rows_rejected = loaded.rejected_rows
 
-        quality = start(_check_quality, store, as_of, loaded.market_days if incremental else None)
+        quality = start(check_quality, store, log.run_id, as_of)
         with log.stage(schemas.BUILD_ANALYTICS, fatal=False) as refresh:
             refresh_marts(store, as_of, incremental)
         whole.error = refresh.error
         requests.result()
     return RunSummary(
-        run_id, as_of, loaded, not refresh.error, quality.result(), log.elapsed_seconds
+        log.run_id, as_of, loaded, not refresh.error, quality.result(), log.elapsed_seconds
     )
 
 
@@ -124,19 +119,24 @@ def load_batches(
     All tables are written at the same time but committed in order, raw before processed. Appends
     that were committed before a failure stay.
     """
-    with loading.screened(batches, as_of) as checked, background_jobs(store.spark) as start:
-        raw = {b.feed: start(loading.stage_raw, store, b, as_of) for b in checked}
-        rejected = start(loading.stage_rejected, store, checked, as_of)
-        processed = {b.feed: start(loading.stage_processed, store, b) for b in checked}
+    processing = StageOutcome()
+
+    def stage_processed(batch: loading.ScreenedBatch) -> Change:
+        with processing.working():
+            return loading.stage_processed(store, batch)
 
+    with ExitStack() as resources:
         with log.stage(schemas.LOAD_RAW) as outcome:
-            rejected.result().commit()
+            checked = resources.enter_context(loading.screened(batches, as_of))
+            start = resources.enter_context(background_jobs(store.spark))
+            raw = {b.feed: start(loading.stage_raw, store, b, as_of) for b in checked}
+            processed = {b.feed: start(stage_processed, b) for b in checked}
+            loading.stage_rejected(store, checked, as_of).commit()
             raw_rows = _commit_in_order(raw, outcome)
-        with log.stage(schemas.LOAD_PROCESSED) as outcome:
-            outcome.rows_rejected = sum(batch.rejected_rows for batch in checked)
-            processed_rows = _commit_in_order(processed, outcome)
-    market_days = sorted(day for b in checked if b.feed is MARKET for day in b.periods)
-    return LoadCounts(raw_rows, processed_rows, outcome.rows_rejected, market_days)
+        with log.stage(schemas.LOAD_PROCESSED, begun=processing):
+            processing.rows_rejected = sum(batch.rejected_rows for batch in checked)
+            processed_rows = _commit_in_order(processed, processing)
+    return LoadCounts(raw_rows, processed_rows, processing.rows_rejected)
 
 
 def _commit_in_order(
@@ -147,20 +147,3 @@ def _commit_in_order(
         counts[feed.name] = write.result().commit().row_count
         outcome.rows_processed += counts[feed.name]
     return counts
-
-
-def _check_quality(store: Store, as_of: datetime, days: list[date] | None) -> dict[str, int | bool]:
-    """Check ``days``, or everything. Other days' newest snapshots tell which coins are stale."""
-    try:
-        raw = store.table(schemas.RAW_MARKET).read(days)
-        market = store.table(schemas.PROCESSED_MARKET).read(days)
-        if days is not None:
-            on_other_days = ~in_periods(schemas.PROCESSED_MARKET, days)
-            newest = store.read(schemas.NEWEST_SNAPSHOTS).where(on_other_days)
-            market = market.unionByName(newest, allowMissingColumns=True)
-        report = quality_report(raw, market, as_of).first().asDict()
-    except Exception:
-        logger.exception("the quality checks could not be run")
-        return {}
-    logger.log(logging.INFO if report["passed"] else logging.WARNING, "quality: %s", report)
-    return report

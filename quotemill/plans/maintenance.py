@@ -22,10 +22,11 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
 def expire_logs(store: Store, as_of: datetime, retention_days: int = LOG_RETENTION_DAYS) -> None:
-    """Remove the rows of both audit logs that are strictly older than the retention."""
+    """Remove the rows of the run and request logs that are strictly older than the retention."""
     cutoff = as_utc(as_of) - timedelta(days=retention_days)
+    logs = map(store.table, (*schemas.LOG_TABLES, schemas.REQUEST_CALLS))
     with background_jobs(store.spark) as start:
-        for job in [start(expire_rows, store.table(log), cutoff) for log in schemas.LOG_TABLES]:
+        for job in [start(expire_rows, log, cutoff) for log in logs]:
             job.result()
 
 

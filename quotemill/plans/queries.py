@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import datetime, timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +139,7 @@ def check_constraints(spark: SparkSession, data_dir: str, as_of: datetime = LOAD
 def log_run(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) -> DataFrame:
     """The audit rows that loading the three flat batches into both layers leaves."""
     store = scratch_store(spark, data_dir)
-    log = audit.RunLog(store, str(uuid4()), as_of)
+    log = audit.RunLog(store, None, as_of)
     hourly.load_batches(store, read_batches(spark, data_dir), log, as_of)
     return log.rows().select("stage", "status", "rows_processed", "rows_rejected")
 

@@ -257,6 +257,29 @@ REQUEST_LOG = TableSpec(
     time_column="timestamp",
     not_null=("status",),
     checks={"status": "IN ('success', 'failed')"},
+    labels=("id",),
+)
+# The responses behind the request log's entries, so that a late one can correct its poll.
+REQUEST_CALLS = TableSpec(
+    "api_request_calls",
+    {"api_name": TEXT, "fetched_at": TIME, "digest": TEXT, "duration": SECONDS, "usable": FLAG},
+    key=("api_name", "fetched_at", "digest"),
+    time_column="fetched_at",
+)
+# A run's quality report, or the error with which its check crashed.
+QUALITY_LOG = TableSpec(
+    "quality_log",
+    {
+        "run_id": TEXT,
+        "as_of": TIME,
+        "duplicate_rows": LONG,
+        "null_prices": LONG,
+        "negative_values": LONG,
+        "missing_snapshots": LONG,
+        "passed": FLAG,
+        "error_message": TEXT,
+    },
+    key=("run_id",),
 )
 
 # Marts: daily reporting tables. A refresh rewrites weeks of them, so their folders are coarser.
@@ -394,6 +417,10 @@ NEWEST_SNAPSHOTS = TableSpec(
     key=MARKET_KEY,
     stamp="updated_at",
 )
+DAILY_REPEATS = TableSpec("daily_repeats", {"day": DATE, "duplicate_rows": LONG}, key=("day",))
+DAILY_FAULTS = TableSpec(
+    "daily_faults", {"day": DATE, "null_prices": LONG, "negative_values": LONG}, key=("day",)
+)
 
 RAW_TABLES = (RAW_MARKET, RAW_CANDLES, RAW_SENTIMENT)
 PROCESSED_TABLES = (PROCESSED_MARKET, PROCESSED_CANDLES, PROCESSED_SENTIMENT)
@@ -408,4 +435,12 @@ MART_TABLES = (
     SENTIMENT_DAILY,
     RUN_HEALTH_DAILY,
 )
-STORED_TABLES = (*RAW_TABLES, REJECTED_ROWS, *PROCESSED_TABLES, *LOG_TABLES, *MART_TABLES)
+STORED_TABLES = (
+    *RAW_TABLES,
+    REJECTED_ROWS,
+    *PROCESSED_TABLES,
+    *LOG_TABLES,
+    REQUEST_CALLS,
+    QUALITY_LOG,
+    *MART_TABLES,
+)

@@ -237,31 +237,31 @@ def parse_tickers(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     return tracked.withColumn("usable", all_priced).where("usable").drop("usable")
 
 
-def request_log(responses: DataFrame) -> DataFrame:
-    """One audit entry per loaded feed and poll: its seconds, and whether any of it was usable.
+def distinct_calls(responses: DataFrame) -> DataFrame:
+    """The loaded feeds' responses with their seconds, and whether each was ``usable``.
 
-    A response that was captured twice counts once. Bodies are compared by digest, so that they
-    need not be shuffled.
+    A response that was captured twice counts once. Responses are compared by ``digest``, so that
+    their bodies need not be shuffled.
     """
+    content = F.struct("request_symbol", "status", "duration", F.sha2("body", 256).alias("body"))
     calls = union_all(
         api.decode(responses).select(
             "api_name",
             "fetched_at",
-            "request_symbol",
-            "status",
+            F.sha2(F.to_json(content), 256).alias("digest"),
             "duration",
-            F.sha2("body", 256).alias("digest"),
             F.isnotnull("items").alias("usable"),
         )
         for api in LOADED_APIS
     )
-    return (
-        calls.distinct()
-        .groupBy("api_name", F.col("fetched_at").alias("timestamp"))
-        .agg(
-            F.when(F.bool_or("usable"), "success").otherwise("failed").alias("status"),
-            F.sum("duration").alias("duration"),
-        )
+    return calls.distinct()
+
+
+def polls_of(calls: DataFrame) -> DataFrame:
+    """One audit entry per feed and poll: its seconds, and whether any of its calls was usable."""
+    return calls.groupBy("api_name", F.col("fetched_at").alias("timestamp")).agg(
+        F.when(F.bool_or("usable"), "success").otherwise("failed").alias("status"),
+        F.sum("duration").alias("duration"),
     )
 
 

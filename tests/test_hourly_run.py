@@ -1,12 +1,17 @@
 """The whole run on a few responses that are made up for the tests."""
 
 import json
+import time
 from dataclasses import replace
+from threading import Event
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.plans import hourly, loading, refresh, serving
+from quotemill.analytics.quality import quality_report
+from quotemill.feeds import MARKET
+from quotemill.plans import audit, hourly, loading, maintenance, refresh, serving, verdicts
 from tests.support import NOW, ago, frame, response, snapshot, values
 
 WATCHLIST = [{"coin_id": "bitcoin", "pair_symbol": "BTCUSDT"}]
@@ -126,15 +131,70 @@ def test_a_failed_mart_keeps_the_earlier_ones_and_the_run_goes_on(store, monkeyp
     ]
 
 
-def test_a_broken_quality_check_does_not_stop_the_run(store, monkeypatch):
-    monkeypatch.setattr(hourly, "quality_report", made_up_failure)
-    assert run(store, poll(0)).quality_passed is None
+def test_a_broken_quality_check_is_stored_and_does_not_stop_the_run(store, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(verdicts, "current_report", made_up_failure)
+        assert run(store, poll(0)).quality_passed is None
     assert set(logged(store, "status")) == {"success"}
-
-
-def test_an_incremental_run_checks_its_own_days_and_still_knows_stale_coins(spark, store):
-    old = [snapshot(coin_id="silent", snapshot_time=ago(days=9))]
-    store.table(schemas.RAW_MARKET).append(frame(spark, schemas.RAW_MARKET, old * 2))
-    store.table(schemas.PROCESSED_MARKET).append(frame(spark, schemas.PROCESSED_MARKET, old))
-    reports = [run(store, poll(hours), incremental=True).quality for hours in (1, 0)]
-    assert [(r["duplicate_rows"], r["missing_snapshots"]) for r in reports] == [(1, 1), (0, 1)]
+    crashed = ("run", NOW, *[None] * 5, "OSError: made-up failure")
+    assert values(store.read(schemas.QUALITY_LOG)) == [crashed]
+
+    verdicts.check_quality(store, "run", NOW)
+    assert values(store.read(schemas.QUALITY_LOG)) == [("run", NOW, 0, 0, 0, 0, True, None)]
+
+
+def test_every_verdict_covers_the_whole_tables(spark, store):
+    def append(spec, *rows):
+        store.table(spec).append(frame(spark, spec, rows))
+
+    old = snapshot(coin_id="silent", snapshot_time=ago(days=9))
+    append(schemas.RAW_MARKET, old, old, snapshot(coin_id="lost", snapshot_time=ago(days=20)))
+    append(schemas.PROCESSED_MARKET, old)
+    reports = [run(store, poll(1), "first").quality, run(store, poll(0)[1:], "no coins").quality]
+    assert [(r["duplicate_rows"], r["missing_snapshots"]) for r in reports] == [(1, 1), (1, 1)]
+
+    maintenance.replay_raw_market(store, NOW)
+    append(schemas.PROCESSED_MARKET, snapshot(snapshot_time=ago(days=30), volume=-1))
+    verdicts.check_quality(store, "repaired", NOW)
+    *earlier, (_, _, *repaired, _) = values(store.read(schemas.QUALITY_LOG))
+    whole = quality_report(*map(store.read, (schemas.RAW_MARKET, schemas.PROCESSED_MARKET)), NOW)
+    assert len(earlier) == 2 and repaired == list(whole.first()) == [1, 0, 1, 2, False]
+
+
+@pytest.mark.parametrize("deliveries", [[[0], [0, 1]], [[1], [0], [0], [2]]])
+def test_a_poll_is_logged_alike_however_its_responses_arrive(spark, store, deliveries):
+    bad = response("binance_klines", "{bad", duration="1")
+    good = response("binance_klines", "[]", duration="2")
+    for numbers in deliveries:
+        rows = [{**(bad, good, good)[number], "response_id": number} for number in numbers]
+        audit.log_requests(store, frame(spark, schemas.API_RESPONSES, rows))
+    assert values(store.read(schemas.REQUEST_LOG), "status", "duration") == [("success", 3)]
+
+
+def test_a_stage_is_charged_for_work_that_it_did_beside_an_earlier_one(spark, store, monkeypatch):
+    stage_raw, stage_processed, written = loading.stage_raw, loading.stage_processed, Event()
+
+    def slow_processed(*arguments):
+        time.sleep(1)
+        change = stage_processed(*arguments)
+        written.set()
+        return change
+
+    def even_slower_raw(*arguments):
+        assert written.wait(timeout=120)
+        return stage_raw(*arguments)
+
+    monkeypatch.setattr(loading, "stage_processed", slow_processed)
+    monkeypatch.setattr(loading, "stage_raw", even_slower_raw)
+    batches = {MARKET: frame(spark, MARKET.incoming, [snapshot()])}
+    hourly.load_batches(store, batches, audit.RunLog(store, None, NOW), NOW)
+    seconds = dict(logged(store, "stage", "execution_time"))
+    assert 1 < seconds["load_processed"] < seconds["load_raw"]
+
+
+def test_an_unreadable_batch_leaves_a_failed_row(spark, store):
+    batch = frame(spark, MARKET.incoming, [snapshot()]).repartition(1)
+    unreadable = batch.withColumn("price", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        hourly.load_batches(store, {MARKET: unreadable}, audit.RunLog(store, None, NOW), NOW)
+    assert logged(store, "stage", "status") == [("load_raw", "failed")]

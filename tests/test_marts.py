@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 
 from quotemill import schemas
-from quotemill.analytics import backfill, marts, quality, views
-from tests.support import NOW, TICK, ago, frame, reading, snapshot, stage_entry, values
+from quotemill.analytics import backfill, marts, quality, queries, views
+from tests.support import NOW, TICK, ago, frame, reading, snapshot, stage_entry, values, write_data_set
 
 
 def market(spark, *changes):
@@ -140,6 +140,15 @@ def test_quality_counts_keys_and_rows(spark):
     assert values(quality.quality_report(stored, stored, NOW)) == [(1, 1, 1, 0, False)]
 
 
+def test_null_prices_and_negative_values_are_counted_apart(spark, tmp_path):
+    faults = [{"price": None}] * 2 + [{"price": -1}, {"volume": -1}, {"market_cap": -1}]
+    rows = [snapshot(coin_id=str(n), **fault) for n, fault in enumerate(faults)]
+    data_dir = write_data_set(tmp_path, {schemas.PROCESSED_MARKET: rows})
+    assert values(queries.null_prices(spark, data_dir)) == [(2,)]
+    assert values(queries.negative_values(spark, data_dir)) == [(3,)]
+    assert values(queries.quality_report(spark, data_dir)) == [(0, 2, 3, 0, False)]
+
+
 def test_stale_coins_never_fail_the_quality_verdict(spark):
     limit = ago(hours=2)
     stored = market(
