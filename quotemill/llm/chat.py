@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.llm.corpus import splittable
 from quotemill.llm.workspace import Stash, keep, workspace
 
 # The ChatML layout of one turn, as a format for its role and its text.
@@ -66,7 +67,7 @@ def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
         .where("unnumbered > 0")
     )
     spread = F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("unnumbered") / turns_per_part))
-    unnumbered = turns.where("turn IS NULL").join(tails, "conv_id")
+    unnumbered = turns.where("turn IS NULL").join(splittable(tails), "conv_id")
     unnumbered = unnumbered.select(*turns.columns, F.coalesce("last_part", F.lit(0)) + spread)
     in_order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
     return (

@@ -47,6 +47,14 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to its rows, of which one key may hold many.
+
+    Adaptive execution splits a skewed join only if neither side is already laid out by the key.
+    """
+    return totals.hint("rebalance")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import flat_map, struct_udf
-from quotemill.llm.corpus import text_bytes, text_key, unused_name
+from quotemill.llm.corpus import splittable, text_bytes, text_key, unused_name
 from quotemill.llm.sequences import hashes_of, window_hashes
 from quotemill.llm.workspace import Stash, keep, workspace
 
@@ -65,7 +65,8 @@ def benchmark_overlap(
             .groupBy("text_key")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
-        overlap = probed.drop("probes").join(hit_words.join(item_ids, "text_key"), "text_key", "left")
+        hits = splittable(hit_words.join(item_ids, "text_key"))
+        overlap = probed.drop("probes").join(hits, "text_key", "left")
         or_empty = {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}
         return keep(overlap.withColumns(or_empty), "benchmark-overlap")
 
@@ -75,7 +76,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     name = unused_name(docs, "contaminated_key")
     overlap = benchmark_overlap(docs, benchmark, window_words).where(F.size("hit_words") > 0)
     contaminated = overlap.select(F.col("text_key").alias(name)).distinct()
-    return docs.join(contaminated, text_key() == F.col(name), "left_anti")
+    return docs.join(splittable(contaminated), text_key() == F.col(name), "left_anti")
 
 
 def _words(body: bytes) -> list[bytes]:
@@ -110,7 +111,8 @@ def _rarest_shingles(windows: DataFrame, docs: DataFrame, width: int, stash: Sta
 
     counts = flat_map(docs.select(text_bytes()), tokens_of, "token long").groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "token", "width", "offset")
-    rarest = shingles.join(counts, "token", "left").groupBy("words").agg(F.min(rarity).alias("best"))
+    counted = shingles.join(splittable(counts), "token", "left")
+    rarest = counted.groupBy("words").agg(F.min(rarity).alias("best"))
     return stash(rarest.select("words", "best.token", "best.width", "best.offset"))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.corpus import text_key
+from quotemill.llm.corpus import splittable, text_key
 from quotemill.llm.licence_templates import TEMPLATES
 
 # What separates paragraphs, lines and sentences.
@@ -73,7 +73,7 @@ def scan_licences(
     )
     return (
         docs.select("doc_id", text_key().alias("key"))
-        .join(matches, "key", "left")
+        .join(splittable(matches), "key", "left")
         .select("doc_id", F.coalesce(listed, F.array()).alias("matches"))
         .withColumn("best", F.get("matches", 0))
         .select("doc_id", "best.licence", "best.dice", "matches")

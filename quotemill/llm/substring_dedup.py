@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from quotemill.llm.batches import flat_map, struct_udf
-from quotemill.llm.corpus import distinct_texts, seniority, text_bytes, text_key, with_findings
+from quotemill.llm.corpus import (
+    distinct_texts,
+    seniority,
+    splittable,
+    text_bytes,
+    text_key,
+    with_findings,
+)
 from quotemill.llm.count_min import ITEMS_PER_SHARD, likely_repeated
 from quotemill.llm.sequences import SPANS_TYPE, hashes_of, merged_spans, outside, window_hashes
 from quotemill.llm.workspace import keep, workspace
@@ -81,7 +88,7 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
         .where("earliest < latest")
     )
     return (
-        windows.join(shared, "digest")
+        windows.join(splittable(shared), "digest")
         .where("first_id > earliest")
         .groupBy("text_id")
         .agg(F.collect_list("position").alias("starts"))
