@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.corpus import splittable
 from quotemill.llm.workspace import Stash
 
 
@@ -27,7 +28,7 @@ def _extent(links: DataFrame) -> tuple:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    return splittable(links.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

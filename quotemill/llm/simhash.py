@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from quotemill.llm.batches import struct_udf
 from quotemill.llm.components import component_roots
-from quotemill.llm.corpus import seniority, text_bytes, unused_name
+from quotemill.llm.corpus import seniority, splittable, text_bytes, unused_name
 from quotemill.llm.workspace import keep, workspace
 
 HASH_SEED = 42
@@ -45,6 +45,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
         raise ValueError("segment_bits must be 2, 4, 8 or 16")
     high, low = F.col("high"), F.col("low")
     near_half = max_distance // 2
+    # Fingerprints are tiny but each visits dozens of cells, so a scan would make too few tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprints = fingerprints.repartition(tasks, "fingerprint")
     highs = _cells_within(fingerprints, near_half, segment_bits).toDF("high", "cell")
     lows = _cells_within(fingerprints, max_distance - near_half, segment_bits).toDF("low", "cell")
 
@@ -72,7 +75,7 @@ def near_duplicate_groups(
     """
     members = _members(docs, shingle_words, max_distance)
     firsts = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return members.join(firsts, "root").select("doc_id", "fingerprint", "component_id")
+    return members.join(splittable(firsts), "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
