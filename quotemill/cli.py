@@ -23,9 +23,9 @@ from quotemill.plans.refresh import refresh_marts
 from quotemill.session import create_session
 from quotemill.sources.archive import archive_responses
 from quotemill.sources.database import configured_database
-from quotemill.sources.dataset import read_batches, read_table, stream_table
+from quotemill.sources.dataset import read_batches, read_table
 from quotemill.sources.store import Store
-from quotemill.streaming.ingest import start_ingest
+from quotemill.streaming.ingest import follow_landing
 from quotemill.streaming.live_tables import LIVE_TABLES
 
 Arguments = argparse.Namespace
@@ -48,12 +48,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Do a run for each batch of newly arrived response files."""
-    start_ingest(
-        stream_table(spark, args.input, schemas.API_RESPONSES),
-        lambda: read_table(spark, args.input, schemas.TRACKED_ASSETS),
-        _store(spark, args),
-        clock=lambda: _as_of(args),
-        every=args.every,
+    follow_landing(
+        spark, args.input, args.store, args.as_of, args.history, args.every, args.live
     ).awaitTermination()
 
 
@@ -140,6 +136,7 @@ _OPTIONS = {
     "--full": {"action": "store_true", "help": "recompute the marts even where nothing changed"},
     "--since": {"type": date.fromisoformat, "help": "first day to send (default: each lookback)"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
+    "--live": {"action": "store_true", "help": "let the live tables follow each load"},
     "--retention-days": {"type": int, "default": maintenance.LOG_RETENTION_DAYS},
     "--archive": {"required": True, "help": "folder of the archive"},
     "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
@@ -151,7 +148,7 @@ _ON_STORE = ("--store", "--history", "--as-of")
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     run: ("--input", *_ON_STORE, "--run-id", "--full"),
     load: ("--input", *_ON_STORE, "--run-id"),
-    stream: ("--input", *_ON_STORE, "--every"),
+    stream: ("--input", *_ON_STORE, "--every", "--live"),
     watch: ("table", "--input", "--store", "--every"),
     refresh: (*_ON_STORE, "--full"),
     publish: (*_ON_STORE, "--since"),

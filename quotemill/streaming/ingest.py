@@ -5,15 +5,38 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import utc_now
+from quotemill.functions.times import as_utc, utc_now
 from quotemill.plans.hourly import process_responses
+from quotemill.schemas import API_RESPONSES, TRACKED_ASSETS
+from quotemill.sources.dataset import read_table, stream_table
 from quotemill.sources.store import Store
+from quotemill.streaming.live_tables import update_live_tables
 from quotemill.streaming.runner import start_stream
 
 
+def follow_landing(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    as_of: datetime | None = None,
+    history_dir: str | None = None,
+    every: str | None = None,
+    live: bool = True,
+) -> StreamingQuery:
+    """Load the responses that land beside the watchlist in ``landing_dir``, and raise alerts."""
+    return start_ingest(
+        stream_table(spark, landing_dir, API_RESPONSES),
+        lambda: read_table(spark, landing_dir, TRACKED_ASSETS),
+        Store(spark, store_dir, history_dir),
+        clock=lambda: as_utc(as_of or utc_now()),
+        every=every,
+        live=live,
+    )
+
+
 def start_ingest(
     responses: DataFrame,
     read_watchlist: Callable[[], DataFrame],
@@ -21,15 +44,21 @@ def start_ingest(
     clock: Callable[[], datetime] = utc_now,
     every: str | None = None,
     name: str = "ingest",
+    live: bool = False,
 ) -> StreamingQuery:
     """Give each micro-batch an incremental run, logged as ``<name>-<batch number>``.
 
     Replaying a batch is harmless: loads skip stored keys, marts are recomputed, and its stages
     are logged only once. The watchlist is read anew for each batch, so edits need no restart.
+    With ``live``, the live tables catch up with the store first and then follow each load.
     """
+    if live:
+        update_live_tables(store)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         watchlist, run_id = read_watchlist(), f"{name}-{batch_id}"
-        process_responses(store, batch, watchlist, run_id, clock(), incremental=True, log_once=True)
+        process_responses(store, batch, watchlist, run_id, clock(), log_once=True)
+        if live:
+            update_live_tables(store)
 
     return start_stream(responses, store, name, on_batch, every)

@@ -1,54 +1,133 @@
-"""The tables that a stream keeps current: what each follows, how it starts and how it is read."""
+"""The live tables: what each follows, how it is kept current and how it is read.
+
+A live table follows either the files that arrive in a folder, or the store's own loads.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.schemas import PROCESSED_MARKET, RAW_MARKET, REQUEST_LOG, RUN_LOG, TableSpec
+from quotemill.operators.frames import union_all
+from quotemill.schemas import PRICE, PROCESSED_MARKET, RAW_MARKET, REQUEST_LOG, RUN_LOG, TableSpec
+from quotemill.session import background_jobs
 from quotemill.sources.dataset import stream_table
-from quotemill.sources.store import Store
+from quotemill.sources.store import Change, Store, Table
 from quotemill.streaming import market_alerts, operations_alerts, prices
+from quotemill.streaming.runner import checkpoint_of
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream over ``source`` and its stored result, which ``read`` presents as of some time."""
+    """A result that is kept current as its source grows.
+
+    Attributes:
+        source: The table that it follows.
+        table: Where it is stored.
+        start: Starts a stream that feeds it arriving rows of the source.
+        update: Stages it after some days of the store's own source table have been written to.
+        read: Presents it as of some time.
+        headline: SQL for a presented row's entity, time and main figure.
+    """
 
     source: TableSpec
+    table: TableSpec
     start: Callable[[DataFrame, Store, str | None], StreamingQuery]
+    update: Callable[[Store, Table, list[date] | None], Change]
     read: Callable[[Store, datetime], DataFrame]
+    headline: tuple[str, str, str]
 
     def follow(self, data_dir: str, store: Store, every: str | None = None) -> StreamingQuery:
         """Start, or resume, the stream on the files that arrive in a data set."""
         return self.start(stream_table(store.spark, data_dir, self.source), store, every)
 
+    def catch_up(self, store: Store) -> None:
+        """Take in what has been committed to the store's source table, by whichever job.
+
+        The source's version is committed together with the result, so a stop loses nothing.
+        """
+        if checkpoint_of(store, self.table.name).exists():
+            raise RuntimeError(f"{self.table.name} already follows a folder of arriving files")
+        source = store.table(self.source)
+        days = store.table(self.table).pending(source)
+        if days != []:
+            self.update(store, source, days).commit(progress=source.version.number)
+
 
 LIVE_TABLES = {
     "daily_prices": LiveTable(
-        PROCESSED_MARKET, prices.start_daily_prices, lambda store, _: prices.daily_prices(store)
+        PROCESSED_MARKET,
+        prices.PRICE_BARS,
+        prices.start_daily_prices,
+        prices.update_daily_prices,
+        lambda store, _: prices.daily_prices(store),
+        ("coin_id", "snapshot_date", "close_price"),
     ),
     "latest_quotes": LiveTable(
-        RAW_MARKET, prices.start_latest_quotes, lambda store, _: store.read(prices.LATEST_QUOTES)
+        RAW_MARKET,
+        prices.LATEST_QUOTES,
+        prices.start_latest_quotes,
+        prices.update_latest_quotes,
+        lambda store, _: store.read(prices.LATEST_QUOTES),
+        ("coin_id", "snapshot_time", "price"),
     ),
     "spike_episodes": LiveTable(
         PROCESSED_MARKET,
+        market_alerts.SPIKE_EPISODES,
         market_alerts.start_spike_episodes,
+        market_alerts.update_spike_episodes,
         lambda store, _: store.read(market_alerts.SPIKE_EPISODES),
+        ("coin_id", "started_at", "spikes"),
     ),
     "stale_alerts": LiveTable(
-        RAW_MARKET, market_alerts.start_stale_alerts, market_alerts.stale_alerts
+        RAW_MARKET,
+        market_alerts.SILENCES,
+        market_alerts.start_stale_alerts,
+        market_alerts.update_stale_alerts,
+        market_alerts.stale_alerts,
+        ("coin_id", "silent_since", "int(resumed_at IS NULL)"),
     ),
     "api_alerts": LiveTable(
         REQUEST_LOG,
+        operations_alerts.API_PERIODS,
         operations_alerts.start_api_alerts,
+        operations_alerts.update_api_alerts,
         lambda store, _: store.read(operations_alerts.API_PERIODS),
+        ("api_name", "period_start", "failed_calls"),
     ),
     "unfinished_runs": LiveTable(
-        RUN_LOG, operations_alerts.start_unfinished_runs, operations_alerts.unfinished_runs
+        RUN_LOG,
+        operations_alerts.RUN_EVENTS,
+        operations_alerts.start_unfinished_runs,
+        operations_alerts.update_unfinished_runs,
+        operations_alerts.unfinished_runs,
+        ("run_id", "raw_loaded_at", "NULL"),
     ),
 }
+
+
+def update_live_tables(store: Store) -> None:
+    """Bring all live tables up to date with the store's own tables."""
+    with background_jobs(store.spark) as start:
+        for job in [start(live.catch_up, store) for live in LIVE_TABLES.values()]:
+            job.result()
+
+
+def headlines(store: Store, as_of: datetime) -> DataFrame:
+    """The rows of all live tables as one list, each under the name of its table's stream."""
+
+    def listed(name: str, live: LiveTable) -> DataFrame:
+        entity, time, reading = map(F.expr, live.headline)
+        return live.read(store, as_of).select(
+            F.lit(f"stream_{name}").alias("live_table"),
+            entity.alias("entity"),
+            time.cast("timestamp_ntz").alias("event_time"),
+            reading.cast(PRICE).alias("reading"),
+        )
+
+    return union_all(listed(name, live) for name, live in LIVE_TABLES.items())

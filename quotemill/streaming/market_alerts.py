@@ -8,6 +8,7 @@ by their end, which leaves the rest of the history unread.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from quotemill.feeds import PRICE_SPIKE_THRESHOLD
 from quotemill.functions.times import moment
 from quotemill.operators.runs import merge_intervals
 from quotemill.operators.validation import is_spike
-from quotemill.schemas import LONG, PERCENT, TEXT, TIME, TableSpec
-from quotemill.sources.store import Change, Store, Table
+from quotemill.plans.writes import append_new
+from quotemill.schemas import LONG, MARKET_KEY, PERCENT, TEXT, TIME, TableSpec
+from quotemill.sources.store import Change, Store, Table, period_of
 from quotemill.streaming.runner import maintain_table
 
 # Spikes at most this far apart belong to one episode.
@@ -38,6 +40,20 @@ SPIKE_EPISODES = TableSpec(
     time_column="last_spike_at",
     period="month",
 )
+# The spikes of a store's own market table, with the version of it in which each was first seen.
+SEEN_SPIKES = TableSpec(
+    "alert_seen_spikes",
+    {
+        "coin_id": TEXT,
+        "snapshot_time": TIME,
+        "source": TEXT,
+        "price_change_24h": PERCENT,
+        "revision": LONG,
+    },
+    key=MARKET_KEY,
+    time_column="snapshot_time",
+    period="month",
+)
 # A row is a spell of regular snapshots and the silence after it, which is open for a coin's last.
 SILENCES = TableSpec(
     "alert_silences",
@@ -55,22 +71,8 @@ def start_spike_episodes(
     gap: timedelta = EPISODE_GAP,
 ) -> StreamingQuery:
     """Bundle each coin's spike warnings into episodes, so that one move gives one alert."""
-
-    def bundle(episodes: DataFrame) -> DataFrame:
-        measures = {"spikes": F.sum, "peak_abs_change": F.max}
-        return merge_intervals(episodes, ["coin_id"], "started_at", "last_spike_at", gap, measures)
-
-    def merge(table: Table, episodes: DataFrame) -> Change:
-        periods = _reachable_periods(table, episodes, "started_at", gap)
-        return table.stage(bundle(table.read(periods).unionByName(episodes)), replacing=periods)
-
-    spikes = market.where(is_spike(F.col("price_change_24h"), threshold)).select(
-        "coin_id",
-        F.col("snapshot_time").alias("started_at"),
-        F.col("snapshot_time").alias("last_spike_at"),
-        F.lit(1).alias("spikes"),
-        F.abs("price_change_24h").alias("peak_abs_change"),
-    )
+    spikes = _as_episodes(market.where(is_spike(F.col("price_change_24h"), threshold)))
+    merge, bundle = partial(_merge_episodes, gap=gap), partial(_bundle_episodes, gap=gap)
     return maintain_table(spikes, store, SPIKE_EPISODES, merge, bundle, every)
 
 
@@ -78,24 +80,23 @@ def start_stale_alerts(
     market: DataFrame, store: Store, every: str | None = None, freshness: timedelta = FRESHNESS
 ) -> StreamingQuery:
     """Track the periods in which a coin had no snapshot for longer than ``freshness``."""
+    merge, bundle = partial(_merge_spells, gap=freshness), partial(_bundle_spells, gap=freshness)
+    return maintain_table(_as_spells(market), store, SILENCES, merge, bundle, every)
 
-    def bundle(spells: DataFrame) -> DataFrame:
-        return merge_intervals(spells, ["coin_id"], "active_since", "silent_since", freshness)
 
-    def merge(table: Table, spells: DataFrame) -> Change:
-        periods = _reachable_periods(table, spells, "active_since", freshness)
-        merged = bundle(table.read(periods).drop("resumed_at").unionByName(spells))
-        next_spell = F.lead("active_since").over(
-            Window.partitionBy("coin_id").orderBy("active_since")
-        )
-        return table.stage(merged.withColumn("resumed_at", next_spell), replacing=periods)
+def update_spike_episodes(store: Store, market: Table, days: list[date] | None) -> Change:
+    """Stage the episodes with the spikes of a stored table's ``days`` that they do not count yet."""
+    episodes, seen = store.table(SPIKE_EPISODES), store.table(SEEN_SPIKES)
+    periods = days and {period_of(SEEN_SPIKES, day) for day in days}
+    spikes = market.read(days).where(is_spike(F.col("price_change_24h")))
+    append_new(seen, spikes.withColumn("revision", F.lit(market.version.number)), periods).commit()
+    uncounted = seen.read(periods).where(F.col("revision") > episodes.version.progress)
+    return _merge_episodes(episodes, _as_episodes(uncounted), EPISODE_GAP)
 
-    sightings = market.select(
-        "coin_id",
-        F.col("snapshot_time").alias("active_since"),
-        F.col("snapshot_time").alias("silent_since"),
-    )
-    return maintain_table(sightings, store, SILENCES, merge, bundle, every)
+
+def update_stale_alerts(store: Store, market: Table, days: list[date] | None) -> Change:
+    """Stage the silences after a stored table's ``days``; seeing a row again changes nothing."""
+    return _merge_spells(store.table(SILENCES), _as_spells(market.read(days)), FRESHNESS)
 
 
 def stale_alerts(store: Store, as_of: datetime, freshness: timedelta = FRESHNESS) -> DataFrame:
@@ -104,6 +105,43 @@ def stale_alerts(store: Store, as_of: datetime, freshness: timedelta = FRESHNESS
     return store.read(SILENCES).where(F.isnotnull("resumed_at") | is_overdue).drop("active_since")
 
 
+def _as_episodes(spikes: DataFrame) -> DataFrame:
+    return spikes.select(
+        "coin_id",
+        F.col("snapshot_time").alias("started_at"),
+        F.col("snapshot_time").alias("last_spike_at"),
+        F.lit(1).alias("spikes"),
+        F.abs("price_change_24h").alias("peak_abs_change"),
+    )
+
+
+def _bundle_episodes(episodes: DataFrame, gap: timedelta) -> DataFrame:
+    measures = {"spikes": F.sum, "peak_abs_change": F.max}
+    return merge_intervals(episodes, ["coin_id"], "started_at", "last_spike_at", gap, measures)
+
+
+def _merge_episodes(table: Table, episodes: DataFrame, gap: timedelta) -> Change:
+    periods = _reachable_periods(table, episodes, "started_at", gap)
+    merged = _bundle_episodes(table.read(periods).unionByName(episodes), gap)
+    return table.stage(merged, replacing=periods)
+
+
+def _as_spells(market: DataFrame) -> DataFrame:
+    time = F.col("snapshot_time")
+    return market.select("coin_id", time.alias("active_since"), time.alias("silent_since"))
+
+
+def _bundle_spells(spells: DataFrame, gap: timedelta) -> DataFrame:
+    return merge_intervals(spells, ["coin_id"], "active_since", "silent_since", gap)
+
+
+def _merge_spells(table: Table, spells: DataFrame, gap: timedelta) -> Change:
+    periods = _reachable_periods(table, spells, "active_since", gap)
+    merged = _bundle_spells(table.read(periods).drop("resumed_at").unionByName(spells), gap)
+    next_spell = F.lead("active_since").over(Window.partitionBy("coin_id").orderBy("active_since"))
+    return table.stage(merged.withColumn("resumed_at", next_spell), replacing=periods)
+
+
 def _reachable_periods(table: Table, arrived: DataFrame, start: str, gap: timedelta) -> list[date]:
     """The stored periods with intervals that the arrived ones could touch."""
     oldest = None if table.is_blank else arrived.agg(F.min(start)).first()[0]

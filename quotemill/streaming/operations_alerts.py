@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from quotemill.analytics.marts import count_status
 from quotemill.functions.times import HOUR, hour_start, moment
 from quotemill.plans.writes import upsert
 from quotemill.schemas import FLAG, LOAD_RAW, LONG, SECONDS, TEXT, TIME, WHOLE_RUN, TableSpec
-from quotemill.sources.store import Change, Store, Table, periods_in
+from quotemill.sources.store import Change, Store, Table, period_of, periods_in
 from quotemill.streaming.runner import maintain_table
 
 # A period raises an alert when at least this many calls, and most of its calls, failed.
@@ -46,29 +46,31 @@ def start_api_alerts(
     request_log: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep each feed's calls, failures and worst latency for an hour that slides by 15 minutes."""
-    calls, failures = F.count("*"), count_status("failed")
-    periods = (
-        request_log.groupBy("api_name", F.window("timestamp", "1 hour", "15 minutes"))
-        .agg(
-            calls.alias("calls"),
-            failures.alias("failed_calls"),
-            F.max("duration").alias("max_duration"),
-            ((failures >= MIN_FAILED_CALLS) & (2 * failures > calls)).alias("alert"),
-        )
-        .withColumn("period_start", F.col("window.start"))
-    )
-    return maintain_table(periods, store, API_PERIODS, upsert, every=every)
+    return maintain_table(_sliding_hours(request_log), store, API_PERIODS, upsert, every=every)
 
 
 def start_unfinished_runs(
     run_log: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Track the load attempts whose run did not succeed within the hour."""
-    is_finish = (F.col("stage") == WHOLE_RUN) & (F.col("status") == "success")
-    events = run_log.where((F.col("stage") == LOAD_RAW) | is_finish).select(
-        "run_id", "run_time", is_finish.alias("is_finish")
-    )
-    return maintain_table(events, store, RUN_EVENTS, _merge_run_events, every=every)
+    return maintain_table(_run_events(run_log), store, RUN_EVENTS, _merge_run_events, every=every)
+
+
+def update_api_alerts(store: Store, request_log: Table, days: list[date] | None) -> Change:
+    """Stage the periods that overlap a stored log's ``days`` anew, since entries get corrected."""
+    table = store.table(API_PERIODS)
+    if days is None:
+        return table.stage(_sliding_hours(request_log.read()))
+    around = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
+    start = F.col("period_start")
+    overlaps = F.to_date(start).isin(days) | F.to_date(start + F.lit(HOUR)).isin(days)
+    periods = _sliding_hours(request_log.read(around)).where(overlaps)
+    return upsert(table, periods, {period_of(API_PERIODS, day) for day in around})
+
+
+def update_unfinished_runs(store: Store, run_log: Table, days: list[date] | None) -> Change:
+    """Stage the attempts after a stored log's ``days``; seeing a row again changes nothing."""
+    return _merge_run_events(store.table(RUN_EVENTS), _run_events(run_log.read(days)))
 
 
 def unfinished_runs(store: Store, as_of: datetime) -> DataFrame:
@@ -81,6 +83,27 @@ def unfinished_runs(store: Store, as_of: datetime) -> DataFrame:
     )
 
 
+def _sliding_hours(request_log: DataFrame) -> DataFrame:
+    calls, failures = F.count("*"), count_status("failed")
+    return (
+        request_log.groupBy("api_name", F.window("timestamp", "1 hour", "15 minutes"))
+        .agg(
+            calls.alias("calls"),
+            failures.alias("failed_calls"),
+            F.max("duration").alias("max_duration"),
+            ((failures >= MIN_FAILED_CALLS) & (2 * failures > calls)).alias("alert"),
+        )
+        .withColumn("period_start", F.col("window.start"))
+    )
+
+
+def _run_events(run_log: DataFrame) -> DataFrame:
+    is_finish = (F.col("stage") == WHOLE_RUN) & (F.col("status") == "success")
+    return run_log.where((F.col("stage") == LOAD_RAW) | is_finish).select(
+        "run_id", "run_time", is_finish.alias("is_finish")
+    )
+
+
 def _merge_run_events(table: Table, arrived: DataFrame) -> Change:
     time = F.col("run_time")
     within_reach = F.explode(F.array(time - F.lit(HOUR), time + F.lit(HOUR))).alias("run_time")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from quotemill.analytics.snapshots import has_sound_amounts, snapshot_date
 from quotemill.functions.ratios import rounded_quotient
+from quotemill.operators.frames import last_per_key
 from quotemill.plans.writes import upsert
 from quotemill.schemas import (
     COIN_DAY,
@@ -22,7 +25,7 @@ from quotemill.schemas import (
     TIME,
     TableSpec,
 )
-from quotemill.sources.store import Change, Store, Table, periods_in
+from quotemill.sources.store import Change, Store, Table, period_of, periods_in
 from quotemill.streaming.runner import maintain_table
 
 _QUOTE = StructType().add("snapshot_time", TIME).add("source", TEXT).add("price", PRICE)
@@ -86,15 +89,37 @@ def start_latest_quotes(
     raw_market: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep each coin's newest sound quote. Among repeats of a snapshot, the lowest id wins."""
+    return maintain_table(_newest_quotes(raw_market), store, LATEST_QUOTES, upsert, every=every)
+
+
+def update_daily_prices(store: Store, market: Table, days: list[date] | None) -> Change:
+    """Stage the bars of a stored table's ``days`` anew; ``None`` stands for all."""
+    table = store.table(PRICE_BARS)
+    periods = days and {period_of(PRICE_BARS, day) for day in days}
+    return upsert(table, _bars_of(market.read(days)), periods)
+
+
+def update_latest_quotes(store: Store, raw_market: Table, days: list[date] | None) -> Change:
+    """Stage the board with the quotes of a stored table's ``days``; ``None`` stands for all.
+
+    A day is read whole, so it settles the order among its own repeats better than the board does.
+    """
+    table = store.table(LATEST_QUOTES)
+    arrived = _newest_quotes(raw_market.read(days))
+    quotes = arrived.unionByName(table.read(), allowMissingColumns=True)
+    board = last_per_key(quotes, ["coin_id"], [*SNAPSHOT_ORDER, "precedence"])
+    return table.stage(board, replacing=table.periods())
+
+
+def _newest_quotes(raw_market: DataFrame) -> DataFrame:
     shown = [name for name in LATEST_QUOTES.columns if name not in ("coin_id", *SNAPSHOT_ORDER)]
     newest = F.max(F.struct(*SNAPSHOT_ORDER, F.bitwise_not("id").alias("precedence"), *shown))
-    quotes = (
+    return (
         raw_market.where(has_sound_amounts())
         .groupBy("coin_id")
         .agg(newest.alias("quote"))
         .select("coin_id", "quote.*")
     )
-    return maintain_table(quotes, store, LATEST_QUOTES, upsert, every=every)
 
 
 def _bars_of(market: DataFrame) -> DataFrame:

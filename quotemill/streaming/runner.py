@@ -14,9 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.schemas import TableSpec
 from quotemill.session import cached
+from quotemill.sources.files import Location
 from quotemill.sources.store import Change, Store, Table
 
 
+def checkpoint_of(store: Store, name: str) -> Location:
+    """Where the stream of that name keeps its progress."""
+    return store.folder / f"streams/{name}"
+
+
 def start_stream(
     rows: DataFrame,
     store: Store,
@@ -33,7 +39,7 @@ def start_stream(
     return (
         rows.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.folder}/streams/{name}")
+        .option("checkpointLocation", str(checkpoint_of(store, name)))
         .trigger(**trigger)
         .start()
     )
@@ -51,6 +57,8 @@ def maintain_table(
 
     The batch's number is committed together with its rows, so a replayed batch is recognized.
     """
+    if store.table(spec).version.progress >= 0 and not checkpoint_of(store, spec.name).exists():
+        raise RuntimeError(f"{spec.name} follows the store's own loads, or lost its checkpoint")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = store.table(spec)

@@ -10,9 +10,9 @@ from quotemill.feeds import FEEDS
 from quotemill.plans import loading
 from quotemill.sources.dataset import stream_table
 from quotemill.sources.store import Store
-from quotemill.streaming import market_alerts, operations_alerts, queries
+from quotemill.streaming import ingest, market_alerts, operations_alerts, queries
 from quotemill.streaming.ingest import start_ingest
-from quotemill.streaming.live_tables import LIVE_TABLES
+from quotemill.streaming.live_tables import LIVE_TABLES, headlines
 from tests.awkward_data import awkward_tables
 from tests.support import (
     NOW,
@@ -25,6 +25,7 @@ from tests.support import (
     values,
     write_data_set,
 )
+from tests.test_hourly_run import WATCHLIST, poll
 
 
 class Landing:
@@ -66,6 +67,52 @@ def test_shuffled_arrivals_with_a_crash(spark, store, tmp_path, name):
     assert_matches_sql(table.read(store, NOW), query, write_data_set(tmp_path, {spec: rows}))
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_following_the_stores_own_appends(spark, tmp_path, name):
+    live, query = LIVE_TABLES[name], getattr(queries, f"stream_{name}")
+    spec = live.source
+    rows = [{"id": n, **row} for n, row in enumerate(awkward_tables(seed=2)[spec])]
+    random.Random(0).shuffle(rows)
+    (tmp_path / "history").mkdir()
+    history = write_data_set(tmp_path / "history", {spec: rows[0::3]})
+    store = Store(spark, str(tmp_path / "store"), history)
+
+    live.catch_up(store)
+    for appended in (rows[1::3], rows[2::3]):
+        store.table(spec).append(frame(spark, spec, appended))
+    for _ in range(2):
+        live.catch_up(store)
+    assert_matches_sql(live.read(store, NOW), query, write_data_set(tmp_path, {spec: rows}))
+    with pytest.raises(RuntimeError, match="own loads"):
+        live.follow(history, store)
+
+
+def test_landed_responses_become_alerts_across_a_stop_after_the_load(spark, tmp_path, monkeypatch):
+    landing, store = Landing(spark, tmp_path, schemas.API_RESPONSES), str(tmp_path / "store")
+    watchlist = arrow_table(schemas.TRACKED_ASSETS, WATCHLIST)
+    pq.write_table(watchlist, tmp_path / "landing" / "tracked_assets.parquet")
+
+    def drain():
+        ingest.follow_landing(spark, str(tmp_path / "landing"), store, NOW).awaitTermination()
+
+    def stop_once_loaded(store):
+        if not store.read(schemas.PROCESSED_MARKET).isEmpty():
+            raise OSError("made-up stop")
+
+    landing.deliver(poll(5, change=60) + poll(4, change=70) + poll(0))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(ingest, "update_live_tables", stop_once_loaded)
+        drain()
+    drain()
+
+    assert values(headlines(Store(spark, store), NOW).where("entity = 'bitcoin'")) == [
+        ("stream_daily_prices", "bitcoin", NOW.replace(hour=0, minute=0), 100),
+        ("stream_latest_quotes", "bitcoin", NOW, 100),
+        ("stream_spike_episodes", "bitcoin", ago(hours=5), 2),
+        ("stream_stale_alerts", "bitcoin", ago(hours=4), 0),
+    ]
+
+
 def test_late_rows_split_shorten_and_withdraw_old_silences(spark, store, tmp_path):
     landing = Landing(spark, tmp_path, schemas.RAW_MARKET)
 
