@@ -51,3 +51,38 @@ def run_outcomes(run_log: DataFrame) -> DataFrame:
         F.sum(loaded).alias("rows_loaded"),
         outcome.alias("outcome"),
     )
+
+
+def failure_causes(run_log: DataFrame) -> DataFrame:
+    """Per stage and cause: its failures, the runs they hit, and those that no retry has mended.
+
+    A cause is the first line of an error message with ``#`` for each run of digits, so that ids and
+    timings do not tell equal errors apart. A row that was logged twice counts once.
+    """
+    first_line = F.substring_index(F.coalesce("error_message", F.lit("")), "\n", 1)
+    failures = (
+        run_log.where(F.col("status") == "failed")
+        .withColumn("cause", F.regexp_replace(first_line, "[0-9]+", "#"))
+        .withColumn("error_message", F.sha2("error_message", 256))
+        .drop("id")
+        .distinct()
+    )
+    successes = (
+        run_log.where(F.col("status") == "success")
+        .groupBy("run_id", "stage")
+        .agg(F.max("run_time").alias("last_success"))
+        # Spark splits a run with very many failures only if this side is shuffled anew.
+        .hint("rebalance")
+    )
+    is_mended = (F.col("last_success") > F.col("run_time")).eqNullSafe(True)
+    return (
+        failures.join(successes, ["run_id", "stage"], "left")
+        .groupBy("stage", "cause")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("run_id").alias("runs"),
+            F.count_if(~is_mended).alias("unresolved"),
+            F.min("run_time").alias("first_seen"),
+            F.max("run_time").alias("last_seen"),
+        )
+    )

@@ -232,6 +232,11 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.run_outcomes(_run_log(spark, data_dir))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring reasons for which stages fail."""
+    return operations.failure_causes(_run_log(spark, data_dir))
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail latency per feed."""
     return sketches.latency_quantiles(_request_log(spark, data_dir))
