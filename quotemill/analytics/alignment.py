@@ -24,13 +24,13 @@ _LISTING = ["coin_id", "trend_date"]
 
 def hourly_price_grid(market: DataFrame, fresh_hours: int = 2) -> DataFrame:
     """Each coin's last price at every full hour, as long as it is at most ``fresh_hours`` old."""
-    time = F.col("snapshot_time")
-    first_offset = (time > F.col("hour")).cast("int")
-    last = last_snapshot("price")
+    time, last = F.col("snapshot_time"), F.max("last")
     return (
         market.withColumn("hour", hour_start(time))
+        .groupBy("coin_id", "hour", (time > F.col("hour")).cast("int").alias("first_offset"))
+        .agg(last_snapshot("price").alias("last"))
         .withColumn("offset", F.explode(F.lit(list(range(fresh_hours + 1)))))
-        .where(F.col("offset") >= first_offset)
+        .where(F.col("offset") >= F.col("first_offset"))
         .groupBy("coin_id", F.timestamp_add("HOUR", "offset", "hour").alias("grid_time"))
         .agg(last["price"].alias("price"), last["snapshot_time"].alias("snapshot_time"))
     )
@@ -62,7 +62,7 @@ def trending_follow_through(trending: DataFrame, market: DataFrame) -> DataFrame
     """Per coin and day on a trending list: its price when first listed, and 24 hours on.
 
     Only the snapshots around the listed days are joined. Everything earlier is first reduced to
-    each coin's last price.
+    each listed coin's last price.
     """
     listings = (
         trending.where(F.isnotnull("coin_id"))
@@ -77,6 +77,7 @@ def trending_follow_through(trending: DataFrame, market: DataFrame) -> DataFrame
     first_day, last_day = (F.lit(day).cast("timestamp_ntz") for day in span)
 
     time = F.col("snapshot_time")
+    market = market.join(listings, "coin_id", "semi")
     nearby = market.where((time >= first_day) & (time < last_day + F.lit(2 * _DAY)))
     return (
         _with_overnight_quote(listings, market.where(time < last_day), F.to_date(first_day))

@@ -1,4 +1,7 @@
-"""The five reporting views for SQL clients. They are computed when queried, not stored."""
+"""The five reporting views for SQL clients.
+
+They are computed when queried, except that the market ranking reduces its input when it is built.
+"""
 
 from __future__ import annotations
 

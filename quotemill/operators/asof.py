@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import HOUR, hour_start
@@ -17,30 +17,30 @@ def join_last_hour(
 ) -> DataFrame:
     """Give each left row the latest right row of its key that is not later and not an hour old.
 
-    Left rows without one get nulls. Both sides are sorted together within a key and clock hour,
-    so a busy key is spread over its hours and rows are never paired up.
+    Left rows without one get nulls. The right side should have few rows per key and hour, as hourly
+    candles do. Those are offered as one array in an equi-join, which adaptive execution can split
+    however many left rows share an hour.
     """
-    since = F.col(right_time)
+    since, time = F.col(right_time), F.col(left_time)
     hours_covered = F.array_distinct(
         F.array(hour_start(since), hour_start(since + F.lit(_ALMOST_AN_HOUR)))
     )
-    offers = right.select(
-        key,
-        since.alias(left_time),
-        F.explode(hours_covered).alias("_hour"),
-        F.struct(*[name for name in right.columns if name != key]).alias("_offer"),
+    offered = [name for name in right.columns if name != key]
+    offer = F.struct(since.alias("since"), F.struct(*offered).alias("row"))
+    offers = (
+        right.withColumn("_hour", F.explode(hours_covered))
+        .groupBy(key, "_hour")
+        .agg(F.collect_list(offer).alias("_offers"))
+        # A side that is still laid out by the join key would keep the join from being split.
+        .hint("rebalance")
     )
-    so_far = (
-        Window.partitionBy(key, "_hour")
-        .orderBy(left_time, F.isnull("_offer"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    is_fresh = F.col("_match")[right_time] > F.col(left_time) - F.lit(HOUR)
+
+    def is_current(candidate: Column) -> Column:
+        return time.between(candidate["since"], candidate["since"] + F.lit(_ALMOST_AN_HOUR))
+
     return (
-        left.withColumn("_hour", hour_start(F.col(left_time)))
-        .unionByName(offers, allowMissingColumns=True)
-        .withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))
-        .where(F.isnull("_offer"))
-        .withColumn("_match", F.when(is_fresh, F.col("_match")))
+        left.withColumn("_hour", hour_start(time))
+        .join(offers, [key, "_hour"], "left")
+        .withColumn("_match", F.array_max(F.filter("_offers", is_current))["row"])
         .select(*left.columns, "_match.*")
     )

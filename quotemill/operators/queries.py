@@ -58,11 +58,10 @@ def clean_sentiment(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_T
 
 
 def _verdicts(batch: DataFrame, feed: Feed) -> DataFrame:
-    result = validation.validate(batch, feed)
-    both = result.valid.unionByName(result.rejected, allowMissingColumns=True)
-    return both.select(
+    judged, _ = validation.judge(batch, feed)
+    return judged.select(
         "row_id",
-        F.isnull("failed_rules").alias("is_valid"),
+        (F.size("failed_rules") == 0).alias("is_valid"),
         F.concat_ws(",", "failed_rules").alias("failed_rules"),
         "rejection_reason",
     )

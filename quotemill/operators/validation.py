@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.feeds import PRICE_SPIKE_THRESHOLD, Feed
@@ -54,21 +54,28 @@ def validate(
     if not complete.is_valid:
         return complete
 
-    report = validation_report(batch, feed, by=(), spike_threshold=spike_threshold).first()
-    parsed, broken = _test_rules(batch, feed)
-    judged = parsed.select(*batch.columns, names_of_true(broken).alias("failed_rules"))
+    judged, report = judge(batch, feed, spike_threshold)
     is_clean = F.size("failed_rules") == 0
     return ValidationResult(
         report.is_valid,
-        valid=judged.where(is_clean).drop("failed_rules"),
-        rejected=judged.where(~is_clean).withColumn(
-            "rejection_reason", F.lit(report.errors).cast("string")
-        ),
+        valid=judged.where(is_clean).select(*batch.columns),
+        rejected=judged.where(~is_clean),
         errors=report.errors.split(_SEPARATOR) if report.errors else [],
         warnings=[report.warnings] if report.warnings else [],
     )
 
 
+def judge(
+    batch: DataFrame, feed: Feed, spike_threshold: float = PRICE_SPIKE_THRESHOLD
+) -> tuple[DataFrame, Row]:
+    """All rows with their ``failed_rules`` and ``rejection_reason``, and the batch's report."""
+    report = validation_report(batch, feed, by=(), spike_threshold=spike_threshold).first()
+    parsed, broken = _test_rules(batch, feed)
+    judged = parsed.select(*batch.columns, names_of_true(broken).alias("failed_rules"))
+    reason = F.when(F.size("failed_rules") > 0, F.lit(report.errors).cast("string"))
+    return judged.withColumn("rejection_reason", reason), report
+
+
 def validation_report(
     batch: DataFrame,
     feed: Feed,

@@ -56,6 +56,10 @@ def test_top_lists_are_cut_before_they_are_gathered(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(analytics.backfill_top_movers))
 
 
+def test_snapshots_meet_their_candles_without_a_window(plan_of):
+    assert "Window" not in plan_of(analytics.snapshot_vs_candle)
+
+
 def test_cuts_are_constants_in_the_plan(plan_of, small_chunks):
     plan = plan_of(analytics.price_jumps)
     assert re.search(r"hashpartitioning\(coin_id#\d+, source#\d+, _chunk", plan)
