@@ -11,10 +11,13 @@ from quotemill.functions.ratios import percent_change
 from quotemill.functions.times import HOUR, hours_between
 from quotemill.operators.series import Series
 from quotemill.operators.smoothing import decaying_sums
+from quotemill.sources.files import materialize
 
 SERIES = ("symbol", "source")
 EMA_SPANS = (7, 30)
 RSI_SPAN = 14
+# Smoothed movements below this are about to lose their precision.
+_FADED = 1e-100
 
 
 def candle_gaps(candles: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def trend_indicators(
     """Exponential moving averages and Wilder's relative strength index for every candle.
 
     An average starts at the first close. The index starts once ``rsi_span`` changes are known,
-    from their plain means, and is null while the smoothed gains and losses are both zero.
+    from their plain means, and is null while the close has never changed.
     """
     closes = candles.select(*SERIES, "timestamp", "close")
     series = Series.of(closes, SERIES, ["timestamp"])
@@ -100,7 +103,8 @@ def trend_indicators(
         series.chunked(closes),
         lambda window: {"change": (F.col("close") - F.lag("close").over(window)).cast("double")},
     )
-    numbered = series.with_running_totals(changes, {"position": F.lit(1)})
+    has_moved = (F.col("change") != 0).eqNullSafe(True).cast("int")
+    numbered = series.with_running_totals(changes, {"position": F.lit(1), "moves": has_moved})
     position, close = F.col("position"), F.col("close").cast("double")
 
     weights = {f"ema_{span}": 2 / (span + 1) for span in ema_spans}
@@ -115,10 +119,26 @@ def trend_indicators(
         decays[name] = rsi_decay
 
     smoothed = decaying_sums(numbered.withColumns(inputs), SERIES, "position", decays)
-    strength = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
-    return smoothed.select(
+    indicators = smoothed.select(*SERIES, "timestamp", *weights, position, "moves", "gain", "loss")
+    return _with_strength(materialize(indicators, "indicators")).select(
         *SERIES,
         "timestamp",
         *weights,
-        F.when(position > rsi_span, strength).alias(f"rsi_{rsi_span}"),
+        F.when(position > rsi_span, F.col("strength")).alias(f"rsi_{rsi_span}"),
     )
+
+
+def _with_strength(smoothed: DataFrame) -> DataFrame:
+    """Add the gains' share of all movement, in percent.
+
+    While the close stands still, gains and losses fade alike until they underflow. Their ratio does
+    not change, so it is read off while they are small but still exact, and carried on from there.
+    """
+    movement = F.col("gain") + F.col("loss")
+    share = 100 * F.try_divide("gain", movement)
+    flat_run = [*SERIES, "moves"]
+    fading = smoothed.where(movement.between(_FADED, 1e10 * _FADED))
+    carried = fading.groupBy(*flat_run).agg(F.min_by(share, "position").alias("carried"))
+    strength = F.when(movement >= _FADED, share).otherwise(F.col("carried"))
+    joined = smoothed.join(carried.hint("rebalance"), flat_run, "left")
+    return joined.withColumn("strength", strength)

@@ -41,7 +41,7 @@ def score_snapshots(market: DataFrame) -> DataFrame:
     scored = evidence.join(profiles, "coin_id").withColumns(
         {
             "price_score": F.abs("hourly_move") / F.col("price_spread"),
-            "volume_score": (F.log("volume") - F.col("usual_volume")) / F.col("volume_spread"),
+            "volume_score": F.col("volume_move") / F.col("volume_spread"),
         }
     )
     move = F.col("move")
@@ -65,7 +65,7 @@ def score_snapshots(market: DataFrame) -> DataFrame:
 
 
 def _evidence(market: DataFrame) -> DataFrame:
-    """How far each log price lies above the preceding ones, the following ones and its cap's."""
+    """How far each log price and volume lies above its neighbours', and the price above its cap's."""
     level = F.col("level")
     quotes = market.select(
         *MARKET_KEY,
@@ -76,26 +76,40 @@ def _evidence(market: DataFrame) -> DataFrame:
     )
 
     def around(window: WindowSpec) -> dict[str, Column]:
-        def median(direction: int) -> Column:
-            # A missing neighbour sides with the snapshot itself.
-            a, b, c = (
-                F.coalesce(F.lead(level, direction * step).over(window), level)
-                for step in range(1, _NEIGHBOURS + 1)
-            )
-            return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-
+        def median(value: Column, *directions: int) -> Column:
+            """That of the nearest three values, in the first direction as far as it has any."""
+            steps = [way * step for way in directions for step in range(1, _NEIGHBOURS + 1)]
+            known = F.array_compact(F.array(*[F.lead(value, step).over(window) for step in steps]))
+            nearest = F.slice(F.concat(known, F.array_repeat(value, _NEIGHBOURS)), 1, _NEIGHBOURS)
+            return F.sort_array(nearest)[_NEIGHBOURS // 2]
+
+        # A coin's first snapshots have no past, so they are held against what follows.
         return {
-            "move": level - median(-1),
-            "made_earlier": F.lag(level).over(window) - median(-1),
-            "above_next": level - median(1),
-            "compared_with": F.lag("snapshot_time", 2).over(window),
+            "recent_level": median(level, -1, 1),
+            "recent_volume": median(F.log("volume"), -1, 1),
+            "last_level": F.lag(level).over(window),
+            "above_next": level - median(level, 1),
+            "compared_with": F.coalesce(
+                *[F.lead("snapshot_time", step).over(window) for step in (-2, 2)]
+            ),
         }
 
     series = Series.of(quotes, ["coin_id"], SNAPSHOT_ORDER, reach=_NEIGHBOURS)
     compared = series.with_neighbours(quotes, around)
     # Prices drift with the square root of time, so a move after a long pause counts for less.
-    hours = (F.col("snapshot_time") - F.col("compared_with")).cast("bigint") / 3600
-    return compared.withColumn("hourly_move", F.col("move") / F.sqrt(F.greatest(hours, F.lit(1))))
+    hours = F.abs((F.col("snapshot_time") - F.col("compared_with")).cast("bigint")) / 3600
+    move = level - F.col("recent_level")
+    return compared.select(
+        *MARKET_KEY,
+        "price",
+        "volume",
+        "above_cap",
+        "above_next",
+        move.alias("move"),
+        (move / F.sqrt(F.greatest(hours, F.lit(1)))).alias("hourly_move"),
+        (F.col("last_level") - F.col("recent_level")).alias("made_earlier"),
+        (F.log("volume") - F.col("recent_volume")).alias("volume_move"),
+    )
 
 
 def _profiles(evidence: DataFrame) -> DataFrame:
@@ -104,12 +118,10 @@ def _profiles(evidence: DataFrame) -> DataFrame:
     def median(value: Column) -> Column:
         return F.approx_percentile(value, 0.5, _QUANTILE_ACCURACY)
 
-    volumes = F.approx_percentile(F.log("volume"), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     price_spread = median(F.abs("hourly_move")) / _NORMAL_QUARTILE
-    volume_spread = (volumes[2] - volumes[0]) / (2 * _NORMAL_QUARTILE)
+    volume_spread = median(F.abs("volume_move")) / _NORMAL_QUARTILE
     return evidence.groupBy("coin_id").agg(
         F.greatest(price_spread, F.lit(_MIN_PRICE_SPREAD)).alias("price_spread"),
         F.greatest(volume_spread, F.lit(_MIN_VOLUME_SPREAD)).alias("volume_spread"),
-        volumes[1].alias("usual_volume"),
         median(F.col("above_cap")).alias("usual_above_cap"),
     )

@@ -58,9 +58,9 @@ def coin_segments(market: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         nearest = _nearest(_refilled(coins, centres, weights, segments), weights)
         means, moved = _means(coins, nearest, assigned)
         if moved <= SETTLED * count and len(means) == len(centres):
-            break
+            return coins.withColumn("segment", assigned)
         assigned, centres = nearest, means
-    return coins.withColumn("segment", assigned)
+    raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
 
 
 def _distances(centres: Sequence[Centre], weights: Sequence[float]) -> Column:

@@ -5,8 +5,19 @@ from decimal import Decimal
 import pytest
 
 from quotemill import schemas
-from quotemill.analytics import backfill, marts, quality, queries, views
-from tests.support import NOW, TICK, ago, frame, reading, snapshot, stage_entry, values, write_data_set
+from quotemill.analytics import backfill, candles, marts, quality, queries, views
+from tests.support import (
+    NOW,
+    TICK,
+    ago,
+    candle,
+    frame,
+    reading,
+    snapshot,
+    stage_entry,
+    values,
+    write_data_set,
+)
 
 
 def market(spark, *changes):
@@ -135,6 +146,15 @@ def test_backfilled_totals_fill_gaps_and_forget_values_that_turn_null(spark):
     ]
 
 
+def test_relative_strength_outlasts_any_standstill(spark):
+    closes = [100, 103, 102] + [102] * 11_997
+    rows = [candle(timestamp=ago(hours=12_000 - n), close=close) for n, close in enumerate(closes)]
+    found = candles.trend_indicators(frame(spark, schemas.PROCESSED_CANDLES, rows))
+    strengths = [strength for _, strength in values(found, "timestamp", "rsi_14")]
+    assert strengths[:14] == [None] * 14
+    assert strengths[14:] == pytest.approx([75] * 11_986)
+
+
 def test_quality_counts_keys_and_rows(spark):
     stored = market(spark, {"price": None}, {"price": -1, "volume": -1}, {"market_cap": None})
     assert values(quality.quality_report(stored, stored, NOW)) == [(1, 1, 1, 0, False)]

@@ -198,6 +198,25 @@ def test_anomaly_verdicts_on_planted_events(spark, small_chunks):
     }
 
 
+def test_early_faults_are_found_and_a_lasting_volume_shift_stops_alerting(spark):
+    def series(coin, changes):
+        return [
+            snapshot(coin_id=coin, snapshot_time=ago(hours=99 - hour), **changes.get(hour, {}))
+            for hour in range(100)
+        ]
+
+    # Faults and a shift that are made up for the test.
+    rows = series("first", {0: {"price": 1000}}) + series("second", {1: {"price": 1000}})
+    rows += series("shifted", dict.fromkeys(range(70, 100), {"volume": 50}))
+    scored = anomalies.score_snapshots(frame(spark, schemas.PROCESSED_MARKET, rows))
+    assert values(scored.where("verdict != 'normal'"), "coin_id", "snapshot_time", "verdict") == [
+        ("first", ago(hours=99), "faulty_quote"),
+        ("second", ago(hours=98), "faulty_quote"),
+        ("shifted", ago(hours=29), "volume_spike"),
+        ("shifted", ago(hours=28), "volume_spike"),
+    ]
+
+
 def test_faulty_quotes_are_found_without_the_market_cap(market):
     # A price far from the one that its own market cap implies is known to be faulty.
     implied = F.col("market_cap").cast("double") / F.col("circulating_supply")
