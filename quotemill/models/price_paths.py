@@ -8,9 +8,10 @@ the copies. Only the weights ever leave the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics.marts import sentiment_by_day
 from quotemill.analytics.snapshots import coin_days, daily_closes, days_later, log_return
+from quotemill.functions.times import day_of
 from quotemill.models.lstm import Lstm
 from quotemill.schemas import COIN_DAY
 from quotemill.session import cached, ship_with_tasks
@@ -30,6 +32,9 @@ ship_with_tasks(__name__)
 _RETURN_UNIT = 0.05
 _CLIP = 4.0
 _FEATURES = 7
+_SPANS = ("training", "validation", "test", "between")
+# An epoch must lower the validation error by this share to count as an improvement.
+_LEAST_GAIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -38,20 +43,26 @@ class Settings:
 
     lookback_days: int = 10
     horizon_days: int = 3
-    holdout_days: int = 14
+    validation_days: int = 28
+    test_days: int = 14
     hidden: int = 8
-    epochs: int = 2
+    patience: int = 4
     learning_rate: float = 0.02
     shard_rows: int = 10_000
 
 
 @dataclass(frozen=True)
 class PathModel:
-    """A trained network, with its mean squared error on held-out days and that of "no change"."""
+    """A network after ``epochs`` of training; after none, it predicts no change.
+
+    ``test_error`` is the mean squared error on days that had no part in training or choosing the
+    network, measured before it was refitted. ``no_change_error`` is that of the last close.
+    """
 
     network: Lstm
     weights: np.ndarray
-    holdout_error: float
+    epochs: int
+    test_error: float
     no_change_error: float
 
 
@@ -60,11 +71,12 @@ def forecast_price_paths(
     candles: DataFrame,
     sentiment: DataFrame,
     watchlist: DataFrame,
+    as_of: datetime,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Train on the whole history and forecast the days after each coin's last positive close."""
     examples = materialize(sequences(market, candles, sentiment, watchlist, settings), "sequences")
-    return forecast(train(examples, settings), examples.where("is_latest"))
+    return forecast(train(examples, settings), examples.where("is_latest"), as_of)
 
 
 def sequences(
@@ -115,43 +127,53 @@ def sequences(
 
 
 def train(examples: DataFrame, settings: Settings = Settings()) -> PathModel:
-    """Fit the network, and keep the epoch that does best on the held-out last days.
+    """Find out how long to train, test that on later days, and then train likewise on all days.
 
-    The untrained network, which predicts no change, competes too.
+    The last days are the test. The days before them are the validation, which alone decides when
+    to stop. If no epoch beats the untrained network there, the model predicts no change.
     """
     network = Lstm(_FEATURES, settings.hidden, settings.horizon_days)
-    weights = network.initial_weights()
+    untrained = network.initial_weights()
     labelled = examples.where(F.isnotnull(F.get("targets", 0)))
     count, last_day = labelled.agg(F.count("*"), F.max("snapshot_date")).first()
     if not count:
-        return PathModel(network, weights, math.nan, math.nan)
+        return PathModel(network, untrained, 0, math.nan, math.nan)
 
-    # No training target may reach into the held-out days.
-    held_after = last_day - timedelta(days=settings.holdout_days)
+    # No target of one span may reach into the next.
+    test_after = last_day - timedelta(days=settings.test_days)
+    validate_after = test_after - timedelta(days=settings.validation_days)
     day, shards = F.col("snapshot_date"), math.ceil(count / settings.shard_rows)
+    reached = F.date_add(day, settings.horizon_days)
     dealt = labelled.select(
         "history",
         "targets",
-        (F.date_add(day, settings.horizon_days) <= held_after).alias("is_training"),
-        (day > held_after).alias("is_held_out"),
+        F.when(reached <= validate_after, "training")
+        .when(day > test_after, "test")
+        .when((day > validate_after) & (reached <= test_after), "validation")
+        .otherwise("between")
+        .alias("span"),
         F.xxhash64(*COIN_DAY).alias("lot"),
         F.pmod(F.xxhash64(*COIN_DAY), shards).alias("shard"),
     )
-    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tried = []
+    tasks = min(shards, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     with cached(dealt.repartition(tasks, "shard")) as sharded:
-        for epoch in range(settings.epochs + 1):
-            rate = settings.learning_rate * (1 - epoch / settings.epochs)
-            error, improved = _epoch(sharded, network, weights, rate)
-            tried.append((error, weights))
-            weights = improved
-    error, weights = min(tried, key=lambda attempt: attempt[0])
-    return PathModel(network, weights, error, no_change_error=tried[0][0])
+        epoch = partial(_epoch, sharded, network)
+        rates, chosen = _train_until_settled(epoch, untrained, settings)
+        errors = [epoch(weights, scored="test")[0] for weights in (chosen, untrained)]
+        weights = untrained
+        for rate in rates:
+            _, weights = epoch(weights, rate, trained=_SPANS)
+    return PathModel(network, weights, len(rates), *errors)
 
 
-def forecast(model: PathModel, examples: DataFrame) -> DataFrame:
-    """One row per example and day ahead, with the close that the model expects."""
+def forecast(model: PathModel, examples: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per example and day ahead, with the close that the model expects.
+
+    ``model`` is ``lstm``, or ``no_change`` if training did not help, and ``test_error_ratio`` is
+    below 1 if it beat the last close. A forecast ``is_stale`` if it starts before the current day.
+    """
     network, weights = model.network, model.weights
+    ratio = model.test_error / model.no_change_error if model.no_change_error > 0 else None
 
     @F.pandas_udf("array<double>")
     def growth_path(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -167,6 +189,9 @@ def forecast(model: PathModel, examples: DataFrame) -> DataFrame:
         (F.col("step") + 1).alias("days_ahead"),
         F.date_add("snapshot_date", F.col("step") + 1).alias("forecast_date"),
         (F.col("close") * F.col("growth")).alias("forecast_close"),
+        (F.col("snapshot_date") < day_of(as_of)).alias("is_stale"),
+        F.lit("lstm" if model.epochs else "no_change").alias("model"),
+        F.lit(ratio).cast("double").alias("test_error_ratio"),
     )
 
 
@@ -187,19 +212,43 @@ def _exchange_days(candles: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def _train_until_settled(
+    epoch: Callable, weights: np.ndarray, settings: Settings
+) -> tuple[list[float], np.ndarray]:
+    """The best weights on the validation days, and the learning rates that led to them.
+
+    Each epoch that fails to improve on the best halves the rate, until patience runs out.
+    """
+    rates, setbacks = [], 0
+    least_error, best = math.inf, ([], weights)
+    while setbacks < settings.patience:
+        rate = settings.learning_rate / 2**setbacks
+        error, trained = epoch(weights, rate, trained=["training"], scored="validation")
+        if error < least_error * (1 - _LEAST_GAIN):
+            least_error, best = error, (list(rates), weights)
+        else:
+            setbacks += 1
+        rates.append(rate)
+        weights = trained
+    return best
+
+
 def _epoch(
-    sharded: DataFrame, network: Lstm, weights: np.ndarray, rate: float
+    sharded: DataFrame,
+    network: Lstm,
+    weights: np.ndarray,
+    rate: float = 0.0,
+    trained: Sequence[str] = (),
+    scored: str | None = None,
 ) -> tuple[float, np.ndarray]:
-    """One pass over all shards: the held-out error of ``weights``, and their trained average."""
+    """One pass over all shards: the error of ``weights`` on a span, and their trained average."""
 
     def work(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("lot")
         inputs, targets = _stacked(shard["history"]), np.stack(shard["targets"])
-        training, held = shard["is_training"].to_numpy(), shard["is_held_out"].to_numpy()
+        training, held = (shard["span"].isin(spans).to_numpy() for spans in (trained, [scored]))
         errors = (network.predict(weights, inputs[held]) - targets[held]) ** 2
-        fitted = network.fit(
-            weights, inputs[training], targets[training], rate
-        ) if rate else weights
+        fitted = network.fit(weights, inputs[training], targets[training], rate)
         tallies = [np.nansum(errors), np.isfinite(errors).sum(), training.sum()]
         sums = np.concatenate([tallies, (fitted - weights) * training.sum()])
         return pd.DataFrame({"slot": np.arange(len(sums)), "value": sums})
@@ -207,7 +256,8 @@ def _epoch(
     parts = sharded.groupBy("shard").applyInPandas(work, "slot bigint, value double")
     totals = [total for _, total in sorted(parts.groupBy("slot").sum("value").collect())]
     squared_error, held_targets, trained_rows, *shift = totals
-    return squared_error / max(held_targets, 1), weights + np.array(shift) / max(trained_rows, 1)
+    error = squared_error / held_targets if held_targets else math.nan
+    return error, weights + np.array(shift) / max(trained_rows, 1)
 
 
 def _clipped(value: Column) -> Column:

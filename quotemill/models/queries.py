@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +31,12 @@ def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.coin_segments(read_table(spark, data_dir, PROCESSED_MARKET))
 
 
-def price_forecast_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_forecast_lstm(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Each coin's next three closes by a recurrent network."""
     tables = [read_table(spark, data_dir, spec) for spec in (*PROCESSED_TABLES, TRACKED_ASSETS)]
-    return price_paths.forecast_price_paths(*tables)
+    return price_paths.forecast_price_paths(*tables, as_of)
 
 
 def snapshot_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quotemill.models.lstm import Lstm
 from quotemill.sources.dataset import read_table
 from tests.awkward_data import awkward_tables
 from tests.support import (
+    NOW,
     ago,
     assert_same_rows,
     candle,
@@ -147,7 +148,7 @@ def test_price_paths_learn_what_candles_and_sentiment_foretell(spark):
     }
     examples = price_paths.sequences(*[frame(spark, *table) for table in tables.items()])
     model = price_paths.train(examples, price_paths.Settings(shard_rows=4000))
-    assert model.holdout_error < 0.7 * model.no_change_error
+    assert model.test_error < 0.7 * model.no_change_error
 
 
 def test_price_paths_beat_simpler_forecasts_on_held_out_days(spark, data_dir, market):
@@ -161,13 +162,30 @@ def test_price_paths_beat_simpler_forecasts_on_held_out_days(spark, data_dir, ma
     line = np.linalg.lstsq(inputs[age >= 17], np.nan_to_num(targets[age >= 17]))[0]
     linear_error = np.nanmean((inputs[age < 14] @ line - targets[age < 14]) ** 2)
     assert model.no_change_error == pytest.approx(np.nanmean(targets[age < 14] ** 2), rel=1e-4)
-    assert model.holdout_error < min(linear_error, model.no_change_error)
+    assert model.test_error < min(linear_error, model.no_change_error)
 
-    paths = price_paths.forecast(model, examples.where("is_latest")).toPandas()
+    paths = price_paths.forecast(model, examples.where("is_latest"), NOW).toPandas()
     assert len(paths) == 3 * market.where("price > 0").select("coin_id").distinct().count()
     assert (paths.forecast_close / paths.last_close.astype(float)).between(0.5, 2).all()
 
 
+def test_price_paths_are_learned_from_a_handful_of_coins(spark, data_root):
+    paths = queries.price_forecast_lstm(spark, str(data_root / "sf0.001")).toPandas()
+    assert set(paths.model) == {"lstm"}
+    assert (paths.forecast_close != paths.last_close.astype(float)).all()
+
+
+def test_a_fallback_and_a_stale_start_are_marked(spark, tmp_path):
+    rows = [snapshot(snapshot_time=ago(days=days), price=100 + days) for days in range(5)]
+    rows.append(snapshot(coin_id="silent", snapshot_time=ago(days=1)))
+    data_dir = write_data_set(tmp_path, {schemas.PROCESSED_MARKET: rows})
+    paths = queries.price_forecast_lstm(spark, data_dir)
+    assert set(values(paths, "coin_id", "forecast_close", "model", "is_stale")) == {
+        ("bitcoin", 100, "no_change", False),
+        ("silent", 100, "no_change", True),
+    }
+
+
 def test_anomaly_verdicts_on_planted_events(spark, small_chunks):
     rng = np.random.default_rng(0)
     true_prices = 100 * np.exp(np.cumsum(rng.normal(0, 0.005, 300)))
