@@ -134,7 +134,7 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's time in UTC (default: now)"},
     "--run-id": {"help": "repeat an id to log a further attempt of that run"},
     "--full": {"action": "store_true", "help": "recompute the marts even where nothing changed"},
-    "--since": {"type": date.fromisoformat, "help": "first day to send (default: each lookback)"},
+    "--since": {"type": date.fromisoformat, "help": "first day to send (default: all due)"},
     "--every": {"help": "keep running at this interval, such as '1 hour'"},
     "--live": {"action": "store_true", "help": "let the live tables follow each load"},
     "--retention-days": {"type": int, "default": maintenance.LOG_RETENTION_DAYS},

@@ -7,15 +7,17 @@ The statements are standard SQL and need a database with ``MERGE``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill import schemas
@@ -24,9 +26,10 @@ from quotemill.session import is_local
 from quotemill.sources.files import scratch_folder
 
 SETTINGS_PREFIX = "spark.quotemill.jdbc."
+MAX_TEXT_LENGTH = 4000
 
 _SQL_TYPES = {
-    schemas.TEXT: "VARCHAR(4000)",
+    schemas.TEXT: f"VARCHAR({MAX_TEXT_LENGTH})",
     schemas.SHORT: "SMALLINT",
     schemas.INT: "INTEGER",
     schemas.LONG: "BIGINT",
@@ -61,6 +64,9 @@ class _StandardSql:
         columns = [f"{n} {t}{' NOT NULL' if n in self.key else ''}" for n, t in self.types.items()]
         return f"CREATE TABLE {self.spec.name} ({_list(columns)}, PRIMARY KEY ({_list(self.key)}))"
 
+    def index_days(self) -> str:
+        return f"CREATE INDEX {self.spec.name}_day ON {self.spec.name} ({self.spec.time_column})"
+
     def create_staging(self) -> str:
         return f"CREATE TABLE {self.staging} ({_list(map(' '.join, self.staging_types.items()))})"
 
@@ -77,6 +83,21 @@ class _StandardSql:
             f"INSERT ({_list(self.values)}) VALUES ({_list(self.values.values())})"
         )
 
+    def guarded(self, rows: DataFrame) -> DataFrame:
+        """The rows, made to fail on a value that the database would have to shorten."""
+        checked = {}
+        for name, kind in self.spec.columns.items():
+            if kind == schemas.TEXT:
+                # Some databases count a character beyond the basic plane twice.
+                is_too_large = F.length(F.encode(name, "UTF-16BE")) > 2 * MAX_TEXT_LENGTH
+            elif isinstance(kind, T.DecimalType) and kind.precision > self.max_digits:
+                is_too_large = F.isnotnull(name) & F.col(name).try_cast(self.types[name]).isNull()
+            else:
+                continue
+            refusal = F.raise_error(f"{self.spec.name}.{name} does not fit {self.types[name]}")
+            checked[name] = F.when(is_too_large, refusal).otherwise(F.col(name))
+        return rows.to(self.spec.schema).withColumns(checked)
+
     def _type_of(self, kind: T.DataType) -> str:
         if isinstance(kind, T.DecimalType):
             return f"DECIMAL({min(kind.precision, self.max_digits)}, {kind.scale})"
@@ -113,25 +134,44 @@ class Database:
     connections: int = 8
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A published table, read by one task for each month of the year."""
-        months = [f"{{fn MONTH({spec.time_column})}} = {month}" for month in range(1, 13)]
+        """A published table, read by one task for each of a few ranges of days."""
+        ranges = None
+        if span := self.day_span(spec):
+            days = (span[1] - span[0]).days + 1
+            step = timedelta(days=math.ceil(days / self.connections))
+            starts = [span[0] + timedelta(days=offset) for offset in range(0, days, step.days)]
+            day = spec.time_column
+            ranges = [f"{day} >= {{d '{at}'}} AND {day} < {{d '{at + step}'}}" for at in starts]
         options = {**self.properties, "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(self.url, spec.name, predicates=months, properties=options)
+        rows = self.spark.read.jdbc(self.url, spec.name, predicates=ranges, properties=options)
         return rows.to(spec.schema)
 
+    def day_span(self, spec: TableSpec) -> tuple[date, date] | None:
+        """The first and the last day that have been published to a table, if any."""
+        with _CATALOG_LOCK:
+            if not self._has_table(spec.name):
+                return None
+        with self._transaction() as connection:
+            query = f"SELECT MIN({spec.time_column}), MAX({spec.time_column}) FROM {spec.name}"
+            found = connection.createStatement().executeQuery(query)
+            found.next()
+            first, last = found.getString(1), found.getString(2)
+        return (date.fromisoformat(first), date.fromisoformat(last)) if first else None
+
     def publish(self, rows: DataFrame, spec: TableSpec, replacing: Sequence[date] = ()) -> int:
         """Upsert ``rows`` in one transaction, after emptying the days in ``replacing``.
 
-        Updated rows keep their labels. Returns the number of rows inserted or updated.
+        Updated rows keep their labels. A value that does not fit its column fails the whole call.
+        Returns the number of rows inserted or updated.
         """
         sql = _DerbySql(spec) if self.url.startswith("jdbc:derby:") else _StandardSql(spec)
         with _CATALOG_LOCK:
             if not self._has_table(spec.name):
-                self._execute(sql.create_target())
+                self._execute(sql.create_target(), sql.index_days())
             self._execute(sql.create_staging())
         try:
             options = {**self.properties, "numPartitions": str(self.connections)}
-            rows.to(spec.schema).write.jdbc(self.url, sql.staging, "append", options)
+            sql.guarded(rows).write.jdbc(self.url, sql.staging, "append", options)
             return self._execute(*map(sql.clear, replacing), sql.merge())
         finally:
             with _CATALOG_LOCK:

@@ -4,6 +4,8 @@ from decimal import Decimal
 
 import pytest
 
+from quotemill.plans import serving
+from quotemill.plans.refresh import MARTS
 from quotemill.schemas import MARKET_OVERVIEW, TOP_GAINERS
 from quotemill.sources.database import SETTINGS_PREFIX, configured_database
 from tests.support import NOW, TICK, ago, frame, values
@@ -58,6 +60,24 @@ def test_a_failed_transaction_also_undoes_its_clearing(spark, database):
     assert values(database.read(TOP_GAINERS), "coin_id") == ["a"]
 
 
+def test_values_that_do_not_fit_are_refused(spark, database):
+    with pytest.raises(Exception, match="symbol does not fit"):
+        database.publish(gainers(spark, ("a", TODAY, "x" * 4001)), TOP_GAINERS)
+    huge = frame(spark, MARKET_OVERVIEW, [{"snapshot_date": TODAY, "total_volume": 10**29}])
+    with pytest.raises(Exception, match="total_volume does not fit"):
+        database.publish(huge, MARKET_OVERVIEW)
+
+
+def test_a_day_missed_in_an_outage_is_published_by_the_next_run(spark, store, database, monkeypatch):
+    monkeypatch.setattr(serving, "MARTS", [mart for mart in MARTS if mart.table is TOP_GAINERS])
+    times = [ago(days=days) for days in (3, 2, 1, 0)]
+    for time, is_reachable in zip(times, (False, True, False, True)):
+        store.table(TOP_GAINERS).append(gainers(spark, ("a", time.date())))
+        if is_reachable:
+            serving.publish_marts(store, database, time)
+    assert values(database.read(TOP_GAINERS), "snapshot_date") == [time.date() for time in times]
+
+
 def test_the_address_comes_from_the_session(spark, configure):
     with pytest.raises(ValueError, match="jdbc.url"):
         configured_database(spark)
