@@ -9,6 +9,7 @@ receives and looks up the estimates. Counters only ever overestimate, so no repe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ COUNTERS_PER_ITEM = 4
 DEPTH = 3
 
 _SLICE_BYTES = 4 << 20
+_WORTH_PACKING = 64
 _ENTRY = np.dtype([("key", "u4"), ("text_id", "i8"), ("position", "i4")])
 
 
@@ -44,18 +46,18 @@ def likely_repeated(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_size(batches, "body", _SLICE_BYTES):
             hashes = [item_hashes(body) for body in part["body"].to_pylist()]
-            if rows := list(_sparse_sketch(part["text_id"].to_numpy(), hashes, shards)):
-                yield pa.RecordBatch.from_pylist(rows)
+            yield from filter(len, _sparse_sketch(part["text_id"].to_numpy(), hashes, shards))
 
     def merge(shard: pa.Table) -> pa.Table:
-        entries = np.concatenate([_unpacked(cell) for cell in shard["entries"].to_pylist()])
+        plain, packed = (shard[name].drop_null().to_pylist() for name in ("plain", "packed"))
+        entries = np.frombuffer(b"".join([*plain, *map(_unpacked, packed)]), _ENTRY)
         if not shard["saturated"][0].as_py():
             entries = entries[_estimates(entries["key"], width) > 1]
         return pa.table({"text_id": entries["text_id"], "position": entries["position"]})
 
     return (
         texts.select("text_id", "body")
-        .mapInArrow(sketch, "shard long, saturated boolean, entries binary")
+        .mapInArrow(sketch, "shard long, saturated boolean, plain binary, packed binary")
         .groupBy("shard", "saturated")
         .applyInArrow(merge, "text_id long, position int")
         .groupBy("text_id")
@@ -63,7 +65,9 @@ def likely_repeated(
     )
 
 
-def _sparse_sketch(text_ids: np.ndarray, hashes: list[np.ndarray], shards: int) -> Iterator[dict]:
+def _sparse_sketch(
+    text_ids: np.ndarray, hashes: list[np.ndarray], shards: int
+) -> Iterator[pa.RecordBatch]:
     """One slice's entries by shard.
 
     An item's third and later occurrences here are known to be repeats. They bypass its shard as
@@ -80,14 +84,26 @@ def _sparse_sketch(text_ids: np.ndarray, hashes: list[np.ndarray], shards: int)
     ascending = items[order]
     saturated = np.zeros(len(items), bool)
     saturated[order[2:]] = ascending[2:] == ascending[:-2]
-    if saturated.any():
-        yield {"shard": int(text_ids[0]), "saturated": True, "entries": _packed(entries[saturated])}
-
+    bypass = np.full(saturated.sum(), text_ids[0])
     shard_of = ((items[~saturated] >> 32) % shards).astype(np.min_scalar_type(shards))
+    yield _parcels(entries.compress(saturated), bypass, saturated=True)
+    yield _parcels(entries.compress(~saturated), shard_of, saturated=False)
+
+
+def _parcels(entries: np.ndarray, shard_of: np.ndarray, saturated: bool) -> pa.RecordBatch:
+    """One row per shard. Under very many shards, rows are too small to be worth compressing."""
     order = shard_of.argsort(kind="stable")
-    used, starts = np.unique(shard_of[order], return_index=True)
-    for shard, part in zip(used.tolist(), np.split(entries[~saturated][order], starts[1:])):
-        yield {"shard": shard, "saturated": False, "entries": _packed(part)}
+    shards, starts = np.unique(shard_of[order], return_index=True)
+    entries, bounds = entries.take(order), np.append(starts, len(entries))
+    plain = packed = pa.nulls(len(shards), pa.binary())
+    if len(entries) >= _WORTH_PACKING * len(shards):
+        packed = pa.array([_packed(entries[a:b]) for a, b in pairwise(bounds)], pa.binary())
+    else:
+        offsets = (bounds * _ENTRY.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+        plain = pa.Array.from_buffers(pa.binary(), len(shards), buffers)
+    route = {"shard": shards.astype(np.int64), "saturated": np.full(len(shards), saturated)}
+    return pa.record_batch(route | {"plain": plain, "packed": packed})
 
 
 def _estimates(keys: np.ndarray, width: int) -> np.ndarray:
@@ -104,6 +120,6 @@ def _packed(entries: np.ndarray) -> bytes:
     return zstandard.compress(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes(), 1)
 
 
-def _unpacked(cell: bytes) -> np.ndarray:
+def _unpacked(cell: bytes) -> bytes:
     planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(_ENTRY.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), _ENTRY)
+    return planes.T.tobytes()

@@ -95,7 +95,7 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _rarest_shingles(windows: DataFrame, docs: DataFrame, width: int, stash: Stash) -> DataFrame:
-    """Each window with the ``token``, ``width`` and ``offset`` of its shingle in fewest documents."""
+    """Each window with the ``token``, ``width`` and ``offset`` of its rarest shingle."""
 
     def shingles_of(words: list[bytes]) -> Iterator[tuple]:
         fitting = min(width, len(words))

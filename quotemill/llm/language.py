@@ -102,12 +102,14 @@ def fit_languages(
     return LanguageModel({name: _normalised(content[name])[:dictionary_bytes] for name in names})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_margin: float = 0.02
+) -> DataFrame:
     """Add ``best_guess``, ``margin``, ``score`` and ``language`` to every row.
 
     ``best_guess`` is the language with the smallest encoding, the more common one in a tie, and
-    ``margin`` is the share that it saves over the runner-up. ``score``, from 0 to 1, weighs its lead
-    over all others. ``language`` is the guess, or ``und`` if the margin is below ``min_margin``.
+    ``margin`` is the share that it saves over the runner-up. ``score``, from 0 to 1, weighs its
+    lead over all others. ``language`` is the guess, or ``und`` for a margin below ``min_margin``.
     Texts that are null or have no letter, and all texts if nothing was learned, get ``und`` and 0.
     """
     names = list(model.dictionaries)

@@ -78,8 +78,9 @@ def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
-    sizes = read(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
-    return mix_sources(keep(sizes, "sizes"), **MIX).select(
+    docs = read(spark, data_dir, "documents")
+    sizes = keep(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+    return mix_sources(sizes, **MIX).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
 

@@ -33,7 +33,7 @@ _TRIPLE = ["first", "second", "third"]
 
 
 def ordered_names(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Each distinct value of ``columns``, its ``count``, and a positive ``name`` that sorts like it.
+    """Each distinct value of ``columns``, its ``count``, and a positive ``name`` in its order.
 
     Names have gaps and differ between runs, so write the result out before using it.
     """
@@ -84,7 +84,7 @@ def suffix_ranks(
 
 
 def _merged(suffixes: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Rank all suffixes by a sample sort: deal them out between splitters, and merge each bucket."""
+    """Rank all suffixes by a sample sort: deal them between splitters, and merge each bucket."""
     suffixes = suffixes.withColumn("lot", F.shiftrightunsigned(F.xxhash64(*_PLACE), 1))
     splitters = suffixes.sparkSession.sparkContext.broadcast(_splitters(suffixes, rows_per_bucket))
 

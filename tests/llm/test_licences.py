@@ -29,7 +29,7 @@ def test_pruning_loses_no_match(spark, min_dice):
     pick = random.Random(1)
     templates = {f"L{n}": [prose(n, 4 + 5 * n, 120)] for n in range(6)}
     texts = [
-        " ".join(word for word in text.split() if pick.random() > 0.1) + " extra" * pick.randrange(3)
+        " ".join(word for word in text.split() if pick.random() > 0.1) + " more" * pick.randrange(3)
         for (text,) in list(templates.values()) * 20
     ]
     for text, row in zip(texts, scanned(spark, texts, templates=templates, min_dice=min_dice)):

@@ -70,7 +70,8 @@ def test_simhash_groups(spark, small):
 def test_toxicity_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = queries.read(spark, data_dir, "labels")
-    rows = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
+    scores = queries.toxicity_scores(spark, data_dir)
+    rows = scores.where("held_out").join(labels, "doc_id").collect()
     outcomes = Counter((row.toxic, row.predicted) for row in rows)
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + max(outcomes[1, 0], outcomes[0, 1]))
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows]) < 0.015

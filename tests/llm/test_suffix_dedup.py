@@ -13,7 +13,9 @@ from tests.llm.support import ODD_TEXTS, corpus, keeps_extra_columns, prose, run
 def repeated_flags(texts, width):
     """For each text, whether each byte lies in a string of that width which occurs twice."""
     bodies = [(text or "").encode() for text in texts]
-    counts = Counter(body[at : at + width] for body in bodies for at in range(len(body) - width + 1))
+    counts = Counter(
+        body[at : at + width] for body in bodies for at in range(len(body) - width + 1)
+    )
     flags = {}
     for text, body in zip(texts, bodies):
         flags[text] = own = [False] * len(body)
@@ -64,8 +66,9 @@ def test_phrases_sort_suffixes_as_their_bytes_do():
 
 def test_repeats_of_400_bytes_are_cut_to_the_byte(spark):
     passage, exact, short = prose(1, 200), prose(2, 100)[:400], prose(3, 100)[:399]
+    excerpts = [passage[n % 7 : 420 + 9 * n] for n in range(60)]
     texts = [
-        *(f"{prose(10 + n, n)} {passage[n % 7 : 420 + 9 * n]}{prose(90 + n, 20)}" for n in range(60)),
+        *(f"{prose(10 + n, n)} {part}{prose(90 + n, 20)}" for n, part in enumerate(excerpts)),
         f"<{exact}>",
         f"[{exact}]",
         f"<{short}>",
