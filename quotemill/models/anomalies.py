@@ -65,7 +65,7 @@ def score_snapshots(market: DataFrame) -> DataFrame:
 
 
 def _evidence(market: DataFrame) -> DataFrame:
-    """How far each log price and volume lies above its neighbours', and the price above its cap's."""
+    """How far log prices and volumes lie above their neighbours', and prices above their cap's."""
     level = F.col("level")
     quotes = market.select(
         *MARKET_KEY,

@@ -16,7 +16,6 @@ from quotemill import schemas
 from quotemill.analytics import quality
 from quotemill.plans.audit import describe, single_row
 from quotemill.plans.writes import upsert
-from quotemill.schemas import TableSpec
 from quotemill.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -41,17 +40,15 @@ def check_quality(store: Store, run_id: str, as_of: datetime) -> dict[str, int |
 
 def current_report(store: Store, as_of: datetime) -> DataFrame:
     """What ``quality_report`` says about the store's market tables as they stand."""
-    repeats = _recounted(store, schemas.DAILY_REPEATS, schemas.RAW_MARKET, quality.repeats_by_day)
-    faults = _recounted(store, schemas.DAILY_FAULTS, schemas.PROCESSED_MARKET, quality.faults_by_day)
-    market, newest = store.table(schemas.PROCESSED_MARKET), store.table(schemas.NEWEST_SNAPSHOTS)
+    raw, market = store.table(schemas.RAW_MARKET), store.table(schemas.PROCESSED_MARKET)
+    repeats = _recounted(store.table(schemas.DAILY_REPEATS), raw, quality.repeats_by_day)
+    faults = _recounted(store.table(schemas.DAILY_FAULTS), market, quality.faults_by_day)
+    newest = store.table(schemas.NEWEST_SNAPSHOTS)
     seen = market.read(newest.pending(market)).unionByName(newest.read(), allowMissingColumns=True)
     return quality.verdict_of(repeats, faults, quality.silence_by_coin(seen, as_of))
 
 
-def _recounted(
-    store: Store, spec: TableSpec, source_spec: TableSpec, count: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    counts, source = store.table(spec), store.table(source_spec)
+def _recounted(counts: Table, source: Table, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
     days = counts.pending(source)
     if days != []:
         upsert(counts, count(source.read(days))).commit(progress=source.version.number)

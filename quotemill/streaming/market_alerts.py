@@ -85,7 +85,7 @@ def start_stale_alerts(
 
 
 def update_spike_episodes(store: Store, market: Table, days: list[date] | None) -> Change:
-    """Stage the episodes with the spikes of a stored table's ``days`` that they do not count yet."""
+    """Stage the episodes with the spikes of a stored table's ``days`` that are new to them."""
     episodes, seen = store.table(SPIKE_EPISODES), store.table(SEEN_SPIKES)
     periods = days and {period_of(SEEN_SPIKES, day) for day in days}
     spikes = market.read(days).where(is_spike(F.col("price_change_24h")))
