@@ -68,7 +68,7 @@ def test_values_that_do_not_fit_are_refused(spark, database):
         database.publish(huge, MARKET_OVERVIEW)
 
 
-def test_a_day_missed_in_an_outage_is_published_by_the_next_run(spark, store, database, monkeypatch):
+def test_a_day_missed_in_an_outage_is_published_next_time(spark, store, database, monkeypatch):
     monkeypatch.setattr(serving, "MARTS", [mart for mart in MARTS if mart.table is TOP_GAINERS])
     times = [ago(days=days) for days in (3, 2, 1, 0)]
     for time, is_reachable in zip(times, (False, True, False, True)):
