@@ -169,10 +169,14 @@ def test_price_paths_beat_simpler_forecasts_on_held_out_days(spark, data_dir, ma
     assert (paths.forecast_close / paths.last_close.astype(float)).between(0.5, 2).all()
 
 
-def test_price_paths_are_learned_from_a_handful_of_coins(spark, data_root):
-    paths = queries.price_forecast_lstm(spark, str(data_root / "sf0.001")).toPandas()
-    assert set(paths.model) == {"lstm"}
-    assert (paths.forecast_close != paths.last_close.astype(float)).all()
+@pytest.mark.parametrize("size, model", [("sf0.001", "no_change"), ("sf0.01", "lstm")])
+def test_price_paths_say_whether_there_was_enough_to_learn_from(spark, data_root, size, model):
+    # On the few hundred examples of the smallest data set, every epoch makes later days worse.
+    paths = queries.price_forecast_lstm(spark, str(data_root / size)).toPandas()
+    is_learned = model == "lstm"
+    assert set(paths.model) == {model}
+    assert set(paths.forecast_close != paths.last_close.astype(float)) == {is_learned}
+    assert set(paths.test_error_ratio < 1) == {is_learned}
 
 
 def test_a_fallback_and_a_stale_start_are_marked(spark, tmp_path):
