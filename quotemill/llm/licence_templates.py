@@ -1,10 +1,12 @@
 """The wording of common licences and of their usual notices, by SPDX identifier."""
 
-_BSD_CONDITIONS = """
+_BSD_SOURCE = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions
 and the following disclaimer.
+"""
+_BSD_BINARY = """
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution.
@@ -22,6 +24,13 @@ furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial
 portions of the Software.
 """
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 _GPL_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version {} of the
@@ -36,8 +45,8 @@ TEMPLATES: dict[str, list[str]] = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License.",
     ],
-    "BSD-2-Clause": [_BSD_CONDITIONS],
-    "BSD-3-Clause": [_BSD_CONDITIONS + _BSD_ENDORSEMENT, _BSD_ENDORSEMENT],
+    "BSD-2-Clause": [_BSD_SOURCE + _BSD_BINARY, _BSD_BINARY],
+    "BSD-3-Clause": [_BSD_SOURCE + _BSD_BINARY + _BSD_ENDORSEMENT, _BSD_ENDORSEMENT],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", _CREATIVE_COMMONS.format("Attribution")],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
@@ -62,9 +71,17 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", _MIT_GRANT],
+    "MIT": [
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        _MIT_GRANT,
+        _MIT_GRANT + _MIT_DISCLAIMER,
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+
+# Licences whose whole wording is part of another one, and which are not reported beside that.
+CONTAINED_IN = {"BSD-2-Clause": "BSD-3-Clause"}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.corpus import splittable, text_key
-from quotemill.llm.licence_templates import TEMPLATES
+from quotemill.llm.licence_templates import CONTAINED_IN, TEMPLATES
 
 # What separates paragraphs, lines and sentences.
 _PASSAGE_BREAKS = (r"\n\s*\n", r"\n", r"[.!?]\s+|\n\s*\n", r"[.!?]\s+|\n")
@@ -64,7 +64,7 @@ def scan_licences(
         .agg(F.sort_array(F.collect_list("best")).alias("ranked"))
     )
     listed = F.transform(
-        "ranked",
+        F.filter("ranked", _stands_alone),
         lambda match: F.struct(
             match["licence"].alias("licence"),
             (-match["loss"]).alias("dice"),
@@ -80,6 +80,11 @@ def scan_licences(
     )
 
 
+def _stands_alone(match: Column) -> Column:
+    wider = F.create_map(*(F.lit(name) for pair in CONTAINED_IN.items() for name in pair))
+    return ~F.array_contains(F.col("ranked.licence"), wider[match["licence"]]).eqNullSafe(True)
+
+
 def _closest_templates(
     passages: DataFrame, known: list[tuple[str, list[str]]], min_dice: float
 ) -> DataFrame:
