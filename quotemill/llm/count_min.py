@@ -40,8 +40,9 @@ def likely_repeated(
     ``item_hashes`` turns the ``body`` of a row of ``texts`` into one unsigned 64-bit hash per item.
     ``expected_items`` sizes the sketch; a poor guess costs false alarms but loses nothing.
     """
-    shards = expected_items // items_per_shard + 1
-    width = COUNTERS_PER_ITEM * items_per_shard
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(expected_items // items_per_shard + 1, tasks)
+    width = COUNTERS_PER_ITEM * (expected_items // shards + 1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_size(batches, "body", _SLICE_BYTES):
