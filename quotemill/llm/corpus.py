@@ -17,7 +17,7 @@ LARGEST_ID = 2**63 - 1
 
 def text_bytes() -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
-    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
 def text_key() -> Column:

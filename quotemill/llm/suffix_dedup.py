@@ -3,7 +3,7 @@
 Sorting one suffix per byte would shuffle the corpus dozens of times over. Three reductions, none of
 which loses a repeat, shrink what the difference-cover algorithm has to sort:
 
-- Copies of a whole text are sorted once.
+- Long texts are cut into overlapping pieces, and copies of a text or piece are sorted once.
 - Its symbols are content-defined phrases, about one per 64 bytes (see ``phrases``).
 - Phrases that occur only once are discarded, except where they end a run of the others.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.adjacent_suffixes import CONTEXT_FIELDS, ROWS_PER_BLOCK, repeated_spans
@@ -25,9 +25,15 @@ from quotemill.llm.sequences import SPANS_TYPE, merged_spans, outside
 from quotemill.llm.suffix_array import ordered_names, suffix_ranks
 from quotemill.llm.workspace import Stash, keep, workspace
 
+# A piece holds at most this many windows, which bounds what any task does for one text.
+WINDOWS_PER_PIECE = 1 << 16
+
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, rows_per_block: int = ROWS_PER_BLOCK
+    docs: DataFrame,
+    min_bytes: int = 400,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    windows_per_piece: int = WINDOWS_PER_PIECE,
 ) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -39,25 +45,49 @@ def remove_repeated_bytes(
     empty. Ids play no part: repeated rows are copies, and lose all their text if it is long enough.
     """
     phrasing = Phrasing(min_bytes)
+    pieces = _pieces(docs, min_bytes, windows_per_piece)
     with workspace(docs.sparkSession, "suffix-dedup") as stash:
-        texts = stash(distinct_texts(docs.where(F.octet_length("text") >= min_bytes)))
+        texts = stash(distinct_texts(pieces))
         stretches = stash(_stretches(texts, phrasing))
         contexts = _in_suffix_order(stretches, phrasing, stash)
         spans = repeated_spans(contexts, phrasing, stash, rows_per_block)
-        spans = spans.groupBy("text_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-        findings = texts.join(spans, "text_id", "left").where("copies > 1 OR spans IS NOT NULL")
-        findings = keep(findings.select("key", "copies", "spans"), "repeated-bytes")
+        findings = keep(_spans_of_whole_texts(spans, texts, pieces), "repeated-bytes")
 
     cut = struct_udf(
         _cut,
         f"n_bytes long, n_removed long, removed_spans {SPANS_TYPE}, "
         "kept_bytes binary, kept_text string",
     )
+    return with_findings(docs, text_key(), findings, lambda own: cut(text_bytes(), own["spans"]))
+
+
+def _pieces(docs: DataFrame, window: int, windows_per_piece: int) -> DataFrame:
+    """Parts of the texts, with the ``whole_key`` and their ``offset``; each window is in one."""
+    offsets = F.sequence(F.lit(0), F.length("body") - window, F.lit(windows_per_piece))
+    piece = F.substring("body", F.col("offset") + 1, windows_per_piece + window - 1)
+    return (
+        docs.where(F.octet_length("text") >= window)
+        .select("doc_id", text_key().alias("whole_key"), text_bytes().alias("body"))
+        .withColumn("offset", F.explode(offsets))
+        .select("doc_id", "whole_key", "offset", piece.alias("text"))
+    )
 
-    def outcome(finding: Column) -> Column:
-        return cut(text_bytes(), finding["copies"] > 1, finding["spans"])
 
-    return with_findings(docs, text_key(), findings, outcome)
+def _spans_of_whole_texts(spans: DataFrame, texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each affected text's ``key`` and ``spans``. A piece with a copy is repeated throughout."""
+    found = spans.groupBy("text_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    affected = texts.join(found, "text_id", "left").where("copies > 1 OR spans IS NOT NULL")
+    everything = F.array(F.array(F.lit(0), "length"))
+    own = F.when(F.col("copies") > 1, everything).otherwise(F.col("spans"))
+    shifted = F.transform(own, lambda span: F.transform(span, lambda at: at + F.col("offset")))
+    return (
+        pieces.withColumns({"key": text_key(), "length": F.length("text")})
+        .select("whole_key", "offset", "key", "length")
+        .distinct()
+        .join(affected, "key")
+        .groupBy(F.col("whole_key").alias("key"))
+        .agg(F.flatten(F.collect_list(shifted)).alias("spans"))
+    )
 
 
 def _stretches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -112,9 +142,9 @@ def _contexts(
             yield text_id, offset + anchor, anchor - last, anchor - first, before, after, rank
 
 
-def _cut(body: bytes, is_copied: bool | None, spans: list[list[int]] | None) -> tuple:
-    runs = [(0, len(body))] if is_copied else merged_spans(spans or ())
-    pieces = outside(body, runs)
-    kept = b"".join(pieces)
-    text = "".join(piece.decode(errors="ignore") for piece in pieces)
+def _cut(body: bytes, spans: list[list[int]] | None) -> tuple:
+    runs = merged_spans(spans or ())
+    parts = outside(body, runs)
+    kept = b"".join(parts)
+    text = "".join(part.decode(errors="ignore") for part in parts)
     return len(body), len(body) - len(kept), runs, kept, text

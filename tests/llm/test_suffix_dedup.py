@@ -89,11 +89,16 @@ def test_repeats_of_400_bytes_are_cut_to_the_byte(spark):
     assert by_hand.items() <= removed.items()
 
 
-@pytest.mark.parametrize("rows_per_block", [3, 4096])
-def test_short_repeats_over_a_tiny_alphabet(spark, rows_per_block):
-    pick = random.Random(rows_per_block)
+@pytest.mark.parametrize("options", [{}, {"rows_per_block": 3}, {"windows_per_piece": 10}])
+def test_short_repeats_over_a_tiny_alphabet(spark, options):
+    pick = random.Random(str(options))
     texts = ["".join(pick.choices("a\x00", k=pick.randint(0, 90))) for _ in range(60)]
-    assert_matches_brute_force(spark, list(enumerate(texts)), 14, rows_per_block=rows_per_block)
+    assert_matches_brute_force(spark, list(enumerate(texts)), 14, **options)
+
+
+def test_megabytes_of_one_repeated_word(spark):
+    docs = corpus(spark, [(1, f"<{'spam ' * 2_000_000}>"), (2, f"[{'x' * 10_000_000}]")])
+    assert sorted(remove_repeated_bytes(docs).select("kept_text").collect()) == [("<>",), ("[]",)]
 
 
 def test_a_character_that_is_cut_through_leaves_the_text(spark):
