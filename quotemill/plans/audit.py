@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -120,13 +120,13 @@ class RunLog:
         table.append(row.withColumn("id", F.xxhash64("run_id", "attempt", "stage")))
 
 
-def log_requests(store: Store, responses: DataFrame) -> Change:
-    """Log each poll in ``responses``, or correct its entry if part of it was delivered earlier.
+def log_requests(store: Store, decoded: Iterable[DataFrame]) -> Change:
+    """Log each poll among the decoded responses, or correct its entry if part of it came earlier.
 
     The distinct calls are kept, so an entry is the same however its responses were split up.
     """
     log, stored = store.table(schemas.REQUEST_LOG), store.table(schemas.REQUEST_CALLS)
-    with cached(distinct_calls(responses)) as calls:
+    with cached(distinct_calls(decoded)) as calls:
         days = periods_in(calls, stored.spec)
         append_new(stored, calls, days).commit()
         polls = polls_of(stored.read(days).join(calls, ["api_name", "fetched_at"], "semi"))

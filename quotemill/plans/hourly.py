@@ -17,8 +17,9 @@ from quotemill.plans import audit, loading
 from quotemill.plans.audit import RunLog, StageOutcome
 from quotemill.plans.refresh import refresh_marts
 from quotemill.plans.verdicts import check_quality
-from quotemill.session import background_jobs
+from quotemill.session import background_jobs, cached
 from quotemill.sources.dataset import read_table
+from quotemill.sources.payloads import decode_loaded
 from quotemill.sources.store import Change, Store
 
 
@@ -94,9 +95,13 @@ def process_responses(
     """
     store.create_missing(schemas.STORED_TABLES)
     log = RunLog(store, run_id, as_of, once=log_once)
-    with log.stage(schemas.WHOLE_RUN) as whole, background_jobs(store.spark) as start:
-        requests = start(audit.log_requests, store, responses)
-        batches = {feed: loading.response_batch(feed, responses, watchlist) for feed in FEEDS}
+    with log.stage(schemas.WHOLE_RUN) as whole, ExitStack() as resources:
+        decoded = [resources.enter_context(cached(own)) for own in decode_loaded(responses)]
+        start = resources.enter_context(background_jobs(store.spark))
+        requests = start(audit.log_requests, store, decoded)
+        batches = {
+            feed: loading.response_batch(feed, own, watchlist) for feed, own in zip(FEEDS, decoded)
+        }
         loaded = load_batches(store, batches, log, as_of)
         whole.rows_processed = sum(loaded.processed_rows.values())
         whole.rows_rejected = loaded.rejected_rows

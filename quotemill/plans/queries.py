@@ -28,6 +28,7 @@ from quotemill.sources.dataset import (
     scratch_store,
 )
 from quotemill.sources.files import materialize
+from quotemill.sources.payloads import decode_loaded
 from quotemill.sources.store import Store
 
 
@@ -147,7 +148,7 @@ def log_run(spark: SparkSession, data_dir: str, as_of: datetime = LOAD_TIME) ->
 def log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A request log built from nothing but the captured responses."""
     responses = read_table(spark, data_dir, schemas.API_RESPONSES)
-    entries = audit.log_requests(scratch_store(spark), responses).rows()
+    entries = audit.log_requests(scratch_store(spark), decode_loaded(responses)).rows()
     return entries.select("api_name", "timestamp", "status", "duration")
 
 

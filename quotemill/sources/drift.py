@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.sources.payloads import MARKET_API, MARKET_FIELDS
+from quotemill.sources.payloads import MARKET_API, MARKET_FIELDS, Endpoint
 
 # How Spark's name for a variant's type begins, and the JSON type that it stands for.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
@@ -20,7 +18,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     type ``absent``.
     """
     expected = list(MARKET_FIELDS.values())
-    objects = replace(MARKET_API, item_type="map<string, variant>").items(responses)
+    objects = Endpoint(MARKET_API.api_name, "map<string, variant>").items(responses)
     fields = F.transform(
         F.array_union(F.map_keys("item"), F.lit(expected)),
         lambda name: F.struct(

@@ -48,15 +48,23 @@ class Endpoint:
         item_type: The declared type of one item.
         items_field: The field of the body that holds the items; ``None`` if the body is the array.
         spoils: Whether an item makes its whole response unusable.
+        as_text: Turns the variants among the items into text.
     """
 
     api_name: str
     item_type: str
     items_field: str | None = None
     spoils: Callable[[Column], Column] = F.isnull
+    as_text: Callable[[Column], Column] = lambda items: items
 
     def decode(self, responses: DataFrame) -> DataFrame:
-        """This API's responses with their ``items``, which are null if the response is unusable."""
+        """This API's responses with their ``items``, which are null if the response is unusable.
+
+        Of a body only its digest stays. Responses that are already decoded pass as they are, so one
+        decoding can serve several readers.
+        """
+        if "items" in responses.columns:
+            return responses
         body_type = f"array<{self.item_type}>"
         items = body = F.col("decoded.envelope")["body"]
         if self.items_field:
@@ -76,11 +84,14 @@ class Endpoint:
         )
         is_sealed = F.map_keys("decoded.envelope") == F.array(F.lit("body"), seal)
         well_formed = is_sealed & F.isnull("decoded.damage")
-        usable = well_formed & body.isNotNull() & ~F.exists(items, self.spoils)
+        usable = well_formed & body.isNotNull() & ~F.exists("items", self.spoils)
+        digested = {"items": F.when(usable, F.col("items")), "body_digest": F.sha2("body", 256)}
         return (
             responses.where(F.col("api_name") == self.api_name)
             .withColumn("decoded", decoded)
-            .select(*responses.columns, F.when(usable, items).alias("items"))
+            .withColumn("items", self.as_text(items))
+            .withColumns(digested)
+            .drop("body", "decoded")
         )
 
     def items(self, responses: DataFrame) -> DataFrame:
@@ -104,16 +115,18 @@ def _text_fields(names: Iterable[str], exact: Collection[str] = ()) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
+def _candle_as_text(candle: Column) -> Column:
+    """A candle's time and measures; null if the time has a fraction, which its text might lose."""
+    used = F.slice(candle, 1, 1 + len(schemas.CANDLE_MEASURES)).cast("array<string>")
+    return F.when(F.schema_of_variant(F.get(candle, 0)).isin("BIGINT", "STRING"), used)
+
+
 def _candle_time(candle: Column) -> Column:
-    count = F.get(candle, 0)
-    # As text, a variant would drop a fraction of zeros and pass for an integer.
-    digits = F.when(F.schema_of_variant(count).isin("BIGINT", "STRING"), count.cast("string"))
-    return from_epoch(parse_integer(digits), "MILLISECOND")
+    return from_epoch(parse_integer(F.get(candle, 0)), "MILLISECOND")
 
 
 def _candle_measures(candle: Column) -> dict[str, Column]:
-    places = enumerate(schemas.CANDLE_MEASURES, 1)
-    return {name: F.get(candle, place).cast("string") for place, name in places}
+    return {name: F.get(candle, place) for place, name in enumerate(schemas.CANDLE_MEASURES, 1)}
 
 
 def _is_unreadable_candle(candle: Column) -> Column:
@@ -132,8 +145,14 @@ def _is_unreadable_reading(reading: Column) -> Column:
 MARKET_API = Endpoint(
     "coingecko_market",
     _text_fields(MARKET_FIELDS.values(), [MARKET_FIELDS[name] for name in schemas.MARKET_MEASURES]),
+    as_text=lambda coins: coins.cast(f"array<{_text_fields(MARKET_FIELDS.values())}>"),
+)
+CANDLE_API = Endpoint(
+    "binance_klines",
+    "array<variant>",
+    spoils=_is_unreadable_candle,
+    as_text=lambda candles: F.transform(candles, _candle_as_text),
 )
-CANDLE_API = Endpoint("binance_klines", "array<variant>", spoils=_is_unreadable_candle)
 SENTIMENT_API = Endpoint(
     "fear_greed",
     _text_fields(["value", "value_classification", "timestamp"]),
@@ -148,12 +167,11 @@ TICKER_API = Endpoint(
     "map<string, string>",
     spoils=lambda ticker: ticker.isNull() | ~F.map_contains_key(ticker, "symbol"),
 )
-LOADED_APIS = (MARKET_API, CANDLE_API, SENTIMENT_API)
 
 
 def market_items(responses: DataFrame) -> DataFrame:
     """Coin snapshots, timed by their fetch so that loading a response again finds the same keys."""
-    fields = {name: F.col("item")[field].cast("string") for name, field in MARKET_FIELDS.items()}
+    fields = {column: F.col("item")[field] for column, field in MARKET_FIELDS.items()}
     fields["symbol"] = _ticker_symbol(fields["symbol"])
     return MARKET_API.items(responses).select(
         "response_id",
@@ -237,22 +255,27 @@ def parse_tickers(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     return tracked.withColumn("usable", all_priced).where("usable").drop("usable")
 
 
-def distinct_calls(responses: DataFrame) -> DataFrame:
-    """The loaded feeds' responses with their seconds, and whether each was ``usable``.
+def decode_loaded(responses: DataFrame) -> list[DataFrame]:
+    """The decoded responses of the market, the candle and the sentiment feed."""
+    return [api.decode(responses) for api in (MARKET_API, CANDLE_API, SENTIMENT_API)]
+
+
+def distinct_calls(decoded: Iterable[DataFrame]) -> DataFrame:
+    """Decoded responses with their seconds, and whether each was ``usable``.
 
     A response that was captured twice counts once. Responses are compared by ``digest``, so that
     their bodies need not be shuffled.
     """
-    content = F.struct("request_symbol", "status", "duration", F.sha2("body", 256).alias("body"))
+    content = F.struct("request_symbol", "status", "duration", "body_digest")
     calls = union_all(
-        api.decode(responses).select(
+        responses.select(
             "api_name",
             "fetched_at",
             F.sha2(F.to_json(content), 256).alias("digest"),
             "duration",
             F.isnotnull("items").alias("usable"),
         )
-        for api in LOADED_APIS
+        for responses in decoded
     )
     return calls.distinct()
 

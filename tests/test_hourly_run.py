@@ -12,6 +12,7 @@ from quotemill import schemas
 from quotemill.analytics.quality import quality_report
 from quotemill.feeds import MARKET
 from quotemill.plans import audit, hourly, loading, maintenance, refresh, serving, verdicts
+from quotemill.sources.payloads import decode_loaded
 from tests.support import NOW, ago, frame, response, snapshot, values
 
 WATCHLIST = [{"coin_id": "bitcoin", "pair_symbol": "BTCUSDT"}]
@@ -167,7 +168,7 @@ def test_a_poll_is_logged_alike_however_its_responses_arrive(spark, store, deliv
     good = response("binance_klines", "[]", duration="2")
     for numbers in deliveries:
         rows = [{**(bad, good, good)[number], "response_id": number} for number in numbers]
-        audit.log_requests(store, frame(spark, schemas.API_RESPONSES, rows))
+        audit.log_requests(store, decode_loaded(frame(spark, schemas.API_RESPONSES, rows)))
     assert values(store.read(schemas.REQUEST_LOG), "status", "duration") == [("success", 3)]
 
 

@@ -114,8 +114,8 @@ def test_a_poll_succeeds_if_any_response_is_usable(spark):
         response("binance_klines", "[[1]]", fetched_at=ago(hours=1)),
         response("binance_ticker", "[]"),
     ]
-    calls = payloads.distinct_calls(frame(spark, schemas.API_RESPONSES, rows))
-    assert values(payloads.polls_of(calls)) == [
+    decoded = payloads.decode_loaded(frame(spark, schemas.API_RESPONSES, rows))
+    assert values(payloads.polls_of(payloads.distinct_calls(decoded))) == [
         ("binance_klines", ago(hours=1), "failed", None),
         ("binance_klines", NOW, "success", Decimal("3.5")),
     ]
