@@ -156,7 +156,7 @@ def _index_order(vectors: list[SparseVector], most_found: int) -> list[int]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """A sample of labelled texts, one per label and smallest shingle hash.
+    """A sample of labelled texts, at most one per id and one per label and smallest shingle hash.
 
     Near copies mostly share that hash. Counted singly, they would make all their words telling.
     """
@@ -174,14 +174,14 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         return (window_hashes(words, min(5, len(words))).view(np.int64).min().item(),)
 
     texts = docs.select("doc_id", text_bytes().alias("body")).join(F.broadcast(drawn), "doc_id")
-    alike = Window.partitionBy("toxic", "shingle").orderBy("lot", "doc_id")
-    return (
-        with_fields(texts, struct_udf(smallest_shingle, "shingle long")("body"))
-        .withColumn("lot", F.xxhash64("body", "toxic"))
-        .withColumn("place", F.row_number().over(alike))
-        .where("place = 1")
-        .select("doc_id", "toxic", "lot", "body")
-    )
+    texts = _one_per(texts.withColumn("lot", F.xxhash64("body", "toxic")), "doc_id")
+    shingled = with_fields(texts, struct_udf(smallest_shingle, "shingle long")("body"))
+    return _one_per(shingled, "toxic", "shingle").drop("shingle")
+
+
+def _one_per(examples: DataFrame, *columns: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*columns).orderBy("lot", "doc_id"))
+    return examples.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
@@ -242,5 +242,5 @@ def _calibrated(
     return replace(model, slope=float(line[0]), intercept=float(line[1]))
 
 
-def _logistic(log_odds):
+def _logistic(log_odds: float | np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
