@@ -39,10 +39,10 @@ def format_chats(
     """
     with workspace(turns.sparkSession, "chat") as stash:
         turns = stash(_numbered(turns, turns_per_part))
-        maximal = _maximal_conversations(stash(_prefix_hashes(turns, stash)))
+        maximal = _parts_of_maximal_conversations(stash(_prefix_hashes(turns, stash)))
         rendered = F.struct("place", F.format_string(turn_format, "role", "text").alias("text"))
         parts = (
-            turns.join(maximal, "conv_id", "left_semi")
+            turns.join(maximal, _PART, "left_semi")
             .groupBy(*_PART)
             .agg(
                 F.count("*").alias("n_turns"),
@@ -93,8 +93,10 @@ def _prefix_hashes(turns: DataFrame, stash: Stash) -> DataFrame:
         F.sum("count").over(conversation).alias("length"),
     )
     ordinal = F.col("offset") + F.col("place")
-    digest = F.sha2(F.concat_ws(":", ordinal, F.length("role"), "role", "text"), 256)
-    digests = turns.join(offsets, _PART).select(
+    content = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
+    contents = turns.select(*_PART, "place", content.alias("content"))
+    digest = F.sha2(F.concat_ws(":", ordinal, "content"), 256)
+    digests = contents.join(offsets, _PART).select(
         *_PART,
         "place",
         (ordinal == F.col("length")).alias("is_last"),
@@ -113,13 +115,14 @@ def _prefix_hashes(turns: DataFrame, stash: Stash) -> DataFrame:
         F.bit_xor(half).over(so_far).bitwiseXOR(F.col("carry")[half]).alias(half)
         for half in _HALVES
     )
-    return digests.join(carries, _PART).select("conv_id", "is_last", *rolled)
+    return digests.join(carries, _PART).select(*_PART, "is_last", *rolled)
 
 
-def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
+def _parts_of_maximal_conversations(prefixes: DataFrame) -> DataFrame:
     complete = prefixes.where("is_last").groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"))
     continued = prefixes.where("NOT is_last").select(*_HALVES).distinct()
-    return complete.join(continued, _HALVES, "left_anti").select("conv_id")
+    maximal = complete.join(continued, _HALVES, "left_anti")
+    return prefixes.select(*_PART).distinct().join(maximal, "conv_id", "left_semi")
 
 
 def _or_zero(value: Column) -> Column:
