@@ -79,19 +79,25 @@ def nearest(
     ``queries`` is read like the input of ``build_index``, and no query finds its own id. The score
     is the exact inner product in double precision; ties go to the smaller id. The error bound is
     ``confidence`` standard deviations wide: at 3, a true neighbour is missed less than once in 700
-    times. Each task searches one shard of the index for one block of queries.
+    times. Each task searches one shard of the index for one block of queries; see ``tile_counts``.
     """
     centre, rotation = index.centre, index.rotation
     queries = _usable(queries)
-    blocks = queries.count() // queries_per_block + 1
-    shards = index.rows.count() * rotation.shape[1] // bits_per_shard + 1
+    blocks, shards = tile_counts(
+        queries.count(),
+        index.rows.count(),
+        queries_per_block,
+        rows_per_shard=max(bits_per_shard // rotation.shape[1], 1),
+        tasks=int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
 
     def search(block: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(rows):
             return _FOUND.empty_table()
         shard = _Shard(rows, centre, rotation, confidence)
         parts = block.to_batches(max_chunksize=_QUERIES_AT_ONCE)
-        return pa.Table.from_batches((hits for p in parts for hits in shard.search(p, k)), _FOUND)
+        found = (hits for part in parts for hits in shard.search(part, k))
+        return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
@@ -110,6 +116,19 @@ def nearest(
     )
 
 
+def tile_counts(
+    queries: int, rows: int, queries_per_block: int, rows_per_shard: int, tasks: int
+) -> tuple[int, int]:
+    """Into how many blocks the queries are cut, and into how many shards the index.
+
+    The index is shuffled once per block and the queries once per shard, which costs least when
+    blocks are as large as shards. They shrink towards ``queries_per_block`` only to fill ``tasks``.
+    """
+    shards = rows // rows_per_shard + 1
+    to_fill_tasks = min(math.ceil(tasks / shards), queries // queries_per_block + 1)
+    return max(queries // rows_per_shard + 1, to_fill_tasks), shards
+
+
 class _Shard:
     """The part of an index that one task searches."""
 

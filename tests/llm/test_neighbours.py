@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from quotemill.llm.neighbours import build_index, nearest
+from quotemill.llm.neighbours import build_index, nearest, tile_counts
 from tests.llm.support import corpus
 
 VECTOR = "vec_id long, embedding array<float>"
@@ -31,6 +31,19 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark, dimens
     assert all(score == pytest.approx(products[q, row], rel=1e-12) for q, _, row, score in found)
 
 
+@pytest.mark.parametrize(
+    "queries, rows, expected",
+    [
+        (0, 0, (1, 1)),
+        (5000, 100_000, (5, 4)),
+        (50_000, 1_000_000, (7, 31)),
+        (5_000_000, 100_000_000, (153, 3052)),
+    ],
+)
+def test_blocks_grow_to_the_size_of_a_shard_once_all_tasks_have_work(queries, rows, expected):
+    assert tile_counts(queries, rows, 1024, rows_per_shard=32_768, tasks=200) == expected
+
+
 def test_ties_go_to_the_smaller_id(spark):
     found = search(spark, [(n, [0.1, 0.7, 0.3]) for n in range(19, -1, -1)], 3)
     assert [row[:3] for row in found] == [(0, 1, 1), (0, 2, 2), (0, 3, 3)]
