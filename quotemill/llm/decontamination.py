@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import flat_map, struct_udf
+from quotemill.llm.bloom import BloomFilter
 from quotemill.llm.corpus import splittable, text_bytes, text_key, unused_name
 from quotemill.llm.sequences import hashes_of, window_hashes
 from quotemill.llm.workspace import Stash, keep, workspace
 
-# Shingles that cannot join are screened out by a bitmap of this fixed size (2 MB).
-SCREEN_BITS = 1 << 24
-
 _LOWER_CASE_WORDS = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
@@ -141,30 +139,22 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Screen:
-    """A bitmap that lets through every one of a set of shingles, and few others."""
+    """Keeps the shingles that cannot join out of the shuffle; it grows with the benchmark."""
 
     widths: list[int]
-    bitmap: np.ndarray
+    tokens: BloomFilter
 
     @classmethod
     def of(cls, shingles: DataFrame) -> _Screen:
         """The screen for the shingles with these ``token`` and ``width`` values."""
-        filled = (
-            shingles.select(F.col("token").bitwiseAND(SCREEN_BITS - 1).cast("int").alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("slot"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, bit & 63)")).alias("bits"))
-            .toArrow()
-        )
-        bitmap = np.zeros(SCREEN_BITS // 64, np.int64)
-        bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-        widths = [row.width for row in shingles.select("width").distinct().collect()]
-        return cls(widths, bitmap)
+        extent = shingles.agg(F.collect_set("width"), F.approx_count_distinct("token"))
+        widths, count = extent.first()
+        return cls(sorted(widths), BloomFilter.of(shingles.select("token"), count))
 
     def passing(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
         """The token and the position of each shingle of ``words`` that gets through."""
         hashes = hashes_of(words)
         for width in self.widths:
             tokens = window_hashes(hashes, width).view(np.int64)
-            bits = tokens & (SCREEN_BITS - 1)
-            positions = np.flatnonzero(self.bitmap[bits >> 6] >> (bits & 63) & 1)
+            positions = self.tokens.passing(tokens)
             yield from zip(tokens[positions].tolist(), positions.tolist())
