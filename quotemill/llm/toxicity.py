@@ -3,7 +3,8 @@
 A few words make a long text toxic, so over all words its nearest examples would merely share its
 topic. As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the vector
 space is therefore that of the terms which the labels show to be telling. One more term stands for
-any word, so that a stray telling term in a long text hardly turns its vector.
+any word, so that a stray telling term in a long text hardly turns its vector. Since that would also
+hide one abusive paragraph in a book, a text's densest passage is put to the vote as well.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ CALIBRATION_EXAMPLES = 5000
 STEM_LETTERS = 5
 # The term for any word is in every text, where the formula would give it no weight at all.
 ANY_WORD_IDF = 0.05
+# A passage needs this many telling words. With half as many, stray ones raise false alarms.
+PASSAGE_EVIDENCE = 8
 
 # Keeps the weight of a vote at distance zero finite.
 _LEAST_DISTANCE = 0.05
@@ -51,9 +54,13 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def vector(self, body: bytes) -> SparseVector:
-        """A text's TF-IDF vector, of unit length."""
-        return _unit_vector(*_term_counts(body, self.terms), self.idf)
+    def vectors(self, body: bytes) -> Iterator[SparseVector]:
+        """A text's unit TF-IDF vector, and that of its densest passage if it has one."""
+        words = _words(body)
+        terms, counts = _term_counts(words, self.terms)
+        yield _unit_vector(terms, counts, self.idf)
+        if len(terms) > 1 and (passage := _densest_passage(words, self.terms)):
+            yield _unit_vector(*_term_counts(passage, self.terms), self.idf)
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """The log-odds of votes weighted by inverse distance; without any, it leans to clean."""
@@ -62,8 +69,9 @@ class ToxicityModel:
         return math.log((toxic + 0.1) / (weights.sum() - toxic + 1))
 
     def judge(self, body: bytes) -> tuple[float, list[tuple]]:
-        """A text's score, and the id, label and cosine of each example that voted."""
-        rows, cosines = self.index.top(self.vector(body), self.neighbours)
+        """A text's score by its harshest vote, and the id, label and cosine of each voter."""
+        polls = (self.index.top(vector, self.neighbours) for vector in self.vectors(body))
+        rows, cosines = max(polls, key=lambda poll: self.vote(*poll))
         score = _logistic(self.slope * self.vote(rows, cosines) + self.intercept)
         voters = zip(self.example_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist())
         return float(score), list(voters)
@@ -86,13 +94,12 @@ def fit_toxicity(
         examples = stash(_examples(docs, labels, max_examples))
         terms = {term: number for number, term in enumerate(_telling_terms(examples, max_terms))}
         counted = struct_udf(
-            lambda body: _term_counts(body, terms), "terms array<int>, counts array<int>"
+            lambda body: _term_counts(_words(body), terms), "terms array<int>, counts array<int>"
         )
         sample = with_fields(examples, counted("body")).drop("body").toArrow().sort_by("lot")
 
-    present = flat_map(
-        docs.select(text_bytes()), lambda body: zip(_term_counts(body, terms)[0]), "term int"
-    )
+    bodies = docs.select(text_bytes())
+    present = flat_map(bodies, lambda body: zip(_term_counts(_words(body), terms)[0]), "term int")
     frequencies = np.zeros(len(terms) + 1)
     for term, count in present.groupBy("term").count().collect():
         frequencies[term] = count
@@ -110,8 +117,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance of being toxic, and ``evidence``, the examples that voted.
 
-    Only the whole text counts, so copies score alike. Null and empty texts score like any other
-    text without telling terms.
+    A text is as toxic as the worse of its whole and its densest passage, wherever that lies. Only
+    the text counts, so copies score alike. Null and empty texts score like any other text without
+    telling terms.
     """
     fields = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
     return with_fields(docs, struct_udf(model.judge, fields)(text_bytes()))
@@ -131,13 +139,20 @@ def _terms(words: list[str]) -> list[str]:
     return words + [word[:STEM_LETTERS] for word in words if len(word) > STEM_LETTERS]
 
 
-def _term_counts(body: bytes, terms: dict[str, int]) -> tuple[list[int], list[int]]:
+def _term_counts(words: list[str], terms: dict[str, int]) -> tuple[list[int], list[int]]:
     """The numbers and counts of a text's telling terms, and last of the term for any word."""
-    words = _words(body)
     counts = Counter(filter(terms.__contains__, _terms(words)))
     return [*map(terms.get, counts), len(terms)], [*counts.values(), max(len(words), 1)]
 
 
+def _densest_passage(words: list[str], terms: dict[str, int]) -> list[str]:
+    """The first of the shortest runs with ``PASSAGE_EVIDENCE`` telling words; empty if none."""
+    telling = [at for at, word in enumerate(words) if word in terms or word[:STEM_LETTERS] in terms]
+    runs = zip(telling, telling[PASSAGE_EVIDENCE - 1 :])
+    first, last = min(runs, key=lambda run: run[1] - run[0], default=(0, -1))
+    return words[first : last + 1]
+
+
 def _unit_vector(terms: list[int], counts: list[int], idf: np.ndarray) -> SparseVector:
     numbers = np.array(terms, int)
     weights = counts * idf[numbers]

@@ -52,7 +52,7 @@ def test_unseen_posts_are_told_apart(spark, model):
 
 def test_the_evidence_is_the_nearest_examples(spark, model, posts):
     def dense(text):
-        terms, weights = model.vector(text.encode())
+        ((terms, weights),) = model.vectors(text.encode())
         return np.bincount(terms, weights)
 
     text = post(999, toxic=True)
@@ -68,6 +68,14 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert score_toxicity(corpus(spark, [(1, text)]), model).first().score > 0.7
 
 
+def test_one_abusive_passage_is_found_anywhere_but_scattered_words_are_not(spark, model):
+    chapters, abuse = [prose(n, 5000, 400) for n in range(10)], INSULTS * 2
+    texts = [" ".join([*chapters[:at], *abuse, *chapters[at:]]) for at in (0, 5, 10)]
+    texts.append(" ".join(map(" ".join, zip(chapters, abuse))))
+    kept = drop_toxic(corpus(spark, list(enumerate(texts))), model, 0.7)
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_odd_texts_score_alike_and_low(spark, model):
     rows = score_toxicity(corpus(spark, [(None, text) for text in ODD_TEXTS]), model).collect()
     (score,) = {row.score for row in rows}
