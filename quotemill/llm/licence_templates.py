@@ -36,9 +36,17 @@ This program is free software: you can redistribute it and/or modify it under th
 General Public License as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version.
 """
-_CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
+# The Creative Commons licences, by their short and their long names.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
 
-TEMPLATES: dict[str, list[str]] = {
+_WORDINGS = {
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -47,15 +55,13 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "BSD-2-Clause": [_BSD_SOURCE + _BSD_BINARY, _BSD_BINARY],
     "BSD-3-Clause": [_BSD_SOURCE + _BSD_BINARY + _BSD_ENDORSEMENT, _BSD_ENDORSEMENT],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", _CREATIVE_COMMONS.format("Attribution")],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        _CREATIVE_COMMONS.format("Attribution-NonCommercial"),
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        _CREATIVE_COMMONS.format("Attribution-ShareAlike"),
-    ],
+    **{
+        f"CC-{short}-4.0": [
+            f"Licensed under CC {short} 4.0.",
+            f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+        ]
+        for short, long in _CREATIVE_COMMONS.items()
+    },
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         _GPL_HEADER.format(2),
@@ -83,5 +89,11 @@ TEMPLATES: dict[str, list[str]] = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
+# Source files often declare their licence by a tag alone.
+TEMPLATES: dict[str, list[str]] = {
+    licence: [*wordings, f"SPDX-License-Identifier: {licence}"]
+    for licence, wordings in _WORDINGS.items()
+}
+
 # Licences whose whole wording is part of another one, and which are not reported beside that.
 CONTAINED_IN = {"BSD-2-Clause": "BSD-3-Clause"}

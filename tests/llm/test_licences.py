@@ -24,6 +24,17 @@ def test_every_template_is_found_inside_a_document(spark):
         assert (row.licence, row.dice) == (name, 1.0)
 
 
+def test_tags_and_restrictive_variants_are_told_apart(spark):
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main();": "GPL-2.0",
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        "# SPDX-License-Identifier: Zlib": None,
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+    }
+    assert [row.licence for row in scanned(spark, expected)] == list(expected.values())
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, min_dice):
     pick = random.Random(1)
