@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,10 +41,10 @@ def scan_licences(
     if not known:
         raise ValueError("at least one template needs two words or more")
 
-    necessary = _necessary_words([bigrams for _, bigrams in known], min_dice)
+    necessary = _necessary_bigrams([bigrams for _, bigrams in known], min_dice)
 
     def mentions_a_licence(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(necessary))
+        return F.exists(_bigrams(text), lambda bigram: bigram.isin(necessary))
 
     text = F.col("text")
     cuts = F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS))
@@ -102,24 +101,26 @@ def _closest_templates(
         dice = 2 * shared / (size + F.size(template["own"]))
         return F.struct((-dice).alias("loss"), template["licence"].alias("licence"))
 
-    words = F.col("words")
-    pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    bigrams = F.zip_with(
-        F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b)
-    )
+    bigrams = F.array_distinct(_bigrams(F.col("passage")))
     closest = F.array_min(F.transform(F.filter(templates, is_near_in_size), compared))
     # Exploding a one-element array computes a value once, where a projection would be inlined.
     return (
-        passages.withColumn("words", F.explode(F.array(_words(F.col("passage")))))
-        .withColumn("bigrams", F.explode(F.array(F.array_distinct(bigrams))))
+        passages.withColumn("bigrams", F.explode(F.array(bigrams)))
         .select("key", "passage", F.inline(F.array(closest)))
         .where(-F.col("loss") >= min_dice)
     )
 
 
-def _words(text: Column) -> Column:
+def _bigrams(text: Column) -> Column:
+    def pairs_of(words: Column) -> Column:
+        return F.transform(
+            F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word)
+        )
+
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
+    # As the argument of a lambda, the words are found once and not at every mention.
+    return F.transform(F.array(words), pairs_of)[0]
 
 
 def _template_bigrams(wording: str) -> list[str]:
@@ -127,18 +128,13 @@ def _template_bigrams(wording: str) -> list[str]:
     return sorted({f"{first} {second}" for first, second in zip(words, words[1:])})
 
 
-def _necessary_words(templates: list[list[str]], min_dice: float) -> list[str]:
-    """Words of which any matching passage holds at least one; long ones, since those are rare.
+def _necessary_bigrams(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Bigrams of which any matching passage holds at least one; long ones, since those are rare.
 
-    A match may lack only so many of a template's bigrams. Words are chosen until they touch more.
+    A match may lack only so many of a template's bigrams, and one more than that is chosen.
     """
     chosen = set()
     for bigrams in templates:
         spare = len(bigrams) - math.ceil(len(bigrams) * min_dice / (2 - min_dice) - 1e-9)
-        touched = Counter(max(bigram.split(), key=len) for bigram in bigrams)
-        for word in sorted(touched, key=len, reverse=True):
-            chosen.add(word)
-            spare -= touched[word]
-            if spare < 0:
-                break
+        chosen.update(sorted(bigrams, key=len, reverse=True)[: spare + 1])
     return sorted(chosen)
