@@ -49,6 +49,14 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     assert sorted(close_pairs(fingerprints, distance, segment_bits).collect()) == sorted(expected)
 
 
+def test_cells_are_not_broadcast_although_their_fingerprints_are_small(spark, capsys):
+    with workspace(spark, "test") as stash:
+        pairs = close_pairs(stash(spark.range(4).toDF("fingerprint")), max_distance=2)
+        assert len(pairs.collect()) == 6
+        pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(1).sample(range(-100, 100), 200)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
