@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill import feeds, schemas
@@ -22,7 +22,7 @@ from quotemill.functions.times import moment
 from quotemill.operators.constraints import fit
 from quotemill.operators.frames import any_of, first_per_key, union_all
 from quotemill.operators.validation import SPIKE_LABEL, is_spike, missing_columns, names_of_true
-from quotemill.plans.writes import append_new, unseen, with_ids
+from quotemill.plans.writes import FEW_PERIODS, append_new, unseen, with_ids
 from quotemill.session import background_jobs, cached
 from quotemill.sources import payloads
 from quotemill.sources.store import Change, Store, period_column
@@ -95,18 +95,18 @@ def screened(batches: Mapping[Feed, DataFrame], as_of: datetime) -> Iterator[lis
 def stage_raw(store: Store, batch: ScreenedBatch, as_of: datetime) -> Change:
     """Stage, for each new key, all valid rows of the first delivery that has any."""
     table = store.table(batch.feed.raw)
-    key = list(table.spec.key)
-    rows = batch.valid.withColumn("delivery", F.struct(*batch.delivery))
-    firsts = rows.groupBy(*key).agg(F.min("delivery").alias("delivery"))
-    new = rows.join(unseen(table, firsts, batch.periods), [*key, "delivery"], "semi")
-    return table.stage(new.withColumns({"id": F.col("row_id"), table.spec.stamp: moment(as_of)}))
+    # Spark applies a limit on the rank in every task, so few later deliveries reach the shuffle.
+    turn = F.rank().over(Window.partitionBy(*table.spec.key).orderBy(*batch.delivery))
+    firsts = batch.valid.withColumn("turn", turn).where(F.col("turn") == 1)
+    stamped = firsts.withColumns({"id": F.col("row_id"), table.spec.stamp: moment(as_of)})
+    return _stage_unseen(table, stamped, batch.periods)
 
 
 def stage_processed(store: Store, batch: ScreenedBatch) -> Change:
     """Stage, for each new key, the valid row that was delivered first."""
     table = store.table(batch.feed.processed)
     firsts = first_per_key(batch.valid, table.spec.key, [*batch.delivery, "row_id"])
-    return append_new(table, with_ids(table, firsts), batch.periods)
+    return _stage_unseen(table, with_ids(table, firsts), batch.periods)
 
 
 def stage_rejected(store: Store, batches: Sequence[ScreenedBatch], as_of: datetime) -> Change:
@@ -155,6 +155,11 @@ def as_readings(feed: Feed, rows: DataFrame, *extra: str | Column) -> DataFrame:
     )
 
 
+def _stage_unseen(table: Table, firsts: DataFrame, periods: list[date]) -> Change:
+    """Stage the new keys among rows that have just been shuffled by key."""
+    return table.stage(unseen(table, firsts, periods), rebalance=len(periods) > FEW_PERIODS)
+
+
 def _judge(batch: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """Convert and check every row. A batch without delivery columns counts as one delivery."""
     record = F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"})
