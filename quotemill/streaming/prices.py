@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType, StructType
 from quotemill.analytics.snapshots import has_sound_amounts, snapshot_date
 from quotemill.functions.ratios import rounded_quotient
 from quotemill.operators.frames import last_per_key
-from quotemill.plans.writes import upsert
+from quotemill.plans.writes import upsert, upsert_days
 from quotemill.schemas import (
     COIN_DAY,
     DATE,
@@ -25,7 +25,7 @@ from quotemill.schemas import (
     TIME,
     TableSpec,
 )
-from quotemill.sources.store import Change, Store, Table, period_of, periods_in
+from quotemill.sources.store import Change, Store, Table, periods_in
 from quotemill.streaming.runner import maintain_table
 
 _QUOTE = StructType().add("snapshot_time", TIME).add("source", TEXT).add("price", PRICE)
@@ -94,9 +94,8 @@ def start_latest_quotes(
 
 def update_daily_prices(store: Store, market: Table, days: list[date] | None) -> Change:
     """Stage the bars of a stored table's ``days`` anew; ``None`` stands for all."""
-    table = store.table(PRICE_BARS)
-    periods = days and {period_of(PRICE_BARS, day) for day in days}
-    return upsert(table, _bars_of(market.read(days)), periods)
+    table, bars = store.table(PRICE_BARS), _bars_of(market.read(days))
+    return upsert(table, bars, rebalance=False) if days is None else upsert_days(table, bars, days)
 
 
 def update_latest_quotes(store: Store, raw_market: Table, days: list[date] | None) -> Change:

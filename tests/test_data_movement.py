@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from quotemill import schemas
 from quotemill.feeds import MARKET
 from quotemill.plans import loading, refresh, writes
+from quotemill.streaming.live_tables import LIVE_TABLES
+from quotemill.streaming.prices import PRICE_BARS, daily_prices
 from tests.support import NOW, ago, frame, snapshot, values
 from tests.test_refresh import load
 from tests.test_store import volumes
@@ -53,3 +55,12 @@ def test_a_lookback_that_has_not_moved_keeps_its_first_month(store):
     load(store, [snapshot()])
     refresh.refresh_marts(store, NOW)
     assert store.table(schemas.PRICE_HISTORY).changed_after(before) == [NOW.date().replace(day=1)]
+
+
+def test_live_price_bars_take_in_their_history_with_one_shuffle(store, shuffles):
+    load(store, [snapshot(snapshot_time=ago(days=days), price=days) for days in (2, 3, 9)])
+    LIVE_TABLES["daily_prices"].catch_up(store)
+    assert shuffles[PRICE_BARS.name] == [1]
+    load(store, [snapshot(snapshot_time=ago(days=2, hours=-1), price=7)])
+    LIVE_TABLES["daily_prices"].catch_up(store)
+    assert values(daily_prices(store), "open_price", "close_price") == [(2, 7), (3, 3), (9, 9)]
