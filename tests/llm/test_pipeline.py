@@ -58,6 +58,17 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stage
     assert stage(spark, docs.limit(0), data_dir).collect() == []
 
 
+def test_a_passage_of_many_short_words_stays_only_in_its_first_document(spark, data_dir):
+    passage = prose(1003, 55)
+    assert len(passage) < 400
+    texts = [f"first\n{passage}", f"zwölf\n\nlines\t{passage} stay  apart\n", passage, "a\n b"]
+    rows = [(n, text, len(text)) for n, text in enumerate(texts)]
+    docs = corpus(spark, rows, "doc_id long, text string, n_chars int")
+    found = corpus_pipeline.repeated_passages(spark, docs, data_dir).collect()
+    shortened = "zwölf\n\nlines\tstay  apart\n"
+    assert sorted(row[:3] for row in found) == [rows[0], (1, shortened, len(shortened)), rows[3]]
+
+
 def test_a_workspace_clears_only_its_own_tables(spark):
     with workspace(spark, "steps") as stash:
         step = stash(spark.range(3))
