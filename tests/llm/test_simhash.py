@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+import corpus_pipeline
 from quotemill.llm.components import component_roots
 from quotemill.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from quotemill.llm.workspace import workspace
@@ -94,5 +95,18 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_the_pipeline_stage_broadcasts_no_cells(spark, tmp_path, monkeypatch, capsys):
+    def explained(links, stash):
+        links.explain()
+        return component_roots(links, stash)
+
+    monkeypatch.setattr("quotemill.llm.simhash.component_roots", explained)
+    docs = corpus(spark, [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60))])
+    kept = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
