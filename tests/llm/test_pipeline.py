@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from quotemill.llm.workspace import keep, workspace
@@ -69,6 +70,21 @@ def test_a_passage_of_many_short_words_stays_only_in_its_first_document(spark, d
     assert sorted(row[:3] for row in found) == [rows[0], (1, shortened, len(shortened)), rows[3]]
 
 
+def test_cutting_passages_broadcasts_no_table(spark, data_dir, monkeypatch, capsys):
+    parquet = DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        writer._df.explain()
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    docs = corpus(spark, [(1, f"one<{PASSAGE}"), (2, f"two>{PASSAGE}")])
+    cut = keep(corpus_pipeline.repeated_passages(spark, docs, data_dir), "cut")
+    assert sorted(row[:2] for row in cut.collect()) == [(1, "one<"), (2, "two>")]
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and plans.count("BroadcastExchange") == 0
+
+
 def test_a_workspace_clears_only_its_own_tables(spark):
     with workspace(spark, "steps") as stash:
         step = stash(spark.range(3))
