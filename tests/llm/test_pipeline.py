@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemill.llm.workspace import keep, workspace
@@ -85,6 +86,24 @@ def test_cutting_passages_broadcasts_no_table(spark, data_dir, monkeypatch, caps
     assert "SortMergeJoin" in plans and plans.count("BroadcastExchange") == 0
 
 
+def test_cutting_passages_takes_one_python_worker_per_task(spark, data_dir, capsys):
+    docs = corpus(spark, [(1, "short text")])
+    corpus_pipeline.repeated_passages(spark, docs, data_dir).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    settings = spark.conf.getAll
+    text = F.rpad(F.col("id").cast("string"), 100_000, "x")
+    sizes = keep(spark.range(300, numPartitions=1).select(batch_bytes(text).alias("n")), "sizes")
+    assert sizes.count() == 300 and sizes.agg(F.max("n")).first()[0] < 9_000_000
+    assert spark.conf.getAll == settings
+
+
 def test_a_workspace_clears_only_its_own_tables(spark):
     with workspace(spark, "steps") as stash:
         step = stash(spark.range(3))
